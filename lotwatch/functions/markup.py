@@ -47,27 +47,28 @@ class CardScanner:
     def scan(self, page: str | None) -> list[tuple]:
         """``(listing_id, title, has_link, href, price_text, details)`` of each card, in order."""
         pieces = _MARKUP.split(page or "")
-        texts = pieces[::2]
-        cards, open_cards, open_elements, open_count = [], [], [], {}
-        for position, tag in enumerate(pieces[1::2], 1):
-            kind, name, roles, attributes = self._read_tag(tag)
+        texts, tags = pieces[::2], map(self._read_tag, pieces[1::2])
+        cards, open_cards, open_names, open_matches = [], [], [], []
+        for position, (kind, name, roles, attributes) in enumerate(tags, 1):
             if kind == _END:
-                while open_count.get(name):
-                    ended, ended_roles, span = open_elements.pop()
-                    open_count[ended] -= 1
-                    if ended_roles:
+                if open_names and (open_names[-1] == name or name in open_names):
+                    while open_names.pop() != name:
+                        pass
+                    while open_matches and open_matches[-1][0] > len(open_names):
+                        _, span, is_card = open_matches.pop()
                         span[1] = position
-                        if "card" in ended_roles:
+                        if is_card:
                             open_cards.pop()
-                    if ended == name:
-                        break
                 continue
+            if kind == _START:
+                open_names.append(name)
+            if not roles:
+                continue
+            # The range of ``texts`` that the element holds; it runs to the end until it is closed.
             span = [position, None if kind == _START else position]
             for role in roles:
                 if role == "card":
                     cards.append({"id": attributes.get(self._id_attribute), "detail": []})
-                    if kind == _START:
-                        open_cards.append(cards[-1])
                 elif role == "detail":
                     for card in open_cards:
                         card[role].append(span)
@@ -75,8 +76,9 @@ class CardScanner:
                     for card in open_cards:
                         card.setdefault(role, attributes.get("href") if role == "link" else span)
             if kind == _START:
-                open_elements.append((name, roles, span))
-                open_count[name] = open_count.get(name, 0) + 1
+                open_matches.append((len(open_names), span, "card" in roles))
+                if "card" in roles:
+                    open_cards.append(cards[-1])
         return [_card_fields(card, texts) for card in cards]
 
     def _take_apart(self, tag: str | None) -> tuple[int, str, tuple[str, ...], dict[str, str]]:
@@ -100,14 +102,8 @@ class CardScanner:
 
 
 def _card_fields(card: dict, texts: list[str]) -> tuple:
-    def text_of(span: list | None) -> str | None:
-        return span and "".join(map(unescape, texts[span[0] : span[1]]))
-
-    return (
-        card["id"],
-        text_of(card.get("title")),
-        "link" in card,
-        card.get("link"),
-        text_of(card.get("price")),
-        [text_of(span) for span in card["detail"]],
-    )
+    title, price, *details = [
+        span and "".join(map(unescape, texts[span[0] : span[1]]))
+        for span in (card.get("title"), card.get("price"), *card["detail"])
+    ]
+    return card["id"], title, "link" in card, card.get("link"), price, details

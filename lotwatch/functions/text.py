@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwatch.functions.columns import ColumnOrName, column
+from lotwatch.functions.columns import ColumnOrName
 
 # Every character with the Unicode White_Space property, and the separators U+001C to U+001F.
 WHITE_SPACE = (
@@ -29,9 +29,9 @@ def trimmed(text: ColumnOrName) -> Column:
 
 
 def whole_number(text: ColumnOrName) -> Column:
-    """The number that text of nothing but ASCII digits spells; else 0. Null on overflow."""
-    text = column(text)
-    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long")).otherwise(0)
+    """The number that the text is, if trimmed it is all ASCII digits; else 0. Null on overflow."""
+    bare = trimmed(text)
+    return F.when(bare.rlike(r"\A[0-9]+\z"), bare.try_cast("long")).otherwise(0)
 
 
 def number_from_digits(text: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ MAX_MILEAGE = 1_000_000
 #: A term is pulled towards no effect as if by this many more cars.
 _PRIOR_CARS = 3.0
 _MAX_ITERATIONS = 25
+_MILEAGE_STEP = 20_000
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,7 @@ def value_recent_listings(cars: DataFrame, prices: DataFrame, recent_days: int =
 
 
 def _with_features(cars: DataFrame) -> DataFrame:
+    """Add ``features``: the counts of a car's terms. An amount is a term that occurs so many times."""
     heading = F.coalesce(F.nullif("title", F.lit("")), F.concat_ws(" ", "make", "model"))
     word_pairs = F.transform(
         "words", lambda word, place: F.concat_ws(" ", F.get("words", place - 1), word)
@@ -90,19 +92,15 @@ def _with_features(cars: DataFrame) -> DataFrame:
         F.concat(F.lit(f"{name}: "), or_empty(name))
         for name in ("location", "website", "seller_type")
     ]
-    known_mileage = F.when(F.col("mileage").between(1, MAX_MILEAGE), F.col("mileage"))
-    numbers = {
-        "distance": F.coalesce(known_mileage / 100_000, F.lit(0.0)),
-        "distance_unknown": F.isnull(known_mileage).cast("double"),
-        # Where the mileage is unknown, age has to stand in for it.
-        "age_without_distance": F.when(F.isnull(known_mileage), F.col("age")).otherwise(0),
-        **{f"age_over_{knot}": F.greatest(F.col("age") - knot, F.lit(0)) for knot in AGE_KNOTS},
+    years, has_mileage = F.col("age") + 1, F.col("mileage").between(1, MAX_MILEAGE)
+    amounts = {
+        "years": years,
+        **{f"years after {knot}": F.col("age") - knot for knot in AGE_KNOTS},
+        "distance": F.when(has_mileage, F.ceil(F.col("mileage") / _MILEAGE_STEP)).otherwise(0),
+        "years of unknown distance": F.when(has_mileage, 0).otherwise(years),
     }
-    described = (
-        cars.withColumns(numbers)
-        .withColumn("words", words_of(F.lower(heading)))
-        .withColumn("terms", F.concat("words", word_pairs, F.array(*facts)))
-    )
-    hashing = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASHED_TERMS, binary=True)
-    assembler = VectorAssembler(inputCols=["hashed", "age", *numbers], outputCol="features")
-    return assembler.transform(hashing.transform(described))
+    repeated = [F.array_repeat(F.lit(f"amount: {n}"), it.cast("int")) for n, it in amounts.items()]
+    terms = F.concat(F.array_union("words", word_pairs), F.array(*facts), *repeated)
+    described = cars.withColumn("words", words_of(F.lower(heading))).withColumn("terms", terms)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS)
+    return hashing.transform(described)

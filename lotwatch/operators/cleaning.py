@@ -15,6 +15,9 @@ UNORDERED = "unordered"
 #: The earliest number that is taken for a model year.
 EARLIEST_YEAR = 1950
 
+#: Any number of this many digits fits into 64 bits.
+_SAFE_DIGITS = 18
+
 
 def with_profiles(cards: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``layout``, ``base_url`` and ``url_mode`` of each card's site."""
@@ -54,7 +57,7 @@ def resolve_urls(cards: DataFrame) -> DataFrame:
 
 
 def read_details(cards: DataFrame) -> DataFrame:
-    """Add ``year``, ``mileage`` and ``location`` from trimmed details, by the site's layout."""
+    """Add ``year``, ``mileage`` and ``location`` to cards with profiles, by the site's layout."""
     positional, unordered = _positional_details(), _unordered_details()
     in_fixed_order = F.col("layout") == POSITIONAL
     return cards.withColumns(
@@ -65,29 +68,40 @@ def read_details(cards: DataFrame) -> DataFrame:
     )
 
 
-def clean_cards(cards: DataFrame, profiles: DataFrame, order: Sequence[str] = BY_SEQ) -> DataFrame:
-    """Run all steps. Bad cards stay, with a ``reject_reason`` and their ``raw_card``.
+def judge(cards: DataFrame) -> DataFrame:
+    """Add the first ``reject_reason`` that applies to each card, and then also its ``raw_card``.
 
-    ``order`` names the columns that identify a card. ``accepted`` and ``rejected`` divide the
-    result.
+    A filter on the reason makes Spark work it out apart from the fields. The cheap tests in front
+    keep that from reading prices and numbers a second time on cards where they cannot be wrong.
     """
+
+    def overflows(field: str, place: int) -> Column:
+        return (F.octet_length(F.get("details", place)) > _SAFE_DIGITS) & F.isnull(field)
+
     reason = (
         F.when(~text.or_empty("layout").isin(POSITIONAL, UNORDERED), "unknown_site")
-        .when(F.isnull("url"), "link_without_href")
-        .when(F.isnull("price"), "bad_price")
-        .when(F.isnull("year") | F.isnull("mileage"), "number_overflow")
+        .when(F.col("has_link") & F.isnull("href"), "link_without_href")
+        .when(F.col("price_text").contains(".") & F.isnull("price"), "bad_price")
+        .when(overflows("year", 0) | overflows("mileage", 1), "number_overflow")
         .when(F.col("url") == "", "missing_url")
     )
+    raw_card = F.when(F.isnotnull("reject_reason"), F.struct(*RAW_CARD.names))
+    return cards.withColumn("reject_reason", reason).withColumn("raw_card", raw_card)
+
+
+def clean_cards(cards: DataFrame, profiles: DataFrame, order: Sequence[str] = BY_SEQ) -> DataFrame:
+    """Run all steps. Bad cards stay in the result, which ``accepted`` and ``rejected`` divide.
+
+    ``order`` names the columns that identify a card.
+    """
     return (
         with_profiles(cards, profiles, "left")
-        .withColumn("raw_card", F.struct(*RAW_CARD.names))
-        .transform(clean_text)
-        .transform(split_titles)
         .transform(read_prices)
         .transform(resolve_urls)
         .transform(read_details)
-        .withColumn("reject_reason", reason)
-        .withColumn("raw_card", F.when(F.isnotnull("reject_reason"), F.col("raw_card")))
+        .transform(judge)
+        .transform(clean_text)
+        .transform(split_titles)
         .select(*order, "observed_on", *ATTRIBUTES, "price", "reject_reason", "raw_card")
     )
 
@@ -112,7 +126,7 @@ def _positional_details() -> dict[str, Column]:
     return {
         "year": text.whole_number(F.get("details", 0)),
         "mileage": text.number_from_digits(F.get("details", 1)),
-        "location": text.or_empty(F.get("details", 2)),
+        "location": text.trimmed(F.get("details", 2)),
     }
 
 
@@ -125,5 +139,5 @@ def _unordered_details() -> dict[str, Column]:
     return {
         "year": F.coalesce(F.get(years, 0), F.lit(0)),
         "mileage": F.lit(0).cast("long"),
-        "location": text.or_empty(F.try_element_at("details", F.lit(-1))),
+        "location": text.trimmed(F.try_element_at("details", F.lit(-1))),
     }

@@ -70,4 +70,4 @@ def relabel(
     """Replace the nodes in ``column`` by their component, where they have one."""
     labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
     joined = lookup(rows, labels, column, how="left", like=like)
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -67,27 +67,44 @@ def time_on_market(
 
 
 def active_inventory(sightings: DataFrame, active_days: int = ACTIVE_DAYS) -> DataFrame:
-    """Per crawl day and site, the recently sighted urls and the mean of their known prices."""
+    """Per crawl day and site, the recently sighted urls and the mean of their known prices.
+
+    A url's last sighting of a day speaks for it over one stretch of days: for as long as it is
+    recent and no sighting with a greater ``seq`` is. Equal stretches are added up first, and only
+    those sums are spread over their days.
+    """
     daily = (
         linked(sightings)
-        .groupBy("url", "website", F.unix_date("observed_on").alias("sighted"))
+        .groupBy("url", "website", F.unix_date("observed_on").alias("day"))
         .agg(F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price"))
     )
-    listing = Window.partitionBy(F.xxhash64("url"), "url", "website")
-    # A sighting stands in only until the next, so each active day of a url arises exactly once.
-    covers_until = F.least(
-        F.lead("sighted").over(listing.orderBy("sighted")) - 1, F.col("sighted") + (active_days - 1)
-    )
-    recent = listing.orderBy("day").rangeBetween(1 - active_days, 0)
-    active = (
-        daily.withColumn("until", covers_until)
-        .withColumn("day", F.explode(F.sequence("sighted", "until")))
-        .withColumn("price", F.max_by("price", "seq").over(recent))
+    by_day = Window.partitionBy(F.xxhash64("url"), "url", "website").orderBy("day")
+
+    def rival_day(offset: int) -> Column:
+        overrules = F.lead("seq", offset).over(by_day) > F.col("seq")
+        return F.when(overrules, F.lead("day", offset).over(by_day))
+
+    day, offsets = F.col("day"), range(1, max(active_days, 2))
+    price = F.when(positive("price"), F.col("price"))
+    stretches = (
+        daily.withColumns(
+            {
+                "first": F.greatest(day, *[rival_day(-n) + active_days for n in offsets]),
+                "end": F.least(day + active_days, *[rival_day(n) for n in offsets]),
+            }
+        )
+        .groupBy("website", "day", "first", "end")
+        .agg(F.count("*").alias("urls"), F.count(price).alias("priced"), F.sum(price).alias("sum"))
+        .withColumn("today", F.explode(F.sequence(day, F.col("end") - 1)))
     )
-    inventory = active.groupBy(F.date_from_unix_date("day").alias("observed_on"), "website").agg(
-        F.count("*").alias("active_listings"),
-        F.count_if(F.col("day") == F.col("sighted")).alias("seen_today"),
-        F.avg(F.when(positive("price"), F.col("price"))).alias("avg_price"),
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("today") >= F.col("first"), F.col(name)))
+
+    inventory = stretches.groupBy(F.date_from_unix_date("today").alias("observed_on"), "website").agg(
+        total("urls").alias("active_listings"),
+        F.sum(F.when(F.col("today") == day, F.col("urls")).otherwise(0)).alias("seen_today"),
+        F.try_divide(total("sum"), total("priced")).alias("avg_price"),
     )
     return inventory.join(sightings.select("observed_on").distinct(), "observed_on", "semi")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import positive
@@ -16,15 +16,19 @@ def price_events(sightings: DataFrame, known: DataFrame) -> DataFrame:
     ``known`` holds each earlier url's ``car_id``, ``last_seq`` and ``last_price``. Sightings up to
     ``last_seq`` have been applied already and are skipped.
     """
-    is_ahead = F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))
+
+    def is_ahead(seq: str) -> Column:
+        return F.isnull("last_seq") | (F.col(seq) > F.col("last_seq"))
+
+    seen_price = F.when(is_ahead("seen_seq"), F.col("seen_price"))
     compared = (
         Groups.of(history.linked(sightings).select("seq", "url", "observed_on", "price"), "url")
-        .lookup(known, "left")
-        .map(lambda rows: rows.where(is_ahead))
         .in_order("seq", copies=True)
-        .before(seen_price=nearest("price"), first_seq=least("seq"))
+        .before(seen_seq=nearest("seq"), seen_price=nearest("price"), first_seq=least("seq"))
+        .lookup(known, "left")
         .rows()
-        .withColumn("previous_price", F.coalesce("seen_price", "last_price"))
+        .where(is_ahead("seq"))
+        .withColumn("previous_price", F.coalesce(seen_price, "last_price"))
     )
     classified = compared.select(
         "seq",

@@ -24,6 +24,7 @@ class Fold:
     running: Callable[[Column], Column]
     whole: Callable[[Column, Callable[[Column], Column]], Column]
     combine: Callable[[Column, Column], Column]
+    ignores_copies: bool = True
 
 
 def nearest(value: ColumnOrName) -> Fold:
@@ -53,4 +54,5 @@ def total(value: ColumnOrName) -> Fold:
         running=F.sum,
         whole=lambda values, _: F.sum(values),
         combine=lambda near, far: F.coalesce(near + far, near, far),
+        ignores_copies=False,
     )

@@ -8,9 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwatch.skew.folds import Fold, total
+from lotwatch.skew.folds import Fold, nearest, total
 from lotwatch.skew.hot_keys import HotKeys, find_hot_keys, is_small
 from lotwatch.skew.slices import SLICE_COLUMNS, cut_into_slices, fold_slices, side_frame
+from lotwatch.sources.scratch import stage
 from lotwatch.sources.tables import input_bytes
 
 #: The most key hashes, of eight bytes each, that ``narrowed`` will broadcast.
@@ -32,8 +33,10 @@ class Groups:
     ordinary: DataFrame
     hot: DataFrame | None = None
     hot_keys: HotKeys | None = None
+    cheap_to_reread: bool = False
     order: tuple[str, ...] = ()
     within: tuple[str, ...] = ()
+    has_copies: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, like: DataFrame | None = None) -> Groups:
@@ -41,7 +44,8 @@ class Groups:
         hot_keys = find_hot_keys(rows if like is None else like, keys)
         if hot_keys is None:
             return cls(keys, rows)
-        return cls(keys, rows.where(~hot_keys.matches), rows.where(hot_keys.matches), hot_keys)
+        ordinary, hot = rows.where(~hot_keys.matches), rows.where(hot_keys.matches)
+        return cls(keys, ordinary, hot, hot_keys, cheap_to_reread=like is None)
 
     def rows(self) -> DataFrame:
         """All rows as one table again."""
@@ -98,21 +102,13 @@ class Groups:
         """Fix the order for ``before``, ``after`` and ``numbered``.
 
         ``within`` divides the groups further. With ``copies``, rows equal in the order columns are
-        taken to be equal throughout, and only one of them stays.
+        taken to be equal throughout, and the next fold keeps only one of them.
         """
-        keys = (*self.keys, *within)
-        ordinary = self.ordinary
-        if copies:
-            place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-            repeats = F.lag(place).over(Window.partitionBy(*keys).orderBy(*order)).eqNullSafe(place)
-            ordinary = ordinary.withColumn("_copy", repeats).where("NOT _copy").drop("_copy")
-
-        def slice_hot(hot: DataFrame) -> DataFrame:
-            hot = hot.drop(*SLICE_COLUMNS)
-            hot = hot.distinct() if copies else hot
-            return cut_into_slices(hot, keys, order, self.hot_keys.slice_rows)
-
-        return replace(self._then(ordinary, slice_hot), order=order, within=tuple(within))
+        hot = self.hot
+        if hot is not None:
+            hot = hot if self.cheap_to_reread else stage(hot.drop(*SLICE_COLUMNS), "hot-rows")
+            hot = cut_into_slices(hot, (*self.keys, *within), order, self.hot_keys.slice_rows, copies)
+        return replace(self, hot=hot, order=order, within=tuple(within), has_copies=copies)
 
     def before(self, **folds: Fold) -> Groups:
         """Add folds over the group's earlier rows; they are null on its first row."""
@@ -129,7 +125,7 @@ class Groups:
 
     def _then(self, ordinary: DataFrame, hot_step: Callable[[DataFrame], DataFrame]) -> Groups:
         hot = None if self.hot is None else hot_step(self.hot)
-        return replace(self, ordinary=ordinary, hot=hot)
+        return replace(self, ordinary=ordinary, hot=hot, cheap_to_reread=False)
 
     def _attach(self, hot: DataFrame, one_row_per_hot_key: DataFrame) -> DataFrame:
         return _join(hot, F.broadcast(one_row_per_hot_key), self.keys, "left", null_safe=True)
@@ -137,6 +133,8 @@ class Groups:
     def _fold(self, folds: Mapping[str, Fold], before: bool) -> Groups:
         if not self.order:
             raise ValueError("call in_order first")
+        if self.has_copies:
+            return replace(self, has_copies=False)._fold_without_copies(folds, before)
         frame = side_frame((*self.keys, *self.within), self.order, before)
         plain = {name: fold.running(fold.value).over(frame) for name, fold in folds.items()}
         return self._then(
@@ -144,8 +142,18 @@ class Groups:
             lambda hot: fold_slices(hot, self.order, folds, before),
         )
 
+    def _fold_without_copies(self, folds: Mapping[str, Fold], before: bool) -> Groups:
+        """Sorting puts copies side by side, so the same pass can drop all but the first."""
+        if not all(fold.ignores_copies for fold in folds.values()):
+            return self._fold_without_copies({}, before)._fold(folds, before)
+        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        is_first = ~place.eqNullSafe(F.col("_neighbour"))
+        folded = self._fold({**folds, "_neighbour": nearest(place)}, before)
+        return folded.map(lambda rows: rows.where(is_first).drop("_neighbour"))
+
     def _hot_medians(self, value: str, weight: Column) -> DataFrame:
         histogram = self.hot.groupBy(*self.keys, value).agg(F.sum(weight).alias("_count"))
+        histogram = stage(histogram, "hot-values")
         sliced = cut_into_slices(histogram, self.keys, [value], self.hot_keys.slice_rows)
         sizes = sliced.groupBy(*self.keys).agg(F.sum("_count").alias("group_size"))
         ranked = fold_slices(sliced, [value], {"_below": total("_count")}, before=True)

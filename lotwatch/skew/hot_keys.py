@@ -22,7 +22,7 @@ DEFAULTS = {MIN_HOT_ROWS: 50_000, MAX_GROUP_ROWS: 2_000_000, SMALL_INPUT_BYTES:
 MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_OF_LEAST_HOT_KEY = 25
-_SLICES_PER_PARTITION = 8
+_SLICES_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Count a thin sample of the key columns. Returns None if no key is hot."""
     if is_small(rows):
@@ -57,8 +62,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     )
     estimates = dict(heaviest.collect())
     all_rows = estimates.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = min(max(all_rows / partitions, floor), ceiling)
+    limit = min(max(all_rows / shuffle_partitions(rows), floor), ceiling)
     hot = [f"{key}L" for key, estimate in estimates.items() if estimate > limit]
     if not hot:
         return None

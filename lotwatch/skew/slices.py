@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lotwatch.skew.folds import Fold
-from lotwatch.sources.scratch import stage
+from lotwatch.skew.hot_keys import shuffle_partitions
 
 #: Bounds the list of cuts, which every task holds. Beyond it, slices grow instead.
 MAX_CUTS = 65_535
 
 SLICE_COLUMNS = ("_slice", "_group")
 
+_DRAWS_OF_A_MUCH_COPIED_ROW = 4
+
 
 def side_frame(keys: Sequence[str], order: Sequence[str], before: bool) -> WindowSpec:
     """All rows of the key before, or after, the current one.
@@ -32,27 +34,32 @@ def side_frame(keys: Sequence[str], order: Sequence[str], before: bool) -> Windo
 
 
 def cut_into_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: float
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: float, copies: bool = False
 ) -> DataFrame:
     """Add ``SLICE_COLUMNS``: within a key, ``_slice`` never falls as ``order`` rises.
 
     The cuts are randomly drawn rows, so slices are even however the order values are spread. They
-    are fixed once drawn, so a task that is run again puts every row in the same slice.
+    are fixed once drawn, so a task that is run again puts every row in the same slice. No cut can
+    part the ``copies`` of one row, so if the draw shows very many, they are merged beforehand.
     """
-    rows = stage(rows.withColumn("_key_hash", F.xxhash64(*keys)), "hot-rows")
-    place = F.struct("_key_hash", *order)
-    places = rows.select(place.alias("place"))
-    drawn = places.sample(1 / slice_rows, seed=0).orderBy(F.xxhash64("place")).limit(MAX_CUTS)
-    count, listed = drawn.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("place")))).first()
-    cuts = F.from_json(F.lit(listed), ArrayType(places.schema["place"].dataType))
-
-    def leap(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    strides = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
-    cuts_passed = F.aggregate(strides, F.lit(0), leap)
+    place = F.struct(F.xxhash64(*keys).alias("_key_hash"), *order).alias("_place")
+    places = rows.select(*keys, *order).sample(1 / slice_rows, seed=0).select(place)
+    drawn = places.orderBy(F.rand(0)).limit(MAX_CUTS).groupBy("_place").count()
+    count, most_draws, listed = drawn.agg(
+        F.count("*"), F.max("count"), F.to_json(F.sort_array(F.collect_list("_place")))
+    ).first()
+    if copies and count and most_draws >= _DRAWS_OF_A_MUCH_COPIED_ROW:
+        rows = rows.distinct()
+
+    # A binary search, unrolled so that it stays inside generated code.
+    cuts = F.from_json(F.lit(listed), ArrayType(places.schema["_place"].dataType))
+    passed = F.col("_slice")
+    rows = rows.select("*", place, F.lit(0).alias("_slice"))
+    for bit in reversed(range(count.bit_length())):
+        reaches = F.get(cuts, passed + ((1 << bit) - 1)) <= F.col("_place")
+        rows = rows.withColumn("_slice", passed + F.when(reaches, 1 << bit).otherwise(0))
     # Structs compare equal where their fields are both null, so null keys survive the joins.
-    return rows.withColumns({"_slice": cuts_passed, "_group": F.struct(*keys)}).drop("_key_hash")
+    return rows.withColumn("_group", F.struct(*keys)).drop("_place")
 
 
 def fold_slices(
@@ -77,5 +84,8 @@ def fold_slices(
         name: fold.combine(fold.running(fold.value).over(own_slice), F.col(f"_far_{name}"))
         for name, fold in folds.items()
     }
-    joined = sliced.join(summaries.withColumns(far), list(SLICE_COLUMNS), "left")
+    # The rows of one key compress so well that adaptive execution, left to choose the number of
+    # partitions by their bytes, would put the slices back into one task.
+    spread = sliced.repartition(shuffle_partitions(sliced), *SLICE_COLUMNS)
+    joined = spread.join(summaries.withColumns(far), list(SLICE_COLUMNS), "left")
     return joined.withColumns(results).drop(*far)

@@ -31,9 +31,10 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass
 class Manifest:
-    """One version of a ledger: the folders of each table, the finished batches, and job notes."""
+    """One version of a ledger: each table's schema and folders, finished batches, job notes."""
 
     version: int = 0
+    schemas: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     adopted: dict[str, list[str]] = field(default_factory=dict)
     batches: list[str] = field(default_factory=list)
@@ -41,13 +42,26 @@ class Manifest:
 
 
 class Ledger:
-    """The tables under ``root`` as they were when opened, plus this object's own commits."""
+    """The tables under ``root`` as they were when opened, plus this object's own commits.
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType]):
+    A writer declares its tables in ``schemas``. They are recorded, so a reader need not.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schemas: Mapping[str, StructType] | None = None
+    ):
         self.spark = spark
         self.root = str(root)
-        self.schemas = dict(schemas)
         self.manifest = self._load()
+        self.schemas = {name: StructType.fromJson(it) for name, it in self.manifest.schemas.items()}
+        for name, declared in (schemas or {}).items():
+            if self.schemas.setdefault(name, declared.toNullable()) != declared.toNullable():
+                raise ValueError(f"table {name} in {self.root} was created with another schema")
+
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether anything has been committed under ``root``."""
+        return files.exists(spark, _manifest_path(root, 1))
 
     def read(self, table: str) -> DataFrame:
         """All committed rows of a table; none if it was never written."""
@@ -75,6 +89,7 @@ class Ledger:
         draft = copy.deepcopy(self.manifest)
         draft.version += 1
         draft.batches += batches
+        draft.schemas = {name: schema.jsonValue() for name, schema in self.schemas.items()}
         yield Transaction(self, draft)
         self._publish(draft)
 
@@ -87,25 +102,23 @@ class Ledger:
         """Write rows with the table's schema. They stay invisible until a manifest lists them."""
         return write_table(rows.to(self.schemas[table]), files.join(self.root, folder))
 
-    def _manifest_path(self, version: int) -> str:
-        return files.join(self.root, "_manifests", f"{version:010d}.json")
-
     def _load(self) -> Manifest:
         # Versions have no gaps, so galloping finds the last without listing a large folder.
         version, step = 0, 1
         while step:
-            if files.exists(self.spark, self._manifest_path(version + step)):
+            if files.exists(self.spark, _manifest_path(self.root, version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
         if not version:
             return Manifest()
-        return Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
+        text = files.read_text(self.spark, _manifest_path(self.root, version))
+        return Manifest(**json.loads(text))
 
     def _publish(self, draft: Manifest) -> None:
-        path = self._manifest_path(draft.version)
+        path = _manifest_path(self.root, draft.version)
         unpublished = f"{path}.{uuid.uuid4().hex}.draft"
-        files.write_text(self.spark, unpublished, json.dumps(asdict(draft), indent=1))
+        files.write_text(self.spark, unpublished, json.dumps(asdict(draft)))
         try:
             files.rename(self.spark, unpublished, path)
         except FileExistsError:
@@ -149,3 +162,7 @@ class Transaction:
     def note(self, key: str, value: Any) -> None:
         """Keep a small JSON value, such as a job's progress, along with the tables."""
         self._draft.notes[key] = value
+
+
+def _manifest_path(root: str, version: int) -> str:
+    return files.join(root, "_manifests", f"{version:010d}.json")
