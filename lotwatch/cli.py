@@ -181,7 +181,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     day = datetime.date.fromisoformat
-    command(_query, "--data", "--output").add_argument("name", choices=all_queries(), metavar="name")
+    query = command(_query, "--data", "--output")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     command(_adopt, "--data", "--store")
     command(_rebuild, "--data", "--store")
 

@@ -26,6 +26,11 @@ def positive(*names: str) -> Column:
     return reduce(operator.and_, [F.col(name) > 0 for name in names])
 
 
+def clamped(value: ColumnOrName, low: float, high: float) -> Column:
+    """The value, or the nearer end of the range if it lies outside."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def percent_change(old: ColumnOrName, new: ColumnOrName) -> Column:
     """The change from ``old`` to ``new`` in percent of ``old``; null if ``old`` is 0."""
     return F.try_divide(column(new) - column(old), column(old)) * 100

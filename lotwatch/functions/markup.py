@@ -36,7 +36,9 @@ _START, _END, _EMPTY = range(3)
 class CardScanner:
     """Reads the pages of one site. Every selector is ``tag.class`` or a bare ``tag``."""
 
-    def __init__(self, card: str, id_attribute: str, title: str, link: str, price: str, detail: str):
+    def __init__(
+        self, card: str, id_attribute: str, title: str, link: str, price: str, detail: str
+    ):
         self._id_attribute = id_attribute.lower()
         # "card" comes last, so that an element is never a field of the card that it opens.
         selectors = {"title": title, "link": link, "price": price, "detail": detail, "card": card}

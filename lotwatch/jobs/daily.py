@@ -94,11 +94,7 @@ def _run_totals(
     """Each day's counts and the store's size after it. What was stored before has a null day."""
     parts = [
         store.spark.range(1, numPartitions=1).select(F.explode(F.lit(days)).alias("observed_on")),
-        changes.select(
-            "observed_on",
-            "status",
-            (F.col("status") == history.NEW).alias("is_car"),
-        ),
+        changes.select("observed_on", "status", (F.col("status") == history.NEW).alias("is_car")),
         rejects.select("observed_on", F.lit(True).alias("is_reject")),
         store.cars.select(F.lit(True).alias("is_car")),
         _second_prices(store.prices, changes).withColumn("is_repriced", F.lit(True)),
@@ -112,7 +108,8 @@ def _run_totals(
     )
     # One row per day is all that this window sees.
     so_far = Window.orderBy(F.asc_nulls_first("observed_on"))
-    running = {name: F.sum(name).over(so_far) for name in ("total_listings", "cars_with_price_changes")}
+    sizes = ("total_listings", "cars_with_price_changes")
+    running = {name: F.sum(name).over(so_far) for name in sizes}
     return by_day.withColumns(running).where(F.isnotnull("observed_on"))
 
 

@@ -42,13 +42,11 @@ def merge_batch(
     if store.has_batch(batch):
         return None
     sightings = sightings.select(*schemas.SIGHTINGS.names)
-    applied = merge.apply_batch(sightings, store.cars, store.prices)
-    return _commit(
-        store,
-        batch,
-        applied if keep_unchanged else history.changes(applied),
-        unlinked_sightings=sightings.where(F.col("url") == "").distinct(),
-    )
+    applied = merge.apply_batch(sightings.select(*merge.COMPARED), store.cars, store.prices)
+    applied = stage(applied if keep_unchanged else history.changes(applied), "applied")
+    unlinked = sightings.where(F.col("url") == "").distinct()
+    cars = merge.added_cars(applied, sightings)
+    return _commit(store, batch, applied, cars=cars, unlinked_sightings=unlinked)
 
 
 def ingest_sites(
@@ -68,10 +66,10 @@ def ingest_sites(
         return None
     of_sites = pages.where(F.col("website").isin(list(sites)))
     cleaned = stage(clean_pages(of_sites, profiles, max_pages), "cleaned-cards")
-    applied = merge.apply_batch(
-        cleaning.accepted(cleaned), store.cars, store.prices, schemas.BY_PAGE
-    )
-    return _commit(store, batch, applied, rejects=cleaning.rejected(cleaned))
+    sightings, rejects = cleaning.accepted(cleaned), cleaning.rejected(cleaned)
+    applied = merge.apply_batch(sightings, store.cars, store.prices, schemas.BY_PAGE)
+    applied = stage(applied, "applied")
+    return _commit(store, batch, applied, cars=merge.added_cars(applied), rejects=rejects)
 
 
 def clean_batch(cards: DataFrame, profiles: DataFrame, root: str, batch: str) -> Ledger:
@@ -94,13 +92,10 @@ def clean_pages(pages: DataFrame, profiles: DataFrame, max_pages: int = MAX_PAGE
 
 
 def _commit(
-    store: ListingStore, batch: str, applied: DataFrame, **set_aside: DataFrame
+    store: ListingStore, batch: str, applied: DataFrame, **other_tables: DataFrame
 ) -> IngestResult:
-    applied = stage(applied, "applied-sightings")
     with store.transaction(batch) as transaction:
-        transaction.append_all(
-            cars=merge.added_cars(applied), prices=merge.added_prices(applied), **set_aside
-        )
+        transaction.append_all(prices=merge.added_prices(applied), **other_tables)
     counts = applied.agg(*merge.status_counts()).first()
     log.info("batch %s: %d new listings, %d updated prices", batch, *counts)
     return IngestResult(applied, *counts)

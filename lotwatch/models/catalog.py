@@ -16,24 +16,30 @@ All counting is done on distinct titles, weighted by their number of listings.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.text import folded, words_of
+from lotwatch.models.training import heading
 from lotwatch.operators.spelling import TYPO_RATIO, most_common, typo_targets
-from lotwatch.skew import lookup
+from lotwatch.skew import Groups, lookup
 from lotwatch.sources.scratch import stage
 
 #: Real models of one make often differ in one letter, so a typo needs stronger evidence.
 MODEL_TYPO_RATIO = 100
 #: Shorter model names, such as "A3" and "A4", are never taken for typos of each other.
-MIN_CORRECTED_MODEL_LENGTH = 5
+MIN_MODEL_TYPO_LENGTH = 5
 #: A word that follows more openings than this is not the name of a model.
 MAX_OPENINGS_PER_MODEL = 2
+#: An opening of two words with less of its first word's listings may be a typo, and is not counted.
+MIN_OPENING_SHARE = 0.02
 #: To count as a trim, words need this share of one model's listings, and this many listings.
 MIN_TRIM_SHARE = 0.15
 MIN_TRIM_LISTINGS = 3
+#: A trim of only one model needs more, or one car that is posted again and again would make one.
+MIN_LONE_TRIM_LISTINGS = 20
 
 
 def assign_to_catalog(cars: DataFrame) -> DataFrame:
@@ -41,29 +47,28 @@ def assign_to_catalog(cars: DataFrame) -> DataFrame:
 
     Names come in their most common spelling. A part that the title does not give is null.
     """
-    titles = stage(_distinct_titles(cars), "titles")
-    titles = stage(_without_lead_ins(titles), "titles")
-    titles = stage(_corrected(titles, "opener", TYPO_RATIO), "titles")
-    titles = stage(_with_makes(titles), "titles")
-    titles = _corrected(titles, "model_key", MODEL_TYPO_RATIO, ["make_key"], MIN_CORRECTED_MODEL_LENGTH)
-    titles = stage(_with_trims(stage(titles, "titles")), "titles")
-    entries = _with_usual_names(titles).select("title", "make", "model", "trim")
-    assigned = lookup(cars.select("id", "title"), entries, "title", how="left")
-    return assigned.select("id", *entries.columns)
-
-
-def catalog_entries(assigned: DataFrame) -> DataFrame:
-    """The catalog itself: each learned make, model and trim with its number of ``listings``."""
-    named = assigned.where(F.isnotnull("make"))
-    return named.groupBy("make", "model", "trim").agg(F.count("*").alias("listings"))
+    headed = cars.select("id", "title", heading().alias("heading"))
+    titles = stage(_distinct_titles(headed), "titles")
+    steps = [
+        _without_lead_ins,
+        partial(_corrected, key="opener"),
+        _with_makes,
+        partial(_corrected, key="make_key"),
+        _with_corrected_models,
+        _with_trims,
+    ]
+    for step in steps:
+        titles = stage(step(titles), "titles")
+    entries = _with_usual_names(titles).select("heading", "make", "model", "trim")
+    return lookup(headed, entries, "heading", how="left").drop("heading")
 
 
 def _distinct_titles(cars: DataFrame) -> DataFrame:
     """Each title's words as ``printed`` and, at the same positions, as folded ``words``."""
     return (
-        cars.groupBy("title")
+        cars.groupBy("heading")
         .agg(F.min("id").alias("title_id"), F.count("*").alias("listings"))
-        .withColumn("printed", words_of("title"))
+        .withColumn("printed", words_of("heading"))
         .where(F.size("printed") > 0)
         .withColumn("words", F.split(folded(F.array_join("printed", " ")), " "))
     )
@@ -78,9 +83,8 @@ def _without_lead_ins(titles: DataFrame) -> DataFrame:
         F.min_by("word", "place").alias("word"), (F.min("word") != F.max("word")).alias("followed")
     )
     lead_ins = _words_that_mostly(F.col("followed"), openings)
-    starts = lookup(marks, lead_ins, "word", how="anti").groupBy("title_id").agg(
-        F.min("place").alias("start")
-    )
+    make_words = lookup(marks, lead_ins, "word", how="anti")
+    starts = make_words.groupBy("title_id").agg(F.min("place").alias("start"))
     start = F.zeroifnull("start")
     return (
         titles.join(starts, "title_id", "left")
@@ -95,7 +99,11 @@ def _words_that_mostly(holds: Column, uses: DataFrame) -> DataFrame:
 
 
 def _corrected(
-    titles: DataFrame, key: str, ratio: int, scope: Sequence[str] = (), min_length: int = 1
+    titles: DataFrame,
+    key: str,
+    ratio: int = TYPO_RATIO,
+    scope: Sequence[str] = (),
+    min_length: int = 1,
 ) -> DataFrame:
     """Replace the typos in column ``key``, comparing only within ``scope``."""
     forms = (
@@ -108,28 +116,43 @@ def _corrected(
     return marked.withColumn(key, F.coalesce("target", key)).drop("target")
 
 
-def _with_makes(titles: DataFrame) -> DataFrame:
-    """Take make and model off the front of the words, as keys and as printed."""
-    second, third = F.get("words", 1), F.get("words", 2)
-    openings = titles.groupBy("opener", second.alias("second"), third.alias("third")).agg(
-        F.sum("listings").alias("listings")
+def _with_corrected_models(titles: DataFrame) -> DataFrame:
+    return _corrected(titles, "model_key", MODEL_TYPO_RATIO, ["make_key"], MIN_MODEL_TYPO_LENGTH)
+
+
+def _make_lengths(titles: DataFrame) -> DataFrame:
+    """For each ``opener``, whether its makes have one or two ``make_words``."""
+    opening = ("opener", "second")
+    heads = titles.selectExpr(
+        "opener", "get(words, 1) AS second", "get(words, 2) AS third", "listings"
+    )
+    by_opener = Groups.of(_tally(heads, *opening), "opener", like=heads)
+    usual_openings = (
+        by_opener.with_totals(opener_listings=F.sum("listings"))
+        .rows()
+        .where(F.col("listings") >= MIN_OPENING_SHARE * F.col("opener_listings"))
+    )
+    usual_heads = lookup(
+        _tally(heads, *opening, "third"), usual_openings, *opening, how="semi", like=heads
     )
-    spread = (
-        openings.where(F.isnotnull("third"))
-        .groupBy("third")
-        .agg((F.count_distinct("second") <= MAX_OPENINGS_PER_MODEL).alias("is_model"))
+    spread = usual_heads.groupBy("third").agg(
+        (F.count("*") <= MAX_OPENINGS_PER_MODEL).alias("is_model")
     )
     is_model = F.col("is_model")
-    branches_late = F.count_if(is_model) > F.count_distinct(F.when(is_model, F.col("second")))
-    lengths = (
-        lookup(openings, spread, "third", how="left", like=titles.select(third.alias("third")))
+    branches_late = F.count_if(is_model) > F.size(F.collect_set(F.when(is_model, F.col("second"))))
+    return (
+        lookup(usual_heads, spread, "third", how="left", like=heads)
         .groupBy("opener")
         .agg(F.when(_mostly(is_model) & branches_late, 2).otherwise(1).alias("make_words"))
     )
-    length = F.col("make_words")
-    return lookup(titles, lengths, "opener").withColumns(
+
+
+def _with_makes(titles: DataFrame) -> DataFrame:
+    """Take make and model off the front of the words, as keys and as printed."""
+    length = F.coalesce("make_words", F.lit(1))
+    return lookup(titles, _make_lengths(titles), "opener", how="left").withColumns(
         {
-            "make_key": F.concat_ws(" ", "opener", F.when(length == 2, second)),
+            "make_key": F.concat_ws(" ", "opener", F.when(length == 2, F.get("words", 1))),
             "model_key": F.get("words", length),
             "printed_make": _phrase("printed", length),
             "printed_model": F.get("printed", length),
@@ -152,24 +175,21 @@ def _with_trims(titles: DataFrame) -> DataFrame:
     )
     tokens = titles.select("title_id", "listings", *model, F.inline(steps))
     sizes = titles.groupBy(*model).agg(F.sum("listings").alias("model_listings"))
-    frequent = (
-        tokens.groupBy(*model, *step)
-        .agg(F.sum("listings").alias("listings"))
-        .where(F.col("listings") >= MIN_TRIM_LISTINGS)
-    )
+    frequent = _tally(tokens, *model, *step).where(F.col("listings") >= MIN_TRIM_LISTINGS)
     known_steps = (
         lookup(frequent, sizes, *model, like=titles)
         .where(F.col("listings") >= MIN_TRIM_SHARE * F.col("model_listings"))
-        .select(*step)
-        .distinct()
-    )
-    ends = lookup(tokens, known_steps, *step, how="anti").groupBy("title_id").agg(
-        F.min("place").alias("trim_words")
+        .groupBy(*step)
+        .agg(((F.count("*") > 1) | (F.sum("listings") >= MIN_LONE_TRIM_LISTINGS)).alias("known"))
+        .where("known")
     )
+    talk = lookup(tokens, known_steps, *step, how="anti")
+    ends = talk.groupBy("title_id").agg(F.min("place").alias("trim_words"))
     length = F.coalesce("trim_words", F.size("words"))
     return (
         titles.join(ends, "title_id", "left")
-        .withColumns({"trim_key": _phrase("words", length), "printed_trim": _phrase("printed", length)})
+        .withColumn("trim_key", _phrase("words", length))
+        .withColumn("printed_trim", _phrase("printed", length))
         .drop("words", "printed")
     )
 
@@ -178,16 +198,16 @@ def _with_usual_names(titles: DataFrame) -> DataFrame:
     named = titles
     parts = {"make": ["make_key"], "model": ["make_key", "model_key"], "trim": ["trim_key"]}
     for part, keys in parts.items():
-        usual = (
-            titles.groupBy(*keys, f"printed_{part}")
-            .agg(F.sum("listings").alias("listings"))
-            .groupBy(*keys)
-            .agg(most_common(f"printed_{part}", "listings").alias(part))
-        )
+        spellings = _tally(titles, *keys, f"printed_{part}")
+        usual = spellings.groupBy(*keys).agg(most_common(f"printed_{part}", "listings").alias(part))
         named = lookup(named, usual, *keys, how="left", like=titles)
     return named
 
 
+def _tally(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("listings").alias("listings"))
+
+
 def _mostly(holds: Column) -> Column:
     return 2 * F.sum(F.when(holds, F.col("listings")).otherwise(0)) > F.sum("listings")
 

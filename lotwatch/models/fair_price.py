@@ -2,7 +2,7 @@
 
 A ridge regression on log price. The title enters as a bag of hashed words and word pairs, so a
 car with few peers still borrows from every listing that shares a word with it, typos and sales
-talk do little harm, and the model has a fixed size however many makes and models there are.
+talk do little harm, and the model has a bounded size however many makes and models there are.
 """
 
 from __future__ import annotations
@@ -10,18 +10,19 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.functions.columns import clamped
 from lotwatch.functions.text import or_empty, words_of
-from lotwatch.models.training import LEAST_REAL_PRICE, plausible_cars
-from lotwatch.sources.scratch import stage
+from lotwatch.models.training import LEAST_REAL_PRICE, heading, plausible_cars
+from lotwatch.sources.scratch import cached, stage
 
 #: What the model is told about a car.
 INPUTS = ("title", "make", "model", "age", "mileage", "location", "website", "seller_type")
-HASHED_TERMS = 1 << 16
 #: The ages at which the yearly loss of value may change.
 AGE_KNOTS = (3, 10, 20, 30)
 #: A higher mileage is taken to be unknown.
@@ -31,27 +32,35 @@ MAX_MILEAGE = 1_000_000
 _PRIOR_CARS = 3.0
 _MAX_ITERATIONS = 25
 _MILEAGE_STEP = 20_000
+#: The model has a few slots for each distinct title, within these powers of two.
+_MIN_HASH_BITS = 13
+_MAX_HASH_BITS = 18
 
 
 @dataclass(frozen=True)
 class PriceModel:
     """A fitted regression, and the range of log prices that it saw and will not leave."""
 
-    regression: LinearRegressionModel | None
+    regression: PipelineModel | None
     lowest: float
     highest: float
 
     @classmethod
     def fit(cls, cars: DataFrame) -> PriceModel:
-        """Learn ``log_price`` from ``INPUTS``. With nothing to learn from, all cars cost the same."""
+        """Learn ``log_price`` from ``INPUTS``. With nothing to learn, all cars cost the same."""
         finite = cars.where(F.col("log_price") < math.inf)
-        count, lowest, highest = finite.agg(
-            F.count("*"), F.min("log_price"), F.max("log_price")
+        count, lowest, highest, texts = finite.agg(
+            F.count("*"),
+            F.min("log_price"),
+            F.max("log_price"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(heading())),
         ).first()
         if not count:
             lowest = highest = math.log(LEAST_REAL_PRICE)
         if lowest == highest:
             return cls(None, lowest, highest)
+        slots = 1 << min(max(texts.bit_length() + 2, _MIN_HASH_BITS), _MAX_HASH_BITS)
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
         ridge = LinearRegression(
             labelCol="log_price",
             regParam=_PRIOR_CARS / count,
@@ -60,19 +69,20 @@ class PriceModel:
             maxIter=_MAX_ITERATIONS,
             tol=1e-4,
         )
-        return cls(ridge.fit(_with_features(finite)), lowest, highest)
+        with cached(hashing.transform(_with_terms(finite))["features", "log_price"]) as examples:
+            return cls(PipelineModel([hashing, ridge.fit(examples)]), lowest, highest)
 
     def appraise(self, cars: DataFrame) -> DataFrame:
         """Add ``fair_price``, which is finite and above 0 for any car."""
         if self.regression is None:
             return cars.withColumn("fair_price", F.lit(math.exp(self.lowest)))
-        in_range = F.least(F.greatest("prediction", F.lit(self.lowest)), F.lit(self.highest))
-        predicted = self.regression.transform(_with_features(cars))
+        in_range = clamped("prediction", self.lowest, self.highest)
+        predicted = self.regression.transform(_with_terms(cars))
         return predicted.select(*cars.columns, F.exp(in_range).alias("fair_price"))
 
 
 def value_recent_listings(cars: DataFrame, prices: DataFrame, recent_days: int = 28) -> DataFrame:
-    """The ``fair_price`` of the cars of the last ``recent_days``, learned only from earlier ones."""
+    """The ``fair_price`` of the cars of the last ``recent_days``, learned from earlier ones."""
     cutoff = F.date_sub(cars.agg(F.max("first_seen")).scalar(), recent_days)
     used = plausible_cars(cars, prices).select(
         "id", *INPUTS, "first_price", "log_price", (F.col("first_seen") > cutoff).alias("recent")
@@ -82,9 +92,8 @@ def value_recent_listings(cars: DataFrame, prices: DataFrame, recent_days: int =
     return model.appraise(used.where("recent")).select("id", "first_price", "fair_price")
 
 
-def _with_features(cars: DataFrame) -> DataFrame:
-    """Add ``features``: the counts of a car's terms. An amount is a term that occurs so many times."""
-    heading = F.coalesce(F.nullif("title", F.lit("")), F.concat_ws(" ", "make", "model"))
+def _with_terms(cars: DataFrame) -> DataFrame:
+    """Add the ``terms`` that describe a car. An amount is a term that occurs so many times."""
     word_pairs = F.transform(
         "words", lambda word, place: F.concat_ws(" ", F.get("words", place - 1), word)
     )
@@ -101,6 +110,4 @@ def _with_features(cars: DataFrame) -> DataFrame:
     }
     repeated = [F.array_repeat(F.lit(f"amount: {n}"), it.cast("int")) for n, it in amounts.items()]
     terms = F.concat(F.array_union("words", word_pairs), F.array(*facts), *repeated)
-    described = cars.withColumn("words", words_of(F.lower(heading))).withColumn("terms", terms)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS)
-    return hashing.transform(described)
+    return cars.withColumn("words", words_of(F.lower(heading()))).withColumn("terms", terms)

@@ -103,7 +103,8 @@ def _solve_iteratively(cells: DataFrame, locations: DataFrame) -> DataFrame:
     state, goal = stage(state, "location-effects"), None
     for _ in range(_MAX_ITERATIONS):
         moved = lookup(cells, state.select("location", "direction"), "location")
-        pull = _above_segment_means(moved.withColumn("shift", F.col("cars") * direction), "shift", cells)
+        moved = moved.withColumn("shift", F.col("cars") * direction)
+        pull = _above_segment_means(moved, "shift", like=cells)
         state = state.join(pull, "location").withColumn("image", F.col("excess") + direction)
         state = stage(state.drop("excess"), "location-effects")
         error, cross, square, curvature = state.agg(
@@ -133,4 +134,5 @@ def _above_segment_means(cells: DataFrame, amount: str, like: DataFrame | None =
         segment_amount=F.sum(amount), segment_cars=F.sum("cars")
     )
     expected = F.col("cars") * F.col("segment_amount") / F.col("segment_cars")
-    return with_means.rows().groupBy("location").agg(F.sum(F.col(amount) - expected).alias("excess"))
+    excess = F.sum(F.col(amount) - expected).alias("excess")
+    return with_means.rows().groupBy("location").agg(excess)

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.functions.columns import positive
+from lotwatch.functions.columns import clamped, positive
 from lotwatch.models.fair_price import INPUTS, PriceModel
 from lotwatch.models.training import plausible_cars
 from lotwatch.skew import lookup
@@ -66,7 +66,7 @@ def _early_cuts(cars: DataFrame, prices: DataFrame, within_days: int) -> DataFra
 def _signs() -> Column:
     markup = F.col("log_price") - F.log("fair_price")
     signs = [
-        F.least(F.greatest(markup, F.lit(-_MAX_MARKUP)), F.lit(_MAX_MARKUP)),
+        clamped(markup, -_MAX_MARKUP, _MAX_MARKUP),
         F.log("fair_price"),
         F.col("age"),
         F.col("seller_type").eqNullSafe("Dealer"),

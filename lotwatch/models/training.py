@@ -1,8 +1,8 @@
-"""The cars that are fit to learn from."""
+"""What the models learn from."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import filled
@@ -13,6 +13,11 @@ from lotwatch.operators.prices import with_first_price
 LEAST_REAL_PRICE = 500.0
 
 
+def heading() -> Column:
+    """A car's title or, where that is missing, its make and model."""
+    return F.when(filled("title"), F.col("title")).otherwise(F.concat_ws(" ", "make", "model"))
+
+
 def plausible_cars(cars: DataFrame, prices: DataFrame) -> DataFrame:
     """Cars with a make, a model, a possible year and a real first price.
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from lotwatch.functions.columns import filled, positive
 from lotwatch.functions.text import or_empty
 from lotwatch.operators import history
-from lotwatch.operators.market import average_prices
-from lotwatch.operators.prices import price_changes
+from lotwatch.operators.market import price_statistics
+from lotwatch.operators.prices import repriced_cars, with_latest_price
 from lotwatch.sources.schemas import SEGMENT
 
 # The wording of the daily summary mail.
@@ -63,8 +63,8 @@ def followed_listings(cars: DataFrame, subscriptions: DataFrame) -> DataFrame:
 def segment_average_prices(
     cars: DataFrame, prices: DataFrame, subscriptions: DataFrame
 ) -> DataFrame:
-    """The rows of ``average_prices`` that each subscription's filter selects."""
-    return _per_subscription(average_prices(cars, prices), subscriptions)
+    """The statistics of latest prices that each subscription's filter selects."""
+    return _per_subscription(price_statistics(with_latest_price(cars, prices)), subscriptions)
 
 
 def price_drop_alerts(
@@ -75,7 +75,7 @@ def price_drop_alerts(
     days: int | None = 1,
 ) -> DataFrame:
     """For each subscriber, the followed cars that just became cheaper. A fall to 0 is no news."""
-    drops = price_changes(cars, prices, as_of, days).where(
+    drops = repriced_cars(cars, prices, as_of, days).where(
         positive("current_price") & (F.col("current_price") < F.col("previous_price"))
     )
     return for_subscribers(drops, subscriptions).select(

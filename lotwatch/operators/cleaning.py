@@ -68,7 +68,7 @@ def read_details(cards: DataFrame) -> DataFrame:
     )
 
 
-def judge(cards: DataFrame) -> DataFrame:
+def validate(cards: DataFrame) -> DataFrame:
     """Add the first ``reject_reason`` that applies to each card, and then also its ``raw_card``.
 
     A filter on the reason makes Spark work it out apart from the fields. The cheap tests in front
@@ -99,7 +99,7 @@ def clean_cards(cards: DataFrame, profiles: DataFrame, order: Sequence[str] = BY
         .transform(read_prices)
         .transform(resolve_urls)
         .transform(read_details)
-        .transform(judge)
+        .transform(validate)
         .transform(clean_text)
         .transform(split_titles)
         .select(*order, "observed_on", *ATTRIBUTES, "price", "reject_reason", "raw_card")

@@ -21,7 +21,8 @@ def listing_lifetimes(
     """For each sighted url: when it was first and last seen, how often, and whether it has gone."""
 
     def sum_up(rows: DataFrame) -> DataFrame:
-        return daily_sightings(rows.distinct()).groupBy("url").agg(
+        days = daily_sightings(rows.distinct())
+        return days.groupBy("url").agg(
             *_sighted_span(),
             F.sum("sightings").alias("sightings"),
             F.count("*").alias("days_seen"),
@@ -59,8 +60,9 @@ def time_on_market(
     )
     of_make = Window.partitionBy("make")
     stayed = (F.col("at_risk") - F.col("ended")) / F.col("at_risk")
+    lasting_as_long = F.sum("listings").over(of_make.orderBy(F.desc("days_listed")))
     return (
-        durations.withColumn("at_risk", F.sum("listings").over(of_make.orderBy(F.desc("days_listed"))))
+        durations.withColumn("at_risk", lasting_as_long)
         .withColumn("survival", F.product(stayed).over(of_make.orderBy("days_listed")))
         .select("make", "days_listed", "at_risk", "ended", "survival")
     )
@@ -101,7 +103,8 @@ def active_inventory(sightings: DataFrame, active_days: int = ACTIVE_DAYS) -> Da
     def total(name: str) -> Column:
         return F.sum(F.when(F.col("today") >= F.col("first"), F.col(name)))
 
-    inventory = stretches.groupBy(F.date_from_unix_date("today").alias("observed_on"), "website").agg(
+    observed_on = F.date_from_unix_date("today").alias("observed_on")
+    inventory = stretches.groupBy(observed_on, "website").agg(
         total("urls").alias("active_listings"),
         F.sum(F.when(F.col("today") == day, F.col("urls")).otherwise(0)).alias("seen_today"),
         F.try_divide(total("sum"), total("priced")).alias("avg_price"),
@@ -123,9 +126,9 @@ def daily_sightings(sightings: DataFrame) -> DataFrame:
 def extend_spells(
     spells: DataFrame, sightings: DataFrame, gone_after: int = GONE_AFTER_DAYS
 ) -> DataFrame:
-    """Add sightings without copies to spells. A gap of over ``gone_after`` days starts a new one."""
+    """Add sightings without copies to spells. A gap of over ``gone_after`` days starts another."""
     days = daily_sightings(linked(sightings)).withColumnRenamed("observed_on", "first_day")
-    pieces = spells.unionByName(days.withColumn("last_day", F.col("first_day")))
+    pieces = days.withColumn("last_day", F.col("first_day")).unionByName(spells)
     by_day = Window.partitionBy("url").orderBy("first_day", "last_day")
     seen_until = F.max("last_day").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import filled, positive
-from lotwatch.operators.prices import with_latest_price
-from lotwatch.skew import Groups
+from lotwatch.operators.prices import latest_day_prices, with_latest_price
+from lotwatch.skew import Groups, lookup
 from lotwatch.sources.schemas import SEGMENT
 
 ROLLUP_DIMENSIONS = ("website", "location", "make")
@@ -39,10 +39,22 @@ def price_statistics(priced: DataFrame) -> DataFrame:
 
 
 def average_prices(
-    cars: DataFrame, prices: DataFrame, make: str | None = None, model: str | None = None
+    cars: DataFrame,
+    prices: DataFrame,
+    make: str | None = None,
+    model: str | None = None,
+    whole_last_day: bool = False,
 ) -> DataFrame:
-    """Statistics of latest prices, optionally for one make or model, in the order of the groups."""
-    priced = with_latest_price(filter_segment(cars, make, model), prices)
+    """Statistics of latest prices, optionally for one make or model, in the order of the groups.
+
+    With ``whole_last_day``, a car counts once for every price logged on its latest date.
+    """
+    cars = filter_segment(cars, make, model)
+    if whole_last_day:
+        segments = cars.select(F.col("id").alias("car_id"), *SEGMENT)
+        priced = lookup(latest_day_prices(prices), segments, "car_id", like=prices)
+    else:
+        priced = with_latest_price(cars, prices)
     return price_statistics(priced).orderBy(*SEGMENT)
 
 
@@ -102,7 +114,7 @@ def find_deals(
 
 
 def comparable_listings(cars: DataFrame, prices: DataFrame, k: int = 5) -> DataFrame:
-    """For every car, the ``k`` others of its segment nearest in mileage, ties going to the lower id.
+    """For every car, the ``k`` others of its segment nearest in mileage; ties go to the lower id.
 
     No pairs are formed. Cars of equal mileage share one shortlist of ``k + 1``, from which each
     removes itself, and a shortlist can only draw on the ``k`` mileages to either side.

@@ -16,6 +16,7 @@ from lotwatch.operators.prices import with_first_price
 from lotwatch.skew import Groups, greatest, least, lookup, total
 from lotwatch.sources.scratch import stage
 
+#: Listings that agree in these columns look alike.
 LOOK = ("title", "year", "location")
 
 
@@ -34,23 +35,6 @@ def cross_site_duplicates(cars: DataFrame, prices: DataFrame, max_days_apart: in
     )
     is_offer, price = F.col("is_offer"), F.col("first_price")
 
-    def meetings(rows: DataFrame) -> DataFrame:
-        def meeting(day: Column, site: Column, offered: bool) -> Column:
-            return F.struct(day.alias("day"), site.alias("site"), F.lit(offered).alias("is_offer"))
-
-        offers = [
-            meeting(F.date_add("first_seen", shift), F.col("website"), True)
-            for shift in range(-max_days_apart, max_days_apart + 1)
-        ]
-        asks = F.transform(
-            F.array_remove("sites", F.col("website")),
-            lambda site: meeting(F.col("first_seen"), site, False),
-        )
-        on_several_sites = rows.where(F.size("sites") > 1)
-        return on_several_sites.select(
-            "id", *LOOK, "first_price", F.inline(F.concat(F.array(*offers), asks))
-        )
-
     def offer(tie_break: Column) -> Column:
         return F.when(is_offer, F.struct(price.alias("price"), tie_break.alias("tie"), "id"))
 
@@ -62,7 +46,7 @@ def cross_site_duplicates(cars: DataFrame, prices: DataFrame, max_days_apart: in
     answered = (
         Groups.of(priced, *LOOK, like=described)
         .with_totals(sites=F.collect_set("website"))
-        .map(meetings)
+        .map(lambda rows: _asks_and_offers(rows, max_days_apart))
         .in_order("first_price", "id", within=["day", "site"])
         .before(below=greatest(offer(F.bitwise_not("id"))), offers_below=offer_count)
         .after(above=least(offer(F.col("id"))), offers_above=offer_count)
@@ -88,15 +72,11 @@ def vehicle_clusters(cars: DataFrame, prices: DataFrame) -> DataFrame:
     """
     described = cars.where(filled("title", "location") & (F.col("year") != 0))
     priced = with_first_price(described, prices).where(F.col("first_price") != 0)
+    debut = ("first_price", "first_seen", *LOOK)
     alike = [
         Groups.of(cars.where(filled("website", "listing_id")), "listing_id", "website"),
         Groups.of(described.where(F.col("mileage") != 0), "mileage", *LOOK),
-        Groups.of(
-            stage(priced.select("id", "first_price", "first_seen", *LOOK), "first-prices"),
-            "first_price",
-            "first_seen",
-            *LOOK,
-        ),
+        Groups.of_derived(priced.select("id", *debut), *debut),
     ]
     edges = stage(reduce(DataFrame.union, map(_links_to_least_id, alike)), "edges")
     components = graph.connected_components(edges).withColumnRenamed("node", "id")
@@ -147,6 +127,24 @@ def relisting_chains(
     )
 
 
+def _asks_and_offers(cars: DataFrame, max_days_apart: int) -> DataFrame:
+    """One row for each ``day`` and ``site`` on which a car asks or, with ``is_offer``, offers."""
+
+    def entry(day: Column, site: Column, is_offer: bool) -> Column:
+        return F.struct(day.alias("day"), site.alias("site"), F.lit(is_offer).alias("is_offer"))
+
+    offers = [
+        entry(F.date_add("first_seen", shift), F.col("website"), is_offer=True)
+        for shift in range(-max_days_apart, max_days_apart + 1)
+    ]
+    asks = F.transform(
+        F.array_remove("sites", F.col("website")),
+        lambda site: entry(F.col("first_seen"), site, is_offer=False),
+    )
+    entries = F.inline(F.concat(F.array(*offers), asks))
+    return cars.where(F.size("sites") > 1).select("id", *LOOK, "first_price", entries)
+
+
 def _links_to_least_id(alike: Groups) -> DataFrame:
     """A star within each group connects it with one edge per member."""
     linked = alike.with_totals(low=F.min("id")).rows()
@@ -159,14 +157,18 @@ def _predecessors(postings: DataFrame, min_days: int, max_days: int, max_driven:
     Mileage is cut into bands one wider than ``max_driven``, so the allowed range of a posting is
     the start of its own band plus the end of the band below: two running maxima. A band holds at
     most one posting per mileage and day, which bounds every window however many cars look alike.
+
+    Within a band, a posting asks on its own day and is a candidate on each later day within reach
+    on which some posting asks.
     """
     width = max_driven + 1
     band = Window.partitionBy("band", "website", *LOOK)
+    own_day = F.when(~F.col("from_below"), F.col("first_seen"))
     in_bands = (
         postings.withColumn("from_below", F.explode(F.array(F.lit(False), F.lit(True))))
         .withColumn("band", F.expr(f"mileage DIV {width}") + F.col("from_below").cast("int"))
         .withColumn("offset", F.col("mileage") % width)
-        .withColumn("days", F.collect_set(F.when(~F.col("from_below"), F.col("first_seen"))).over(band))
+        .withColumn("days", F.collect_set(own_day).over(band))
     )
 
     def takes_part(day: Column) -> Column:

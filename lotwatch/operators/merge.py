@@ -12,10 +12,13 @@ from lotwatch.operators import history
 from lotwatch.operators.prices import latest_price
 from lotwatch.skew import Groups, least, lookup, narrowed, nearest
 from lotwatch.sources.schemas import BY_SEQ
+from lotwatch.sources.scratch import stage
+
+#: All that it takes to compare a sighting with the store.
+COMPARED = ("seq", "observed_on", "url", "price")
 
 #: Ids with gaps stay below this, which leaves the upper half of the range for ids without.
 _SPARSE_ID_LIMIT = 1 << 62
-_COMPARED = ("seq", "observed_on", "url", "price")
 
 
 def stored_state(
@@ -40,30 +43,26 @@ def match_known(sightings: DataFrame, cars: DataFrame, prices: DataFrame) -> Dat
 
 
 def classify_batch(
-    sightings: DataFrame,
-    state: DataFrame,
-    order: Sequence[str] = BY_SEQ,
-    daily: bool = False,
+    sightings: DataFrame, state: DataFrame, order: str = "seq", daily: bool = False
 ) -> DataFrame:
     """Add ``previous_price``, ``status`` and ``car_id`` to sightings, given ``stored_state``.
 
     Only a url's first sighting is compared with the store; the others follow their predecessor.
-    A new url's ``car_id`` is the first ``order`` value of its first sighting.
+    A new url's ``car_id`` is the ``order`` value of its first sighting.
 
     With ``daily``, the result is that of applying each day as a batch of its own. That differs
     only where the store has a price dated after a day, which then stays the latest for the next.
     """
-    folds = {"_seen_price": nearest("price"), "_first": least(order[0])}
+    folds = {"_seen_price": nearest("price"), "_first": least(order)}
     seen_price = F.col("_seen_price")
     if daily:
         folds["_seen_on"] = nearest("observed_on")
-        outdated = (F.col("_seen_on") < F.col("observed_on")) & (
-            F.col("_seen_on") < F.col("last_date")
-        )
+        seen_on = F.col("_seen_on")
+        outdated = (seen_on < F.col("observed_on")) & (seen_on < F.col("last_date"))
         seen_price = F.when(outdated, None).otherwise(seen_price)
     compared = (
         Groups.of(history.linked(sightings), "url")
-        .in_order(*order, copies=True)
+        .in_order(order, copies=True)
         .before(**folds)
         .lookup(state, "left")
         .rows()
@@ -73,7 +72,7 @@ def classify_batch(
         *sightings.columns,
         "previous_price",
         history.status(F.isnull("car_id") & F.isnull("_first")).alias("status"),
-        F.coalesce("car_id", "_first", order[0]).alias("car_id"),
+        F.coalesce("car_id", "_first", order).alias("car_id"),
     )
 
 
@@ -99,12 +98,21 @@ def apply_batch(
     if sighted_cars is not cars:
         prices = narrowed(prices, "car_id", sighted_cars.selectExpr("id AS car_id"), extent.rows)
     state = stored_state(sighted_cars, prices, batch_began_after)
-    return classify_batch(_with_row_ids(sightings, places, extent), state, ["row_id"], daily)
+    return classify_batch(_with_row_ids(sightings, places, extent), state, "row_id", daily)
+
 
+def added_cars(applied: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
+    """The ``cars`` rows that an applied batch adds.
 
-def added_cars(applied: DataFrame) -> DataFrame:
-    """The ``cars`` rows that an applied batch adds."""
-    return history.as_cars(applied.where(F.col("status") == history.NEW))
+    Only new listings need their attributes, so a batch can be applied with just ``COMPARED`` and
+    the attributes then be fetched from the full ``sightings``.
+    """
+    new = applied.where(F.col("status") == history.NEW)
+    if sightings is None:
+        return history.as_cars(new)
+    ids = new.select("seq", "car_id")
+    described = lookup(narrowed(sightings, "seq", ids), ids, "seq", like=sightings)
+    return history.as_cars(described).distinct()
 
 
 def added_prices(applied: DataFrame) -> DataFrame:
@@ -123,7 +131,7 @@ def status_counts() -> list[Column]:
 def ingest_counts(sightings: DataFrame, state: DataFrame) -> DataFrame:
     """Sightings, new listings and price updates per day, for each site and in total."""
     counts = ("sightings", "new_listings", "updated_prices")
-    classified = classify_batch(sightings.select(*_COMPARED, "website"), state)
+    classified = classify_batch(sightings.select(*COMPARED, "website"), state)
     by_site = classified.groupBy("observed_on", "website").agg(
         F.count("*").alias("sightings"), *status_counts()
     )
@@ -141,7 +149,7 @@ def ingest_counts(sightings: DataFrame, state: DataFrame) -> DataFrame:
 def daily_totals(sightings: DataFrame, state: DataFrame) -> DataFrame:
     """New listings and price updates on every day of ``sightings``, even one that had none."""
     days = sightings.select("observed_on")
-    statuses = classify_batch(sightings.select(*_COMPARED), state).select("observed_on", "status")
+    statuses = classify_batch(sightings.select(*COMPARED), state).select("observed_on", "status")
     both = statuses.unionByName(days, allowMissingColumns=True)
     return both.groupBy("observed_on").agg(*status_counts())
 
@@ -178,4 +186,5 @@ def _with_row_ids(sightings: DataFrame, places: Sequence[Column], extent: Row) -
         .numbered("row_id")
         .rows()
     )
-    return ranked.withColumn("row_id", F.col("row_id") + extent.highest_id).drop("_all", *helpers)
+    numbered = ranked.withColumn("row_id", F.col("row_id") + extent.highest_id)
+    return stage(numbered.drop("_all", *helpers), "numbered")

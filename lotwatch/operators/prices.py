@@ -81,7 +81,15 @@ def price_changes(
     as_of: datetime.date | None = None,
     days: int | None = 1,
 ) -> DataFrame:
-    """The cars whose price changed on ``as_of`` or up to ``days`` before, steepest fall first.
+    """``repriced_cars`` in order, the steepest fall first."""
+    repriced = repriced_cars(cars, prices, as_of, days)
+    return repriced.orderBy(F.asc_nulls_first("price_change_percent"), "id")
+
+
+def repriced_cars(
+    cars: DataFrame, prices: DataFrame, as_of: datetime.date | None, days: int | None
+) -> DataFrame:
+    """The cars whose price changed on ``as_of`` or up to ``days`` before.
 
     Prices dated after ``as_of`` are ignored; it defaults to the log's greatest date. The previous
     price may be of any age, and with ``days=None`` so may the change.
@@ -100,8 +108,7 @@ def price_changes(
         "previous_price",
         percent_change("previous_price", "latest_price").alias("price_change_percent"),
     )
-    described = cars.select("id", "title", "make", "model", "year", "url").join(moves, "id")
-    return described.orderBy(F.asc_nulls_first("price_change_percent"), "id")
+    return cars.select("id", "title", "make", "model", "year", "url").join(moves, "id")
 
 
 def validity_periods(prices: DataFrame) -> DataFrame:
@@ -144,7 +151,7 @@ def price_summary(cars: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def log_overview(cars: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every car with its number of ``price_rows`` and, if any, the latest ``price`` and its date."""
+    """Every car with its number of ``price_rows`` and, if any, its latest ``price`` and date."""
     logs = prices.groupBy(F.col("car_id")).agg(
         F.count("*").alias("price_rows"), F.max(_dated_price()).alias("latest")
     )
@@ -173,9 +180,11 @@ def numbered_history(cars: DataFrame, prices: DataFrame) -> DataFrame:
 
 def full_history(cars: DataFrame, prices: DataFrame) -> DataFrame:
     """The full outer join of cars and prices, in two halves so that a hot car can be spread."""
-    cars, prices = cars.withColumnRenamed("id", "car_id"), prices.withColumnRenamed("id", "price_id")
+    cars = cars.withColumnRenamed("id", "car_id")
+    prices = prices.withColumnRenamed("id", "price_id")
+    priced = lookup(prices, cars, "car_id", how="left")
     unpriced = cars.join(prices.select("car_id").distinct(), "car_id", "anti")
-    joined = lookup(prices, cars, "car_id", how="left").unionByName(unpriced, allowMissingColumns=True)
+    joined = priced.unionByName(unpriced, allowMissingColumns=True)
     return joined.select("car_id", "price_id", *cars.drop("car_id").columns, "price", "date")
 
 

@@ -14,7 +14,6 @@ from lotwatch.operators.market import in_known_segment
 from lotwatch.operators.pages import HTTP_OK, MAX_PAGES, PAGE_COLUMNS, parse_pages
 from lotwatch.skew import Groups, greatest, lookup, nearest
 from lotwatch.sources.schemas import SEGMENT
-from lotwatch.sources.scratch import stage
 
 #: The attributes that sellers edit after a listing was stored.
 EDITABLE_FIELDS = ("title", "year", "mileage", "location")
@@ -109,7 +108,7 @@ def attribute_changes(sightings: DataFrame, cars: DataFrame) -> DataFrame:
 
 
 def audit_store(cars: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every breach of the rules that the store's writer should keep. A sound store gives no rows."""
+    """Every breach of the rules that the store's writer should keep. A sound store has none."""
     stored = cars.select("id", F.col("id").alias("car_id"), "url", "first_seen")
     first_dates = prices.groupBy("car_id").agg(F.min("date").alias("first_date"))
     car_problems = {
@@ -141,15 +140,16 @@ def price_outliers(
 ) -> DataFrame:
     """Logged prices that lie more than ``factor`` times below or above their segment's median."""
     segments = cars.where(in_known_segment()).select(F.col("id").alias("car_id"), *SEGMENT)
-    logged = stage(lookup(prices.where(positive("price")), segments, "car_id"), "segment-prices")
+    logged = lookup(prices.where(positive("price")), segments, "car_id")
     price, median = F.col("price"), F.col("median")
     verdict = F.when(factor * price < median, "low").when(price > factor * median, "high")
     return (
-        Groups.of(logged, *SEGMENT)
+        Groups.of_derived(logged, *SEGMENT)
         .with_median("price")
         .rows()
         .where((F.col("group_size") >= min_segment_size) & verdict.isNotNull())
-        .select("id", "car_id", "date", price, median.alias("median_price"), verdict.alias("verdict"))
+        .withColumns({"median_price": median, "verdict": verdict})
+        .select("id", "car_id", "date", "price", "median_price", "verdict")
     )
 
 

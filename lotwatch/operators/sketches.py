@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import positive, week_start
 from lotwatch.operators.history import linked
 from lotwatch.skew import Groups
-from lotwatch.sources.scratch import stage
 
 #: 2^15 registers give a standard error of 0.6%.
 HLL_PRECISION = 15
@@ -65,14 +64,5 @@ def promoted_listings(sightings: DataFrame, one_in: int = 500) -> DataFrame:
     counts = Groups.of(linked(sightings).select("website", "url", "seq"), "url").reduce(
         lambda rows: rows.distinct().groupBy("website", "url").agg(F.count("*").alias("sightings"))
     )
-    counts = stage(counts, "url-counts")
-    totals = counts.groupBy("website").agg(F.sum("sightings").alias("site_sightings"))
-    # No more than ``one_in`` urls can reach the share, so each task passes on only that many.
-    most_seen_first = Window.partitionBy("website").orderBy(F.desc("sightings"))
-    return (
-        counts.withColumn("rank", F.row_number().over(most_seen_first))
-        .where(F.col("rank") <= one_in)
-        .join(totals, "website")
-        .where(F.col("sightings") * one_in >= F.col("site_sightings"))
-        .drop("rank")
-    )
+    by_site = Groups.of_derived(counts, "website").with_totals(site_sightings=F.sum("sightings"))
+    return by_site.rows().where(F.col("sightings") * one_in >= F.col("site_sightings"))

@@ -28,13 +28,15 @@ def typo_targets(forms: DataFrame, ratio: int = TYPO_RATIO, scope: Sequence[str]
     ``ratio`` times as heavy. Forms are never compared in pairs: two are one edit apart exactly if
     they share a pattern with one gap, so each pattern need only know its heaviest form.
     """
+    heavy = forms.where(F.col("weight") >= ratio)
+    within_reach = forms.where(F.length("form") <= heavy.agg(F.max(F.length("form")) + 1).scalar())
     heaviest = (
-        _gap_patterns(forms.where(F.col("weight") >= ratio))
+        _gap_patterns(heavy)
         .groupBy("pattern", *scope)
         .agg(most_common("form", "weight").alias("rival"), F.max("weight").alias("rival_weight"))
     )
     return (
-        _gap_patterns(forms)
+        _gap_patterns(within_reach)
         .join(heaviest, ["pattern", *scope])
         .where(F.col("rival_weight") >= ratio * F.col("weight"))
         .groupBy(*scope, "form")
@@ -61,8 +63,8 @@ def unify_make_spellings(cars: DataFrame, ratio: int = TYPO_RATIO) -> DataFrame:
 def _gap_patterns(forms: DataFrame) -> DataFrame:
     """Each form with a gap in place of each character, and with one between any two.
 
-    A pattern is the gap's position and the text around it. It is kept as a digest, so that the
-    patterns of a long form take space in proportion to its length rather than to its square.
+    A pattern is the gap's position and the text around it. It is kept as a digest, which makes a
+    short join key however long the form is.
     """
     form, gap = F.col("form"), F.col("gap")
     kept_before = F.floor(gap / 2).cast("int")

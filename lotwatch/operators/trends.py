@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from lotwatch.functions.columns import positive, week_end, week_start
 from lotwatch.operators.history import linked
 from lotwatch.skew import Groups
-from lotwatch.sources.scratch import stage
 
 
 def weekly_market_trend(cars: DataFrame, prices: DataFrame) -> DataFrame:
     """The number, mean and median of each make's known prices at the end of every logged week."""
-    histogram = stage(_weekly_histogram(cars, prices), "weekly-prices")
     return (
-        Groups.of(histogram, "week_end", "make")
+        Groups.of_derived(_weekly_histogram(cars, prices), "week_end", "make")
         .with_median("price", weight=F.col("listings"))
         .rows()
         .groupBy("week_end", "make")
@@ -28,7 +26,7 @@ def weekly_market_trend(cars: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def matched_price_index(sightings: DataFrame) -> DataFrame:
-    """A chained Jevons index per site: each week's link compares the same urls with the week before."""
+    """A chained Jevons index per site: each link compares the same urls with the week before."""
     closing = (
         linked(sightings)
         .where(positive("price"))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from lotwatch.jobs.ingest import clean_batch
 from lotwatch.operators import cleaning, pages, quality
-from lotwatch.sources.ledger import Ledger
 from lotwatch.sources.scratch import scratch_path
-from lotwatch.sources.tables import read_table, read_tables
+from lotwatch.sources.tables import read_table, read_tables, write_table
 
 
 def scan_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +60,15 @@ def split_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that were set aside during cleaning, each with the reason."""
-    rejects = _cleaned_tables(spark, data_dir).read("rejects")
+    cards, profiles = read_tables(spark, data_dir, "cards", "site_profiles")
+    rejects = clean_batch(cards, profiles, scratch_path(spark, "cleaned"), "cards").read("rejects")
     return rejects.select("seq", "observed_on", "website", "listing_id", "reject_reason")
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good cards of all sites, as one table of typed sightings."""
-    return _cleaned_tables(spark, data_dir).read("sightings")
+    """The good cards of all sites, written as one table of typed sightings."""
+    cleaned = cleaning.clean_cards(*read_tables(spark, data_dir, "cards", "site_profiles"))
+    return write_table(cleaning.accepted(cleaned).distinct(), scratch_path(spark, "sightings"))
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,3 @@ def _details_of_layout(spark: SparkSession, data_dir: str, layout: str) -> DataF
         .select("seq", "year", "mileage", "location")
         .distinct()
     )
-
-
-def _cleaned_tables(spark: SparkSession, data_dir: str) -> Ledger:
-    cards, profiles = read_tables(spark, data_dir, "cards", "site_profiles")
-    return clean_batch(cards, profiles, scratch_path(spark, "cleaned"), batch="cards")

@@ -32,7 +32,7 @@ tidy AS (
     FROM tidy
 )"""
 
-JUDGED_CARDS = f"""{_READ_CARDS}, judged_cards AS (
+_VALIDATED_CARDS = f"""{_READ_CARDS}, validated_cards AS (
     SELECT *, CASE WHEN coalesce(layout, '') NOT IN ('positional', 'unordered') THEN 'unknown_site'
                    WHEN has_link AND href IS NULL THEN 'link_without_href'
                    WHEN price IS NULL THEN 'bad_price'
@@ -71,16 +71,16 @@ WITH {_READ_CARDS} SELECT seq, year, mileage, location FROM read_cards WHERE lay
 SPLIT_MAKE_MODEL = f"WITH {_READ_CARDS} SELECT seq, title, make, model FROM read_cards"
 
 QUARANTINE_BAD_LISTINGS = f"""
-WITH {JUDGED_CARDS}
+WITH {_VALIDATED_CARDS}
 SELECT seq, observed_on, website, listing_id, reject_reason
-FROM judged_cards WHERE reject_reason IS NOT NULL
+FROM validated_cards WHERE reject_reason IS NOT NULL
 """
 
 UNION_SOURCES = f"""
-WITH {JUDGED_CARDS}
+WITH {_VALIDATED_CARDS}
 SELECT seq, observed_on, website, listing_id, title, make, model, year, mileage, location, url,
        seller_type, features, price
-FROM judged_cards WHERE reject_reason IS NULL
+FROM validated_cards WHERE reject_reason IS NULL
 """
 
 FIELD_COVERAGE_DRIFT = """

@@ -36,7 +36,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def all_statements() -> dict[str, str]:
-    """The DuckDB SQL of each query that has one: the constant of its name in the ``_sql`` module."""
+    """The DuckDB SQL of each query that has one: the constant of its name in a ``_sql`` module."""
     found = {
         name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
         for name, query in all_queries().items()

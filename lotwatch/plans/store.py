@@ -87,7 +87,8 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest_layout(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     pages, profiles = read_tables(spark, data_dir, "listing_pages", "site_profiles")
-    sites = [row.website for row in profiles.where(F.col("layout") == layout).collect()]
+    of_layout = profiles.where(F.col("layout") == layout).select("website")
+    sites = [site for (site,) in of_layout.collect()]
     store = copy_of_store(spark, data_dir)
     result = ingest.ingest_sites(pages, profiles, sites, store.root, batch=layout)
     return result.applied.select(*PAGE_SIGHTINGS.names, "status")

@@ -23,7 +23,8 @@ STORE_AFTER = """listed AS (
     UNION ALL SELECT url, observed_on, true, seq, price FROM merged WHERE status <> 'unchanged'
 ), store_after AS (
     SELECT listed.*, count(date) AS price_rows, last(price ORDER BY date, appended, id) AS price,
-           max(date) AS price_date, bool_or(appended) AS touched, bool_or(NOT appended) AS was_priced
+           max(date) AS price_date, bool_or(appended) AS touched,
+           bool_or(NOT appended) AS was_priced
     FROM listed LEFT JOIN logged USING (url) GROUP BY ALL
 )"""
 

@@ -29,7 +29,8 @@ def stream_price_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each subscriber whenever a followed listing reaches a new lowest price."""
-    root, subscriptions = scratch_path(spark, "alerts"), read_table(spark, data_dir, "subscriptions")
+    root = scratch_path(spark, "alerts")
+    subscriptions = read_table(spark, data_dir, "subscriptions")
     _replay_sightings(
         spark,
         data_dir,

@@ -33,7 +33,8 @@ def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each subscriber, the followed cars that just became cheaper."""
-    drops = alerts.price_drop_alerts(*read_tables(spark, data_dir, "cars", "prices", "subscriptions"))
+    tables = read_tables(spark, data_dir, "cars", "prices", "subscriptions")
+    drops = alerts.price_drop_alerts(*tables)
     return post(drops, scratch_path(spark, "outbox"), "price_drops", batch="last day")
 
 

@@ -16,7 +16,7 @@ from lotwatch.sources.tables import input_bytes
 
 #: The most key hashes, of eight bytes each, that ``narrowed`` will broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
-_TABLE_BYTES_PER_KEY_WORTH_NARROWING = 200
+_TABLE_BYTES_PER_KEY_WORTH_NARROWING = 100
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,11 @@ class Groups:
         ordinary, hot = rows.where(~hot_keys.matches), rows.where(hot_keys.matches)
         return cls(keys, ordinary, hot, hot_keys, cheap_to_reread=like is None)
 
+    @classmethod
+    def of_derived(cls, rows: DataFrame, *keys: str) -> Groups:
+        """Group costly rows for which no table can stand in. They are staged to be sampled."""
+        return cls(keys, rows) if is_small(rows) else cls.of(stage(rows, "grouped"), *keys)
+
     def rows(self) -> DataFrame:
         """All rows as one table again."""
         if self.hot is None:
@@ -107,7 +112,7 @@ class Groups:
         hot = self.hot
         if hot is not None:
             hot = hot if self.cheap_to_reread else stage(hot.drop(*SLICE_COLUMNS), "hot-rows")
-            hot = cut_into_slices(hot, (*self.keys, *within), order, self.hot_keys.slice_rows, copies)
+            hot = cut_into_slices(hot, (*self.keys, *within), order, self.hot_keys, copies)
         return replace(self, hot=hot, order=order, within=tuple(within), has_copies=copies)
 
     def before(self, **folds: Fold) -> Groups:
@@ -139,7 +144,7 @@ class Groups:
         plain = {name: fold.running(fold.value).over(frame) for name, fold in folds.items()}
         return self._then(
             self.ordinary.withColumns(plain),
-            lambda hot: fold_slices(hot, self.order, folds, before),
+            lambda hot: fold_slices(hot, self.order, self.hot_keys, folds, before),
         )
 
     def _fold_without_copies(self, folds: Mapping[str, Fold], before: bool) -> Groups:
@@ -154,9 +159,9 @@ class Groups:
     def _hot_medians(self, value: str, weight: Column) -> DataFrame:
         histogram = self.hot.groupBy(*self.keys, value).agg(F.sum(weight).alias("_count"))
         histogram = stage(histogram, "hot-values")
-        sliced = cut_into_slices(histogram, self.keys, [value], self.hot_keys.slice_rows)
+        sliced = cut_into_slices(histogram, self.keys, [value], self.hot_keys)
         sizes = sliced.groupBy(*self.keys).agg(F.sum("_count").alias("group_size"))
-        ranked = fold_slices(sliced, [value], {"_below": total("_count")}, before=True)
+        ranked = fold_slices(sliced, [value], self.hot_keys, {"_below": total("_count")})
         below = F.coalesce("_below", F.lit(0))
         in_the_middle = F.col("group_size").between(2 * below, 2 * (below + F.col("_count")))
         middle = self._attach(ranked, sizes).where(in_the_middle)
@@ -177,7 +182,9 @@ def lookup(
     return Groups.of(rows, *keys, like=like).lookup(table, how, null_safe).rows()
 
 
-def narrowed(table: DataFrame, key: str, wanted: DataFrame, at_most: int | None = None) -> DataFrame:
+def narrowed(
+    table: DataFrame, key: str, wanted: DataFrame, at_most: int | None = None
+) -> DataFrame:
     """``table``, less rows that a later join on ``key`` with ``wanted`` would not use.
 
     If the wanted rows are few and the table is large, their key hashes are broadcast and the table

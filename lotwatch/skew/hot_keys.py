@@ -12,7 +12,7 @@ from lotwatch.sources.tables import input_bytes
 
 #: A key with fewer rows is never split: that would cost more than it saves.
 MIN_HOT_ROWS = "spark.lotwatch.minHotRows"
-#: A key with more rows is always split. In between, it is if it outweighs an average partition.
+#: A key with more rows is always split. In between, it is if it exceeds one core's share.
 MAX_GROUP_ROWS = "spark.lotwatch.maxGroupRows"
 #: An input of at most this size is read by one task anyway, and is small enough to broadcast.
 SMALL_INPUT_BYTES = "spark.lotwatch.smallInputBytes"
@@ -22,15 +22,16 @@ DEFAULTS = {MIN_HOT_ROWS: 50_000, MAX_GROUP_ROWS: 2_000_000, SMALL_INPUT_BYTES:
 MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_OF_LEAST_HOT_KEY = 25
-_SLICES_PER_PARTITION = 32
+_SLICES_OF_LEAST_HOT_KEY = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A test for the rows of hot keys, and the number of rows to aim for in each slice of them."""
+    """A test for the rows of hot keys, and how finely to slice and partition them."""
 
     matches: Column
-    slice_rows: float
+    slice_rows: int
+    partitions: int
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -38,11 +39,6 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Count a thin sample of the key columns. Returns None if no key is hot."""
     if is_small(rows):
@@ -62,13 +58,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     )
     estimates = dict(heaviest.collect())
     all_rows = estimates.pop(None, 0)
-    limit = min(max(all_rows / shuffle_partitions(rows), floor), ceiling)
-    hot = [f"{key}L" for key, estimate in estimates.items() if estimate > limit]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, partitions)
+    limit = min(max(all_rows / cores, floor), ceiling)
+    hot = {f"{key}L": estimate for key, estimate in estimates.items() if estimate > limit}
     if not hot:
         return None
+    slice_rows = max(int(limit / _SLICES_OF_LEAST_HOT_KEY), 2)
     return HotKeys(
         matches=F.expr(f"{key_hash} IN ({', '.join(hot)})"),
-        slice_rows=max(limit / _SLICES_PER_PARTITION, 2),
+        slice_rows=slice_rows,
+        partitions=min(max(int(sum(hot.values()) / slice_rows), cores), partitions),
     )
 
 

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lotwatch.skew.folds import Fold
-from lotwatch.skew.hot_keys import shuffle_partitions
+from lotwatch.skew.hot_keys import HotKeys
 
 #: Bounds the list of cuts, which every task holds. Beyond it, slices grow instead.
-MAX_CUTS = 65_535
+MAX_CUTS = 16_383
 
 SLICE_COLUMNS = ("_slice", "_group")
 
-_DRAWS_OF_A_MUCH_COPIED_ROW = 4
+_DRAWS_PER_CUT = 8
 
 
 def side_frame(keys: Sequence[str], order: Sequence[str], before: bool) -> WindowSpec:
@@ -34,26 +34,38 @@ def side_frame(keys: Sequence[str], order: Sequence[str], before: bool) -> Windo
 
 
 def cut_into_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: float, copies: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot_keys: HotKeys,
+    copies: bool = False,
 ) -> DataFrame:
     """Add ``SLICE_COLUMNS``: within a key, ``_slice`` never falls as ``order`` rises.
 
-    The cuts are randomly drawn rows, so slices are even however the order values are spread. They
-    are fixed once drawn, so a task that is run again puts every row in the same slice. No cut can
-    part the ``copies`` of one row, so if the draw shows very many, they are merged beforehand.
+    The cuts come from randomly drawn rows, so slices are even however the order values are spread.
+    They enter the plan as constants, so a task that is run again puts every row in the same slice.
+    No cut can part the ``copies`` of one row, so if they would fill a slice, they are merged first.
     """
-    place = F.struct(F.xxhash64(*keys).alias("_key_hash"), *order).alias("_place")
-    places = rows.select(*keys, *order).sample(1 / slice_rows, seed=0).select(place)
-    drawn = places.orderBy(F.rand(0)).limit(MAX_CUTS).groupBy("_place").count()
-    count, most_draws, listed = drawn.agg(
-        F.count("*"), F.max("count"), F.to_json(F.sort_array(F.collect_list("_place")))
-    ).first()
-    if copies and count and most_draws >= _DRAWS_OF_A_MUCH_COPIED_ROW:
+    place = F.struct(F.xxhash64(*keys).alias("_key_hash"), *order)
+    place_type = rows.select(place).schema.toNullable()[0].dataType
+    place = place.cast(place_type).alias("_place")
+    per_cut = min(_DRAWS_PER_CUT, hot_keys.slice_rows)
+    draws = (
+        rows.select(*keys, *order)
+        .sample(per_cut / hot_keys.slice_rows, seed=0)
+        .select(place)
+        .orderBy(F.rand(1))
+        .limit(MAX_CUTS * per_cut)
+        .groupBy("_place")
+        .count()
+    )
+    kept = F.filter(F.sort_array(F.collect_list("_place")), lambda _, rank: rank % per_cut == 0)
+    count, listed, most_draws = draws.agg(F.size(kept), F.to_json(kept), F.max("count")).first()
+    if copies and count and most_draws >= _DRAWS_PER_CUT:
         rows = rows.distinct()
 
     # A binary search, unrolled so that it stays inside generated code.
-    cuts = F.from_json(F.lit(listed), ArrayType(places.schema["_place"].dataType))
-    passed = F.col("_slice")
+    cuts, passed = F.from_json(F.lit(listed), ArrayType(place_type)), F.col("_slice")
     rows = rows.select("*", place, F.lit(0).alias("_slice"))
     for bit in reversed(range(count.bit_length())):
         reaches = F.get(cuts, passed + ((1 << bit) - 1)) <= F.col("_place")
@@ -63,7 +75,11 @@ def cut_into_slices(
 
 
 def fold_slices(
-    sliced: DataFrame, order: Sequence[str], folds: Mapping[str, Fold], before: bool
+    sliced: DataFrame,
+    order: Sequence[str],
+    hot_keys: HotKeys,
+    folds: Mapping[str, Fold],
+    before: bool = True,
 ) -> DataFrame:
     """Add each fold's result over all rows of the key on one side, in whichever slice they lie."""
 
@@ -86,6 +102,6 @@ def fold_slices(
     }
     # The rows of one key compress so well that adaptive execution, left to choose the number of
     # partitions by their bytes, would put the slices back into one task.
-    spread = sliced.repartition(shuffle_partitions(sliced), *SLICE_COLUMNS)
+    spread = sliced.repartition(hot_keys.partitions, *SLICE_COLUMNS)
     joined = spread.join(summaries.withColumns(far), list(SLICE_COLUMNS), "left")
     return joined.withColumns(results).drop(*far)

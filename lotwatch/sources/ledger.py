@@ -15,6 +15,7 @@ from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotwatch.sources import files
-from lotwatch.sources.tables import empty_table, write_table
+from lotwatch.sources.tables import empty_table, read_parquet, write_table
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -65,11 +66,12 @@ class Ledger:
 
     def read(self, table: str) -> DataFrame:
         """All committed rows of a table; none if it was never written."""
-        paths = [files.join(self.root, folder) for folder in self.manifest.folders.get(table, [])]
-        paths += self.manifest.adopted.get(table, [])
-        if not paths:
-            return empty_table(self.spark, self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(*paths)
+        schema = self.schemas[table]
+        own = [files.join(self.root, folder) for folder in self.manifest.folders.get(table, [])]
+        # Adopted data is read apart, as it may be laid out in partition folders.
+        groups = [own, *[[path] for path in self.manifest.adopted.get(table, [])]]
+        parts = [read_parquet(self.spark, schema, *paths) for paths in groups if paths]
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, schema)
 
     def has_batch(self, name: str) -> bool:
         """Whether a transaction with this batch name has been committed."""

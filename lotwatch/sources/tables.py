@@ -15,9 +15,15 @@ def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """Parquet data with the columns of ``schema``, in its order even if some are partition keys."""
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, INPUT_TABLES[name], table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

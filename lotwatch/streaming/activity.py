@@ -13,7 +13,8 @@ from lotwatch.operators.lifecycle import GONE_AFTER_DAYS, extend_spells
 from lotwatch.skew import narrowed
 from lotwatch.sources.ledger import Ledger, Transaction
 from lotwatch.sources.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, schema
-from lotwatch.streaming.sink import cached, commit_each_batch, unseen
+from lotwatch.sources.scratch import cached
+from lotwatch.streaming.sink import commit_each_batch, unseen
 
 _COUNTS = ("sightings", "listings", "unpriced", "late")
 ACTIVITY_TABLES = {

@@ -11,8 +11,9 @@ from lotwatch.operators import cleaning, history, merge
 from lotwatch.operators.pages import MAX_PAGES
 from lotwatch.sources.ledger import Ledger, Transaction
 from lotwatch.sources.schemas import PAGE_SIGHTINGS, REJECTS
+from lotwatch.sources.scratch import cached
 from lotwatch.sources.store import ListingStore
-from lotwatch.streaming.sink import cached, commit_each_batch
+from lotwatch.streaming.sink import commit_each_batch
 
 PAGE_TABLES = {"sightings": PAGE_SIGHTINGS, "rejects": REJECTS}
 

@@ -11,7 +11,8 @@ from lotwatch.operators.history import linked
 from lotwatch.operators.market import price_statistics
 from lotwatch.sources.ledger import Ledger, Transaction
 from lotwatch.sources.schemas import DATE, DOUBLE, LONG, PRICE_STATISTICS, SEGMENT, TEXT, schema
-from lotwatch.streaming.sink import UrlState, cached, commit_each_batch
+from lotwatch.sources.scratch import cached
+from lotwatch.streaming.sink import UrlState, commit_each_batch
 
 TRACKING_TABLES = {
     "price_events": schema(
@@ -47,16 +48,17 @@ def track_prices(sightings: DataFrame, root: str) -> DataStreamWriter:
 
     def step(batch: DataFrame, transaction: Transaction) -> None:
         events = transaction.append("price_events", tracking.price_events(batch, state.read(batch)))
-        state.update(
-            transaction, events.selectExpr("url", "car_id", "seq AS last_seq", "price AS last_price")
-        )
+        latest = events.selectExpr("url", "car_id", "seq AS last_seq", "price AS last_price")
+        state.update(transaction, latest)
 
     return commit_each_batch(
         sightings.select("seq", "url", "observed_on", "price"), ledger, "track_prices", step
     )
 
 
-def alert_on_new_lows(sightings: DataFrame, subscriptions: DataFrame, root: str) -> DataStreamWriter:
+def alert_on_new_lows(
+    sightings: DataFrame, subscriptions: DataFrame, root: str
+) -> DataStreamWriter:
     """Append to the outbox ``price_alerts`` when a followed listing is cheaper than ever before.
 
     Needs ``seq`` order. A sighting that comes again cannot undercut itself, so it alerts no one.

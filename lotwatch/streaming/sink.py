@@ -7,8 +7,7 @@ micro-batch, the batch operators can split such a key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ from lotwatch.sources.ledger import Ledger, Transaction
 #: State is folded into one folder once it consists of this many updates.
 MAX_STATE_FOLDERS = 16
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def commit_each_batch(
     stream: DataFrame, ledger: Ledger, job: str, step: Callable[[DataFrame, Transaction], None]
@@ -33,10 +34,16 @@ def commit_each_batch(
     progress = f"{job}.last_batch"
 
     def handle(batch: DataFrame, number: int) -> None:
-        if number <= ledger.note(progress, -1):
+        committed = ledger.note(progress, -1)
+        if number < committed:
+            raise RuntimeError(f"the checkpoint of {job} is older than the tables in {ledger.root}")
+        if number == committed:
             # Stateful operators upstream save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
+        # The batch's session is the stream's own. Without this, a cached result would keep every
+        # shuffle partition and be written as that many tiny files.
+        batch.sparkSession.conf.set(_COALESCE_CACHED, True)
         with ledger.transaction() as transaction:
             step(batch, transaction)
             transaction.note(progress, number)
@@ -77,13 +84,3 @@ def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     both = batch.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
     merged = both.groupBy(*batch.columns).agg(F.max("seen").alias("seen"))
     return merged.where("NOT seen").drop("seen")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a block. Unlike staging, this leaves no files behind per batch."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

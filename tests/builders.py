@@ -126,7 +126,10 @@ def unruly_tables(seed):
     hrefs = [f"/{n}" for n in range(40)]
     urls = [f"https://{site}.example{href}" for href in hrefs for site in ("north", "south")]
     amounts = [0.0, -0.0, 1.0, 12.5, 800.0, 900.0, 900.0, 1000.0, 1000.0, 1100.0, 1200.0, 9000.0]
-    makes = ["Arvo"] * 30 + ["ARVO", "Árvo", "Arv", "Arvoo", "Brik", "Brik", "", None, "́"]
+    makes = ["Arvo"] * 30 + ["ARVO", "A\u0301rvo", "Arv", "Arvoo", "Brik", "Brik"]
+    makes += ["", None, "\u0301"]
+    mileages = [0, None, LARGEST_LONG, *[n * 500 + n % 3 for n in range(1, 25)], 1000]
+    odd_hrefs = [None, "", " /1", "HTTP://x", "https://south.example/1"]
 
     def numbers(count):
         ends = {-LARGEST_LONG - 1, LARGEST_LONG}
@@ -140,7 +143,7 @@ def unruly_tables(seed):
             "make": pick(makes),
             "model": pick(["Lynx"] * 6 + ["Mule", "", None]),
             "year": pick([2018] * 6 + [2020, 2020, 2025, 0, None, 90_000]),
-            "mileage": pick([0, None, LARGEST_LONG, *[n * 500 + n % 3 for n in range(1, 25)], 1000]),
+            "mileage": pick(mileages),
             "location": pick(["Port"] * 6 + ["Hill", "", None]),
         }
 
@@ -152,9 +155,9 @@ def unruly_tables(seed):
             on=chance.randint(25, 35),
             website=pick(["north", "north", "south", "south", "west"]),
             listing_id=pick([None, " 7 "]),
-            title=pick(["Arvo Lynx", "\tArvo  Lynx　", "​Arvo\xa0Lynx GT\x1f", "", None]),
+            title=pick(["Arvo Lynx", "\tArvo  Lynx\u3000", "\u200bArvo\xa0Lynx GT\x1f", "", None]),
             has_link=chance.random() < 0.95,
-            href=pick([None, "", " /1", "HTTP://x", "https://south.example/1", *hrefs, *["/0"] * 20]),
+            href=pick([*odd_hrefs, *hrefs, *["/0"] * 20]),
             price_text=pick([*prices, "９００", None]),
             details=chance.choices([*facts, "Port\n", None], k=chance.randint(0, 4)),
         )
@@ -170,6 +173,7 @@ def unruly_tables(seed):
         return page(page_seq, chance.randint(28, 32), cards, website=site, **fetch)
 
     car_ids = chance.sample(range(-200, 200), 160)
+    priced_ids = [*car_ids, 900, 901, *[car_ids[1]] * 70]
     stored_urls = ["", *urls[:50], *[f"/sold/{n}" for n in range(109)]]
     filters = [(None, None), ("", "Lynx"), ("Arvo", None), ("Arvo", ""), ("Arvo", "Lynx")]
     filters += [("Arvo", "Mule"), ("Brik", "Lynx"), ("Brik", None), ("arvo", None)]
@@ -190,14 +194,18 @@ def unruly_tables(seed):
         ),
         "cards": with_copies([raw_card(seq) for seq in numbers(400)]),
         "listing_pages": with_copies(
-            [*map(raw_page, numbers(70)), page(5000, 33, [], html=None), page(5001, 34, [], status=404)]
+            [
+                *map(raw_page, numbers(70)),
+                page(5000, 33, [], html=None),
+                page(5001, 34, [], status=404),
+            ]
         ),
         "cars": [
             car(car_id, chance.randint(-40, 30), url=url, **attributes())
             for car_id, url in zip(car_ids, stored_urls)
         ],
         "prices": [
-            price(n, pick([*car_ids, 900, 901, *[car_ids[1]] * 70]), pick(range(-40, 32, 2)), pick(amounts))
+            price(n, pick(priced_ids), pick(range(-40, 32, 2)), pick(amounts))
             for n in chance.sample(range(-400, 400), 600)
         ],
         "subscriptions": [

@@ -109,11 +109,12 @@ class Crawl:
             for page in filter(self.is_read, self.pages)
             for position, card in enumerate(cards_on(page["html"], self.profiles[page["website"]]))
         ]
-        judged = [cleaned(card, self.profiles[card["website"]]) for card in self.cards]
-        self.sightings = [row for row in judged if row]
+        outcomes = [cleaned(card, self.profiles[card["website"]]) for card in self.cards]
+        self.sightings = [row for row in outcomes if row]
 
     def is_read(self, page):
-        return page["website"] in self.profiles and page["status"] == 200 and 0 < page["page_no"] < 4
+        known = page["website"] in self.profiles
+        return known and page["status"] == 200 and 1 <= page["page_no"] <= 3
 
 
 class Store:

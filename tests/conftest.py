@@ -9,19 +9,22 @@ from tests import builders
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Tests run thousands of tiny stages, for which the JVM's optimising compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # Tests run thousands of tiny stages, for which the JVM's optimising compiler never pays off.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=256m")
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "ERROR",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_START,
     }
-    session = build_session("lotwatch tests", "local[4]", settings)
+    session = build_session("lotwatch tests", "local[*]", settings)
     yield session
     session.stop()
 
@@ -38,7 +41,8 @@ def sample():
 
 @pytest.fixture(scope="session")
 def unruly(tmp_path_factory):
-    return builders.write_folder(tmp_path_factory.mktemp("unruly"), **builders.unruly_tables(seed=1))
+    tables = builders.unruly_tables(seed=1)
+    return builders.write_folder(tmp_path_factory.mktemp("unruly"), **tables)
 
 
 @pytest.fixture(scope="session")

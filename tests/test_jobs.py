@@ -94,10 +94,11 @@ def test_a_merged_batch_leaves_the_right_store(spark, unruly):
     assert_same_rows(after.read("unlinked_sightings").select("seq"), unlinked)
 
 
-def test_consecutive_batches_equal_a_rebuild_and_keep_statistics_current(spark, small_sample, tmp_path):
+def test_consecutive_batches_equal_a_rebuild_also_in_statistics(spark, small_sample, tmp_path):
     rows, pieces = in_seq_order(small_sample), tmp_path / "pieces"
     for start in range(0, len(rows), 800):
-        ingest.merge_batch(table(spark, "observations", rows[start : start + 800]), pieces, str(start))
+        batch = table(spark, "observations", rows[start : start + 800])
+        ingest.merge_batch(batch, pieces, str(start))
         if start != 800:
             statistics.refresh_statistics(ListingStore(spark, pieces))
     whole = rebuild.build_store(read_table(spark, small_sample, "observations"), tmp_path / "whole")

@@ -60,6 +60,11 @@ def test_average_prices_in_order(stored):
     ]
 
 
+def test_averages_can_count_every_price_of_the_last_day(stored):
+    found = market.average_prices(*stored, make="Molt", whole_last_day=True)
+    assert found.collect() == [("Molt", "3", 2018, 9750, 9500, 10000, 2)]
+
+
 @pytest.mark.parametrize(
     ("make", "model", "cars"),
     [("Torva", None, 2), ("Torva", "", 2), ("Torva", "Elk", 0), ("torva", None, 0), ("", "Elk", 5)],
@@ -69,7 +74,8 @@ def test_segment_filter(stored, make, model, cars):
 
 
 def test_a_make_filter_and_the_needed_columns_reach_the_scan(spark, sample, capsys):
-    market.average_prices(*read_tables(spark, sample, "cars", "prices"), "Torva").explain("formatted")
+    tables = read_tables(spark, sample, "cars", "prices")
+    market.average_prices(*tables, "Torva").explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(make,Torva)" in plan
     assert "ReadSchema: struct<id:bigint,make:string,model:string,year:bigint>" in plan

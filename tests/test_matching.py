@@ -58,7 +58,7 @@ def test_make_spellings(spark, tmp_path):
     # The misspelt makes are made up for the test.
     listed_as = {
         "Zéla": (95, "Zéla"),
-        "ZÉLA": (5, "Zéla"),
+        "ZE\u0301LA": (5, "Zéla"),
         "Zelo": (10, "Zéla"),
         "Zelox": (1, "Zelo"),
         "Zel": (1, "Zéla"),

@@ -24,7 +24,9 @@ def by_id(result):
     return pd.DataFrame(result.collect(), columns=result.columns).set_index("id").sort_index()
 
 
-@pytest.mark.parametrize(("data", "max_direct"), [("sample", 1000), ("unruly", 1000), ("unruly", 1)])
+@pytest.mark.parametrize(
+    ("data", "max_direct"), [("sample", 1000), ("unruly", 1000), ("unruly", 1)]
+)
 def test_location_effects_minimise_the_penalised_squares(spark, request, data, max_direct):
     folder = request.getfixturevalue(data)
     cars = plausible_cars(folder).dropna(subset="location").query("location != ''")
@@ -147,15 +149,21 @@ def test_the_catalog_sees_through_typos_and_sales_talk(spark):
     cases = {
         "Selling Arvo Lynx Sport": ("Arvo", "Lynx", "Sport"),
         "For sale: ARVO\xa0OTTER  sport like new": ("Arvo", "Otter", "Sport"),
-        "​Árvo Heron one owner": ("Arvo", "Heron", None),
+        "\u200bÁrvo Heron one owner": ("Arvo", "Heron", None),
         "Grnd Brik Mule 2.0 4x4 " + "must go " * 2000: ("Grand Brik", "Mule", "2.0 4x4"),
+        **{
+            f"Grand {typo} {model}": ("Grand Brik", model, None)
+            for typo in ("Brek", "Brk", "Briik")
+            for model in models["Grand Brik"]
+        },
         "Grand Brik Bisson Sport": ("Grand Brik", "Bison", "Sport"),
         "Grand Brik": ("Grand Brik", None, None),
         "Rarity One": ("Rarity", "One", None),
         " ": (None, None, None),
         None: (None, None, None),
     }
-    titled = [(" ".join(filter(None, entry)), entry) for entry in entries] * 40 + list(cases.items())
+    titled = [(" ".join(filter(None, entry)), entry) for entry in entries] * 40
+    titled += cases.items()
     cars = table(spark, "cars", [car(n, title=title) for n, (title, _) in enumerate(titled)])
     expected = [(n, title, *entry) for n, (title, entry) in enumerate(titled)]
     assert_same_rows(catalog.assign_to_catalog(cars), expected)

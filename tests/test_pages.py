@@ -57,9 +57,12 @@ def test_scanner_agrees_with_a_full_tree(html):
     assert SCANNER.scan(html) == expected
 
 
-@pytest.mark.parametrize("ending", ["<b class='co", "<!-- <i class=fact>x", "<script><i class=fact>"])
+@pytest.mark.parametrize(
+    "ending", ["<b class='co", "<!-- <i class=fact>x", "<script><i class=fact>"]
+)
 def test_a_page_cut_short_keeps_what_came_before(ending):
-    assert SCANNER.scan(f"<div class=car><h2>Arvo{ending}") == [(None, "Arvo", False, None, None, [])]
+    cards = SCANNER.scan(f"<div class=car><h2>Arvo{ending}")
+    assert cards == [(None, "Arvo", False, None, None, [])]
 
 
 def test_a_nested_card_also_lends_its_fields_to_the_outer_one():
@@ -78,7 +81,8 @@ def test_a_card_is_not_its_own_link():
 def test_a_further_site_needs_only_a_profile(spark):
     east = {**profile("east", "unordered", "always"), "card_selector": "TR", "title_selector": "td"}
     pages = [page(1, 1, [], website="east", html="<tr><td>Arvo</td></tr><tr><td>Brik")]
-    cards = extract_cards(table(spark, "listing_pages", pages), table(spark, "site_profiles", [east]))
+    profiles = table(spark, "site_profiles", [east])
+    cards = extract_cards(table(spark, "listing_pages", pages), profiles)
     assert_same_rows(cards.select("card_pos", "title"), [(0, "Arvo"), (1, "Brik")])
 
 

@@ -1,5 +1,8 @@
 """Every query against its SQL statement, and the properties that all of them share."""
 
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
+
 import pytest
 
 from lotwatch.plans.registry import all_queries, all_statements
@@ -32,25 +35,50 @@ SPLIT_HOT_KEYS = [
 ROWS_WITHOUT_INPUT = {"total_listings": 1, "repriced_listing_count": 1, "market_report": 2}
 
 
+@pytest.fixture(scope="module")
+def finished():
+    return {}
+
+
+@pytest.fixture
+def result_on(request, spark, finished, name):
+    """The query's result on a folder. Small queries mostly wait, so a test's cases run together."""
+
+    def run(query, folder):
+        result = QUERIES[query](spark, folder)
+        rows = result.collect()
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        return SimpleNamespace(columns=result.columns, collect=lambda: rows, plan=plan)
+
+    def fetch(folder):
+        if request.function not in finished:
+            cases = [item for item in request.session.items if item.function is request.function]
+            queries = [case.callspec.params["name"] for case in reversed(cases)]
+            with ThreadPoolExecutor(6) as pool:
+                finished[request.function] = {it: pool.submit(run, it, folder) for it in queries}
+        return finished[request.function][name].result()
+
+    return fetch
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_the_sample(spark, sample, name):
-    result = QUERIES[name](spark, sample)
+def test_matches_sql_on_the_sample(result_on, sample, name):
+    result = result_on(sample)
     assert_matches_sql(result, STATEMENTS[name], sample)
-    plan = result._jdf.queryExecution().executedPlan().toString()
     for slow_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan
+        assert slow_step not in result.plan
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_unruly_rows(spark, unruly, name):
-    assert_matches_sql(QUERIES[name](spark, unruly), STATEMENTS[name], unruly)
+def test_matches_sql_on_unruly_rows(result_on, unruly, name):
+    assert_matches_sql(result_on(unruly), STATEMENTS[name], unruly)
 
 
 @pytest.mark.parametrize("name", SPLIT_HOT_KEYS)
-def test_splitting_hot_keys_changes_nothing(spark, unruly, split_hot_keys, name):
-    assert_matches_sql(QUERIES[name](spark, unruly), STATEMENTS[name], unruly)
+def test_splitting_hot_keys_changes_nothing(result_on, unruly, split_hot_keys, name):
+    assert_matches_sql(result_on(unruly), STATEMENTS[name], unruly)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, no_rows, name):
-    assert len(QUERIES[name](spark, no_rows).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_copes_with_empty_tables(result_on, no_rows, name):
+    assert len(result_on(no_rows).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -13,7 +13,8 @@ from tests.comparing import database
 def test_distinct_listings(spark, request, data):
     folder = request.getfixturevalue(data)
     rows = database(folder).sql(supply_sql.EXACT_DISTINCT_LISTINGS).fetchall()
-    estimates = {row[:3]: row[3] for row in supply.approx_distinct_listings(spark, folder).collect()}
+    found = supply.approx_distinct_listings(spark, folder).collect()
+    estimates = {row[:3]: row[3] for row in found}
     assert estimates == pytest.approx({row[:3]: row[3] for row in rows}, rel=0.05, abs=2)
 
 

@@ -6,7 +6,8 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from lotwatch.skew import Groups, greatest, hot_keys, least, lookup, narrowed, nearest, slices, total
+from lotwatch.skew import Groups, hot_keys, lookup, narrowed, slices
+from lotwatch.skew.folds import greatest, least, nearest, total
 from lotwatch.sources.scratch import stage
 from tests.comparing import assert_same_rows
 
@@ -15,7 +16,8 @@ def lopsided_rows():
     chance = random.Random(5)
     keys = ["hot"] * 120 + [None] * 40 + [f"cold {n % 20}" for n in range(60)]
     places = chance.sample(range(-(2**62), 2**62, 2**50), len(keys))
-    return [(key, place, chance.choice([None, None, 1, 2, 3, 50])) for key, place in zip(keys, places)]
+    values = [chance.choice([None, None, 1, 2, 3, 50]) for _ in keys]
+    return list(zip(keys, places, values))
 
 
 ROWS = lopsided_rows()
@@ -28,9 +30,10 @@ def lopsided(spark):
 
 @pytest.fixture(scope="module")
 def one_third_hot(spark):
-    """The hot key's order values crowd at one end, which slices of equal width would not survive."""
+    """The hot key's order values crowd at one end, so slices of equal width would not do."""
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
-    rows = spark.range(150_000).select(key.alias("key"), (F.col("id") ** 3).cast("long").alias("place"))
+    place = (F.col("id") ** 3).cast("long")
+    rows = spark.range(150_000).select(key.alias("key"), place.alias("place"))
     return stage(rows, "one-third-hot")
 
 
@@ -73,7 +76,8 @@ def test_weighted_medians(lopsided, split_hot_keys):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_is_a_join(spark, lopsided, split_hot_keys, how):
     names = spark.sql("VALUES ('hot', 1), ('cold 3', 2), (NULL, 3) AS names(key, label)")
-    assert_same_rows(lookup(lopsided, names, "key", how=how), lopsided.join(names, "key", how).collect())
+    joined = lopsided.join(names, "key", how).collect()
+    assert_same_rows(lookup(lopsided, names, "key", how=how), joined)
 
 
 def test_keys_beyond_the_limit_take_the_plain_route(lopsided, split_hot_keys, monkeypatch):

@@ -68,6 +68,15 @@ def test_a_copy_leaves_its_source_alone_and_compaction_removes_nothing(spark, tm
         store.start_from(f"{source}/cars.parquet", f"{source}/prices.parquet")
 
 
+def test_a_partitioned_table_can_be_adopted(spark, tmp_path):
+    _, cars, prices = batch(spark, 1)
+    cars.write.partitionBy("website").parquet(f"{tmp_path}/cars")
+    prices.write.partitionBy("date").parquet(f"{tmp_path}/prices")
+    store = ListingStore(spark, tmp_path / "store")
+    store.start_from(f"{tmp_path}/cars", f"{tmp_path}/prices").append(*batch(spark, 2))
+    assert_same_rows(store.cars, [car(1), car(2)])
+
+
 def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     for number in range(20):
         ledger = Ledger(spark, tmp_path)
