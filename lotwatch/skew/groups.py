@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.skew.folds import Fold, nearest, total
 from lotwatch.skew.hot_keys import HotKeys, find_hot_keys, is_small
-from lotwatch.skew.slices import SLICE_COLUMNS, cut_into_slices, fold_slices, side_frame
+from lotwatch.skew.slices import SLICE_COLUMNS, cut_into_slices, fold_slices, place_in, side_frame
 from lotwatch.sources.scratch import stage
 from lotwatch.sources.tables import input_bytes
 
@@ -151,7 +151,7 @@ class Groups:
         """Sorting puts copies side by side, so the same pass can drop all but the first."""
         if not all(fold.ignores_copies for fold in folds.values()):
             return self._fold_without_copies({}, before)._fold(folds, before)
-        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        place = place_in(self.order)
         is_first = ~place.eqNullSafe(F.col("_neighbour"))
         folded = self._fold({**folds, "_neighbour": nearest(place)}, before)
         return folded.map(lambda rows: rows.where(is_first).drop("_neighbour"))
@@ -160,7 +160,7 @@ class Groups:
         histogram = self.hot.groupBy(*self.keys, value).agg(F.sum(weight).alias("_count"))
         histogram = stage(histogram, "hot-values")
         sliced = cut_into_slices(histogram, self.keys, [value], self.hot_keys)
-        sizes = sliced.groupBy(*self.keys).agg(F.sum("_count").alias("group_size"))
+        sizes = histogram.groupBy(*self.keys).agg(F.sum("_count").alias("group_size"))
         ranked = fold_slices(sliced, [value], self.hot_keys, {"_below": total("_count")})
         below = F.coalesce("_below", F.lit(0))
         in_the_middle = F.col("group_size").between(2 * below, 2 * (below + F.col("_count")))

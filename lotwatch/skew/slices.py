@@ -8,19 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import DateType
 
 from lotwatch.skew.folds import Fold
 from lotwatch.skew.hot_keys import HotKeys
 
-#: Bounds the list of cuts, which every task holds. Beyond it, slices grow instead.
-MAX_CUTS = 16_383
+#: Bounds the sample from which the cuts are chosen. Beyond it, slices grow instead.
+MAX_CUTS = 20_000
 
 SLICE_COLUMNS = ("_slice", "_group")
 
 _DRAWS_PER_CUT = 8
+#: Below this, whole numbers that are equal as doubles are equal.
+_EXACT_AS_DOUBLE = 2.0**53
+
+
+def place_in(order: Sequence[str]) -> Column:
+    """One value that sorts like the order columns."""
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
 
 
 def side_frame(keys: Sequence[str], order: Sequence[str], before: bool) -> WindowSpec:
@@ -40,38 +49,40 @@ def cut_into_slices(
     hot_keys: HotKeys,
     copies: bool = False,
 ) -> DataFrame:
-    """Add ``SLICE_COLUMNS``: within a key, ``_slice`` never falls as ``order`` rises.
+    """Add ``SLICE_COLUMNS``. ``_slice`` never falls as ``order``, of numbers or dates, rises.
 
-    The cuts come from randomly drawn rows, so slices are even however the order values are spread.
-    They enter the plan as constants, so a task that is run again puts every row in the same slice.
-    No cut can part the ``copies`` of one row, so if they would fill a slice, they are merged first.
+    The cuts are quantiles of a sample, so slices are even however the values are spread. A value of
+    the first order column that would fill a slice alone is cut again by the second. No cut can part
+    the ``copies`` of one row, so if those would fill a slice, they are merged first. The cuts enter
+    the plan as constants: a task that is run again puts every row in the same slice.
     """
-    place = F.struct(F.xxhash64(*keys).alias("_key_hash"), *order)
-    place_type = rows.select(place).schema.toNullable()[0].dataType
-    place = place.cast(place_type).alias("_place")
+    first = _as_double(rows, order[0])
+    second = _as_double(rows, order[1]) if len(order) > 1 else F.lit(0.0)
     per_cut = min(_DRAWS_PER_CUT, hot_keys.slice_rows)
-    draws = (
-        rows.select(*keys, *order)
+    drawn = (
+        rows.select(first.alias("first"), second.alias("second"))
         .sample(per_cut / hot_keys.slice_rows, seed=0)
-        .select(place)
         .orderBy(F.rand(1))
         .limit(MAX_CUTS * per_cut)
-        .groupBy("_place")
+        .groupBy("first", "second")
         .count()
+        .toArrow()
     )
-    kept = F.filter(F.sort_array(F.collect_list("_place")), lambda _, rank: rank % per_cut == 0)
-    count, listed, most_draws = draws.agg(F.size(kept), F.to_json(kept), F.max("count")).first()
-    if copies and count and most_draws >= _DRAWS_PER_CUT:
+    draws = drawn["count"].to_numpy()
+    firsts, seconds = (np.sort(np.repeat(drawn[n].to_numpy(), draws)) for n in ("first", "second"))
+    if copies and (draws >= _DRAWS_PER_CUT).any():
         rows = rows.distinct()
 
-    # A binary search, unrolled so that it stays inside generated code.
-    cuts, passed = F.from_json(F.lit(listed), ArrayType(place_type)), F.col("_slice")
-    rows = rows.select("*", place, F.lit(0).alias("_slice"))
-    for bit in reversed(range(count.bit_length())):
-        reaches = F.get(cuts, passed + ((1 << bit) - 1)) <= F.col("_place")
-        rows = rows.withColumn("_slice", passed + F.when(reaches, 1 << bit).otherwise(0))
+    values, counts = np.unique(firsts, return_counts=True)
+    crowded = values[(counts >= per_cut) & (abs(values) < _EXACT_AS_DOUBLE)]
+    cuts = np.concatenate([firsts[::per_cut], crowded, np.nextafter(crowded, np.inf)])
+    rows = _with_bucket(rows, "_slice", first, cuts)
+    if len(order) > 1 and crowded.size:
+        part = F.when(first.isin(crowded.tolist()), F.col("_part")).otherwise(0)
+        rows = _with_bucket(rows, "_part", second, seconds[::per_cut])
+        rows = rows.withColumn("_slice", F.shiftleft("_slice", 32) + part).drop("_part")
     # Structs compare equal where their fields are both null, so null keys survive the joins.
-    return rows.withColumn("_group", F.struct(*keys)).drop("_place")
+    return rows.withColumn("_group", F.struct(*keys))
 
 
 def fold_slices(
@@ -85,7 +96,7 @@ def fold_slices(
 
     def near_end(values: Column) -> Column:
         pick = F.max_by if before else F.min_by
-        return pick(values, F.when(values.isNotNull(), F.struct(*order)))
+        return pick(values, F.when(values.isNotNull(), place_in(order)))
 
     summaries = sliced.groupBy(*SLICE_COLUMNS).agg(
         *[fold.whole(fold.value, near_end).alias(f"_far_{name}") for name, fold in folds.items()]
@@ -105,3 +116,18 @@ def fold_slices(
     spread = sliced.repartition(hot_keys.partitions, *SLICE_COLUMNS)
     joined = spread.join(summaries.withColumns(far), list(SLICE_COLUMNS), "left")
     return joined.withColumns(results).drop(*far)
+
+
+def _as_double(rows: DataFrame, name: str) -> Column:
+    value = F.unix_date(name) if rows.schema[name].dataType == DateType() else F.col(name)
+    # Adding 0 turns -0.0 into 0.0: Spark sorts them as equal, but a bucket's edge would part them.
+    return value.cast("double") + 0.0
+
+
+def _with_bucket(rows: DataFrame, name: str, value: Column, cuts: np.ndarray) -> DataFrame:
+    inner = np.unique(cuts[np.isfinite(cuts)]).tolist() or [0.0]
+    buckets = Bucketizer(
+        splits=[-np.inf, *inner, np.inf], inputCol="_value", outputCol=name, handleInvalid="keep"
+    )
+    bucketed = buckets.transform(rows.withColumn("_value", value)).drop("_value")
+    return bucketed.withColumn(name, F.col(name).cast("long"))

@@ -88,8 +88,24 @@ def test_keys_beyond_the_limit_take_the_plain_route(lopsided, split_hot_keys, mo
     assert_same_rows(sizes, [("hot", 120, 120), (None, 40, 40)])
 
 
-def test_a_hot_key_is_spread_over_tasks(one_third_hot, cluster_like):
-    numbered = Groups.of(one_third_hot, "key").in_order("place").numbered("position").rows()
+@pytest.mark.parametrize(
+    "lead",
+    [
+        "4611686018427387904 + place % 5",
+        "array(-0.0D, 0.0D, double('nan'), double('inf'), double('-inf'))[int(pmod(place, 5))]",
+    ],
+)
+def test_order_values_that_doubles_blur_keep_their_order(lopsided, split_hot_keys, lead):
+    rows = lopsided.withColumn("lead", F.expr(lead))
+    numbered = Groups.of(rows, "key").in_order("lead", "place").numbered("position").rows()
+    plain = rows.selectExpr("key", "place", "rank() OVER (PARTITION BY key ORDER BY lead, place)")
+    assert_same_rows(numbered.select("key", "place", "position"), plain.collect())
+
+
+@pytest.mark.parametrize("order", [["place"], ["day", "place"]])
+def test_a_hot_key_is_spread_over_tasks(one_third_hot, cluster_like, order):
+    on_one_day = one_third_hot.withColumn("day", F.expr("DATE '2024-01-01'"))
+    numbered = Groups.of(on_one_day, "key").in_order(*order).numbered("position").rows()
     by_task = numbered.withColumn("task", F.spark_partition_id()).where("key = -1").groupBy("task")
     tasks = by_task.agg(F.count("*").alias("rows"), F.sum("position").alias("positions")).collect()
     assert sum(task.positions for task in tasks) == sum(range(50_001))
