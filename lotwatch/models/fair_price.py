@@ -17,21 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import clamped
-from lotwatch.functions.text import or_empty, words_of
+from lotwatch.functions.text import words_of
 from lotwatch.models.training import LEAST_REAL_PRICE, heading, plausible_cars
 from lotwatch.sources.scratch import cached, stage
 
 #: What the model is told about a car.
 INPUTS = ("title", "make", "model", "age", "mileage", "location", "website", "seller_type")
-#: The ages at which the yearly loss of value may change.
-AGE_KNOTS = (3, 10, 20, 30)
+#: Age counts in bands of each of these widths, so a rare age borrows from the ages around it.
+AGE_BANDS = (1, 3, 8, 20)
+MILEAGE_BAND = 25_000
 #: A higher mileage is taken to be unknown.
 MAX_MILEAGE = 1_000_000
 
 #: A term is pulled towards no effect as if by this many more cars.
 _PRIOR_CARS = 3.0
 _MAX_ITERATIONS = 25
-_MILEAGE_STEP = 20_000
 #: The model has a few slots for each distinct title, within these powers of two.
 _MIN_HASH_BITS = 13
 _MAX_HASH_BITS = 18
@@ -60,7 +60,7 @@ class PriceModel:
         if lowest == highest:
             return cls(None, lowest, highest)
         slots = 1 << min(max(texts.bit_length() + 2, _MIN_HASH_BITS), _MAX_HASH_BITS)
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True)
         ridge = LinearRegression(
             labelCol="log_price",
             regParam=_PRIOR_CARS / count,
@@ -93,21 +93,16 @@ def value_recent_listings(cars: DataFrame, prices: DataFrame, recent_days: int =
 
 
 def _with_terms(cars: DataFrame) -> DataFrame:
-    """Add the ``terms`` that describe a car. An amount is a term that occurs so many times."""
+    """Add the ``terms`` that describe a car: its title's words and word pairs, and its facts."""
     word_pairs = F.transform(
         "words", lambda word, place: F.concat_ws(" ", F.get("words", place - 1), word)
     )
-    facts = [
-        F.concat(F.lit(f"{name}: "), or_empty(name))
-        for name in ("location", "website", "seller_type")
-    ]
-    years, has_mileage = F.col("age") + 1, F.col("mileage").between(1, MAX_MILEAGE)
-    amounts = {
-        "years": years,
-        **{f"years after {knot}": F.col("age") - knot for knot in AGE_KNOTS},
-        "distance": F.when(has_mileage, F.ceil(F.col("mileage") / _MILEAGE_STEP)).otherwise(0),
-        "years of unknown distance": F.when(has_mileage, 0).otherwise(years),
+    known_mileage = F.when(F.col("mileage").between(1, MAX_MILEAGE), F.col("mileage"))
+    facts = {
+        **{name: F.col(name) for name in ("location", "website", "seller_type")},
+        **{f"age / {width}": F.floor(F.col("age") / width) for width in AGE_BANDS},
+        "mileage": F.floor(known_mileage / MILEAGE_BAND),
     }
-    repeated = [F.array_repeat(F.lit(f"amount: {n}"), it.cast("int")) for n, it in amounts.items()]
-    terms = F.concat(F.array_union("words", word_pairs), F.array(*facts), *repeated)
+    stated = [F.concat_ws(": ", F.lit(name), fact.cast("string")) for name, fact in facts.items()]
+    terms = F.concat("words", word_pairs, F.array(*stated))
     return cars.withColumn("words", words_of(F.lower(heading()))).withColumn("terms", terms)
