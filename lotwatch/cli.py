@@ -139,6 +139,12 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
             store.compact(table)
 
 
+def _leftovers(spark: SparkSession, options: Namespace) -> None:
+    """List the store's folders that failed or superseded writes left behind."""
+    for folder in _existing_store(spark, options).unlisted_folders():
+        print(folder)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     job, streamed, looked_up = STREAMS[options.job]
@@ -207,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, "--store", "--output")
     command(_audit, "--store", "--output")
     command(_compact, "--store")
+    command(_leftovers, "--store")
 
     stream = command(_stream, "--store")
     stream.add_argument("job", choices=STREAMS)

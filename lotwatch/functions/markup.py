@@ -7,6 +7,7 @@ empty, stray end tags are ignored, and comments, scripts and styles yield nothin
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from functools import lru_cache
 from html import unescape
 
@@ -16,13 +17,13 @@ VOID_ELEMENTS = frozenset(
 )
 
 # Each branch also accepts the end of the page, so a page that was cut short is scanned only once.
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+(?:>|\Z)"""
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+>?"""
 _MARKUP = re.compile(
     rf"""<(?:
-        !--.*?(?:-->|\Z)
-      | (?i:script)(?=[\s/>]){_TAG_REST}.*?(?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
-      | (?i:style)(?=[\s/>]){_TAG_REST}.*?(?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
-      | (/?[a-zA-Z]{_TAG_REST})
+        (?!(?i:script|style)[\s/>])(/?[a-zA-Z]{_TAG_REST})
+      | (?i:script){_TAG_REST}.*?(?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
+      | (?i:style){_TAG_REST}.*?(?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
+      | !--.*?(?:-->|\Z)
       | [!?/][^>]*+>?
     )""",
     re.DOTALL | re.VERBOSE,
@@ -42,7 +43,10 @@ class CardScanner:
         self._id_attribute = id_attribute.lower()
         # "card" comes last, so that an element is never a field of the card that it opens.
         selectors = {"title": title, "link": link, "price": price, "detail": detail, "card": card}
-        self._selectors = [(role, *text.partition(".")[::2]) for role, text in selectors.items()]
+        self._wanted = defaultdict(list)
+        for role, selector in selectors.items():
+            tag, _, class_name = selector.partition(".")
+            self._wanted[tag.lower()].append((role, class_name))
         # Most tags recur letter for letter on every card, so few are taken apart.
         self._read_tag = lru_cache(maxsize=4096)(self._take_apart)
 
@@ -83,24 +87,22 @@ class CardScanner:
                     open_cards.append(cards[-1])
         return [_card_fields(card, texts) for card in cards]
 
-    def _take_apart(self, tag: str | None) -> tuple[int, str, tuple[str, ...], dict[str, str]]:
-        if tag is None or not tag.endswith(">"):
-            return _EMPTY, "", (), {}
+    def _take_apart(self, tag: str | None) -> tuple[int, str, list[str], dict[str, str]]:
+        """A tag's kind and name, the selectors that it matches, and its attributes if it may."""
+        if tag is None or tag[-1] != ">":
+            return _EMPTY, "", [], {}
         named = _TAG_NAME.match(tag)
         name = named[1].lower()
-        if tag[0] == "/":
-            return _END, name, (), {}
+        kind = _END if tag[0] == "/" else _EMPTY if name in VOID_ELEMENTS else _START
+        if kind == _END or name not in self._wanted:
+            return kind, name, [], {}
         attributes = {
             key.lower(): unescape(double_quoted or single_quoted or bare)
             for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag, named.end())
         }
-        classes = attributes.get("class", "").split()
-        roles = tuple(
-            role
-            for role, wanted_tag, wanted_class in self._selectors
-            if wanted_tag.lower() == name and (not wanted_class or wanted_class in classes)
-        )
-        return _EMPTY if name in VOID_ELEMENTS else _START, name, roles, attributes
+        classes = ["", *attributes.get("class", "").split()]
+        roles = [role for role, class_name in self._wanted[name] if class_name in classes]
+        return kind, name, roles, attributes
 
 
 def _card_fields(card: dict, texts: list[str]) -> tuple:

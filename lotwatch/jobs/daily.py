@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 REPORT_FILE = "market_report.html"
 
+_COUNTS_OF_THE_DAY = ("new_listings", "updated_prices", "rejected_cards")
+_SIZES_OF_THE_STORE = ("total_listings", "cars_with_price_changes")
+
 
 def run_days(
     pages: DataFrame,
@@ -92,25 +95,27 @@ def _run_totals(
     store: ListingStore, days: Sequence[datetime.date], changes: DataFrame, rejects: DataFrame
 ) -> DataFrame:
     """Each day's counts and the store's size after it. What was stored before has a null day."""
+    each_day = F.explode(F.lit(days))
     parts = [
-        store.spark.range(1, numPartitions=1).select(F.explode(F.lit(days)).alias("observed_on")),
+        store.spark.range(1, numPartitions=1).select(each_day.alias("observed_on")),
         changes.select("observed_on", "status", (F.col("status") == history.NEW).alias("is_car")),
         rejects.select("observed_on", F.lit(True).alias("is_reject")),
         store.cars.select(F.lit(True).alias("is_car")),
         _second_prices(store.prices, changes).withColumn("is_repriced", F.lit(True)),
     ]
     facts = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
-    by_day = facts.groupBy("observed_on").agg(
+    by_day = facts.groupBy(F.col("observed_on").alias("day")).agg(
         *merge.status_counts(),
         F.count_if("is_reject").alias("rejected_cards"),
         F.count_if("is_car").alias("total_listings"),
         F.count_if("is_repriced").alias("cars_with_price_changes"),
     )
-    # One row per day is all that this window sees.
-    so_far = Window.orderBy(F.asc_nulls_first("observed_on"))
-    sizes = ("total_listings", "cars_with_price_changes")
-    running = {name: F.sum(name).over(so_far) for name in sizes}
-    return by_day.withColumns(running).where(F.isnotnull("observed_on"))
+    day, run = F.col("day"), F.col("observed_on")
+    up_to_run = by_day.withColumn("observed_on", each_day).where(day.isNull() | (day <= run))
+    return up_to_run.groupBy("observed_on").agg(
+        *[F.sum(F.when(day == run, F.col(name))).alias(name) for name in _COUNTS_OF_THE_DAY],
+        *[F.sum(name).alias(name) for name in _SIZES_OF_THE_STORE],
+    )
 
 
 def _second_prices(stored_prices: DataFrame, changes: DataFrame) -> DataFrame:

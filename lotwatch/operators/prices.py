@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import percent_change, positive
-from lotwatch.skew import Groups, lookup, nearest
+from lotwatch.skew import Groups, lookup, narrowed, nearest
 
 
 def latest_price(prices: DataFrame, newest_ids_above: int | None = None) -> DataFrame:
@@ -94,21 +94,28 @@ def repriced_cars(
     Prices dated after ``as_of`` are ignored; it defaults to the log's greatest date. The previous
     price may be of any age, and with ``days=None`` so may the change.
     """
-    if as_of is None:
-        today = prices.agg(F.max("date")).scalar()
-    else:
-        today = F.lit(as_of)
-        prices = prices.where(F.col("date") <= today)
-    moves = previous_prices(prices).where(F.col("latest_price") != F.col("previous_price"))
+    today = F.lit(as_of or prices.agg(F.max("date")).first()[0]).cast("date")
+    prices = prices.where(F.col("date") <= today)
+    cars = cars.select("id", "title", "make", "model", "year", "url")
+    is_recent = F.lit(True)
     if days is not None:
-        moves = moves.where(F.datediff(today, "latest_date") <= days)
-    moves = moves.select(
-        F.col("car_id").alias("id"),
-        F.col("latest_price").alias("current_price"),
-        "previous_price",
-        percent_change("previous_price", "latest_price").alias("price_change_percent"),
+        # Few cars have a recent price, but those that do need their older prices too.
+        since = F.date_sub(today, days)
+        recent = prices.where(F.col("date") >= since).selectExpr("car_id", "car_id AS id")
+        cars, prices = narrowed(cars, "id", recent), narrowed(prices, "car_id", recent)
+        is_recent = F.col("latest_date") >= since
+    return (
+        previous_prices(prices)
+        .where(is_recent & (F.col("latest_price") != F.col("previous_price")))
+        .withColumnRenamed("car_id", "id")
+        .join(cars, "id")
+        .select(
+            *cars.columns,
+            F.col("latest_price").alias("current_price"),
+            "previous_price",
+            percent_change("previous_price", "latest_price").alias("price_change_percent"),
+        )
     )
-    return cars.select("id", "title", "make", "model", "year", "url").join(moves, "id")
 
 
 def validity_periods(prices: DataFrame) -> DataFrame:

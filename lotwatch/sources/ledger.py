@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from lotwatch.sources import files
 from lotwatch.sources.tables import empty_table, read_parquet, write_table
 
+_WRITTEN_FOLDER = re.compile(r"\d{10}-[0-9a-f]{32}")
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the ledger after this one opened it."""
@@ -100,6 +103,16 @@ class Ledger:
         with self.transaction() as transaction:
             transaction.replace(table, self.read(table).hint("rebalance"))
 
+    def unlisted_folders(self) -> list[str]:
+        """The folders of failed or superseded writes. They can go once no job is running."""
+        listed = {folder for folders in self.manifest.folders.values() for folder in folders}
+        return [
+            files.join(self.root, table, name)
+            for table in self.schemas
+            for name in files.names_in(self.spark, files.join(self.root, table))
+            if _WRITTEN_FOLDER.fullmatch(name) and f"{table}/{name}" not in listed
+        ]
+
     def write_folder(self, table: str, folder: str, rows: DataFrame) -> DataFrame:
         """Write rows with the table's schema. They stay invisible until a manifest lists them."""
         return write_table(rows.to(self.schemas[table]), files.join(self.root, folder))

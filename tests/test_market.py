@@ -8,7 +8,7 @@ from lotwatch.jobs.rebuild import build_store
 from lotwatch.jobs.report import publish_report
 from lotwatch.operators import market, prices
 from lotwatch.plans import market as market_queries
-from lotwatch.plans import market_sql
+from lotwatch.plans import market_sql, prices_sql
 from lotwatch.sources.tables import read_tables
 from tests.builders import car, day, price, sighting, table
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -51,6 +51,13 @@ def test_price_changes_in_order(stored, as_of, days, expected):
     assert [(row.url, row.price_change_percent) for row in changes] == expected
 
 
+def test_price_changes_shuffle_only_recent_cars(spark, sample, split_hot_keys, capsys):
+    changes = prices.price_changes(*read_tables(spark, sample, "cars", "prices"))
+    changes.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+    assert_matches_sql(changes, prices_sql.PRICE_CHANGES, sample)
+
+
 def test_average_prices_in_order(stored):
     assert market.average_prices(*stored).collect() == [
         ("Fyr", "Elk", 2018, 12000, 12000, 12000, 1),

@@ -44,6 +44,8 @@ def test_a_half_written_batch_is_invisible_and_can_be_retried(spark, tmp_path):
     assert store.cars.isEmpty()
     assert store.append(*batch(spark, 1))
     assert (store.cars.count(), store.prices.count()) == (1, 1)
+    [leftover] = store.unlisted_folders()
+    assert not any(leftover in path for path in store.cars.inputFiles())
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
