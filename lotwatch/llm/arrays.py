@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -57,6 +58,12 @@ class Ragged:
         values = np.frombuffer(memoryview(data or b"")[offsets[0] : offsets[-1]], dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def from_lists(cls, column: pa.Array | pa.ChunkedArray) -> Ragged:
+        """View Arrow lists of numbers, none of them null, as rows."""
+        sizes = pc.list_value_length(column).to_numpy()
+        return cls(pc.list_flatten(column).to_numpy(), offsets_of(sizes))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.functions.columns import ColumnOrName, column
 from lotwatch.llm.arrays import Ragged, sigmoid
 from lotwatch.llm.frames import broadcast_if_small, identified_texts, text_function
 from lotwatch.llm.texts import ALPHANUMERIC, Texts, byte_class, shingle_hashes
@@ -138,13 +139,13 @@ class QualityClassifier:
         evidence = self.good.log_density(points) - self.bad.log_density(points)
         return sigmoid(evidence + self.prior_log_odds)
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``score``, and ``predicted``: 1 from a score of 0.5 on, else 0. Needs no shuffle.
+    def chance_of_good(self, text: ColumnOrName) -> Column:
+        """The score as a column. A null text scores as the empty one, whose statistics are 0."""
+        return text_function(self.probabilities, "double")(column(text).cast("string"))
 
-        Every row is scored on its own. A null text scores as the empty one, whose statistics are 0.
-        """
-        score = text_function(self.probabilities, "double")(F.col("text").cast("string"))
-        scored = documents.withColumn("score", score)
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Add ``score``, and ``predicted``: 1 from a score of 0.5 on, else 0. Needs no shuffle."""
+        scored = documents.withColumn("score", self.chance_of_good("text"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

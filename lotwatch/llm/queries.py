@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.llm.bpe import ByteBpe, token_count
+from lotwatch.llm.jaccard import jaccard_components
 from lotwatch.llm.packing import pack_documents
+from lotwatch.llm.passages import remove_repeated_passages
+from lotwatch.llm.pii import PATTERN_KINDS, personal_spans
 from lotwatch.llm.quality import QualityClassifier
 from lotwatch.llm.top_k import quantize, top_k_inner_products
+from lotwatch.llm.toxicity import SeverityModel
 from lotwatch.llm.vocabulary import tokenizer_file
 from lotwatch.sources.tables import table_path
 
@@ -47,6 +51,53 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected severity, from 0 for harmless to 3, and whether it is toxic."""
+    documents = read(spark, data_dir, "documents")
+    labels = read(spark, data_dir, "labels").where(~is_held_out())
+    model = SeverityModel.fit(documents, labels.withColumn("grade", F.col("toxic")), top_grades=3)
+    toxic = (F.col("toxicity") >= 0.5).alias("toxic")
+    return model.score(documents).select("doc_id", "severity", "toxicity", toxic)
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the passages of 50 words or more that repeat an earlier document."""
+    cleaned = remove_repeated_passages(read(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        F.size("passages").cast("long").alias("n_passages"),
+        "removed_words",
+        F.to_json("passages").alias("passages"),
+        "text",
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links of 85% Jaccard similarity on four-word shingles."""
+    documents = read(spark, data_dir, "documents")
+    labelled = jaccard_components(documents, shingle_words=4, threshold=0.85)
+    return labelled.select("doc_id", "n_shingles", "component_id")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the pattern spans."""
+
+    def spelled(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(parts, ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    documents = read(spark, data_dir, "documents")
+    return documents.select("doc_id", personal_spans("text").alias("spans")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(spelled(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        spelled("spans").alias("spans"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
     documents = read(spark, data_dir, "documents")
