@@ -28,14 +28,17 @@ _WHILE_STAGING = {
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that outlives any executor."""
     conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in _WHILE_STAGING}
+    before = {name: conf.get(name, None) for name in _WHILE_STAGING}
     try:
         for name, value in _WHILE_STAGING.items():
             conf.set(name, value)
         return scratch.stage(rows, label)
     finally:
         for name, value in before.items():
-            conf.set(name, value)
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
