@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import operator
 from functools import reduce
 
@@ -36,6 +37,11 @@ def percent_change(old: ColumnOrName, new: ColumnOrName) -> Column:
     return F.try_divide(column(new) - column(old), column(old)) * 100
 
 
+def day_number(day: datetime.date) -> int:
+    """The days since 1970, as ``unix_date`` gives them."""
+    return (day - datetime.date(1970, 1, 1)).days
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

@@ -23,7 +23,7 @@ _MARKUP = re.compile(
         (?!(?i:script|style)[\s/>])(/?[a-zA-Z]{_TAG_REST})
       | (?i:script){_TAG_REST}.*?(?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
       | (?i:style){_TAG_REST}.*?(?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
-      | !--.*?(?:-->|\Z)
+      | !--(?:-?>|.*?(?:-->|\Z))
       | [!?/][^>]*+>?
     )""",
     re.DOTALL | re.VERBOSE,
@@ -55,11 +55,13 @@ class CardScanner:
         pieces = _MARKUP.split(page or "")
         texts, tags = pieces[::2], map(self._read_tag, pieces[1::2])
         cards, open_cards, open_names, open_matches = [], [], [], []
+        times_open = defaultdict(int)
         for position, (kind, name, roles, attributes) in enumerate(tags, 1):
             if kind == _END:
-                if open_names and (open_names[-1] == name or name in open_names):
-                    while open_names.pop() != name:
-                        pass
+                if times_open[name]:
+                    times_open[name] -= 1
+                    while (inner := open_names.pop()) != name:
+                        times_open[inner] -= 1
                     while open_matches and open_matches[-1][0] > len(open_names):
                         _, span, is_card = open_matches.pop()
                         span[1] = position
@@ -68,6 +70,7 @@ class CardScanner:
                 continue
             if kind == _START:
                 open_names.append(name)
+                times_open[name] += 1
             if not roles:
                 continue
             # The range of ``texts`` that the element holds; it runs to the end until it is closed.

@@ -16,6 +16,7 @@ from lotwatch.functions.text import or_empty
 from lotwatch.operators import history
 from lotwatch.operators.market import price_statistics
 from lotwatch.operators.prices import repriced_cars, with_latest_price
+from lotwatch.skew import broadcast_if_small
 from lotwatch.sources.schemas import SEGMENT
 
 # The wording of the daily summary mail.
@@ -144,4 +145,4 @@ def _matching(listings: DataFrame, filters: DataFrame) -> DataFrame:
         for wanted_make, wanted_model in [(anything, anything), (make, anything), (make, model)]
     ]
     offered = listings.select("*", F.inline(F.array_distinct(F.array(*fitting))))
-    return offered.join(filters, _FILTER).drop(*_FILTER)
+    return offered.join(broadcast_if_small(filters), _FILTER).drop(*_FILTER)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions import text
+from lotwatch.skew import broadcast_if_small
 from lotwatch.sources.schemas import ATTRIBUTES, BY_PAGE, BY_SEQ, RAW_CARD, REJECTS
 
 POSITIONAL = "positional"
@@ -21,7 +22,8 @@ _SAFE_DIGITS = 18
 
 def with_profiles(cards: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``layout``, ``base_url`` and ``url_mode`` of each card's site."""
-    return cards.join(profiles.select("website", "layout", "base_url", "url_mode"), "website", how)
+    sites = profiles.select("website", "layout", "base_url", "url_mode")
+    return cards.join(broadcast_if_small(sites), "website", how)
 
 
 def clean_text(cards: DataFrame) -> DataFrame:

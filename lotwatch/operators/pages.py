@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from lotwatch.functions import markup
+from lotwatch.skew import broadcast_if_small
 from lotwatch.sources import schemas
 from lotwatch.sources.tables import input_bytes
 
@@ -52,7 +53,7 @@ def usable_pages(pages: DataFrame, profiles: DataFrame, max_pages: int = MAX_PAG
     return (
         pages.where(is_usable(max_pages))
         .select(*PAGE_COLUMNS, "page_no", F.octet_length("html").cast("long").alias("html_bytes"))
-        .join(profiles, "website", "semi")
+        .join(broadcast_if_small(profiles), "website", "semi")
         .select(*PAGE_COLUMNS, "page_no", "html_bytes")
         .distinct()
     )
@@ -81,7 +82,7 @@ def parse_pages(pages: DataFrame, profiles: DataFrame, max_pages: int = MAX_PAGE
 
     return (
         spread(pages.where(is_usable(max_pages)))
-        .join(profiles, "website")
+        .join(broadcast_if_small(profiles), "website")
         .select(*PAGE_COLUMNS, "html", *_SELECTORS)
         .mapInArrow(parse, _PARSED_PAGE)
     )

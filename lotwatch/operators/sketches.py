@@ -64,5 +64,6 @@ def promoted_listings(sightings: DataFrame, one_in: int = 500) -> DataFrame:
     counts = Groups.of(linked(sightings).select("website", "url", "seq"), "url").reduce(
         lambda rows: rows.distinct().groupBy("website", "url").agg(F.count("*").alias("sightings"))
     )
-    by_site = Groups.of_derived(counts, "website").with_totals(site_sightings=F.sum("sightings"))
-    return by_site.rows().where(F.col("sightings") * one_in >= F.col("site_sightings"))
+    one_row_per_site = counts.groupBy("website").agg(F.sum("sightings").alias("site_sightings"))
+    with_totals = counts.join(F.broadcast(one_row_per_site), "website")
+    return with_totals.where(F.col("sightings") * one_in >= F.col("site_sightings"))

@@ -6,6 +6,17 @@ rows down a route that spreads them. The sample only picks the route: results ar
 """
 
 from lotwatch.skew.folds import greatest, least, nearest, total
-from lotwatch.skew.groups import Groups, lookup, narrowed
+from lotwatch.skew.groups import Groups, lookup, narrowed, numbered
+from lotwatch.skew.hot_keys import broadcast_if_small
 
-__all__ = ["Groups", "greatest", "least", "lookup", "narrowed", "nearest", "total"]
+__all__ = [
+    "Groups",
+    "broadcast_if_small",
+    "greatest",
+    "least",
+    "lookup",
+    "narrowed",
+    "nearest",
+    "numbered",
+    "total",
+]

@@ -33,7 +33,6 @@ class Groups:
     ordinary: DataFrame
     hot: DataFrame | None = None
     hot_keys: HotKeys | None = None
-    cheap_to_reread: bool = False
     order: tuple[str, ...] = ()
     within: tuple[str, ...] = ()
     has_copies: bool = False
@@ -42,16 +41,20 @@ class Groups:
     def of(cls, rows: DataFrame, *keys: str, like: DataFrame | None = None) -> Groups:
         """Group ``rows``. If they are costly to compute, ``like`` is sampled in their place."""
         hot_keys = find_hot_keys(rows if like is None else like, keys)
-        if hot_keys is None:
-            return cls(keys, rows)
-        ordinary, hot = rows.where(~hot_keys.matches), rows.where(hot_keys.matches)
-        return cls(keys, ordinary, hot, hot_keys, cheap_to_reread=like is None)
+        return cls(keys, rows, hot_keys=hot_keys).regroup(rows)
 
     @classmethod
     def of_derived(cls, rows: DataFrame, *keys: str) -> Groups:
         """Group costly rows for which no table can stand in. They are staged to be sampled."""
         return cls(keys, rows) if is_small(rows) else cls.of(stage(rows, "grouped"), *keys)
 
+    def regroup(self, rows: DataFrame) -> Groups:
+        """Group other rows, which have the same hot keys, without sampling again."""
+        if self.hot_keys is None:
+            return Groups(self.keys, rows)
+        is_hot = self.hot_keys.matches
+        return Groups(self.keys, rows.where(~is_hot), rows.where(is_hot), self.hot_keys)
+
     def rows(self) -> DataFrame:
         """All rows as one table again."""
         if self.hot is None:
@@ -73,7 +76,7 @@ class Groups:
         """Join with a table of at most one row per key. Only its hot keys' rows are broadcast."""
 
         def join_hot(hot: DataFrame) -> DataFrame:
-            hot_part = F.broadcast(table.where(self.hot_keys.matches))
+            hot_part = self._for_joining(table.where(self.hot_keys.matches))
             return _join(hot, hot_part, self.keys, how, null_safe)
 
         return self._then(_join(self.ordinary, table, self.keys, how, null_safe), join_hot)
@@ -111,7 +114,7 @@ class Groups:
         """
         hot = self.hot
         if hot is not None:
-            hot = hot if self.cheap_to_reread else stage(hot.drop(*SLICE_COLUMNS), "hot-rows")
+            hot = stage(hot.drop(*SLICE_COLUMNS), "hot-rows")
             hot = cut_into_slices(hot, (*self.keys, *within), order, self.hot_keys, copies)
         return replace(self, hot=hot, order=order, within=tuple(within), has_copies=copies)
 
@@ -130,10 +133,16 @@ class Groups:
 
     def _then(self, ordinary: DataFrame, hot_step: Callable[[DataFrame], DataFrame]) -> Groups:
         hot = None if self.hot is None else hot_step(self.hot)
-        return replace(self, ordinary=ordinary, hot=hot, cheap_to_reread=False)
+        return replace(self, ordinary=ordinary, hot=hot)
 
     def _attach(self, hot: DataFrame, one_row_per_hot_key: DataFrame) -> DataFrame:
-        return _join(hot, F.broadcast(one_row_per_hot_key), self.keys, "left", null_safe=True)
+        return _join(hot, self._for_joining(one_row_per_hot_key), self.keys, "left", null_safe=True)
+
+    def _for_joining(self, one_row_per_hot_key: DataFrame) -> DataFrame:
+        """Too many rows to broadcast are staged, which lets adaptive execution split the join."""
+        if self.hot_keys.few:
+            return F.broadcast(one_row_per_hot_key)
+        return stage(one_row_per_hot_key, "hot-keys")
 
     def _fold(self, folds: Mapping[str, Fold], before: bool) -> Groups:
         if not self.order:
@@ -182,21 +191,29 @@ def lookup(
     return Groups.of(rows, *keys, like=like).lookup(table, how, null_safe).rows()
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``. A large table is one hot key, and is cut into slices."""
+    whole = Groups.of(rows.withColumn("_all", F.lit(0)), "_all")
+    return whole.in_order(*order).numbered(name).rows().drop("_all")
+
+
 def narrowed(
     table: DataFrame, key: str, wanted: DataFrame, at_most: int | None = None
 ) -> DataFrame:
     """``table``, less rows that a later join on ``key`` with ``wanted`` would not use.
 
-    If the wanted rows are few and the table is large, their key hashes are broadcast and the table
+    If the wanted keys are few and the table is large, their hashes are broadcast and the table
     is filtered as it is read, so a small batch does not shuffle a large store. Otherwise the table
-    is returned whole. The wanted rows are counted, unless ``at_most`` bounds them.
+    is returned whole. The wanted keys are counted, unless ``at_most`` bounds them.
     """
     if is_small(table):
         return table
-    keys = wanted.count() if at_most is None else at_most
-    if keys > min(MAX_BROADCAST_KEYS, input_bytes(table) / _TABLE_BYTES_PER_KEY_WORTH_NARROWING):
-        return table
+    limit = min(MAX_BROADCAST_KEYS, input_bytes(table) / _TABLE_BYTES_PER_KEY_WORTH_NARROWING)
     hashes = wanted.select(F.xxhash64(key).alias("_wanted")).distinct()
+    if at_most is None:
+        at_most = rows if (rows := wanted.count()) <= limit else hashes.count()
+    if at_most > limit:
+        return table
     return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "semi")
 
 

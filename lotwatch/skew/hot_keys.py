@@ -18,7 +18,7 @@ MAX_GROUP_ROWS = "spark.lotwatch.maxGroupRows"
 SMALL_INPUT_BYTES = "spark.lotwatch.smallInputBytes"
 DEFAULTS = {MIN_HOT_ROWS: 50_000, MAX_GROUP_ROWS: 2_000_000, SMALL_INPUT_BYTES: 4 << 20}
 
-#: Bounds what is collected and broadcast. A key beyond these holds under 0.01% of the rows.
+#: Bounds what is collected and broadcast. With more hot keys, all keys are split.
 MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_OF_LEAST_HOT_KEY = 25
@@ -27,11 +27,15 @@ _SLICES_OF_LEAST_HOT_KEY = 16
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A test for the rows of hot keys, and how finely to slice and partition them."""
+    """A test for the rows of hot keys, and how finely to slice and partition them.
+
+    If the keys are ``few``, a table with one row for each of them can be broadcast.
+    """
 
     matches: Column
     slice_rows: int
     partitions: int
+    few: bool = True
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -39,6 +43,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Spare the other side of a join its shuffle, if the stored size of ``table`` allows it."""
+    return F.broadcast(table) if is_small(table) else table
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Count a thin sample of the key columns. Returns None if no key is hot."""
     if is_small(rows):
@@ -54,7 +63,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         .agg((F.count("*") / rate).alias("rows"))
         .where(F.col("rows") > floor)
         .orderBy(F.desc("rows"))
-        .limit(MAX_HOT_KEYS + 1)
+        .limit(MAX_HOT_KEYS + 2)
     )
     estimates = dict(heaviest.collect())
     all_rows = estimates.pop(None, 0)
@@ -65,6 +74,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not hot:
         return None
     slice_rows = max(int(limit / _SLICES_OF_LEAST_HOT_KEY), 2)
+    if len(hot) > MAX_HOT_KEYS:
+        return HotKeys(F.lit(True), slice_rows, partitions, few=False)
     return HotKeys(
         matches=F.expr(f"{key_hash} IN ({', '.join(hot)})"),
         slice_rows=slice_rows,

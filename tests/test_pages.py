@@ -1,5 +1,6 @@
 """Reading HTML. The broken markup here is made up for the tests."""
 
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -110,3 +111,16 @@ def test_crawl_health(spark, request, data):
     names = ["all", "unanswered", "failed", "skipped", "read", "empty", "cards"]
     expected = [(*key, *[count[name] for name in names]) for key, count in counts.items()]
     assert_same_rows(crawl.crawl_health(spark, folder), expected)
+
+
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!---->"])
+def test_an_empty_comment_swallows_nothing(comment):
+    html = f"<div class=car>{comment}<h2>A</h2></div><div class=car><h2>B</h2></div>"
+    assert [card[1] for card in SCANNER.scan(html)] == ["A", "B"]
+
+
+def test_stray_end_tags_under_unclosed_ones_take_linear_time():
+    started = time.process_time()
+    html = "<p>" * 60_000 + "</q>" * 60_000 + "<div class=car><h2>A</h2></div>"
+    assert [card[1] for card in SCANNER.scan(html)] == ["A"]
+    assert time.process_time() - started < 10

@@ -125,3 +125,17 @@ def test_narrowing_broadcasts_only_few_keys(spark, one_third_hot, cluster_like):
     wanted = spark.range(1, 3).toDF("key")
     assert {row.key for row in narrowed(one_third_hot, "key", wanted).collect()} == {1, 2}
     assert narrowed(one_third_hot, "key", wanted, at_most=10**9) is one_third_hot
+
+
+def test_with_too_many_hot_keys_to_list_all_keys_are_split(lopsided, split_hot_keys, monkeypatch):
+    def results():
+        groups = Groups.of(lopsided.dropna(subset="value"), "key")
+        sizes = lopsided.groupBy("key").count()
+        done = groups.with_median("value").in_order("place").numbered("n").lookup(sizes, "left")
+        return groups, done.rows()
+
+    expected = results()[1].collect()
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 1)
+    groups, rows = results()
+    assert groups.ordinary.isEmpty() and not groups.hot_keys.few
+    assert_same_rows(rows, expected)
