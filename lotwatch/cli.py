@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.jobs import daily, ingest, rebuild, statistics
-from lotwatch.jobs.report import publish_report
-from lotwatch.operators import alerts, market, prices, quality
+from lotwatch.jobs import daily, editions, ingest, rebuild, repair, statistics
+from lotwatch.jobs.merging import MergedBatch
+from lotwatch.jobs.report import publish_store_report
+from lotwatch.operators import alerts, market, prices, quality, trends
 from lotwatch.operators.pages import MAX_PAGES
 from lotwatch.plans.registry import all_queries
 from lotwatch.session import build_session
@@ -22,7 +23,7 @@ from lotwatch.sources.tables import read_table, read_tables, table_path
 from lotwatch.streaming import activity
 from lotwatch.streaming import ingest as live_ingest
 from lotwatch.streaming import prices as live_prices
-from lotwatch.streaming.source import read_inbox
+from lotwatch.streaming.source import BATCH_BYTES, read_inbox
 
 #: Each streaming job, with the table that it streams and the tables that it looks things up in.
 STREAMS = {
@@ -75,16 +76,12 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
 
 def _daily(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take each day's pages into the store, and publish the report and the digests."""
-    recipients = None
-    if options.subscribers:
-        recipients = alerts.recipients(read_table(spark, options.data, "subscriptions"))
-    elif options.email:
-        listed = spark.createDataFrame([(address,) for address in options.email], "email string")
-        recipients = alerts.recipients(listed)
-    pages, profiles = read_tables(spark, options.data, "listing_pages", "site_profiles")
-    return daily.run_days(
-        pages, profiles, options.store, options.day, recipients, options.max_pages
-    )
+    return daily.run_days(*_run_arguments(spark, options))
+
+
+def _run(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Make one more run of a day, on all pages that no run has taken, late ones included."""
+    return daily.run_once(*_run_arguments(spark, options))
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -104,8 +101,26 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write the market report as an HTML file."""
+    publish_store_report(_existing_store(spark, options), options.file)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Write one day's edition of alerts, deals and trends."""
+    store = _existing_store(spark, options)
+    subscriptions = read_table(spark, options.data, "subscriptions")
+    editions.publish_edition(store.root, subscriptions, options.as_of, options.folder)
+
+
+def _deals(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the cars priced well below others of their make, model and year."""
     store = _existing_store(spark, options)
-    publish_report(store.cars, store.prices, options.file)
+    return market.find_deals(store.cars, store.prices, options.min_discount)
+
+
+def _trends(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show what each make cost at the end of every week."""
+    store = _existing_store(spark, options)
+    return trends.weekly_market_trend(store.cars, store.prices)
 
 
 def _changes(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -134,9 +149,14 @@ def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite each table of the store that consists of several writes."""
     store = _existing_store(spark, options)
-    for table in store.schemas:
-        if store.folder_count(table) > 1:
-            store.compact(table)
+    plain = [table for table in store.schemas if not store.folders_by_bucket(table)]
+    store.compact(*(table for table in plain if store.folder_count(table) > 1))
+
+
+def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the store into a sound one, and count its rows by what became of them."""
+    repaired = repair.repair_store(spark, _existing_store(spark, options).root, options.folder)
+    return repair.repair_outcomes(repaired).groupBy("source", "outcome").count()
 
 
 def _leftovers(spark: SparkSession, options: Namespace) -> None:
@@ -150,7 +170,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job, streamed, looked_up = STREAMS[options.job]
     if looked_up and not options.data:
         raise SystemExit(f"the {options.job} stream needs --data for {', '.join(looked_up)}")
-    stream = read_inbox(spark, options.inbox, INPUT_TABLES[streamed])
+    stream = read_inbox(spark, options.inbox, INPUT_TABLES[streamed], options.batch_bytes)
     writer = job(stream, *read_tables(spark, options.data, *looked_up), options.store)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
@@ -161,13 +181,24 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return all_queries()[options.name](spark, options.data)
 
 
+def _run_arguments(spark: SparkSession, options: Namespace) -> tuple:
+    recipients = None
+    if options.subscribers:
+        recipients = alerts.recipients(read_table(spark, options.data, "subscriptions"))
+    elif options.email:
+        listed = spark.createDataFrame([(address,) for address in options.email], "email string")
+        recipients = alerts.recipients(listed)
+    pages, profiles = read_tables(spark, options.data, "listing_pages", "site_profiles")
+    return pages, profiles, options.store, options.day, recipients, options.max_pages
+
+
 def _existing_store(spark: SparkSession, options: Namespace) -> ListingStore:
     if not ListingStore.exists(spark, options.store):
         raise SystemExit(f"there is no store in {options.store}")
     return ListingStore(spark, options.store)
 
 
-def _describe(result: ingest.IngestResult | None) -> str:
+def _describe(result: MergedBatch | None) -> str:
     if result is None:
         return "This batch was applied before; nothing was added."
     return f"New listings: {result.new_listings}. Updated prices: {result.updated_prices}."
@@ -186,17 +217,26 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **_SHARED_OPTIONS[option])
         return added
 
-    day = datetime.date.fromisoformat
+    day, today = datetime.date.fromisoformat, datetime.date.today()
     query = command(_query, "--data", "--output")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     command(_adopt, "--data", "--store")
     command(_rebuild, "--data", "--store")
 
-    run = command(_daily, "--data", "--store", "--max-pages", "--output")
-    run.add_argument("--day", type=day, action="append", help="a day to run; by default, all")
-    mail = run.add_mutually_exclusive_group()
-    mail.add_argument("--email", action="append", help="an address that gets the digests")
-    mail.add_argument("--subscribers", action="store_true", help="all subscribers get the digests")
+    runs = [command(job, "--data", "--store", "--max-pages", "--output") for job in (_daily, _run)]
+    runs[0].add_argument("--day", type=day, action="append", help="a day to run; by default, all")
+    runs[1].add_argument("--day", type=day, default=today, help="by default, today")
+    for run in runs:
+        mail = run.add_mutually_exclusive_group()
+        mail.add_argument("--email", action="append", help="an address that gets the digests")
+        mail.add_argument("--subscribers", action="store_true", help="all subscribers get them")
+
+    publish = command(_publish, "--data", "--store")
+    publish.add_argument("folder", help="the folder of all editions")
+    publish.add_argument("--as-of", type=day, default=today, help="by default, today")
+    deals = command(_deals, "--store", "--output")
+    deals.add_argument("--min-discount", type=int, default=15, help="percent below the median")
+    command(_trends, "--store", "--output")
 
     sites = command(_ingest, "--data", "--store", "--batch", "--max-pages")
     sites.add_argument("--site", action="append", required=True, help="a site to take in")
@@ -212,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_refresh, "--store", "--output")
     command(_audit, "--store", "--output")
+    command(_repair, "--store", "--output").add_argument("folder", help="where the copy goes")
     command(_compact, "--store")
     command(_leftovers, "--store")
 
@@ -219,5 +260,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which files arrive")
     stream.add_argument("--data", help="the folder of the site profiles and subscriptions")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
     stream.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
     return parser

@@ -1,19 +1,28 @@
-"""The scheduled job: each day's pages go into the store, then the report and digests go out."""
+"""The scheduled job: new pages go into the store, then the report and the digests go out.
+
+The store records every page that a run has taken. So a day can have several runs, a page that comes
+late is taken by the next one, and no page counts twice.
+"""
 
 from __future__ import annotations
 
 import datetime
 import logging
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lotwatch.jobs.ingest import clean_pages
-from lotwatch.jobs.report import publish_report
-from lotwatch.operators import alerts, cleaning, history, merge
+from lotwatch.jobs.merging import Merger, Totals
+from lotwatch.jobs.report import publish_store_report
+from lotwatch.operators import alerts, cleaning, merge
 from lotwatch.operators.pages import MAX_PAGES
+from lotwatch.skew import lookup
 from lotwatch.sources import files, schemas
 from lotwatch.sources.scratch import stage
 from lotwatch.sources.store import ListingStore
@@ -22,10 +31,19 @@ log = logging.getLogger(__name__)
 
 REPORT_FILE = "market_report.html"
 
-_COUNTS_OF_THE_DAY = ("new_listings", "updated_prices", "rejected_cards")
+_COUNTS_OF_A_RUN = ("new_listings", "updated_prices", "rejected_cards")
 _SIZES_OF_THE_STORE = ("total_listings", "cars_with_price_changes")
 
 
+@dataclass(frozen=True)
+class _Untaken:
+    """The offered pages that no run has taken, and how many of them each day has."""
+
+    pages: DataFrame
+    keys: DataFrame
+    per_day: Counter[datetime.date]
+
+
 def run_days(
     pages: DataFrame,
     profiles: DataFrame,
@@ -34,18 +52,44 @@ def run_days(
     recipients: DataFrame | None = None,
     max_pages: int = MAX_PAGES,
 ) -> DataFrame:
-    """Run ``days``, by default all that have pages, and return each day's totals.
+    """Run ``days``, by default all that have pages, and return each day's totals over its runs.
 
-    Finished days are skipped, so after a failure it is enough to start the job again. Digests for
-    the ``to_email`` addresses in ``recipients`` go to the store's ``outbox``, and the report
-    replaces ``REPORT_FILE`` in the store's folder.
+    A finished day is run again only for new pages, so after a failure it is enough to start the job
+    again. Digests for the ``to_email`` addresses in ``recipients`` go to the store's ``outbox``,
+    and the report replaces ``REPORT_FILE`` in the store's folder.
     """
     store = ListingStore(pages.sparkSession, store_root)
     days = crawl_days(pages) if days is None else sorted(set(days))
     apply_days(store, pages, profiles, days, recipients, max_pages)
     # Also when no day was left to do: the last run may have ended between its commit and here.
-    publish_report(store.cars, store.prices, files.join(store_root, REPORT_FILE))
-    return store.read("runs").where(F.col("observed_on").isin(days))
+    publish_store_report(store, files.join(store_root, REPORT_FILE))
+    of_days = store.read("runs").where(F.col("observed_on").isin(days)).groupBy("observed_on")
+    return of_days.agg(
+        *[F.sum(name).alias(name) for name in _COUNTS_OF_A_RUN],
+        *[F.max(name).alias(name) for name in _SIZES_OF_THE_STORE],
+    )
+
+
+def run_once(
+    pages: DataFrame,
+    profiles: DataFrame,
+    store_root: str,
+    day: datetime.date,
+    recipients: DataFrame | None = None,
+    max_pages: int = MAX_PAGES,
+) -> DataFrame:
+    """Make the next run of ``day``, on all untaken pages of whatever day, and return its totals.
+
+    The run is recorded, and publishes as in ``run_days``, even if it finds no page to take.
+    """
+    store = ListingStore(pages.sparkSession, store_root)
+    untaken, number = _untaken(store, pages), _next_run_number(store, day)
+    late = sum(count for fetched, count in untaken.per_day.items() if fetched < day)
+    pages_taken = untaken.per_day.total()
+    run = {"observed_on": day, "run_no": number, "pages": pages_taken, "late_pages": late}
+    _commit_runs(store, [run], untaken, profiles, recipients, max_pages, daily=False)
+    publish_store_report(store, files.join(store_root, REPORT_FILE))
+    return store.read("runs").where((F.col("observed_on") == day) & (F.col("run_no") == number))
 
 
 def crawl_days(pages: DataFrame) -> list[datetime.date]:
@@ -61,73 +105,80 @@ def apply_days(
     recipients: DataFrame | None = None,
     max_pages: int = MAX_PAGES,
 ) -> None:
-    """Commit the cars, prices, rejects, totals and digests of the unfinished ones among ``days``.
+    """Commit a run for each of ``days`` that has had none or has untaken pages.
 
-    Several days share one pass over the store and one commit. The outcome is that of running them
-    one after another, oldest first.
+    Several days share one pass and one commit. The outcome is that of running them one after
+    another, oldest first.
     """
-    pending = [day for day in days if not store.has_batch(_batch_name(day))]
-    log.info("%d of %d days are left to run", len(pending), len(days))
-    if not pending:
-        return
-    of_days = pages.where(F.col("observed_on").isin(pending))
-    cleaned = stage(clean_pages(of_days, profiles, max_pages), "cleaned-cards")
-    applied = merge.apply_batch(
-        cleaning.accepted(cleaned), store.cars, store.prices, schemas.BY_PAGE, daily=True
-    )
-    changes, rejects = stage(history.changes(applied), "changes"), cleaning.rejected(cleaned)
-    with store.transaction(*map(_batch_name, pending)) as transaction:
-        written = transaction.append_all(
-            cars=merge.added_cars(changes),
-            prices=merge.added_prices(changes),
-            rejects=rejects,
-            runs=_run_totals(store, pending, changes, rejects),
-        )
-        if recipients is not None:
-            transaction.append("outbox", alerts.daily_digests(written["runs"], recipients))
+    untaken = _untaken(store, pages, F.col("observed_on").isin(list(days)))
+    runs = [
+        {"observed_on": day, "run_no": number, "pages": untaken.per_day[day], "late_pages": 0}
+        for day in sorted(days)
+        if (number := _next_run_number(store, day)) == 1 or untaken.per_day[day]
+    ]
+    log.info("%d of %d days are left to run", len(runs), len(days))
+    if runs:
+        _commit_runs(store, runs, untaken, profiles, recipients, max_pages, daily=True)
 
 
-def _batch_name(day: datetime.date) -> str:
-    return f"day {day.isoformat()}"
+def _untaken(store: ListingStore, pages: DataFrame, offered: Column | str = "true") -> _Untaken:
+    pages = pages.where(offered)
+    keys = pages.select(*schemas.TAKEN_PAGES.names).distinct()
+    taken = store.read("taken_pages").where(offered)
+    if not taken.isEmpty():
+        keys = stage(keys.join(taken, "page_seq", "anti"), "untaken-pages")
+        of_open_days = pages.where(F.col("observed_on").isin(crawl_days(keys)))
+        pages = lookup(of_open_days, keys, "page_seq", how="semi")
+    return _Untaken(pages, keys, Counter(dict(keys.groupBy("observed_on").count().collect())))
 
 
-def _run_totals(
-    store: ListingStore, days: Sequence[datetime.date], changes: DataFrame, rejects: DataFrame
-) -> DataFrame:
-    """Each day's counts and the store's size after it. What was stored before has a null day."""
-    each_day = F.explode(F.lit(days))
-    parts = [
-        store.spark.range(1, numPartitions=1).select(each_day.alias("observed_on")),
-        changes.select("observed_on", "status", (F.col("status") == history.NEW).alias("is_car")),
-        rejects.select("observed_on", F.lit(True).alias("is_reject")),
-        store.cars.select(F.lit(True).alias("is_car")),
-        _second_prices(store.prices, changes).withColumn("is_repriced", F.lit(True)),
-    ]
-    facts = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
-    by_day = facts.groupBy(F.col("observed_on").alias("day")).agg(
-        *merge.status_counts(),
-        F.count_if("is_reject").alias("rejected_cards"),
-        F.count_if("is_car").alias("total_listings"),
-        F.count_if("is_repriced").alias("cars_with_price_changes"),
-    )
-    day, run = F.col("day"), F.col("observed_on")
-    up_to_run = by_day.withColumn("observed_on", each_day).where(day.isNull() | (day <= run))
-    return up_to_run.groupBy("observed_on").agg(
-        *[F.sum(F.when(day == run, F.col(name))).alias(name) for name in _COUNTS_OF_THE_DAY],
-        *[F.sum(name).alias(name) for name in _SIZES_OF_THE_STORE],
-    )
+def _run_name(day: datetime.date, number: int) -> str:
+    return f"run {number} of {day.isoformat()}"
+
+
+def _next_run_number(store: ListingStore, day: datetime.date) -> int:
+    number = 1
+    while store.has_batch(_run_name(day, number)):
+        number += 1
+    return number
 
 
-def _second_prices(stored_prices: DataFrame, changes: DataFrame) -> DataFrame:
-    """For each car with more than one price, the day on which it got its second."""
-    logged = changes.select("car_id", "observed_on").unionByName(
-        stored_prices.select("car_id"), allowMissingColumns=True
+def _commit_runs(
+    store: ListingStore,
+    runs: list[dict],
+    untaken: _Untaken,
+    profiles: DataFrame,
+    recipients: DataFrame | None,
+    max_pages: int,
+    daily: bool,
+) -> None:
+    """With ``daily``, a page belongs to the run of its own day; otherwise to the only run."""
+    cleaned = stage(clean_pages(untaken.pages, profiles, max_pages), "cleaned-cards")
+    merger, rejects = Merger(store), cleaning.rejected(cleaned)
+    merged = merger.compare(cleaning.accepted(cleaned), schemas.BY_PAGE, daily)
+    facts = merged.changes.select("observed_on", "status", "is_second_price").unionByName(
+        rejects.select("observed_on", "reject_reason"), allowMissingColumns=True
     )
-    so_far = Window.partitionBy("car_id").orderBy(F.asc_nulls_first("observed_on"))
-    return (
-        logged.groupBy("car_id", "observed_on")
-        .count()
-        .withColumn("reached", F.sum("count").over(so_far))
-        .where((F.col("reached") > 1) & (F.col("reached") - F.col("count") <= 1))
-        .select("observed_on")
+    run_day = F.col("observed_on") if daily else F.lit(runs[0]["observed_on"])
+    counts = facts.groupBy(run_day).agg(
+        *merge.status_counts(), F.count("reject_reason"), F.count_if("is_second_price")
     )
+    rows = _with_totals(runs, {day: rest for day, *rest in counts.collect()}, merger.totals)
+    totals = store.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schemas.RUNS)))
+    tables = {"rejects": rejects, "taken_pages": untaken.keys, "runs": totals.coalesce(1)}
+    if recipients is not None:
+        tables["outbox"] = alerts.daily_digests(tables["runs"], recipients)
+    names = [_run_name(run["observed_on"], run["run_no"]) for run in runs]
+    with store.transaction(*names) as transaction:
+        merger.write(transaction, merged, **tables)
+
+
+def _with_totals(runs: list[dict], counts: dict, before: Totals) -> list[dict]:
+    """Each run with its counts, and the size of the store after it."""
+    listings, repriced, rows = before.total_listings, before.cars_with_price_changes, []
+    for run in runs:
+        new, updated, rejected, second_prices = counts.get(run["observed_on"], (0, 0, 0, 0))
+        listings, repriced = listings + new, repriced + second_prices
+        figures = new, updated, rejected, listings, repriced
+        rows.append(run | dict(zip(_COUNTS_OF_A_RUN + _SIZES_OF_THE_STORE, figures)))
+    return rows

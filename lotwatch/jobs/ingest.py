@@ -1,15 +1,19 @@
-"""Take one batch of pages, cards or sightings into storage."""
+"""Take one batch of pages, cards or sightings into storage.
+
+A batch is recognised by its distinct rows. The same rows add nothing under any name, and other rows
+under a name that is taken are refused.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.operators import cleaning, history, merge
+from lotwatch.jobs.merging import MergedBatch, Merger
+from lotwatch.operators import cleaning, merge
 from lotwatch.operators.pages import MAX_PAGES, extract_cards
 from lotwatch.sources import schemas
 from lotwatch.sources.ledger import Ledger
@@ -21,32 +25,29 @@ log = logging.getLogger(__name__)
 CLEANED_TABLES = {"sightings": schemas.SIGHTINGS, "rejects": schemas.REJECTS}
 
 
-@dataclass(frozen=True)
-class IngestResult:
-    """What a batch did: its sightings with their ``status``, and how many were new or updated."""
-
-    applied: DataFrame
-    new_listings: int
-    updated_prices: int
+class BatchNameTakenError(ValueError):
+    """A batch of other rows was applied under the same name."""
 
 
 def merge_batch(
     sightings: DataFrame, store_root: str, batch: str, keep_unchanged: bool = False
-) -> IngestResult | None:
+) -> MergedBatch | None:
     """Add the unknown listings and the changed prices among sightings to the store.
 
     Sightings without a url are set aside in ``unlinked_sightings``. The result lists unchanged
-    sightings, which are most, only on request. It is None if ``batch`` was applied before.
+    sightings, which are most, only on request. It is None if these rows were applied before.
     """
     store = ListingStore(sightings.sparkSession, store_root)
-    if store.has_batch(batch):
-        return None
     sightings = sightings.select(*schemas.SIGHTINGS.names)
-    applied = merge.apply_batch(sightings.select(*merge.COMPARED), store.cars, store.prices)
-    applied = stage(applied if keep_unchanged else history.changes(applied), "applied")
+    names = _names_if_new(store, batch, sightings)
+    if not names:
+        return None
+    merger = Merger(store)
+    merged = merger.compare(sightings.select(*merge.COMPARED), keep_unchanged=keep_unchanged)
     unlinked = sightings.where(F.col("url") == "").distinct()
-    cars = merge.added_cars(applied, sightings)
-    return _commit(store, batch, applied, cars=cars, unlinked_sightings=unlinked)
+    with store.transaction(*names) as transaction:
+        merger.write(transaction, merged, attributes=sightings, unlinked_sightings=unlinked)
+    return _logged(batch, merged)
 
 
 def ingest_sites(
@@ -56,24 +57,26 @@ def ingest_sites(
     store_root: str,
     batch: str,
     max_pages: int = MAX_PAGES,
-) -> IngestResult | None:
+) -> MergedBatch | None:
     """Take the pages of some sites all the way into the store, and bad cards into its ``rejects``.
 
-    Returns None if ``batch`` was applied before.
+    Returns None if these pages' cards were applied before.
     """
     store = ListingStore(pages.sparkSession, store_root)
-    if store.has_batch(batch):
-        return None
     of_sites = pages.where(F.col("website").isin(list(sites)))
     cleaned = stage(clean_pages(of_sites, profiles, max_pages), "cleaned-cards")
-    sightings, rejects = cleaning.accepted(cleaned), cleaning.rejected(cleaned)
-    applied = merge.apply_batch(sightings, store.cars, store.prices, schemas.BY_PAGE)
-    applied = stage(applied, "applied")
-    return _commit(store, batch, applied, cars=merge.added_cars(applied), rejects=rejects)
+    names = _names_if_new(store, batch, cleaned)
+    if not names:
+        return None
+    merger = Merger(store)
+    merged = merger.compare(cleaning.accepted(cleaned), schemas.BY_PAGE, keep_unchanged=True)
+    with store.transaction(*names) as transaction:
+        merger.write(transaction, merged, rejects=cleaning.rejected(cleaned))
+    return _logged(batch, merged)
 
 
 def clean_batch(cards: DataFrame, profiles: DataFrame, root: str, batch: str) -> Ledger:
-    """Divide raw cards between the tables ``sightings`` and ``rejects`` under ``root``, once."""
+    """Divide raw cards between ``sightings`` and ``rejects`` under ``root``, once per batch name."""
     ledger = Ledger(cards.sparkSession, root, CLEANED_TABLES)
     if not ledger.has_batch(batch):
         cleaned = cleaning.clean_cards(cards, profiles)
@@ -91,11 +94,19 @@ def clean_pages(pages: DataFrame, profiles: DataFrame, max_pages: int = MAX_PAGE
     return cleaning.clean_cards(cards, profiles, schemas.BY_PAGE)
 
 
-def _commit(
-    store: ListingStore, batch: str, applied: DataFrame, **other_tables: DataFrame
-) -> IngestResult:
-    with store.transaction(batch) as transaction:
-        transaction.append_all(prices=merge.added_prices(applied), **other_tables)
-    counts = applied.agg(*merge.status_counts()).first()
+def _names_if_new(store: ListingStore, batch: str, rows: DataFrame) -> list[str]:
+    """The caller's name for a batch and one made from its content; none if the content is known."""
+    hashes = rows.select(F.xxhash64(*rows.columns).alias("hash")).distinct()
+    count, digest = hashes.agg(F.count("*"), F.hex(F.bit_xor("hash"))).first()
+    content = f"{count} rows with digest {digest}"
+    if store.has_batch(content):
+        return []
+    if store.has_batch(batch):
+        raise BatchNameTakenError(f"{store.root} has other rows under the batch name {batch!r}")
+    return [batch, content]
+
+
+def _logged(batch: str, merged: MergedBatch) -> MergedBatch:
+    counts = merged.new_listings, merged.updated_prices
     log.info("batch %s: %d new listings, %d updated prices", batch, *counts)
-    return IngestResult(applied, *counts)
+    return merged

@@ -9,9 +9,11 @@ from html import escape
 
 from pyspark.sql import DataFrame, Row
 
+from lotwatch.jobs.merging import Merger
 from lotwatch.operators import report
 from lotwatch.sources import files
 from lotwatch.sources.scratch import stage
+from lotwatch.sources.store import ListingStore
 
 _PAGE = """<!doctype html>
 <html lang="en">
@@ -40,10 +42,18 @@ def publish_report(
     """Write the report to ``output_path``, in place of the previous one, and return its figures."""
     figures = report.market_report(cars, prices, generated_at or datetime.datetime.now())
     figures = stage(figures, "report")
-    files.write_text(cars.sparkSession, output_path, render_report(figures.collect()))
+    files.replace_text(cars.sparkSession, output_path, render_report(figures.collect()))
     return figures
 
 
+def publish_store_report(store: ListingStore, output_path: str) -> None:
+    """Write the same report from a store's listing summaries, without reading its price log."""
+    merger = Merger(store)
+    repriced, now = merger.totals.cars_with_price_changes, datetime.datetime.now()
+    figures = report.report_from_summaries(merger.summaries(), repriced, now)
+    files.replace_text(store.spark, output_path, render_report(figures.collect()))
+
+
 def render_report(figures: Sequence[Row]) -> str:
     """The page for the rows of ``market_report``. Their text is crawled, so it is all escaped."""
     sections = defaultdict(list)

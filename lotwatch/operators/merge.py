@@ -2,39 +2,51 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.operators import history
 from lotwatch.operators.prices import latest_price
-from lotwatch.skew import Groups, least, lookup, narrowed, nearest
-from lotwatch.sources.schemas import BY_SEQ
-from lotwatch.sources.scratch import stage
+from lotwatch.skew import Groups, least, lookup, narrowed, nearest, numbered, total
+from lotwatch.sources.schemas import BY_SEQ, SEGMENT
 
 #: All that it takes to compare a sighting with the store.
 COMPARED = ("seq", "observed_on", "url", "price")
 
-#: Ids with gaps stay below this, which leaves the upper half of the range for ids without.
-_SPARSE_ID_LIMIT = 1 << 62
+_LEAST_ID = -(1 << 63)
 
 
-def stored_state(
-    cars: DataFrame, prices: DataFrame, batch_began_after: int | None = None
-) -> DataFrame:
-    """For each stored url: ``car_id``, ``last_price``, ``last_price_id`` and ``last_date``.
-
-    ``batch_began_after`` is for a batch that is applied in pieces. Prices with a greater id came
-    from its earlier pieces, and count as the latest whatever their date.
-    """
-    latest = latest_price(prices, batch_began_after).withColumnsRenamed(
+def stored_state(cars: DataFrame, prices: DataFrame) -> DataFrame:
+    """For each stored url: ``car_id``, ``last_price``, ``last_price_id`` and ``last_date``."""
+    latest = latest_price(prices).withColumnsRenamed(
         {"price": "last_price", "price_id": "last_price_id", "price_date": "last_date"}
     )
     return cars.select("url", F.col("id").alias("car_id")).join(latest, "car_id", "left")
 
 
+def listing_summaries(cars: DataFrame, prices: DataFrame) -> DataFrame:
+    """All that merging and reporting need to know of each car, as ``LISTING_SUMMARIES`` has it.
+
+    The prices of a car that is not stored are summed up too, with a null url.
+    """
+    return _summarized(cars, prices.withColumn("rows", F.lit(1)), "full")
+
+
+def updated_summaries(summaries: DataFrame, cars: DataFrame, prices: DataFrame) -> DataFrame:
+    """The summaries of new ``cars``, and what ``summaries`` become. Each has new ``prices``."""
+    old_prices = summaries.selectExpr(
+        "car_id",
+        f"{_LEAST_ID} AS id",
+        "stack(2, last_date, last_price, price_rows, previous_date, previous_price, 0L)"
+        " AS (date, price, rows)",
+    ).where(F.isnotnull("date"))
+    old_cars = summaries.select(F.col("car_id").alias("id"), "url", *SEGMENT)
+    all_prices = old_prices.unionByName(prices.withColumn("rows", F.lit(1)))
+    return _summarized(old_cars.union(cars.select(*old_cars.columns)), all_prices, "left")
+
+
 def match_known(sightings: DataFrame, cars: DataFrame, prices: DataFrame) -> DataFrame:
     """Each sighting of a stored url, with the car and its last price before the batch."""
     seen = history.linked(sightings).select("seq", "url", "price")
@@ -43,17 +55,23 @@ def match_known(sightings: DataFrame, cars: DataFrame, prices: DataFrame) -> Dat
 
 
 def classify_batch(
-    sightings: DataFrame, state: DataFrame, order: str = "seq", daily: bool = False
+    sightings: DataFrame,
+    state: DataFrame,
+    order: Sequence[str] = BY_SEQ,
+    daily: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``previous_price``, ``status`` and ``car_id`` to sightings, given ``stored_state``.
+    """Add ``previous_price``, ``status`` and the ``carried`` columns of ``state`` to sightings.
 
-    Only a url's first sighting is compared with the store; the others follow their predecessor.
-    A new url's ``car_id`` is the ``order`` value of its first sighting.
+    ``state`` has each stored url's ``car_id``, ``last_price`` and ``last_date``. Only a url's first
+    sighting is compared with it; the others follow their predecessor.
 
-    With ``daily``, the result is that of applying each day as a batch of its own. That differs
-    only where the store has a price dated after a day, which then stays the latest for the next.
+    With ``daily``, for which ``order`` must start with the day, the result is that of applying each
+    day as a batch of its own. That differs only where the store has a price dated after a day,
+    which then stays the latest for the next.
     """
-    folds = {"_seen_price": nearest("price"), "_first": least(order)}
+    needed = dict.fromkeys(["car_id", "last_price", "last_date", *carried])
+    folds = {"_seen_price": nearest("price")}
     seen_price = F.col("_seen_price")
     if daily:
         folds["_seen_on"] = nearest("observed_on")
@@ -62,52 +80,44 @@ def classify_batch(
         seen_price = F.when(outdated, None).otherwise(seen_price)
     compared = (
         Groups.of(history.linked(sightings), "url")
-        .in_order(order, copies=True)
+        .in_order(*order, copies=True)
         .before(**folds)
-        .lookup(state, "left")
+        .lookup(state.select("url", *needed), "left")
         .rows()
         .withColumn("previous_price", F.coalesce(seen_price, "last_price"))
     )
-    return compared.select(
-        *sightings.columns,
-        "previous_price",
-        history.status(F.isnull("car_id") & F.isnull("_first")).alias("status"),
-        F.coalesce("car_id", "_first", order).alias("car_id"),
-    )
+    status = history.status(F.isnull("car_id") & F.isnull("_seen_price")).alias("status")
+    return compared.select(*sightings.columns, "previous_price", status, *carried)
 
 
-def apply_batch(
-    sightings: DataFrame,
-    cars: DataFrame,
-    prices: DataFrame,
-    order: Sequence[str] = BY_SEQ,
-    daily: bool = False,
-    batch_began_after: int | None = None,
-) -> DataFrame:
-    """Classify a batch against the store, and give every sighting a ``row_id``.
+def with_ids(changes: DataFrame, order: Sequence[str], highest_id: int) -> DataFrame:
+    """Give the sightings that add a price the next free ids, in ``order``, as ``row_id``.
 
-    Row ids lie above all stored ids and rise with ``order``; with ``daily``, days come first.
-    ``added_cars`` and ``added_prices`` turn the result into rows to append.
+    They come with the ``car_id`` and ``price_rows`` that the store had for their url. A new car
+    takes the id of its first price, and ``is_second_price`` marks a car's first change ever.
     """
-    sightings = history.linked(sightings)
-    places = [F.col(name) for name in order]
-    if daily:
-        places.insert(0, F.unix_date("observed_on").cast("long"))
-    extent = _measure(sightings, places, cars, prices)
-    sighted_cars = narrowed(cars, "url", sightings, extent.rows)
-    if sighted_cars is not cars:
-        prices = narrowed(prices, "car_id", sighted_cars.selectExpr("id AS car_id"), extent.rows)
-    state = stored_state(sighted_cars, prices, batch_began_after)
-    return classify_batch(_with_row_ids(sightings, places, extent), state, "row_id", daily)
+    ranked = numbered(changes, order, "row_id").withColumn("row_id", F.col("row_id") + highest_id)
+    in_history = (
+        Groups.of(ranked, "url", like=changes)
+        .in_order("row_id")
+        .before(_first=least("row_id"), _earlier=total(F.lit(1)))
+        .rows()
+    )
+    return in_history.withColumns(
+        {
+            "car_id": F.coalesce("car_id", "_first", "row_id"),
+            "is_second_price": F.zeroifnull("price_rows") + F.zeroifnull("_earlier") == 1,
+        }
+    ).drop("_first", "_earlier", "price_rows")
 
 
-def added_cars(applied: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
-    """The ``cars`` rows that an applied batch adds.
+def added_cars(changes: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
+    """The ``cars`` rows that the changes of ``with_ids`` add.
 
     Only new listings need their attributes, so a batch can be applied with just ``COMPARED`` and
     the attributes then be fetched from the full ``sightings``.
     """
-    new = applied.where(F.col("status") == history.NEW)
+    new = changes.where(F.col("status") == history.NEW)
     if sightings is None:
         return history.as_cars(new)
     ids = new.select("seq", "car_id")
@@ -115,11 +125,6 @@ def added_cars(applied: DataFrame, sightings: DataFrame | None = None) -> DataFr
     return history.as_cars(described).distinct()
 
 
-def added_prices(applied: DataFrame) -> DataFrame:
-    """The ``prices`` rows that an applied batch adds."""
-    return history.as_prices(history.changes(applied), id_column="row_id")
-
-
 def status_counts() -> list[Column]:
     """Aggregates that count classified sightings as ``new_listings`` and ``updated_prices``."""
     return [
@@ -154,37 +159,22 @@ def daily_totals(sightings: DataFrame, state: DataFrame) -> DataFrame:
     return both.groupBy("observed_on").agg(*status_counts())
 
 
-def _measure(
-    sightings: DataFrame, places: Sequence[Column], cars: DataFrame, prices: DataFrame
-) -> Row:
-    """In one job: the batch's size, the range of each order value, and the highest stored id."""
-    positions = range(len(places))
-    # An orphaned price's car_id counts as taken, or a new car would inherit that price.
-    stored_ids = cars.select("id").union(prices.select(F.greatest("id", "car_id")))
-    batch = sightings.select(F.array(*places).alias("place"))
-    both = batch.unionByName(stored_ids, allowMissingColumns=True)
-    return both.agg(
-        F.count("place").alias("rows"),
-        F.array(*[F.coalesce(F.min(F.get("place", i)), F.lit(0)) for i in positions]).alias("low"),
-        F.array(*[F.coalesce(F.max(F.get("place", i)), F.lit(0)) for i in positions]).alias("high"),
-        F.greatest(F.max("id"), F.lit(0)).alias("highest_id"),
-    ).first()
-
-
-def _with_row_ids(sightings: DataFrame, places: Sequence[Column], extent: Row) -> DataFrame:
-    """Number rows by arithmetic on their order values, or by rank if those lie too far apart."""
-    widths = [high - low + 1 for low, high in zip(extent.low, extent.high)]
-    if extent.highest_id + math.prod(widths) < _SPARSE_ID_LIMIT:
-        offset = F.lit(0).cast("long")
-        for place, low, width in zip(places, extent.low, widths):
-            offset = offset * width + (place - low)
-        return sightings.withColumn("row_id", offset + (extent.highest_id + 1))
-    helpers = {f"_place_{i}": place for i, place in enumerate(places)}
-    ranked = (
-        Groups.of(sightings.withColumns({"_all": F.lit(0), **helpers}), "_all")
-        .in_order(*helpers, copies=True)
-        .numbered("row_id")
-        .rows()
+def _summarized(cars: DataFrame, prices: DataFrame, how: str) -> DataFrame:
+    """Each price row stands for ``rows`` rows of the log."""
+    closing = prices.groupBy("car_id", "date").agg(
+        F.max_by("price", "id").alias("price"), F.max("id").alias("id"), F.sum("rows").alias("rows")
+    )
+    by_date = Window.partitionBy("car_id").orderBy("date")
+    logs = closing.select(
+        "car_id",
+        F.sum("rows").over(by_date).alias("price_rows"),
+        F.col("date").alias("last_date"),
+        F.col("price").alias("last_price"),
+        F.lag("date").over(by_date).alias("previous_date"),
+        F.lag("price").over(by_date).alias("previous_price"),
+        F.max("id").over(by_date).alias("written_id"),
+        F.max_by("price", "id").over(by_date).alias("written_price"),
+        F.lead("date").over(by_date).alias("next_date"),
     )
-    numbered = ranked.withColumn("row_id", F.col("row_id") + extent.highest_id)
-    return stage(numbered.drop("_all", *helpers), "numbered")
+    described = cars.select("url", F.col("id").alias("car_id"), *SEGMENT)
+    return described.join(logs.where(F.isnull("next_date")).drop("next_date"), "car_id", how)

@@ -15,17 +15,11 @@ from lotwatch.functions.columns import percent_change, positive
 from lotwatch.skew import Groups, lookup, narrowed, nearest
 
 
-def latest_price(prices: DataFrame, newest_ids_above: int | None = None) -> DataFrame:
-    """Each ``car_id`` with the ``price``, ``price_date`` and ``price_id`` of its last row.
-
-    Rows with an id above ``newest_ids_above`` come after all others, in the order of their ids.
-    """
-    fields = ["date", "id", "price"]
-    if newest_ids_above is not None:
-        fields.insert(0, F.when(F.col("id") > newest_ids_above, F.col("id")).alias("newest"))
+def latest_price(prices: DataFrame) -> DataFrame:
+    """Each ``car_id`` with the ``price``, ``price_date`` and ``price_id`` of its last row."""
     return (
         prices.groupBy("car_id")
-        .agg(F.max(F.struct(*fields)).alias("row"))
+        .agg(F.max(_dated_price()).alias("row"))
         .selectExpr("car_id", "row.price", "row.date AS price_date", "row.id AS price_id")
     )
 

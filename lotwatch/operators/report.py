@@ -37,28 +37,47 @@ def top_makes(cars: DataFrame, k: int = TOP) -> DataFrame:
 
 def top_price_drops(cars: DataFrame, prices: DataFrame, k: int = TOP) -> DataFrame:
     """The ``k`` steepest falls from a car's previous price to its latest, however long ago."""
-    falls = previous_prices(prices).where(F.col("latest_price") < F.col("previous_price"))
+    falls = previous_prices(prices).withColumnRenamed("latest_price", "last_price")
+    return _steepest_falls(falls.join(cars, F.col("car_id") == F.col("id")), k)
+
+
+def market_report(
+    cars: DataFrame, prices: DataFrame, generated_at: datetime.datetime, k: int = TOP
+) -> DataFrame:
+    """All four sections as one table of at most ``2 * k + 2`` rows."""
+    drops = top_price_drops(cars, prices, k)
+    return _assembled(cars, repriced_listing_count(prices), drops, generated_at, k)
+
+
+def report_from_summaries(
+    summaries: DataFrame, repriced: int, generated_at: datetime.datetime, k: int = TOP
+) -> DataFrame:
+    """``market_report`` from a store's listing summaries and its count of ``repriced`` cars."""
+    count = summaries.sparkSession.range(repriced, repriced + 1, numPartitions=1).toDF("count")
+    return _assembled(summaries, count, _steepest_falls(summaries, k), generated_at, k)
+
+
+def _steepest_falls(listings: DataFrame, k: int) -> DataFrame:
     space = F.lit(" ")
-    described = falls.join(cars, F.col("car_id") == F.col("id")).select(
+    described = listings.where(F.col("last_price") < F.col("previous_price")).select(
         "url",
         F.concat("make", space, "model", space, F.col("year").cast("string")).alias("car"),
         F.col("previous_price").alias("old_price"),
-        F.col("latest_price").alias("new_price"),
-        percent_change("previous_price", "latest_price").alias("change_percent"),
+        F.col("last_price").alias("new_price"),
+        percent_change("previous_price", "last_price").alias("change_percent"),
     )
     return _first_ranked(described, k, "change_percent", "url")
 
 
-def market_report(
-    cars: DataFrame, prices: DataFrame, generated_at: datetime.datetime, k: int = TOP
+def _assembled(
+    cars: DataFrame, repriced: DataFrame, drops: DataFrame, generated_at: datetime.datetime, k: int
 ) -> DataFrame:
-    """All four sections as one table of at most ``2 * k + 2`` rows."""
     only_row = F.lit(1).cast("long")
     sections = {
         TOTAL_LISTINGS: total_listings(cars).withColumn("position", only_row),
-        REPRICED_LISTINGS: repriced_listing_count(prices).withColumn("position", only_row),
+        REPRICED_LISTINGS: repriced.withColumn("position", only_row),
         TOP_MAKES: top_makes(cars, k).withColumnRenamed("make", "label"),
-        PRICE_DROPS: top_price_drops(cars, prices, k).withColumnRenamed("car", "label"),
+        PRICE_DROPS: drops.withColumnRenamed("car", "label"),
     }
     report = reduce(
         lambda above, below: above.unionByName(below, allowMissingColumns=True),

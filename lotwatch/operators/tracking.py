@@ -2,33 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import positive
 from lotwatch.operators import history
 from lotwatch.skew import Groups, least, nearest
+from lotwatch.sources.schemas import SEGMENT
 
 
 def price_events(sightings: DataFrame, known: DataFrame) -> DataFrame:
     """The sightings that are a new listing or a price change.
 
-    ``known`` holds each earlier url's ``car_id``, ``last_seq`` and ``last_price``. Sightings up to
-    ``last_seq`` have been applied already and are skipped.
+    ``known`` holds each earlier url's ``car_id`` and ``last_price``.
     """
-
-    def is_ahead(seq: str) -> Column:
-        return F.isnull("last_seq") | (F.col(seq) > F.col("last_seq"))
-
-    seen_price = F.when(is_ahead("seen_seq"), F.col("seen_price"))
     compared = (
         Groups.of(history.linked(sightings).select("seq", "url", "observed_on", "price"), "url")
         .in_order("seq", copies=True)
-        .before(seen_seq=nearest("seq"), seen_price=nearest("price"), first_seq=least("seq"))
+        .before(seen_price=nearest("price"), first_seq=least("seq"))
         .lookup(known, "left")
         .rows()
-        .where(is_ahead("seq"))
-        .withColumn("previous_price", F.coalesce(seen_price, "last_price"))
+        .withColumn("previous_price", F.coalesce("seen_price", "last_price"))
     )
     classified = compared.select(
         "seq",
@@ -57,3 +51,52 @@ def record_lows(sightings: DataFrame, known: DataFrame) -> DataFrame:
         .select(*sightings.columns, F.least("batch_low", "low").alias("previous_low"))
         .where(F.isnull("previous_low") | (F.col("price") < F.col("previous_low")))
     )
+
+
+def revise_listings(sightings: DataFrame, known: DataFrame) -> DataFrame:
+    """Each url that the sightings tell something new about, as it was ``before`` and is ``after``.
+
+    A url has the segment of its sighting ``first_seq`` and the ``price`` of its ``last_seq``.
+    """
+    fields = ["first_seq", *SEGMENT, "last_seq", "price"]
+    seen = sightings.withColumns({"first_seq": F.col("seq"), "last_seq": F.col("seq")})
+    both = known.withColumn("before", F.struct(*fields)).unionByName(seen, allowMissingColumns=True)
+    after = F.struct(
+        F.min("first_seq").alias("first_seq"),
+        *[F.min_by(name, "first_seq").alias(name) for name in SEGMENT],
+        F.max("last_seq").alias("last_seq"),
+        F.max_by("price", "last_seq").alias("price"),
+    )
+    revised = both.groupBy("url").agg(F.max("before").alias("before"), after.alias("after"))
+    return revised.where(~F.col("after").eqNullSafe(F.col("before")))
+
+
+def price_count_changes(revised: DataFrame) -> DataFrame:
+    """A ``count`` of -1 at each segment and price that a url left, and of 1 where it went."""
+    before, after = (
+        F.struct(*[F.col(side)[name].alias(name) for name in (*SEGMENT, "price")])
+        for side in ("before", "after")
+    )
+    left = F.when(F.isnotnull("before"), before.withField("count", F.lit(-1)))
+    moves = F.array_compact(F.array(left, after.withField("count", F.lit(1))))
+    return revised.where(before != after).select(F.inline(moves))
+
+
+def revise_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add changes to the counts by segment and price, and mark the rows that they ``changed``."""
+    both = changes.withColumn("changed", F.lit(True)).unionByName(counts, allowMissingColumns=True)
+    totals = F.sum("count").alias("count"), F.max("changed").alias("changed")
+    return both.groupBy(*SEGMENT, "price").agg(*totals)
+
+
+def changed_statistics(counts: DataFrame) -> DataFrame:
+    """The price statistics of each segment with a changed count. An emptied one has ``count`` 0."""
+    price = F.when(F.col("count") > 0, F.col("price"))
+    statistics = counts.groupBy(*SEGMENT).agg(
+        F.try_divide(F.sum(price * F.col("count")), F.sum("count")).alias("avg_price"),
+        F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+        F.sum("count").alias("count"),
+        F.max("changed").alias("changed"),
+    )
+    return statistics.where("changed").drop("changed")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.jobs import daily, ingest, statistics
+from lotwatch.functions.columns import week_start
+from lotwatch.jobs import daily, editions, ingest, repair, statistics
 from lotwatch.jobs.drill import FailingStore, SimulatedFailure
 from lotwatch.operators import alerts, cleaning, quality
 from lotwatch.operators.prices import full_history, numbered_history
@@ -15,7 +17,7 @@ from lotwatch.plans.inputs import copy_of_store
 from lotwatch.sources.schemas import PAGE_SIGHTINGS
 from lotwatch.sources.scratch import scratch_path
 from lotwatch.sources.store import ListingStore
-from lotwatch.sources.tables import read_table, read_tables
+from lotwatch.sources.tables import input_bytes, read_parquet, read_table, read_tables
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,20 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.run_days(pages, profiles, store.root, recipients=alerts.recipients(subscriptions))
 
 
+def twice_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job twice a day while the pages come in, some a day late; one row per run."""
+    pages, profiles, subscriptions = read_tables(
+        spark, data_dir, "listing_pages", "site_profiles", "subscriptions"
+    )
+    root, days = copy_of_store(spark, data_dir).root, daily.crawl_days(pages)
+    fetched = F.col("observed_on")
+    for day, run_no in product(days, (1, 2)):
+        has_arrived = (fetched < day) | ((fetched == day) & (F.col("page_no") <= run_no))
+        offered = pages if (day, run_no) == (days[-1], 2) else pages.where(has_arrived)
+        daily.run_once(offered, profiles, root, day, alerts.recipients(subscriptions))
+    return ListingStore(spark, root).read("runs").withColumnRenamed("observed_on", "run_day")
+
+
 def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the last day fails after writing its cars, and the job is started again."""
     pages, profiles = read_tables(spark, data_dir, "listing_pages", "site_profiles")
@@ -72,6 +88,36 @@ def persist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_history(store.cars, store.prices)
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a store week by week and compact it; what a reader from before and one from after see."""
+    root = scratch_path(spark, "store")
+    batches = _weekly_batches(*read_tables(spark, data_dir, "cars", "prices"))
+    for batch in batches:
+        ListingStore(spark, root).append(*batch)
+    before = ListingStore(spark, root)
+    ListingStore(spark, root).compact("cars", "prices")
+    for retried in batches[:1]:
+        ListingStore(spark, root).append(*retried)
+    return _as_read_by("before", before).union(_as_read_by("after", ListingStore(spark, root)))
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the store into a sound one; for each of its rows, whether it was kept or why not."""
+    damaged, repaired_root = copy_of_store(spark, data_dir), scratch_path(spark, "repaired")
+    return repair.repair_outcomes(repair.repair_store(spark, damaged.root, repaired_root))
+
+
+def publish_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the earlier days and then the last, and after each publish alerts, deals and trends."""
+    sightings, subscriptions = read_tables(spark, data_dir, "observations", "subscriptions")
+    root, output = copy_of_store(spark, data_dir).root, scratch_path(spark, "editions")
+    for as_of in daily.crawl_days(sightings)[-2:]:
+        ingest.merge_batch(sightings.where(F.col("observed_on") <= as_of), root, f"up to {as_of}")
+        editions.publish_edition(root, subscriptions, as_of, output)
+        sightings = sightings.where(F.col("observed_on") > as_of)
+    return editions.read_editions(spark, output)
+
+
 def refresh_average_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all sightings into the store, and return the price statistics that this changes."""
     store = copy_of_store(spark, data_dir)
@@ -85,6 +131,31 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_store(*read_tables(spark, data_dir, "cars", "prices"))
 
 
+def _weekly_batches(cars: DataFrame, prices: DataFrame) -> list[tuple[str, DataFrame, DataFrame]]:
+    """Both tables are filed by week first, so that a batch reads nothing but its own rows."""
+    filed = []
+    for rows, day in ((cars, "first_seen"), (prices, "date")):
+        path = scratch_path(rows.sparkSession, "weeks")
+        dated = rows.withColumn("week", week_start(day))
+        dated.hint("rebalance", "week").write.partitionBy("week").parquet(path)
+        filed.append(read_parquet(rows.sparkSession, dated.schema, path))
+    weeks = filed[0].select("week").union(filed[1].select("week")).distinct().collect()
+    return [
+        (f"week of {week}", *(rows.where(F.col("week") == week) for rows in filed))
+        for (week,) in sorted(weeks)
+    ]
+
+
+def _as_read_by(reader: str, store: ListingStore) -> DataFrame:
+    cars, prices = store.cars, store.prices
+    return full_history(cars, prices).select(
+        F.lit(reader).alias("reader"),
+        "*",
+        F.lit(len(cars.inputFiles()) + len(prices.inputFiles())).cast("long").alias("files"),
+        F.lit(input_bytes(cars) + input_bytes(prices)).cast("long").alias("bytes"),
+    )
+
+
 def _ingest_layout(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     pages, profiles = read_tables(spark, data_dir, "listing_pages", "site_profiles")
     of_layout = profiles.where(F.col("layout") == layout).select("website")

@@ -51,7 +51,7 @@ def stream_average_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda stream: prices.maintain_average_prices(stream, root),
         also=SEGMENT,
     )
-    return Ledger(spark, root, prices.STATISTICS_TABLES).read("price_statistics")
+    return prices.read_average_prices(spark, root)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

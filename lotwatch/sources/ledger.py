@@ -12,21 +12,25 @@ import copy
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Container, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotwatch.sources import files
-from lotwatch.sources.tables import empty_table, read_parquet, write_table
+from lotwatch.sources.tables import empty_table, input_bytes, read_parquet, write_table
 
 _WRITTEN_FOLDER = re.compile(r"\d{10}-[0-9a-f]{32}")
+_BUCKET = "/bucket="
+_COMPACT_FILE_BYTES = 256 << 20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -67,10 +71,14 @@ class Ledger:
         """Whether anything has been committed under ``root``."""
         return files.exists(spark, _manifest_path(root, 1))
 
-    def read(self, table: str) -> DataFrame:
-        """All committed rows of a table; none if it was never written."""
+    def read(self, table: str, buckets: Container[int] | None = None) -> DataFrame:
+        """All committed rows of a table, or of some of its buckets; none if none was written."""
         schema = self.schemas[table]
-        own = [files.join(self.root, folder) for folder in self.manifest.folders.get(table, [])]
+        own = [
+            files.join(self.root, folder)
+            for folder in self.manifest.folders.get(table, [])
+            if buckets is None or _bucket_of(folder) in buckets
+        ]
         # Adopted data is read apart, as it may be laid out in partition folders.
         groups = [own, *[[path] for path in self.manifest.adopted.get(table, [])]]
         parts = [read_parquet(self.spark, schema, *paths) for paths in groups if paths]
@@ -88,6 +96,11 @@ class Ledger:
         """How many separate writes a table consists of."""
         return len(self.manifest.folders.get(table, []))
 
+    def folders_by_bucket(self, table: str) -> Counter[int]:
+        """How many folders each bucket has. Empty for a table that is not written by bucket."""
+        buckets = map(_bucket_of, self.manifest.folders.get(table, []))
+        return Counter(bucket for bucket in buckets if bucket is not None)
+
     @contextmanager
     def transaction(self, *batches: str) -> Iterator[Transaction]:
         """Collect writes, and publish them under the batch names if the block does not raise."""
@@ -98,14 +111,25 @@ class Ledger:
         yield Transaction(self, draft)
         self._publish(draft)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table of many small writes as one folder of evenly sized files."""
+    def compact(self, *tables: str) -> None:
+        """Rewrite tables of many small writes as few, evenly sized files, all in one commit.
+
+        The old files stay, so a reader that was opened before goes on undisturbed.
+        """
         with self.transaction() as transaction:
-            transaction.replace(table, self.read(table).hint("rebalance"))
+            for table in tables:
+                if self.folders_by_bucket(table):
+                    raise ValueError(f"{table} is written by bucket and must keep that layout")
+                rows = self.read(table)
+                rows = transaction.replace(table, rows.repartition(_file_count(rows)))
+                # Tiny files are mostly overhead, so the true size may show only now.
+                if len(rows.inputFiles()) > 1 + 4 * (_file_count(rows) - 1):
+                    transaction.replace(table, rows.repartition(_file_count(rows)))
 
     def unlisted_folders(self) -> list[str]:
         """The folders of failed or superseded writes. They can go once no job is running."""
-        listed = {folder for folders in self.manifest.folders.values() for folder in folders}
+        folders = chain.from_iterable(self.manifest.folders.values())
+        listed = {folder.partition(_BUCKET)[0] for folder in folders}
         return [
             files.join(self.root, table, name)
             for table in self.schemas
@@ -147,22 +171,38 @@ class Transaction:
     def __init__(self, ledger: Ledger, draft: Manifest):
         self._ledger = ledger
         self._draft = draft
+        self.version = draft.version
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written so they need not be computed again."""
-        folder = f"{table}/{self._draft.version:010d}-{uuid.uuid4().hex}"
+        folder = self._new_folder(table)
         written = self._ledger.write_folder(table, folder, rows)
         self._draft.folders.setdefault(table, []).append(folder)
         return written
 
-    def append_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """``append`` to several tables, as Spark jobs that run side by side."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = {}
-            for table, rows in tables.items():
-                in_same_job_group = inheritable_thread_target(rows.sparkSession)
-                writes[table] = pool.submit(in_same_job_group(self.append), table, rows)
-        return {table: write.result() for table, write in writes.items()}
+    def append_by_bucket(
+        self, table: str, rows: DataFrame, bucket: Column, replacing: Container[int] = ()
+    ) -> DataFrame:
+        """``append`` with a folder for each whole number of ``bucket``, which can be read alone.
+
+        The earlier rows of the buckets in ``replacing`` leave the table.
+        """
+        ledger, folder = self._ledger, self._new_folder(table)
+        path, schema = files.join(ledger.root, folder), ledger.schemas[table]
+        filed = rows.to(schema).withColumn("bucket", bucket).hint("rebalance", "bucket")
+        filed.write.partitionBy("bucket").parquet(path)
+        kept = [it for it in self._draft.folders.get(table, []) if _bucket_of(it) not in replacing]
+        written = [f"{folder}/{name}" for name in files.names_in(ledger.spark, path)]
+        self._draft.folders[table] = kept + [it for it in written if _BUCKET in it]
+        return read_parquet(rows.sparkSession, schema, path)
+
+    def append_all(self, *also: Callable[[], object], **tables: DataFrame) -> dict[str, DataFrame]:
+        """``append`` to several tables, and ``also`` make other writes, as jobs side by side."""
+        writes = [*(partial(self.append, *item) for item in tables.items()), *also]
+        with ThreadPoolExecutor(len(writes)) as pool:
+            in_same_job_group = (inheritable_thread_target(self._ledger.spark)(it) for it in writes)
+            running = list(map(pool.submit, in_same_job_group))
+        return dict(zip(tables, [write.result() for write in running]))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. They may be computed from its present content."""
@@ -178,6 +218,18 @@ class Transaction:
         """Keep a small JSON value, such as a job's progress, along with the tables."""
         self._draft.notes[key] = value
 
+    def _new_folder(self, table: str) -> str:
+        return f"{table}/{self.version:010d}-{uuid.uuid4().hex}"
+
+
+def _bucket_of(folder: str) -> int | None:
+    _, is_bucket, number = folder.partition(_BUCKET)
+    return int(number) if is_bucket else None
+
+
+def _file_count(rows: DataFrame) -> int:
+    return max(min(input_bytes(rows) // _COMPACT_FILE_BYTES, len(rows.inputFiles())), 1)
+
 
 def _manifest_path(root: str, version: int) -> str:
     return files.join(root, "_manifests", f"{version:010d}.json")

@@ -84,8 +84,28 @@ REJECTS = schema(
     reject_reason=TEXT,
     raw_card=RAW_CARD,
 )
+#: A listing's closing prices on its last two dates, and the price that was written last.
+LISTING_SUMMARIES = schema(
+    url=TEXT,
+    car_id=LONG,
+    make=TEXT,
+    model=TEXT,
+    year=LONG,
+    price_rows=LONG,
+    last_date=DATE,
+    last_price=DOUBLE,
+    previous_date=DATE,
+    previous_price=DOUBLE,
+    written_id=LONG,
+    written_price=DOUBLE,
+    version=LONG,
+)
+TAKEN_PAGES = schema(page_seq=LONG, observed_on=DATE)
 RUNS = schema(
     observed_on=DATE,
+    run_no=LONG,
+    pages=LONG,
+    late_pages=LONG,
     new_listings=LONG,
     updated_prices=LONG,
     rejected_cards=LONG,

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lotwatch.sources import files
 from lotwatch.sources.tables import write_table
@@ -31,6 +31,12 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def stage_and_measure(rows: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, dict]:
+    """``stage`` rows, and take named aggregates of them on the way, without another scan."""
+    observation = Observation()
+    return stage(rows.observe(observation, *aggregates), label), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a block. This leaves no files, and lost parts are recomputed."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lotwatch.sources import files, schemas
 from lotwatch.sources.ledger import Ledger
@@ -10,12 +13,16 @@ from lotwatch.sources.ledger import Ledger
 STORE_TABLES = {
     "cars": schemas.CARS,
     "prices": schemas.PRICES,
+    "listing_summaries": schemas.LISTING_SUMMARIES,
+    "taken_pages": schemas.TAKEN_PAGES,
     "rejects": schemas.REJECTS,
     "unlinked_sightings": schemas.SIGHTINGS,
     "runs": schemas.RUNS,
     "outbox": schemas.DIGESTS,
     "price_statistics": schemas.PRICE_STATISTICS,
 }
+#: The note with the store's totals. It is None while ``listing_summaries`` is out of date.
+TOTALS_NOTE = "listing_summaries.totals"
 
 
 class ListingStore(Ledger):
@@ -24,8 +31,10 @@ class ListingStore(Ledger):
     Opening a folder creates the store if it is absent and otherwise keeps all its rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, STORE_TABLES)
+    def __init__(
+        self, spark: SparkSession, root: str, more_tables: Mapping[str, StructType] | None = None
+    ):
+        super().__init__(spark, root, {**STORE_TABLES, **(more_tables or {})})
         if not self.manifest.version:
             for table in ("cars", "prices"):
                 files.make_folder(spark, files.join(root, table))
@@ -46,6 +55,7 @@ class ListingStore(Ledger):
             return False
         with self.transaction(batch) as transaction:
             transaction.append_all(cars=cars, prices=prices)
+            transaction.note(TOTALS_NOTE, None)
         return True
 
     def start_from(self, cars_path: str, prices_path: str) -> ListingStore:

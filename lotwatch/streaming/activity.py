@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lotwatch.operators.history import linked
 from lotwatch.operators.lifecycle import GONE_AFTER_DAYS, extend_spells
-from lotwatch.skew import narrowed
+from lotwatch.sources.keyed import KeyedTable
 from lotwatch.sources.ledger import Ledger, Transaction
 from lotwatch.sources.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, schema
 from lotwatch.sources.scratch import cached
-from lotwatch.streaming.sink import commit_each_batch, unseen
+from lotwatch.streaming.sink import commit_each_batch, record_unseen
 
 _COUNTS = ("sightings", "listings", "unpriced", "late")
 ACTIVITY_TABLES = {
@@ -36,7 +35,7 @@ _SPELLS = schema(
     last_price=DOUBLE,
 )
 SPELL_TABLES = {
-    "open_spells": _SPELLS,
+    "open_spells": StructType([*_SPELLS, *schema(closed=FLAG, version=LONG)]),
     "closed_spells": _SPELLS,
     "spell_sightings": schema(seq=LONG, observed_on=DATE, url=TEXT, price=DOUBLE),
 }
@@ -49,12 +48,9 @@ def count_daily_activity(sightings: DataFrame, root: str) -> DataStreamWriter:
     day = ["observed_on", "website"]
 
     def step(batch: DataFrame, transaction: Transaction) -> None:
-        received, observed = batch.agg(F.min("received_on"), F.min("observed_on")).first()
-        counted = ledger.read("counted_sightings").where(F.col("received_on") >= F.lit(received))
-        fresh = transaction.append("counted_sightings", unseen(batch, counted))
-        listed = ledger.read("counted_urls").where(F.col("observed_on") >= F.lit(observed))
+        fresh = record_unseen(ledger, transaction, "counted_sightings", batch, "seq", "received_on")
         urls = linked(fresh).select(*day, "url")
-        new_urls = transaction.append("counted_urls", unseen(urls, narrowed(listed, "url", urls)))
+        new_urls = record_unseen(ledger, transaction, "counted_urls", urls, "url", "observed_on")
         additions = fresh.select(
             *day,
             F.lit(1).alias("sightings"),
@@ -85,19 +81,25 @@ def follow_spells(
     ``gone_after`` days past it, so its url need never be seen again.
     """
     ledger = Ledger(sightings.sparkSession, root, SPELL_TABLES)
+    open_spells = _open_spells(ledger)
 
     def step(batch: DataFrame, transaction: Transaction) -> None:
-        first_day, last_day = batch.agg(F.min("observed_on"), F.max("observed_on")).first()
+        (last_day,) = batch.agg(F.max(F.unix_date("observed_on"))).first()
         if last_day is None:
             return
-        today = max(last_day, datetime.date.fromisoformat(ledger.note(_LAST_DAY, str(last_day))))
-        counted = ledger.read("spell_sightings").where(F.col("observed_on") >= F.lit(first_day))
-        fresh = transaction.append("spell_sightings", unseen(linked(batch), counted))
-        has_ended = F.datediff(F.lit(today), "last_day") > gone_after
-        with cached(extend_spells(ledger.read("open_spells"), fresh, gone_after)) as spells:
-            transaction.append("closed_spells", spells.where(has_ended))
-            transaction.replace("open_spells", spells.where(~has_ended))
-        transaction.note(_LAST_DAY, str(today))
+        before = ledger.note(_LAST_DAY, last_day)
+        today, sighted = max(last_day, before), linked(batch)
+        fresh = record_unseen(ledger, transaction, "spell_sightings", sighted, "seq", "observed_on")
+        # Only a url seen on a day that has just dropped out of reach can end without a sighting.
+        fading = ledger.read("spell_sightings", range(before - gone_after, today - gone_after))
+        urls = fresh.select("url").union(fading.select("url")).distinct()
+        affected = open_spells.read_for(urls).drop("closed").join(urls, "url", "semi")
+        has_ended = (today - F.unix_date("last_day") > gone_after).alias("closed")
+        with cached(extend_spells(affected, fresh, gone_after).select("*", has_ended)) as spells:
+            transaction.append("closed_spells", spells.where("closed"))
+            latest = spells.groupBy("url").agg(F.max_by(F.struct("*"), "last_day").alias("spell"))
+            open_spells.upsert(transaction, latest.select("spell.*"))
+        transaction.note(_LAST_DAY, today)
 
     needed = sightings.select(*SPELL_TABLES["spell_sightings"].names)
     return commit_each_batch(needed, ledger, "follow_spells", step)
@@ -107,5 +109,8 @@ def read_spells(spark: SparkSession, root: str) -> DataFrame:
     """All spells that ``follow_spells`` has recorded, each marked as ``closed`` or not."""
     ledger = Ledger(spark, root, SPELL_TABLES)
     closed = ledger.read("closed_spells").withColumn("closed", F.lit(True))
-    still_open = ledger.read("open_spells").withColumn("closed", F.lit(False))
-    return closed.unionByName(still_open).drop("first_seq", "last_seq")
+    return closed.unionByName(_open_spells(ledger).read()).drop("first_seq", "last_seq")
+
+
+def _open_spells(ledger: Ledger) -> KeyedTable:
+    return KeyedTable(ledger, "open_spells", live="NOT closed")

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotwatch.jobs.ingest import clean_pages
-from lotwatch.operators import cleaning, history, merge
+from lotwatch.jobs.merging import Merger
+from lotwatch.operators import cleaning
 from lotwatch.operators.pages import MAX_PAGES
 from lotwatch.sources.ledger import Ledger, Transaction
-from lotwatch.sources.schemas import PAGE_SIGHTINGS, REJECTS
+from lotwatch.sources.schemas import CARDS, PAGE_SIGHTINGS, REJECTS
 from lotwatch.sources.scratch import cached
 from lotwatch.sources.store import ListingStore
-from lotwatch.streaming.sink import commit_each_batch
+from lotwatch.streaming.sink import SEEN_SEQS, InOrder, commit_each_batch
 
 PAGE_TABLES = {"sightings": PAGE_SIGHTINGS, "rejects": REJECTS}
+CARD_TABLES = {"seen_cards": SEEN_SEQS, "late_cards": CARDS}
 
-_LAST_SEQ = "merge_cards.last_seq"
 _BEGAN_AFTER = "merge_cards.began_after_price_id"
 
 
@@ -42,30 +42,17 @@ def ingest_pages(
 def merge_cards(cards: DataFrame, profiles: DataFrame, store_root: str) -> DataStreamWriter:
     """Clean arriving cards and merge them into the store, as if the stream were one long batch.
 
-    Needs ``seq`` order: a card at or below the last applied ``seq`` is taken for a copy.
+    Needs ``seq`` order. A card that comes out of order and is no copy goes to ``late_cards``.
     """
-    store = ListingStore(cards.sparkSession, store_root)
+    store = ListingStore(cards.sparkSession, store_root, CARD_TABLES)
+    in_order = InOrder(store, "seen_cards", "late_cards")
 
     def step(batch: DataFrame, transaction: Transaction) -> None:
-        last_seq, began_after = store.note(_LAST_SEQ), store.note(_BEGAN_AFTER)
-        if last_seq is None:
-            began_after = store.prices.agg(F.max("id")).first()[0] or 0
-            transaction.note(_BEGAN_AFTER, began_after)
-        else:
-            batch = batch.where(F.col("seq") > last_seq)
-        with cached(cleaning.clean_cards(batch, profiles)) as cleaned:
-            reached = cleaned.agg(F.max("seq")).first()[0]
-            if reached is None:
-                return
-            applied = merge.apply_batch(
-                cleaning.accepted(cleaned), store.cars, store.prices, batch_began_after=began_after
-            )
-            with cached(history.changes(applied)) as changes:
-                transaction.append_all(
-                    cars=merge.added_cars(changes),
-                    prices=merge.added_prices(changes),
-                    rejects=cleaning.rejected(cleaned).distinct(),
-                )
-        transaction.note(_LAST_SEQ, reached)
+        merger = Merger(store)
+        began_after = store.note(_BEGAN_AFTER, merger.totals.highest_id)
+        transaction.note(_BEGAN_AFTER, began_after)
+        with cached(cleaning.clean_cards(in_order.admit(batch, transaction), profiles)) as cleaned:
+            merged = merger.compare(cleaning.accepted(cleaned), batch_began_after=began_after)
+            merger.write(transaction, merged, rejects=cleaning.rejected(cleaned).distinct())
 
     return commit_each_batch(cards, store, "merge_cards", step)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lotwatch.operators import alerts, tracking
 from lotwatch.operators.history import linked
-from lotwatch.operators.market import price_statistics
+from lotwatch.sources.keyed import KeyedTable
 from lotwatch.sources.ledger import Ledger, Transaction
 from lotwatch.sources.schemas import DATE, DOUBLE, LONG, PRICE_STATISTICS, SEGMENT, TEXT, schema
 from lotwatch.sources.scratch import cached
-from lotwatch.streaming.sink import UrlState, commit_each_batch
+from lotwatch.streaming.sink import SEEN_SEQS, InOrder, commit_each_batch
 
 TRACKING_TABLES = {
     "price_events": schema(
@@ -24,36 +25,44 @@ TRACKING_TABLES = {
         previous_price=DOUBLE,
         status=TEXT,
     ),
-    "tracked_urls": schema(url=TEXT, car_id=LONG, last_seq=LONG, last_price=DOUBLE),
+    "tracked_urls": schema(url=TEXT, car_id=LONG, last_price=DOUBLE, version=LONG),
+    "seen_seqs": SEEN_SEQS,
+    "late_prices": schema(seq=LONG, url=TEXT, observed_on=DATE, price=DOUBLE),
 }
 ALERT_TABLES = {
     "price_alerts": schema(
         to_email=TEXT, seq=LONG, url=TEXT, observed_on=DATE, price=DOUBLE, previous_low=DOUBLE
     ),
-    "lowest_prices": schema(url=TEXT, low=DOUBLE),
+    "lowest_prices": schema(url=TEXT, low=DOUBLE, version=LONG),
+}
+_SEGMENT = {"make": TEXT, "model": TEXT, "year": LONG}
+STATISTICS_TABLES = {
+    "asking_prices": schema(
+        url=TEXT, first_seq=LONG, **_SEGMENT, last_seq=LONG, price=DOUBLE, version=LONG
+    ),
+    "price_counts": schema(**_SEGMENT, price=DOUBLE, count=LONG, version=LONG),
+    "average_prices": StructType([*PRICE_STATISTICS, *schema(version=LONG)]),
 }
-STATISTICS_TABLES = {"price_statistics": PRICE_STATISTICS}
 
 
 def track_prices(sightings: DataFrame, root: str) -> DataStreamWriter:
-    """Append each new listing and price change to ``price_events``. Needs ``seq`` order."""
+    """Append each new listing and price change to ``price_events``.
+
+    Needs ``seq`` order. A sighting that comes out of order and is no copy goes to ``late_prices``.
+    """
     ledger = Ledger(sightings.sparkSession, root, TRACKING_TABLES)
-    state = UrlState(
-        ledger,
-        "tracked_urls",
-        car_id=F.min("car_id"),
-        last_seq=F.max("last_seq"),
-        last_price=F.max_by("last_price", "last_seq"),
-    )
+    state = KeyedTable(ledger, "tracked_urls")
+    in_order = InOrder(ledger, "seen_seqs", "late_prices")
 
     def step(batch: DataFrame, transaction: Transaction) -> None:
-        events = transaction.append("price_events", tracking.price_events(batch, state.read(batch)))
-        latest = events.selectExpr("url", "car_id", "seq AS last_seq", "price AS last_price")
-        state.update(transaction, latest)
+        timely = in_order.admit(batch, transaction)
+        events = tracking.price_events(timely, state.read_for(timely))
+        latest = F.min("car_id").alias("car_id"), F.max_by("price", "seq").alias("last_price")
+        by_url = transaction.append("price_events", events).groupBy("url")
+        state.upsert(transaction, by_url.agg(*latest))
 
-    return commit_each_batch(
-        sightings.select("seq", "url", "observed_on", "price"), ledger, "track_prices", step
-    )
+    needed = linked(sightings).select(*TRACKING_TABLES["late_prices"].names)
+    return commit_each_batch(needed, ledger, "track_prices", step)
 
 
 def alert_on_new_lows(
@@ -64,37 +73,44 @@ def alert_on_new_lows(
     Needs ``seq`` order. A sighting that comes again cannot undercut itself, so it alerts no one.
     """
     ledger = Ledger(sightings.sparkSession, root, ALERT_TABLES)
-    state = UrlState(ledger, "lowest_prices", low=F.min("low"))
+    state = KeyedTable(ledger, "lowest_prices")
 
     def step(batch: DataFrame, transaction: Transaction) -> None:
-        with cached(tracking.record_lows(batch, state.read(batch))) as lows:
+        with cached(tracking.record_lows(batch, state.read_for(batch))) as lows:
             drops = lows.where(F.isnotnull("previous_low"))
             transaction.append("price_alerts", alerts.for_subscribers(drops, subscriptions))
-            state.update(transaction, lows.selectExpr("url", "price AS low"))
+            state.upsert(transaction, lows.groupBy("url").agg(F.min("price").alias("low")))
 
     needed = sightings.select("seq", "url", "observed_on", "price", "make", "model")
     return commit_each_batch(needed, ledger, "alert_on_new_lows", step)
 
 
 def maintain_average_prices(sightings: DataFrame, root: str) -> DataStreamWriter:
-    """Keep ``price_statistics`` current, for sightings that come in any order, or twice.
+    """Keep ``read_average_prices`` current, for sightings that come in any order, or twice.
 
-    A url's first attributes and last price are plain aggregates, which neither order nor copies
-    affect and which combine on the map side. So here Spark's state store holds them.
+    Each url has a make, model, year and price, and each segment a count of its urls by price. A
+    batch moves its urls between those counts, and recomputes the segments that one entered or left.
     """
     ledger = Ledger(sightings.sparkSession, root, STATISTICS_TABLES)
-    listings = (
-        linked(sightings)
-        .groupBy("url")
-        .agg(
-            F.min_by(F.struct(*SEGMENT), "seq").alias("segment"),
-            F.max_by("price", "seq").alias("price"),
-        )
-        .select("segment.*", "price")
-    )
-
-    def step(all_listings: DataFrame, transaction: Transaction) -> None:
-        transaction.replace("price_statistics", price_statistics(all_listings))
-
-    writer = commit_each_batch(listings, ledger, "maintain_average_prices", step)
-    return writer.outputMode("complete")
+    listings = KeyedTable(ledger, "asking_prices")
+    histogram = KeyedTable(ledger, "price_counts", SEGMENT, ["price"], live="count > 0")
+
+    def step(batch: DataFrame, transaction: Transaction) -> None:
+        with cached(tracking.revise_listings(batch, listings.read_for(batch))) as revised:
+            listings.upsert(transaction, revised.select("url", "after.*"))
+            moves = tracking.price_count_changes(revised)
+            with cached(tracking.revise_counts(histogram.read_for(moves), moves)) as counts:
+                histogram.upsert(transaction, counts.where("changed").drop("changed"))
+                _averages(ledger).upsert(transaction, tracking.changed_statistics(counts))
+
+    needed = linked(sightings).select("seq", "url", "price", *SEGMENT)
+    return commit_each_batch(needed, ledger, "maintain_average_prices", step)
+
+
+def read_average_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The statistics that ``maintain_average_prices`` has reached."""
+    return _averages(Ledger(spark, root, STATISTICS_TABLES)).read()
+
+
+def _averages(ledger: Ledger) -> KeyedTable:
+    return KeyedTable(ledger, "average_prices", SEGMENT, live="count > 0")

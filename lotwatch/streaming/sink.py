@@ -1,6 +1,6 @@
 """Commit micro-batches to a ledger exactly once, together with the state that they leave.
 
-Most jobs here keep their state in ledger tables rather than in Spark's state store. A stateful
+Most jobs here keep their state in keyed tables rather than in Spark's state store. A stateful
 operator hands all rows of a key to one task, which a single promoted url would overload; inside a
 micro-batch, the batch operators can split such a key.
 """
@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotwatch.skew import narrowed
 from lotwatch.sources import files
 from lotwatch.sources.ledger import Ledger, Transaction
+from lotwatch.sources.schemas import LONG, schema
 
-#: State is folded into one folder once it consists of this many updates.
-MAX_STATE_FOLDERS = 16
+SEEN_SEQS = schema(seq=LONG)
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -52,35 +52,46 @@ def commit_each_batch(
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
-class UrlState:
-    """One row of state per url, stored as a log of updates that ``aggregates`` fold together."""
+class InOrder:
+    """Guards a job that needs its rows in ``seq`` order from one micro-batch to the next.
 
-    def __init__(self, ledger: Ledger, table: str, **aggregates: Column):
-        self._ledger = ledger
-        self._table = table
-        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-
-    def read(self, batch: DataFrame) -> DataFrame:
-        """The state of at least the urls in ``batch``."""
-        return self._fold(narrowed(self._ledger.read(self._table), "url", batch))
-
-    def update(self, transaction: Transaction, updates: DataFrame) -> None:
-        """Write only the urls that changed, except when it is time to fold the log."""
-        if self._ledger.folder_count(self._table) < MAX_STATE_FOLDERS:
-            transaction.append(self._table, self._fold(updates))
-        else:
-            everything = self._ledger.read(self._table).unionByName(updates)
-            transaction.replace(self._table, self._fold(everything))
-
-    def _fold(self, updates: DataFrame) -> DataFrame:
-        return updates.groupBy("url").agg(*self._aggregates)
-
-
-def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct rows of a batch that are not in ``seen``, which has the same columns.
+    A row behind the position that the stream has reached is either a copy, which is skipped, or
+    late. A late row cannot be spliced into what has been written, so it goes to ``late_table``.
+    The ledger must also have the ``seen_table``, with the schema ``SEEN_SEQS``.
+    """
 
-    This is an aggregate rather than an anti-join, so that copies merge before they are shuffled.
+    def __init__(self, ledger: Ledger, seen_table: str, late_table: str):
+        self._ledger, self._seen, self._late = ledger, seen_table, late_table
+
+    def admit(self, batch: DataFrame, transaction: Transaction) -> DataFrame:
+        """The rows that are ahead of all earlier batches. Copies among them remain."""
+        position = f"{self._seen}.reached"
+        reached, extent = self._ledger.note(position), Observation()
+        ends = F.min("seq").alias("low"), F.max("seq").alias("high")
+        transaction.append(self._seen, batch.select("seq").observe(extent, *ends))
+        low, high = extent.get["low"], extent.get["high"]
+        if high is not None and (reached is None or high > reached):
+            transaction.note(position, high)
+        if reached is None or low is None or low > reached:
+            return batch
+        is_behind = F.col("seq").between(low, reached)
+        behind, seen = batch.where(is_behind), self._ledger.read(self._seen).where(is_behind)
+        seen = narrowed(seen, "seq", behind).distinct()
+        transaction.append(self._late, behind.distinct().join(seen, "seq", "anti"))
+        return batch.where(~is_behind)
+
+
+def record_unseen(
+    ledger: Ledger, transaction: Transaction, table: str, rows: DataFrame, key: str, day: str
+) -> DataFrame:
+    """Add to a table the distinct rows that it lacks, and return those.
+
+    The table is filed by ``day``. Only the batch's days are opened, and of those only the rows with
+    one of the batch's values of ``key`` are shuffled. An aggregate takes the place of an anti-join,
+    so that copies merge before the shuffle.
     """
-    both = batch.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
-    merged = both.groupBy(*batch.columns).agg(F.max("seen").alias("seen"))
-    return merged.where("NOT seen").drop("seen")
+    days = {number for (number,) in rows.select(F.unix_date(day)).distinct().collect()}
+    seen = narrowed(ledger.read(table, days), key, rows)
+    both = rows.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
+    unseen = both.groupBy(*rows.columns).agg(F.max("seen").alias("seen")).where("NOT seen")
+    return transaction.append_by_bucket(table, unseen, F.unix_date(day))

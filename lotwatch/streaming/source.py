@@ -14,10 +14,18 @@ from lotwatch.sources.scratch import scratch_path
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
+BATCH_BYTES = 16 << 30
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere below ``folder``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere below ``folder``, oldest first.
+
+    A micro-batch takes files up to ``batch_bytes``, but one at least. The others wait their turn.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.schema(schema).parquet(folder)
 
 
 def replay(

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotwatch.cli import main
+from lotwatch.jobs.editions import read_editions
 from lotwatch.sources.store import ListingStore
 from tests.builders import arrow_table, card, page, sighting, write_folder
 
@@ -48,3 +49,21 @@ def test_a_mistyped_store_is_an_error(tmp_path):
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "top_makes: The ten makes with the most listings." in capsys.readouterr().out
+
+
+def test_runs_editions_and_trends_on_a_live_store(spark, tmp_path, capsys):
+    # The address is made up for the test.
+    follower = {"subscription_id": 1, "email": "buyer@mail.example"}
+    data = write_folder(tmp_path, listing_pages=[page(1, 1, [card(0)])], subscriptions=[follower])
+    store, output = ["--store", str(tmp_path / "store")], str(tmp_path / "editions")
+    for _ in range(2):
+        main(["run", "--data", data, *store, "--day", "2024-01-01", "--subscribers"])
+        main(["publish", "--data", data, *store, "--as-of", "2024-01-01", output])
+    digests = ListingStore(spark, store[1]).read("outbox").collect()
+    assert sorted(digest.new_listings for digest in digests) == [0, 1]
+    kinds = sorted(row.kind for row in read_editions(spark, output).collect())
+    assert kinds == ["new_listing", "trend"]
+    main(["trends", *store])
+    assert "2024-01-07" in capsys.readouterr().out
+    main(["deals", *store])
+    assert "discount_percent" in capsys.readouterr().out

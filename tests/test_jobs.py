@@ -1,18 +1,35 @@
 """The batch jobs, against a store that takes one sighting at a time."""
 
+from pathlib import Path
+
 import pytest
 
 from lotwatch.jobs import daily, ingest, rebuild, statistics
+from lotwatch.jobs.merging import Merger
 from lotwatch.operators import history, market
+from lotwatch.operators.merge import listing_summaries
 from lotwatch.operators.prices import numbered_history
 from lotwatch.operators.quality import audit_store
+from lotwatch.operators.report import repriced_listing_count
 from lotwatch.plans import store as store_queries
 from lotwatch.plans.inputs import copy_of_store
+from lotwatch.sources import files
 from lotwatch.sources.ledger import Ledger
 from lotwatch.sources.store import ListingStore
 from lotwatch.sources.tables import read_table
 from tests import by_hand
-from tests.builders import PROFILES, car, card, day, page, price, read_rows, sighting, table
+from tests.builders import (
+    PROFILES,
+    car,
+    card,
+    day,
+    page,
+    price,
+    read_rows,
+    sighting,
+    table,
+    write_folder,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -128,3 +145,132 @@ def test_backfill_turns_the_written_log_into_the_full_one(spark, unruly, tmp_pat
     for _ in range(2):
         rebuild.backfill_price_log(sightings, tmp_path)
         assert_same_rows(Ledger(spark, tmp_path).read("price_log").select("seq"), full_log)
+
+
+def test_a_batch_is_recognised_by_its_rows_and_not_its_name(spark, tmp_path):
+    rows = [sighting(1, 1, "/a", 900), sighting(2, 1, "/a", 800)]
+    ingest.merge_batch(table(spark, "observations", rows), tmp_path, "monday")
+    assert ingest.merge_batch(table(spark, "observations", rows[::-1] * 2), tmp_path, "again") is None
+    with pytest.raises(ingest.BatchNameTakenError):
+        ingest.merge_batch(table(spark, "observations", rows[:1]), tmp_path, "monday")
+    assert_same_rows(ListingStore(spark, tmp_path).prices.select("id"), [(1,), (2,)])
+
+
+def test_rows_appended_past_the_summaries_are_seen_by_the_next_merge(spark, tmp_path):
+    ingest.merge_batch(table(spark, "observations", [sighting(1, 1, "/a", 900)]), tmp_path, "one")
+    appended = table(spark, "cars", [car(50)]), table(spark, "prices", [price(60, 50, 1, 700)])
+    ListingStore(spark, tmp_path).append("by hand", *appended)
+    rows = [sighting(2, 2, "/car/50", 700), sighting(3, 2, "/a", 800)]
+    merged = ingest.merge_batch(table(spark, "observations", rows), tmp_path, "two")
+    assert_same_rows(merged.changes.select("row_id", "car_id", "status"), [(61, 1, "updated")])
+
+
+def test_new_pages_of_a_finished_day_are_applied_without_reading_the_log(spark, tmp_path):
+    morning = [page(5, 1, [card(0)])]
+    evening = [page(2, 1, [card(0, href="/late")]), page(6, 2, [card(0, price_text="$750")])]
+    profiles = table(spark, "site_profiles", PROFILES)
+    daily.run_days(table(spark, "listing_pages", morning), profiles, tmp_path)
+    # The files are made unreadable on purpose: a run that opened one would fail.
+    for stored in [*tmp_path.glob("prices/*/*.parquet"), *tmp_path.glob("cars/*/*.parquet")]:
+        stored.write_text("not Parquet")
+    for _ in range(2):
+        totals = daily.run_days(table(spark, "listing_pages", morning + evening), profiles, tmp_path)
+        assert_same_rows(totals, [(day(1), 2, 0, 0, 2, 0), (day(2), 0, 1, 0, 2, 1)])
+    assert "-25.00%" in (tmp_path / daily.REPORT_FILE).read_text()
+
+
+def test_summaries_kept_over_several_batches_equal_those_of_the_whole_log(spark, unruly):
+    root, rows = copy_of_store(spark, unruly).root, in_seq_order(unruly)
+    for start in range(0, len(rows), 200):
+        ingest.merge_batch(table(spark, "observations", rows[start : start + 200]), root, str(start))
+    store = ListingStore(spark, root)
+    derived = listing_summaries(store.cars, store.prices).where("url IS NOT NULL")
+    assert_same_rows(Merger(store).summaries(), [row.asDict() for row in derived.collect()])
+    repriced = repriced_listing_count(store.prices).first()[0]
+    assert Merger(store).totals.cars_with_price_changes == repriced
+
+
+def test_two_runs_a_day_take_every_page_once(spark, tmp_path):
+    crawl = [
+        page(1, 1, [card(0, price_text="$700"), card(0, href="/2")], page_no=3),
+        *[page(2, 1, [card(0), card(0, href=None)])] * 2,
+        page(3, 2, [card(0, price_text="$700")]),
+        page(4, 2, [card(0, href="/3")], page_no=2, status=503),
+        page(5, 2, [card(0, href="/2", price_text="$5")], page_no=3),
+    ]
+    assert_same_rows(
+        store_queries.twice_daily_run(spark, write_folder(tmp_path, listing_pages=crawl)),
+        [
+            (day(1), 1, 1, 0, 1, 0, 1, 1, 0),
+            (day(1), 2, 0, 0, 0, 0, 0, 1, 0),
+            (day(2), 1, 2, 1, 1, 1, 0, 2, 1),
+            (day(2), 2, 2, 0, 0, 1, 0, 2, 2),
+        ],
+    )
+
+
+def test_readers_from_before_and_after_a_compaction_see_the_same_rows(spark, tmp_path):
+    logged = [price(1, 1, 1, 900), price(2, 1, 8, 800), price(3, 9, 15, 700)]
+    folder = write_folder(tmp_path, cars=[car(1), car(2, on=14)], prices=logged)
+    rows = [(1, 1, 900.0), (1, 2, 800.0), (9, 3, 700.0), (2, None, None)]
+    read = store_queries.compact_store(spark, folder)
+    expected = [(reader, *row) for reader in ("before", "after") for row in rows]
+    assert_same_rows(read.select("reader", "car_id", "price_id", "price"), expected)
+    assert dict(read.select("reader", "files").collect()) == {"before": 6, "after": 2}
+
+
+def test_repair_keeps_the_sound_rows_and_gives_a_reason_for_the_others(spark, tmp_path):
+    logged = [(1, 1, 5, 800), (2, 1, 3, 900), (3, 1, 6, 800), (4, 1, 6, 0), (5, 2, 1, 1), (6, 9, 1, 1)]
+    cars = [car(1, on=4), car(2, url=""), car(3)]
+    folder = write_folder(tmp_path, cars=cars, prices=[price(*row) for row in logged])
+    assert_same_rows(
+        store_queries.repair_store(spark, folder),
+        [
+            ("cars", 1, 1, "kept", day(3), None, None),
+            ("cars", 2, 2, "empty_url", None, None, None),
+            ("cars", 3, 3, "no_price", None, None, None),
+            ("prices", 2, 1, "kept", day(3), 900.0, 1),
+            ("prices", 1, 1, "kept", day(5), 800.0, 2),
+            ("prices", 3, 1, "repeated_price", None, None, None),
+            ("prices", 4, 1, "kept", day(6), 0.0, 3),
+            ("prices", 5, 2, "empty_url", None, None, None),
+            ("prices", 6, 9, "orphan_price", None, None, None),
+        ],
+    )
+
+
+def test_editions_alert_nobody_twice(spark, tmp_path):
+    # The address is made up for the test.
+    buyer = "buyer@mail.example"
+    folder = write_folder(
+        tmp_path,
+        cars=[car(1), car(2)],
+        prices=[price(1, 1, 1, 1000), price(2, 2, 1, 1000)],
+        observations=[sighting(1, 2, "/car/1", 800), sighting(2, 3, "/new", 1100)],
+        subscriptions=[{"subscription_id": 1, "email": buyer, "make": "Arvo"}],
+    )
+    assert_same_rows(
+        store_queries.publish_from_store(spark, folder),
+        [
+            (day(2), "price_drop", buyer, "/car/1", None, None, None, 800.0, 1000.0),
+            (day(2), "trend", None, None, day(7), "Arvo", 2, 900.0, None),
+            (day(3), "new_listing", buyer, "/new", None, None, None, 1100.0, None),
+            (day(3), "deal", None, "/car/1", None, "Arvo", None, 800.0, 1000.0),
+            (day(3), "trend", None, None, day(7), "Arvo", 3, 1000.0, None),
+        ],
+    )
+
+
+def test_a_failed_report_leaves_the_previous_one(spark, tmp_path, monkeypatch):
+    report = tmp_path / "report.html"
+    for text in ("first", "second"):
+        files.replace_text(spark, str(report), text)
+
+    def fail_half_way(spark, path, text):
+        Path(path).write_text(text[:2])
+        raise OSError("the disk is full")
+
+    monkeypatch.setattr(files, "write_text", fail_half_way)
+    with pytest.raises(OSError):
+        files.replace_text(spark, str(report), "third")
+    assert report.read_text() == "second"

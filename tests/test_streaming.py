@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotwatch.plans import streams
+from lotwatch.sources import keyed
 from lotwatch.sources.ledger import Ledger
 from lotwatch.sources.schemas import INPUT_TABLES
-from lotwatch.streaming import activity, ingest, prices, sink
+from lotwatch.streaming import activity, ingest, prices
 from lotwatch.streaming.source import read_inbox
 from tests import by_hand
 from tests.builders import PROFILES, arrow_table, card, day, page, sighting, table
@@ -42,9 +43,9 @@ def run(spark, tmp_path):
 
 
 def test_price_tracking(run, monkeypatch):
-    monkeypatch.setattr(sink, "MAX_STATE_FOLDERS", 1)
+    monkeypatch.setattr(keyed, "MAX_BUCKET_FOLDERS", 1)
     ledger = run(prices.track_prices, "observations", DELIVERIES)
-    assert ledger.folder_count("tracked_urls") == 1
+    assert set(ledger.folders_by_bucket("tracked_urls").values()) == {1}
     assert_same_rows(
         ledger.read("price_events").select("seq", "car_id", "previous_price", "status"),
         [
@@ -66,10 +67,10 @@ def test_alerts_on_new_lows(spark, run):
     assert_same_rows(alerts, [(2, 900.0), (6, 800.0)])
 
 
-def test_average_prices_with_the_first_sighting_coming_last(run):
+def test_average_prices_with_the_first_sighting_coming_last(spark, run):
     ledger = run(prices.maintain_average_prices, "observations", [[A6], [B3, A6], [A1, A5]])
     assert_same_rows(
-        ledger.read("price_statistics"),
+        prices.read_average_prices(spark, ledger.root),
         [("Arvo", "Lynx", 2018, 700.0, 700.0, 700.0, 1), ("Brik", "Mule", 2018, 0.0, 0.0, 0.0, 1)],
     )
 
@@ -117,3 +118,50 @@ def test_pages_count_once_in_any_order(spark, run):
 def test_replayed_pages_give_all_sightings(spark, request, data):
     folder = request.getfixturevalue(data)
     assert_same_rows(streams.stream_page_ingest(spark, folder), by_hand.Crawl(folder).sightings)
+
+
+def test_a_late_card_that_is_no_copy_is_set_aside_once(spark, run):
+    timely, late = card(5), card(3, href="/unseen")
+    profiles = table(spark, "site_profiles", PROFILES)
+    store = run(ingest.merge_cards, "cards", [[timely], [late, late, timely], [late]], profiles)
+    assert_same_rows(store.read("late_cards"), [late])
+
+
+def test_a_late_sighting_that_is_no_copy_is_set_aside_once(run):
+    ledger = run(prices.track_prices, "observations", [[A1, A4], [A2, A4], [A2]])
+    assert_same_rows(ledger.read("late_prices"), [A2])
+    assert_same_rows(ledger.read("price_events").select("seq"), [(1,)])
+
+
+@pytest.mark.parametrize(
+    ("job", "state"),
+    [
+        (prices.track_prices, "tracked_urls"),
+        (prices.maintain_average_prices, "asking_prices"),
+        (activity.follow_spells, "open_spells"),
+        (activity.count_daily_activity, "counted_urls"),
+    ],
+)
+def test_a_small_batch_opens_one_bucket_of_a_large_state_and_writes_little(run, tmp_path, job, state):
+    def deliveries():
+        yield [sighting(n, 1 + n % 5, f"/{n}", 500 + n, f"Arvo {n % 50}") for n in range(2000)]
+        # All buckets but the one that is needed are made unreadable on purpose.
+        for stored in tmp_path.glob(f"root/{state}/*/*/*.parquet"):
+            if "/4" not in pq.read_table(stored)["url"].to_pylist():
+                stored.write_text("not Parquet")
+        yield [sighting(5000, 5, "/4", 100)]
+
+    assert run(job, "observations", deliveries()).manifest.version == 2
+    written = tmp_path.glob("root/*/0000000002-*/**/*.parquet")
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) < 10
+
+
+def test_a_backlog_is_taken_in_bounded_batches_and_none_of_it_dropped(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for row in (A1, B3):
+        pq.write_table(arrow_table("observations", [row]), inbox / f"{row['seq']}.parquet")
+    sizes, stream = [], read_inbox(spark, str(inbox), INPUT_TABLES["observations"], batch_bytes=1)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "c")).awaitTermination()
+    assert sizes == [1, 1]
