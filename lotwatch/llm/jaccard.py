@@ -19,18 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.llm.arrays import Ragged
-from lotwatch.llm.frames import (
-    attach,
-    broadcast_if_small,
-    document_keys,
-    identified_texts,
-    map_texts,
-    stage,
-)
+from lotwatch.llm.frames import attach, document_keys, identified_texts, map_texts, stage
 from lotwatch.llm.linking import linked_components
 from lotwatch.llm.segments import BAND_TOPS, Scheme
 from lotwatch.llm.texts import Texts
-from lotwatch.skew import narrowed
+from lotwatch.skew import broadcast_if_small, narrowed
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _LIST = ["signature", "shortened"]

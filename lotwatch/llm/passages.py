@@ -25,7 +25,6 @@ from lotwatch.llm.arrays import Ragged, offsets_of
 from lotwatch.llm.chaining import MAX_GAP, Match, align, best_passages, chains
 from lotwatch.llm.frames import (
     attach,
-    broadcast_if_small,
     document_keys,
     identified_texts,
     map_texts,
@@ -34,7 +33,7 @@ from lotwatch.llm.frames import (
 )
 from lotwatch.llm.seeds import SEED_WINDOW, SEED_WORDS, find_seeds, join_spans
 from lotwatch.llm.texts import Texts, shingle_hashes
-from lotwatch.skew import narrowed
+from lotwatch.skew import broadcast_if_small, narrowed
 
 PASSAGES = "array<struct<start: long, end: long, source_id: long, identity: double>>"
 
@@ -179,7 +178,7 @@ def _passages(
     """One document's passages, and which words of its regions are in none of them."""
     is_left, found = np.zeros(len(words), bool), []
     for _, _, (start, end), _ in chained:
-        is_left[start:end] = True
+        is_left[max(start - SEED_WINDOW, 0) : end + _SHORTEST_PASSAGE] = True
     longest_first = sorted(chained, key=lambda it: (-sum(match[2] for match in it[1]), it[:2]))
     for source_id, matches, _, excerpt in longest_first:
         chain = [Match(*match) for match in matches]
@@ -189,10 +188,6 @@ def _passages(
             if passage.end - passage.start >= min_words:
                 found.append((passage.start, passage.end, source_id, passage.identity))
                 is_left[passage.start : passage.end] = False
-    for _, _, (start, end), _ in chained:
-        is_left[max(start - SEED_WINDOW, 0) : end + _SHORTEST_PASSAGE] = True
-    for start, end, _, _ in found:
-        is_left[start:end] = False
     return found, is_left
 
 

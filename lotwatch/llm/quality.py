@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import ColumnOrName, column
 from lotwatch.llm.arrays import Ragged, sigmoid
-from lotwatch.llm.frames import broadcast_if_small, identified_texts, text_function
+from lotwatch.llm.frames import identified_texts, text_function
 from lotwatch.llm.texts import ALPHANUMERIC, Texts, byte_class, shingle_hashes
-from lotwatch.skew import narrowed
+from lotwatch.skew import broadcast_if_small, narrowed
 
 STATISTICS = (
     "words",

@@ -14,16 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.llm.arrays import Ragged, mix, offsets_of, sigmoid
-from lotwatch.llm.frames import (
-    broadcast_if_small,
-    identified_texts,
-    map_texts,
-    stage,
-    text_function,
-)
+from lotwatch.llm.frames import identified_texts, map_texts, stage, text_function
 from lotwatch.llm.linear import SparseRows, minimize
 from lotwatch.llm.texts import ALPHANUMERIC, Texts
-from lotwatch.skew import narrowed
+from lotwatch.skew import broadcast_if_small, narrowed
 
 #: A word's first bytes stand for its stem, which lets one inflection speak for the others.
 _STEM_BYTES = 5

@@ -16,8 +16,8 @@ SINGLE_BYTES = [bytes([value]) for value in range(256)]
 
 def packed_by_tiktoken(tokens):
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
+    coder = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: np.array(coder.encode_ordinary(text or ""), "<u4").tobytes()
 
 
 def awkward_texts():

@@ -8,9 +8,8 @@ from tests.llm.corpora import by_id, documents, odd_documents, words
 
 
 def test_exactly_the_hashes_below_the_fraction_are_kept(spark):
-    table = odd_documents(spark, "kept").union(
-        documents(spark, [" ".join(words(random.Random(0), 2000))], [99]).selectExpr("*", "''", "''")
-    )
+    prose = documents(spark, [" ".join(words(random.Random(0), 2000))])
+    table = odd_documents(spark, "kept").unionByName(prose, allowMissingColumns=True)
     table = table.withColumns({"all": fingerprint("text", 1), "kept": fingerprint("text", 0.25)})
     assert "Python" not in table._jdf.queryExecution().executedPlan().toString()
     for row in table.collect():
@@ -24,7 +23,7 @@ def test_a_short_text_is_found_in_one_a_hundred_times_as_long(spark):
     draw = random.Random(1)
     book = words(draw, 100_000)
     half_quoted = book[5000:5500] + words(draw, 500)
-    table = documents(spark, [" ".join(book)]).selectExpr("text", f"'{' '.join(half_quoted)}' AS it")
+    table = spark.createDataFrame([(" ".join(book), " ".join(half_quoted))], ["text", "it"])
     table = table.select(fingerprint("it").alias("short"), fingerprint("text").alias("long"))
     contained, alike, in_merged = table.select(
         containment("short", "long"),

@@ -45,7 +45,7 @@ def borderline_corpus(draw):
 def test_components_equal_brute_force(spark, width, threshold, slice_shingles):
     texts = borderline_corpus(random.Random(width))
     found = jaccard_components(documents(spark, texts), width, threshold, slice_shingles)
-    assert sorted(map(tuple, found.drop("text").collect())) == by_brute_force(texts, width, threshold)
+    assert sorted(found.drop("text").collect()) == by_brute_force(texts, width, threshold)
 
 
 def test_a_pair_exactly_at_the_threshold_links_and_one_just_below_does_not(spark):

@@ -47,7 +47,7 @@ def test_every_id_lies_in_one_piece_and_only_a_shards_last_window_is_short(spark
     assert rebuilt == dict(enumerate(map(ids_of, texts)))
     assert all(piece.doc_tokens == len(rebuilt[piece.doc_id]) for piece in pieces)
     filled = {key: sum(piece.length for piece in own) for key, own in sequences(pieces).items()}
-    assert all(size == 256 or (size < 256 and key + 1 not in filled) for key, size in filled.items())
+    assert all(n == 256 or (n < 256 and key + 1 not in filled) for key, n in filled.items())
     assert len({key >> 32 for key in filled}) > 4
     again = pack_documents(table.repartition(5), path, 1, window=256, shard_bytes=30_000)
     assert sorted(again.collect()) == sorted(pieces)

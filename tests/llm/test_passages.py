@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -119,7 +120,7 @@ def test_odd_rows_come_back_unchanged(spark):
     table = odd_documents(spark, "text_hash", "source_id")
     cleaned = remove_repeated_passages(table.selectExpr("*", "1 AS passages"))
     assert {(row.removed_words, len(row.passages)) for row in cleaned.collect()} == {(0, 0)}
-    assert sorted(map(str, cleaned.select(table.columns).collect())) == sorted(map(str, table.collect()))
+    assert Counter(cleaned.select(table.columns).collect()) == Counter(table.collect())
 
 
 def test_texts_under_one_id_are_cut_each_by_its_own_words(spark):

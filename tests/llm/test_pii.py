@@ -65,7 +65,8 @@ def test_on_a_graph_without_loops_beliefs_and_gradient_are_exact():
     every = np.array(list(map(counts, product(range(3), repeat=5))))
     chances = np.exp(every @ np.concatenate(weights, axis=None))
     expected = chances @ every / chances.sum()
-    assert model.beliefs(graph).tokens == pytest.approx(expected[:18].reshape(3, 6)[:, 1:], abs=1e-5)
+    marginals = expected[:18].reshape(3, 6)[:, 1:]
+    assert model.beliefs(graph).tokens == pytest.approx(marginals, abs=1e-5)
     gradient = np.concatenate(model.likelihood_gradient(graph, np.array(truth)), axis=None)
     assert gradient == pytest.approx(counts(truth) - expected, abs=1e-5)
 

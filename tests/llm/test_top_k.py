@@ -37,7 +37,7 @@ def test_clear_winners_are_known_before_the_lists_are_read_to_the_end():
 
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_filled_up(spark):
-    rows = [(1, [1.0, -0.01]), (1, [1.0, -0.01]), (2, [0.5]), (3, []), (None, [1.0, 1.0]), (4, None)]
+    rows = [(1, [1.0, -0.01])] * 2 + [(2, [0.5]), (3, []), (None, [1.0, 1.0]), (4, None)]
     rows += [(5, [None, 1.0]), (6, [math.nan, 1.0]), (7, [-math.inf, 1.0]), (8, [1e30, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     table = table.select("*", quantize("embedding", 64).alias("vector"))

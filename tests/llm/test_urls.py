@@ -29,7 +29,7 @@ def test_unseen_urls_are_judged_by_their_hosts_and_paths(spark, classifier):
 
 def test_the_longest_fitting_rule_overrides_the_model(spark, classifier):
     expected = {
-        "https://Casino.Example.ORG/en/pills?x#y": ("casino.example.org", "/en/pills", "org/", ALLOW),
+        "https://Casino.Example.ORG/pills?x#y": ("casino.example.org", "/pills", "org/", ALLOW),
         "http://m.example.org/es/1": ("m.example.org", "/es/1", "example.org/es/", BLOCK),
         "http://example.org/es/": ("example.org", "/es/", "example.org/es/", BLOCK),
         "http://anexample.org/es/": ("anexample.org", "/es/", "org/", ALLOW),
@@ -41,7 +41,7 @@ def test_the_longest_fitting_rule_overrides_the_model(spark, classifier):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    pages = spark.createDataFrame([(url, 1, 2) for url in expected] * 2, "url string, host int, x int")
+    pages = spark.createDataFrame([(url, 1, 2) for url in expected] * 2, ["url", "host", "x"])
     rows = judge_urls(pages, classifier, RULES).collect()
     assert len(rows) == 2 * len(expected)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == expected
