@@ -4,8 +4,9 @@ A title reads ``[sales talk] make model [trim] [sales talk]``. Which words play
 from how the whole market uses them:
 
 * Makes open titles. An opener that is usually followed by another, like "Selling", is sales talk.
-* A make has two words if the word after them names a model: it is tied to those words, where a
-  trim would turn up under many models.
+* A name goes on where the next word is nearly always one that is tied to the word before, as
+  "Runner" is to "Land". A trim follows many different words, and so is tied to none.
+* The make ends where its name forks into several models, and the model where the name ends.
 * A rare make or model that is one edit from a far more common one is a typo of it.
 * A trim is a run of words that a fair share of some model's listings carry. Sales talk is spread
   thinly over all models and never reaches that share.
@@ -31,10 +32,13 @@ from lotwatch.sources.scratch import stage
 MODEL_TYPO_RATIO = 100
 #: Shorter model names, such as "A3" and "A4", are never taken for typos of each other.
 MIN_MODEL_TYPO_LENGTH = 5
-#: A word that follows more openings than this is not the name of a model.
-MAX_OPENINGS_PER_MODEL = 2
-#: An opening of two words with less of its first word's listings may be a typo, and is not counted.
-MIN_OPENING_SHARE = 0.02
+#: A word's tie is 1 / n if it follows n words equally often. Two makes may share a model's name.
+MIN_TIE = 0.4
+#: A name goes on after a word if tied words follow it in this share of at least so many listings.
+MIN_ONWARD_SHARE = 0.7
+MIN_NAME_LISTINGS = 3
+#: A continuation with less of the listings may be a typo, and does not make a fork.
+MIN_BRANCH_SHARE = 0.02
 #: To count as a trim, words need this share of one model's listings, and this many listings.
 MIN_TRIM_SHARE = 0.15
 MIN_TRIM_LISTINGS = 3
@@ -54,6 +58,7 @@ def assign_to_catalog(cars: DataFrame) -> DataFrame:
         partial(_corrected, key="opener"),
         _with_makes,
         partial(_corrected, key="make_key"),
+        _with_models,
         _with_corrected_models,
         _with_trims,
     ]
@@ -120,44 +125,75 @@ def _with_corrected_models(titles: DataFrame) -> DataFrame:
     return _corrected(titles, "model_key", MODEL_TYPO_RATIO, ["make_key"], MIN_MODEL_TYPO_LENGTH)
 
 
-def _make_lengths(titles: DataFrame) -> DataFrame:
-    """For each ``opener``, whether its makes have one or two ``make_words``."""
-    opening = ("opener", "second")
-    heads = titles.selectExpr(
-        "opener", "get(words, 1) AS second", "get(words, 2) AS third", "listings"
+def _steps(titles: DataFrame, *scope: str, closed: bool = False) -> DataFrame:
+    """Each ``word`` of a title with its ``place`` and the ``previous`` one.
+
+    With ``closed``, an empty word marks the end of the title.
+    """
+    steps = F.transform(
+        F.array_append("words", "") if closed else "words",
+        lambda word, place: F.struct(
+            place.alias("place"),
+            F.coalesce(F.get("words", place - 1), F.lit("")).alias("previous"),
+            word.alias("word"),
+        ),
     )
-    by_opener = Groups.of(_tally(heads, *opening), "opener", like=heads)
-    usual_openings = (
-        by_opener.with_totals(opener_listings=F.sum("listings"))
+    return titles.select("title_id", "listings", *scope, F.inline(steps))
+
+
+def _leading_names(titles: DataFrame, scope: str) -> DataFrame:
+    """Per title, how many ``name_words`` it starts with, and the place of their first ``fork``."""
+    tokens = _steps(titles, scope, closed=True).where(F.col("place") > 0)
+    step, listings = [scope, "place", "previous"], F.col("listings")
+    steps = stage(_tally(tokens, *step, "word"), "steps")
+    pairs = _tally(steps.where(F.col("word") != ""), "previous", "word")
+    # Damped, so that neither one best-seller nor a stray typo decides a tie.
+    weight = F.log(listings) + 0.1
+    ties = pairs.groupBy("word").agg((F.sum(weight**2) / F.sum(weight) ** 2).alias("tie"))
+    is_tied = F.col("tie") >= MIN_TIE
+    is_branch = (listings >= MIN_BRANCH_SHARE * F.col("all")) & (listings > 1)
+    onward = (
+        Groups.of(lookup(steps, ties, "word", how="left"), *step, like=steps)
+        .with_totals(all=F.sum(listings), tied=F.sum(F.when(is_tied, listings)))
+        .map(lambda rows: rows.where(F.col("tied") >= MIN_ONWARD_SHARE * F.col("all")))
+        .map(lambda rows: rows.where((F.col("all") >= MIN_NAME_LISTINGS) & (F.col("word") != "")))
+        .with_totals(branches=F.count_if(is_tied & is_branch))
         .rows()
-        .where(F.col("listings") >= MIN_OPENING_SHARE * F.col("opener_listings"))
-    )
-    usual_heads = lookup(
-        _tally(heads, *opening, "third"), usual_openings, *opening, how="semi", like=heads
+        .groupBy(scope, "place", "word")
+        .agg((F.max("branches") > 1).alias("after_fork"))
     )
-    spread = usual_heads.groupBy("third").agg(
-        (F.count("*") <= MAX_OPENINGS_PER_MODEL).alias("is_model")
-    )
-    is_model = F.col("is_model")
-    branches_late = F.count_if(is_model) > F.size(F.collect_set(F.when(is_model, F.col("second"))))
-    return (
-        lookup(usual_heads, spread, "third", how="left", like=heads)
-        .groupBy("opener")
-        .agg(F.when(_mostly(is_model) & branches_late, 2).otherwise(1).alias("make_words"))
+    # Matched without the word before, a name also goes on after a typo.
+    marked = lookup(tokens, stage(onward, "name-words"), scope, "place", "word", how="left")
+    return marked.groupBy("title_id").agg(
+        F.min(F.when(F.isnull("after_fork"), F.col("place"))).alias("name_words"),
+        F.min(F.when(F.col("after_fork"), F.col("place"))).alias("fork"),
     )
 
 
 def _with_makes(titles: DataFrame) -> DataFrame:
-    """Take make and model off the front of the words, as keys and as printed."""
-    length = F.coalesce("make_words", F.lit(1))
-    return lookup(titles, _make_lengths(titles), "opener", how="left").withColumns(
+    """Take the make off the front. It reaches to the fork that most titles of its opener have."""
+    forked = titles.join(_leading_names(titles, "opener"), "title_id")
+    fork = F.when(F.col("fork") < F.col("name_words"), F.col("fork"))
+    by_fork = _tally(forked.withColumn("fork", fork), "opener", "fork").groupBy("opener")
+    is_usual = F.max("listings") >= MIN_ONWARD_SHARE * F.sum("listings")
+    lengths = by_fork.agg(F.when(is_usual, F.max_by("fork", "listings")).alias("make_words"))
+    corrected = F.array_prepend(_after("words", F.lit(1)), F.col("opener"))
+    measured = lookup(titles, lengths, "opener", how="left").withColumn("words", corrected)
+    return _split_off(measured, "make", F.coalesce("make_words", F.lit(1)))
+
+
+def _with_models(titles: DataFrame) -> DataFrame:
+    measured = titles.join(_leading_names(titles, "make_key"), "title_id", "left")
+    return _split_off(measured, "model", F.zeroifnull("name_words"))
+
+
+def _split_off(titles: DataFrame, part: str, length: Column) -> DataFrame:
+    """Take a name off the front of the words, as a key and as printed."""
+    return titles.withColumns(
         {
-            "make_key": F.concat_ws(" ", "opener", F.when(length == 2, F.get("words", 1))),
-            "model_key": F.get("words", length),
-            "printed_make": _phrase("printed", length),
-            "printed_model": F.get("printed", length),
-            "words": _after("words", length + 1),
-            "printed": _after("printed", length + 1),
+            f"{part}_key": _phrase("words", length),
+            f"printed_{part}": _phrase("printed", length),
+            **{name: _after(name, length) for name in ("words", "printed")},
         }
     )
 
@@ -165,15 +201,7 @@ def _with_makes(titles: DataFrame) -> DataFrame:
 def _with_trims(titles: DataFrame) -> DataFrame:
     """The trim is the run of remaining words in which every step is known from some model."""
     model, step = ("make_key", "model_key"), ("place", "previous", "word")
-    steps = F.transform(
-        "words",
-        lambda word, place: F.struct(
-            place.alias("place"),
-            F.coalesce(F.get("words", place - 1), F.lit("")).alias("previous"),
-            word.alias("word"),
-        ),
-    )
-    tokens = titles.select("title_id", "listings", *model, F.inline(steps))
+    tokens = _steps(titles, *model)
     sizes = titles.groupBy(*model).agg(F.sum("listings").alias("model_listings"))
     frequent = _tally(tokens, *model, *step).where(F.col("listings") >= MIN_TRIM_LISTINGS)
     known_steps = (

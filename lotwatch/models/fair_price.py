@@ -11,14 +11,14 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import clamped
 from lotwatch.functions.text import words_of
-from lotwatch.models.training import LEAST_REAL_PRICE, heading, plausible_cars
+from lotwatch.models.training import LEAST_REAL_PRICE, fit_to_tolerance, heading, plausible_cars
 from lotwatch.sources.scratch import cached, stage
 
 #: What the model is told about a car.
@@ -28,13 +28,12 @@ AGE_BANDS = (1, 3, 8, 20)
 MILEAGE_BAND = 25_000
 #: A higher mileage is taken to be unknown.
 MAX_MILEAGE = 1_000_000
+#: How many slots free text is hashed into. Age and mileage have slots of their own.
+TEXT_SLOTS = 1 << 15
 
 #: A term is pulled towards no effect as if by this many more cars.
 _PRIOR_CARS = 3.0
-_MAX_ITERATIONS = 25
-#: The model has a few slots for each distinct title, within these powers of two.
-_MIN_HASH_BITS = 13
-_MAX_HASH_BITS = 18
+_POSSIBLE_AGES = range(-1, 150)
 
 
 @dataclass(frozen=True)
@@ -46,37 +45,39 @@ class PriceModel:
     highest: float
 
     @classmethod
-    def fit(cls, cars: DataFrame) -> PriceModel:
+    def fit(cls, cars: DataFrame, text_slots: int = TEXT_SLOTS) -> PriceModel:
         """Learn ``log_price`` from ``INPUTS``. With nothing to learn, all cars cost the same."""
         finite = cars.where(F.col("log_price") < math.inf)
-        count, lowest, highest, texts = finite.agg(
-            F.count("*"),
-            F.min("log_price"),
-            F.max("log_price"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(heading())),
-        ).first()
+        extent = finite.agg(F.count("*"), F.min("log_price"), F.max("log_price"))
+        count, lowest, highest = extent.first()
         if not count:
             lowest = highest = math.log(LEAST_REAL_PRICE)
         if lowest == highest:
             return cls(None, lowest, highest)
-        slots = 1 << min(max(texts.bit_length() + 2, _MIN_HASH_BITS), _MAX_HASH_BITS)
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True)
+        encoders = [
+            HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=text_slots, binary=True),
+            CountVectorizerModel.from_vocabulary(_all_bands(), "_bands", "_banded"),
+            VectorAssembler(inputCols=["_hashed", "_banded"], outputCol="_features"),
+        ]
         ridge = LinearRegression(
+            featuresCol="_features",
             labelCol="log_price",
+            predictionCol="_prediction",
             regParam=_PRIOR_CARS / count,
             standardization=False,
             solver="l-bfgs",
-            maxIter=_MAX_ITERATIONS,
             tol=1e-4,
         )
-        with cached(hashing.transform(_with_terms(finite))["features", "log_price"]) as examples:
-            return cls(PipelineModel([hashing, ridge.fit(examples)]), lowest, highest)
+        encoded = PipelineModel(encoders).transform(_with_terms(finite))
+        with cached(encoded.select("_features", "log_price")) as examples:
+            regression = PipelineModel([*encoders, fit_to_tolerance(ridge, examples)])
+        return cls(regression, lowest, highest)
 
     def appraise(self, cars: DataFrame) -> DataFrame:
         """Add ``fair_price``, which is finite and above 0 for any car."""
         if self.regression is None:
             return cars.withColumn("fair_price", F.lit(math.exp(self.lowest)))
-        in_range = clamped("prediction", self.lowest, self.highest)
+        in_range = clamped("_prediction", self.lowest, self.highest)
         predicted = self.regression.transform(_with_terms(cars))
         return predicted.select(*cars.columns, F.exp(in_range).alias("fair_price"))
 
@@ -93,16 +94,24 @@ def value_recent_listings(cars: DataFrame, prices: DataFrame, recent_days: int =
 
 
 def _with_terms(cars: DataFrame) -> DataFrame:
-    """Add the ``terms`` that describe a car: its title's words and word pairs, and its facts."""
+    """Add the free-text ``_terms`` that describe a car, and its age and mileage ``_bands``."""
     word_pairs = F.transform(
-        "words", lambda word, place: F.concat_ws(" ", F.get("words", place - 1), word)
+        "_words", lambda word, place: F.concat_ws(" ", F.get("_words", place - 1), word)
     )
+    facts = [_stated(name, F.col(name)) for name in ("location", "website", "seller_type")]
     known_mileage = F.when(F.col("mileage").between(1, MAX_MILEAGE), F.col("mileage"))
-    facts = {
-        **{name: F.col(name) for name in ("location", "website", "seller_type")},
-        **{f"age / {width}": F.floor(F.col("age") / width) for width in AGE_BANDS},
-        "mileage": F.floor(known_mileage / MILEAGE_BAND),
-    }
-    stated = [F.concat_ws(": ", F.lit(name), fact.cast("string")) for name, fact in facts.items()]
-    terms = F.concat("words", word_pairs, F.array(*stated))
-    return cars.withColumn("words", words_of(F.lower(heading()))).withColumn("terms", terms)
+    bands = [_stated(f"age / {width}", F.floor(F.col("age") / width)) for width in AGE_BANDS]
+    bands.append(_stated("mileage", F.floor(known_mileage / MILEAGE_BAND)))
+    return cars.withColumn("_words", words_of(F.lower(heading()))).withColumns(
+        {"_terms": F.concat("_words", word_pairs, F.array(*facts)), "_bands": F.array(*bands)}
+    )
+
+
+def _stated(name: str, fact: Column) -> Column:
+    return F.concat_ws(": ", F.lit(name), fact.cast("string"))
+
+
+def _all_bands() -> list[str]:
+    ages = {f"age / {width}: {age // width}" for width in AGE_BANDS for age in _POSSIBLE_AGES}
+    mileages = [f"mileage: {band}" for band in range(MAX_MILEAGE // MILEAGE_BAND + 1)]
+    return [*sorted(ages), *mileages, "mileage"]

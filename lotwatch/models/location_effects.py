@@ -6,133 +6,88 @@ effects. Solving for the levels leaves one linear system in the effects alone::
     (diag(listings + 1) - C' diag(1 / segment size) C) effect = excess
 
 ``C`` counts the cars of each segment and location, and ``excess`` sums a location's log prices
-above their segment means. Few locations are solved directly after one pass over ``C``. Location
-is free text, though, so beyond a limit the vectors stay distributed and the solver iterates.
+above their segment means. Location is free text, so the vectors stay distributed. Conjugate
+gradients solve the system, and only a few sums per iteration leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import filled
-from lotwatch.models.training import plausible_cars
-from lotwatch.skew import Groups, lookup
+from lotwatch.models.training import MAX_ITERATIONS, NotConvergedError, plausible_cars
+from lotwatch.skew import Groups, broadcast_if_small
 from lotwatch.sources.schemas import SEGMENT
-from lotwatch.sources.scratch import stage
-
-#: Up to here the system is a dense matrix of at most 8 MB.
-MAX_DIRECT_LOCATIONS = 1000
+from lotwatch.sources.scratch import cached, stage, stage_and_measure
 
-_RELATIVE_RESIDUAL = 1e-12
-_MAX_ITERATIONS = 1000
+_RELATIVE_RESIDUAL = 1e-10
+#: A squared residual this small is rounding noise, as when locations make no difference at all.
+_ROUNDING_ERROR = 1e-22
 
 
-def location_price_effects(
-    cars: DataFrame, prices: DataFrame, max_direct_locations: int = MAX_DIRECT_LOCATIONS
-) -> DataFrame:
+def location_price_effects(cars: DataFrame, prices: DataFrame) -> DataFrame:
     """Each location's number of ``listings`` and its ``price_factor``, where 1 is average."""
     cells = (
         plausible_cars(cars, prices)
         .where(filled("location"))
         .groupBy(*SEGMENT, "location")
-        .agg(F.count("*").alias("cars"), F.sum("log_price").alias("log_prices"))
+        .agg(F.count("*").alias("cars"), F.sum("log_price").alias("amount"))
     )
     cells = stage(cells, "location-cells")
-    locations = cells.groupBy("location").agg(F.sum("cars").alias("listings"))
-    few = locations.orderBy("location").limit(max_direct_locations + 1).toArrow()
-    if few.num_rows <= max_direct_locations:
-        solved = _solve_directly(cells, few)
-    else:
-        solved = _solve_iteratively(cells, locations)
+    by_location, by_segment = Groups.of(cells, "location"), Groups.of(cells, *SEGMENT)
+    with cached(cells) as kept:
+        solved = _solve(by_location.regroup(kept), by_segment.regroup(kept))
     return solved.select("location", "listings", F.exp("effect").alias("price_factor"))
 
 
-def _solve_directly(cells: DataFrame, locations: pa.Table) -> DataFrame:
-    """Each task adds up the system over its segments; ``excess`` is the matrix's extra column."""
-    spark, size = cells.sparkSession, locations.num_rows
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((size, size + 1))
-        for batch in batches:
-            segments = batch.column("cells")
-            slots, cars, log_prices = (part.to_numpy() for part in segments.flatten().flatten())
-            segment = segments.value_parent_indices().to_numpy()
-            counts = np.zeros((batch.num_rows, size))
-            counts[segment, slots] = cars
-            shares = counts / counts.sum(axis=1, keepdims=True)
-            system[:, :size] -= shares.T @ counts
-            system[:, size] += np.bincount(slots, log_prices, size)
-            system[:, size] -= shares.T @ np.bincount(segment, log_prices)
-        entries = np.flatnonzero(system)
-        yield pa.record_batch({"entry": entries, "value": system.flat[entries]})
-
-    numbered = spark.createDataFrame(locations.append_column("slot", [np.arange(size)]))
-    sums = (
-        cells.join(F.broadcast(numbered), "location")
-        .groupBy(*SEGMENT)
-        .agg(F.collect_list(F.struct("slot", "cars", "log_prices")).alias("cells"))
-        .select("cells")
-        .mapInArrow(add_up, "entry long, value double")
-        .groupBy("entry")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    system = np.zeros((size, size + 1))
-    system.flat[sums["entry"].to_numpy()] = sums["value"].to_numpy()
-    matrix = system[:, :size] + np.diag(locations["listings"].to_numpy() + 1.0)
-    effects = np.linalg.solve(matrix, system[:, size])
-    return spark.createDataFrame(locations.append_column("effect", [effects]))
+def _solve(by_location: Groups, by_segment: Groups) -> DataFrame:
+    """Conjugate gradients, scaled by the listing counts, in one job per iteration.
 
-
-def _solve_iteratively(cells: DataFrame, locations: DataFrame) -> DataFrame:
-    """Conjugate gradients, scaled by the listing counts. Only dot products leave the cluster."""
+    The effects add up to 0. Keeping every direction so removes the system's one slow mode.
+    """
     effect, residual, direction, image = map(F.col, ["effect", "residual", "direction", "image"])
     scale = F.col("listings") + 1
-    state = locations.join(_above_segment_means(cells, "log_prices"), "location").select(
-        "location",
-        "listings",
-        F.lit(0.0).alias("effect"),
-        F.col("excess").alias("residual"),
-        (F.col("excess") / scale).alias("direction"),
-    )
-    state, goal = stage(state, "location-effects"), None
-    for _ in range(_MAX_ITERATIONS):
-        moved = lookup(cells, state.select("location", "direction"), "location")
-        moved = moved.withColumn("shift", F.col("cars") * direction)
-        pull = _above_segment_means(moved, "shift", like=cells)
-        state = state.join(pull, "location").withColumn("image", F.col("excess") + direction)
-        state = stage(state.drop("excess"), "location-effects")
-        error, cross, square, curvature = state.agg(
-            F.sum(residual * residual / scale),
-            F.sum(residual * image / scale),
-            F.sum(image * image / scale),
-            F.sum(direction * image),
-        ).first()
+    start = _above_segment_means(by_segment).withColumnRenamed("excess", "residual")
+    mean = F.avg(residual / scale).alias("mean")
+    state, sums = stage_and_measure(start, "location-effects", mean)
+    centred = residual / scale - F.lit(sums["mean"])
+    state, goal = state.withColumns({"effect": F.lit(0.0), "direction": centred}), None
+    for _ in range(MAX_ITERATIONS):
+        vectors = state.select("location", effect, residual, direction)
+        moved = by_location.lookup(broadcast_if_small(vectors)).rows()
+        moved = by_segment.regroup(moved.withColumn("amount", F.col("cars") * direction))
+        pulled = _above_segment_means(moved, "effect", "residual", "direction")
+        state, sums = stage_and_measure(
+            pulled.withColumn("image", F.col("excess") + direction),
+            "location-effects",
+            F.sum(residual * residual / scale).alias("error"),
+            F.sum(residual * image / scale).alias("cross"),
+            F.sum(image * image / scale).alias("square"),
+            F.sum(direction * image).alias("curvature"),
+            mean,
+            F.avg(image / scale).alias("mean_image"),
+        )
+        error = sums["error"] or 0.0
         goal = error * _RELATIVE_RESIDUAL**2 if goal is None else goal
-        if not error > goal:
+        if not (error > max(goal, _ROUNDING_ERROR) and sums["curvature"] > 0):
             return state
-        step = error / curvature
-        momentum = max(error - 2 * step * cross + step**2 * square, 0.0) / error
+        step = error / sums["curvature"]
+        momentum = max(error - 2 * step * sums["cross"] + step**2 * sums["square"], 0.0) / error
+        centred = (residual - step * image) / scale - (sums["mean"] - step * sums["mean_image"])
         state = state.withColumns(
             {
                 "effect": effect + step * direction,
                 "residual": residual - step * image,
-                "direction": (residual - step * image) / scale + momentum * direction,
+                "direction": centred + momentum * direction,
             }
         )
-    raise ArithmeticError(f"location effects did not converge in {_MAX_ITERATIONS} iterations")
+    raise NotConvergedError("the location effects")
 
 
-def _above_segment_means(cells: DataFrame, amount: str, like: DataFrame | None = None) -> DataFrame:
+def _above_segment_means(cells: Groups, *of_location: str) -> DataFrame:
     """Per location, the ``excess`` of its cells' amounts over what their segments' means give."""
-    with_means = Groups.of(cells, *SEGMENT, like=like).with_totals(
-        segment_amount=F.sum(amount), segment_cars=F.sum("cars")
-    )
+    with_means = cells.with_totals(segment_amount=F.sum("amount"), segment_cars=F.sum("cars"))
     expected = F.col("cars") * F.col("segment_amount") / F.col("segment_cars")
-    excess = F.sum(F.col(amount) - expected).alias("excess")
-    return with_means.rows().groupBy("location").agg(excess)
+    totals = F.sum("cars").alias("listings"), F.sum(F.col("amount") - expected).alias("excess")
+    return with_means.rows().groupBy("location", *of_location).agg(*totals)

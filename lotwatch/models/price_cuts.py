@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import clamped, positive
 from lotwatch.models.fair_price import INPUTS, PriceModel
-from lotwatch.models.training import plausible_cars
+from lotwatch.models.training import fit_to_tolerance, plausible_cars
 from lotwatch.skew import lookup
 from lotwatch.sources.scratch import stage
 
@@ -47,7 +47,7 @@ def predict_price_cuts(
     past, fresh = examples.where("NOT fresh"), examples.where("fresh")
     if past.isEmpty():
         return fresh.select("id", "was_cut", F.lit(0.5).alias("cut_probability"))
-    model = LogisticRegression(family="binomial", regParam=1e-3, maxIter=20, tol=1e-4).fit(past)
+    model = fit_to_tolerance(LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4), past)
     chance = vector_to_array("probability")[1]
     return model.transform(fresh).select("id", "was_cut", chance.alias("cut_probability"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotwatch.models.fair_price import MAX_MILEAGE
-from lotwatch.models.training import plausible_cars
+from lotwatch.models.training import fit_to_tolerance, plausible_cars
 from lotwatch.sources.scratch import stage
 
 AXES = ("log_price", "year", "mileage")
@@ -47,8 +47,8 @@ def _best_fit(points: DataFrame, tiers: int, variance: float) -> KMeansModel:
 
     fits = []
     for attempt in range(_ATTEMPTS):
-        search = KMeans(k=tiers, seed=attempt, initSteps=2 + attempt, maxIter=100, tol=0.01)
-        fits.append(search.fit(points))
+        search = KMeans(k=tiers, seed=attempt, initSteps=2 + attempt, tol=0.01)
+        fits.append(fit_to_tolerance(search, points))
         if flaws(fits[-1]) <= (0, _ACCEPTABLE_SPREAD):
             break
     return min(fits, key=flaws)

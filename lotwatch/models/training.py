@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator, Model
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,25 @@ from lotwatch.operators.prices import with_first_price
 
 #: A lower first price is a placeholder or was misread.
 LEAST_REAL_PRICE = 500.0
+#: Every fit runs until it meets its tolerance. This limit only keeps one from running for ever.
+MAX_ITERATIONS = 5000
+
+
+class NotConvergedError(ArithmeticError):
+    """A fit reached ``MAX_ITERATIONS``. Its result is not used."""
+
+    def __init__(self, model: str):
+        super().__init__(f"{model} did not converge in {MAX_ITERATIONS} iterations")
+
+
+def fit_to_tolerance(estimator: Estimator, examples: DataFrame) -> Model:
+    """Fit an iterative estimator, and raise rather than return a model that was cut short."""
+    model = estimator.setMaxIter(MAX_ITERATIONS).fit(examples)
+    summary = model.summary
+    iterations = summary.numIter if isinstance(model, KMeansModel) else summary.totalIterations
+    if iterations >= MAX_ITERATIONS:
+        raise NotConvergedError(type(estimator).__name__)
+    return model
 
 
 def heading() -> Column:

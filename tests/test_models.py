@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lotwatch.models import catalog, fair_price, location_effects, price_cuts
+from lotwatch.models import catalog, fair_price, location_effects, price_cuts, training
 from lotwatch.plans import valuation, valuation_sql, vehicles
 from lotwatch.sources.tables import read_tables
 from tests.builders import car, price, read_rows, table, write_folder
@@ -24,11 +24,11 @@ def by_id(result):
     return pd.DataFrame(result.collect(), columns=result.columns).set_index("id").sort_index()
 
 
-@pytest.mark.parametrize(
-    ("data", "max_direct"), [("sample", 1000), ("unruly", 1000), ("unruly", 1)]
-)
-def test_location_effects_minimise_the_penalised_squares(spark, request, data, max_direct):
+@pytest.mark.parametrize("data", ["sample", "unruly"])
+def test_location_effects_minimise_the_penalised_squares(spark, request, data):
     folder = request.getfixturevalue(data)
+    if data == "unruly":
+        request.getfixturevalue("split_hot_keys")
     cars = plausible_cars(folder).dropna(subset="location").query("location != ''")
     segments = pd.get_dummies(cars.groupby(["make", "model", "year"]).ngroup(), dtype=float)
     places = pd.get_dummies(cars.location, dtype=float)
@@ -39,7 +39,7 @@ def test_location_effects_minimise_the_penalised_squares(spark, request, data, m
     effects = np.linalg.solve(design.T @ design, design.T @ targets)[:count]
 
     tables = read_tables(spark, folder, "cars", "prices")
-    found = location_effects.location_price_effects(*tables, max_direct_locations=max_direct)
+    found = location_effects.location_price_effects(*tables)
     assert_same_rows(found, zip(places.columns, map(int, places.sum()), np.exp(effects).tolist()))
 
 
@@ -61,6 +61,15 @@ def test_fair_prices_halve_the_error_without_seeing_recent_prices(spark, sample)
     assert np.allclose(again.fair_price, valued.fair_price, rtol=1e-9)
 
 
+def test_the_price_model_takes_whole_cars_and_is_never_cut_short(spark, small_sample, monkeypatch):
+    cars = training.plausible_cars(*read_tables(spark, small_sample, "cars", "prices"))
+    appraised = fair_price.PriceModel.fit(cars, text_slots=1024).appraise(cars)
+    assert appraised.columns == [*cars.columns, "fair_price"] and appraised.first().fair_price > 0
+    monkeypatch.setattr(training, "MAX_ITERATIONS", 3)
+    with pytest.raises(training.NotConvergedError):
+        fair_price.PriceModel.fit(cars, text_slots=1024)
+
+
 def test_price_cuts_are_ranked_well_without_seeing_them(spark, sample):
     truth = database(sample).sql(valuation_sql.EARLY_PRICE_CUTS).df().set_index("id")
     scored = by_id(valuation.price_cut_model(spark, sample))
@@ -167,3 +176,23 @@ def test_the_catalog_sees_through_typos_and_sales_talk(spark):
     cars = table(spark, "cars", [car(n, title=title) for n, (title, _) in enumerate(titled)])
     expected = [(n, title, *entry) for n, (title, entry) in enumerate(titled)]
     assert_same_rows(catalog.assign_to_catalog(cars), expected)
+
+
+def test_the_catalog_learns_names_of_any_length(spark):
+    # The names are made up for the test.
+    models = {
+        "Arvo": ["Land Runner", "Grand Vista", "Lynx"],
+        "Brik": ["Camel", "Grand Mule", "Grand Bison"],
+        "Van Der Holt": ["Petrel", "Sea King Tourer", "Skua"],
+        "Nord Star": ["Fjord Cruiser", "Elk"],
+    }
+    entries = [
+        (make, model, trim)
+        for make, names in models.items()
+        for model in names
+        for trim in (["Sport"] if make in ("Arvo", "Brik") else ["Sport", "Long Range", None])
+    ] * 40
+    titles = [" ".join(filter(None, entry)) for entry in entries]
+    cars = table(spark, "cars", [car(n, title=title) for n, title in enumerate(titles)])
+    expected = [(n, title, *entry) for n, (title, entry) in enumerate(zip(titles, entries))]
+    assert_same_rows(catalog.assign_to_catalog(cars), expected)
