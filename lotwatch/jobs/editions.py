@@ -48,16 +48,15 @@ def publish_edition(
     drops = drops.withColumnsRenamed({"current_price": "price", "previous_price": "base_price"})
     new = cars.where(F.col("first_seen") == as_of).select("id", "url", "make", "model")
     new = with_latest_price(new, narrowed(prices, "car_id", new.selectExpr("id car_id")), "left")
-    reports = {
-        "deal": market.find_deals(cars, prices).withColumnRenamed("median_price", "base_price"),
-        "trend": trends.weekly_market_trend(cars, prices).withColumnRenamed("median_price", "price"),
-    }
+    deals = market.find_deals(cars, prices).withColumnRenamed("median_price", "base_price")
+    weeks = trends.weekly_market_trend(cars, prices).withColumnRenamed("median_price", "price")
     with editions.transaction(name) as transaction:
         replace_day = partial(
             transaction.append_by_bucket, bucket=F.unix_date("as_of"), replacing=[day_number(as_of)]
         )
         transaction.append_all(
-            *(partial(replace_day, kind, rows.select(dated, "*")) for kind, rows in reports.items()),
+            partial(replace_day, "deal", deals.select(dated, "*")),
+            partial(replace_day, "trend", weeks.select(dated, "*")),
             price_drop=unsent("price_drop", drops, "price", "base_price"),
             new_listing=unsent(
                 "new_listing", alerts.for_subscribers(new.select(dated, "*"), subscriptions)

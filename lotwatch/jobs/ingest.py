@@ -76,7 +76,7 @@ def ingest_sites(
 
 
 def clean_batch(cards: DataFrame, profiles: DataFrame, root: str, batch: str) -> Ledger:
-    """Divide raw cards between ``sightings`` and ``rejects`` under ``root``, once per batch name."""
+    """Divide raw cards between ``sightings`` and ``rejects`` under ``root``, once per name."""
     ledger = Ledger(cards.sparkSession, root, CLEANED_TABLES)
     if not ledger.has_batch(batch):
         cleaned = cleaning.clean_cards(cards, profiles)

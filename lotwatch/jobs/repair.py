@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,15 +63,14 @@ def repair_outcomes(repaired: ListingStore) -> DataFrame:
         .join(repaired.read("former_price_ids"), "id")
         .withColumn("id", F.col("former_id"))
     )
+    removed_cars, removed_prices = repaired.read("removed_cars"), repaired.read("removed_prices")
     parts = [
         prices.selectExpr("'prices' AS source", "id", "car_id", "date", "price", "position"),
         repaired.cars.selectExpr("'cars' AS source", "id", "id AS car_id", "first_seen AS date"),
-        repaired.read("removed_prices").selectExpr("'prices' AS source", "id", "car_id", "reason"),
-        repaired.read("removed_cars").selectExpr("'cars' AS source", "id", "id AS car_id", "reason"),
+        removed_prices.selectExpr("'prices' AS source", "id", "car_id", "reason"),
+        removed_cars.selectExpr("'cars' AS source", "id", "id AS car_id", "reason"),
     ]
-    rows = parts.pop()
-    for part in parts:
-        rows = rows.unionByName(part, allowMissingColumns=True)
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
     outcome = F.coalesce("reason", F.lit("kept")).alias("outcome")
     row_id = F.col("id").alias("row_id")
     return rows.select("source", row_id, "car_id", outcome, "date", "price", "position")

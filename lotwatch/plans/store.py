@@ -89,7 +89,7 @@ def persist_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a store week by week and compact it; what a reader from before and one from after see."""
+    """Load a store week by week and compact it; what readers from before and after see."""
     root = scratch_path(spark, "store")
     batches = _weekly_batches(*read_tables(spark, data_dir, "cars", "prices"))
     for batch in batches:

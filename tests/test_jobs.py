@@ -150,7 +150,8 @@ def test_backfill_turns_the_written_log_into_the_full_one(spark, unruly, tmp_pat
 def test_a_batch_is_recognised_by_its_rows_and_not_its_name(spark, tmp_path):
     rows = [sighting(1, 1, "/a", 900), sighting(2, 1, "/a", 800)]
     ingest.merge_batch(table(spark, "observations", rows), tmp_path, "monday")
-    assert ingest.merge_batch(table(spark, "observations", rows[::-1] * 2), tmp_path, "again") is None
+    shuffled_and_doubled = table(spark, "observations", rows[::-1] * 2)
+    assert ingest.merge_batch(shuffled_and_doubled, tmp_path, "tuesday") is None
     with pytest.raises(ingest.BatchNameTakenError):
         ingest.merge_batch(table(spark, "observations", rows[:1]), tmp_path, "monday")
     assert_same_rows(ListingStore(spark, tmp_path).prices.select("id"), [(1,), (2,)])
@@ -173,8 +174,9 @@ def test_new_pages_of_a_finished_day_are_applied_without_reading_the_log(spark,
     # The files are made unreadable on purpose: a run that opened one would fail.
     for stored in [*tmp_path.glob("prices/*/*.parquet"), *tmp_path.glob("cars/*/*.parquet")]:
         stored.write_text("not Parquet")
+    all_pages = table(spark, "listing_pages", morning + evening)
     for _ in range(2):
-        totals = daily.run_days(table(spark, "listing_pages", morning + evening), profiles, tmp_path)
+        totals = daily.run_days(all_pages, profiles, tmp_path)
         assert_same_rows(totals, [(day(1), 2, 0, 0, 2, 0), (day(2), 0, 1, 0, 2, 1)])
     assert "-25.00%" in (tmp_path / daily.REPORT_FILE).read_text()
 
@@ -182,7 +184,8 @@ def test_new_pages_of_a_finished_day_are_applied_without_reading_the_log(spark,
 def test_summaries_kept_over_several_batches_equal_those_of_the_whole_log(spark, unruly):
     root, rows = copy_of_store(spark, unruly).root, in_seq_order(unruly)
     for start in range(0, len(rows), 200):
-        ingest.merge_batch(table(spark, "observations", rows[start : start + 200]), root, str(start))
+        batch = table(spark, "observations", rows[start : start + 200])
+        ingest.merge_batch(batch, root, str(start))
     store = ListingStore(spark, root)
     derived = listing_summaries(store.cars, store.prices).where("url IS NOT NULL")
     assert_same_rows(Merger(store).summaries(), [row.asDict() for row in derived.collect()])
@@ -220,7 +223,8 @@ def test_readers_from_before_and_after_a_compaction_see_the_same_rows(spark, tmp
 
 
 def test_repair_keeps_the_sound_rows_and_gives_a_reason_for_the_others(spark, tmp_path):
-    logged = [(1, 1, 5, 800), (2, 1, 3, 900), (3, 1, 6, 800), (4, 1, 6, 0), (5, 2, 1, 1), (6, 9, 1, 1)]
+    logged = [(1, 1, 5, 800), (2, 1, 3, 900), (3, 1, 6, 800), (4, 1, 6, 0)]
+    logged += [(5, 2, 1, 1), (6, 9, 1, 1)]
     cars = [car(1, on=4), car(2, url=""), car(3)]
     folder = write_folder(tmp_path, cars=cars, prices=[price(*row) for row in logged])
     assert_same_rows(

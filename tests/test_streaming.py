@@ -142,7 +142,7 @@ def test_a_late_sighting_that_is_no_copy_is_set_aside_once(run):
         (activity.count_daily_activity, "counted_urls"),
     ],
 )
-def test_a_small_batch_opens_one_bucket_of_a_large_state_and_writes_little(run, tmp_path, job, state):
+def test_a_small_batch_opens_one_bucket_and_writes_little(run, tmp_path, job, state):
     def deliveries():
         yield [sighting(n, 1 + n % 5, f"/{n}", 500 + n, f"Arvo {n % 50}") for n in range(2000)]
         # All buckets but the one that is needed are made unreadable on purpose.
@@ -163,5 +163,6 @@ def test_a_backlog_is_taken_in_bounded_batches_and_none_of_it_dropped(spark, tmp
         pq.write_table(arrow_table("observations", [row]), inbox / f"{row['seq']}.parquet")
     sizes, stream = [], read_inbox(spark, str(inbox), INPUT_TABLES["observations"], batch_bytes=1)
     writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "c")).awaitTermination()
+    writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.trigger(availableNow=True).start().awaitTermination()
     assert sizes == [1, 1]
