@@ -139,7 +139,7 @@ def _contenders(texts: DataFrame, profiles: DataFrame, scheme: Scheme) -> DataFr
         .groupBy("doc_id")
         .agg(F.collect_list("band").alias("bands"))
     )
-    originals = profiles.where("doc_id = original").select(*_DOCUMENT).distinct()
+    originals = profiles.where("doc_id = original AND size > 0").select(*_DOCUMENT).distinct()
     chosen = stage(originals.join(unsettled, "doc_id"), "contender-ids")
     found = narrowed(texts, "doc_id", chosen).join(broadcast_if_small(chosen), _DOCUMENT)
     return stage(found.dropDuplicates(_DOCUMENT), "contenders")

@@ -67,6 +67,15 @@ def test_odd_rows_have_defined_components(spark):
     assert results[8] == (1, 8) and results[None] == (None, None)
 
 
+def test_different_texts_under_one_id_all_link_but_blank_ones_do_not(spark):
+    first, second, third, fourth = (" ".join(words(random.Random(seed), 60)) for seed in range(4))
+    rows = [(1, first), (2, second), (3, f"{first} more"), (3, second)]
+    rows += [(4, third), (4, third), (4, ""), (5, f"{third} {fourth[:110]}"), (5, "")]
+    ids, texts = zip(*rows)
+    found = jaccard_components(documents(spark, texts, ids)).select("doc_id", "component_id")
+    assert sorted(found.collect()) == [(doc_id, 1 if doc_id < 4 else doc_id) for doc_id in ids]
+
+
 def test_one_row_of_each_group_stays(spark):
     table = odd_documents(spark, "count", "row")
     kept = drop_near_duplicates(table)
