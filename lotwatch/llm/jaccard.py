@@ -49,14 +49,16 @@ def jaccard_components(
         raise ValueError("threshold must be from 0.001 to 1 and shingle_words at least 1")
     scheme = Scheme(shingle_words, Fraction(threshold).limit_denominator(10_000))
     texts = identified_texts(documents).withColumns(document_keys())
-    profiles = _profiles(texts, scheme)
+    sets = _describe_sets(texts, scheme)
+    profiles = _with_originals(sets)
     contenders = _contenders(texts, profiles, scheme)
     neighbourhoods = _neighbourhoods(_index(contenders, scheme), scheme)
-    components = linked_components(neighbourhoods, contenders, scheme, slice_shingles)
+    copies = profiles.where("original < doc_id").select("doc_id", "original")
+    components = linked_components(neighbourhoods, contenders, copies, scheme, slice_shingles)
 
-    labels = broadcast_if_small(components.toDF("original", "component"))
-    component = F.coalesce("component", "original").alias("component")
-    results = profiles.join(labels, "original", "left").select(*_DOCUMENT, "size", component)
+    labels = broadcast_if_small(components.toDF("doc_id", "component"))
+    component = F.coalesce("component", "doc_id").alias("component")
+    results = sets.join(labels, "doc_id", "left").select(*_DOCUMENT, "size", component)
 
     def columns(result: Column) -> dict[str, Column]:
         return {"n_shingles": result["size"], "component_id": result["component"]}
@@ -83,8 +85,8 @@ def drop_near_duplicates(
     return kept.unionByName(rows_of(repeated).groupBy("doc_id").agg(first_row).select("row.*"))
 
 
-def _profiles(texts: DataFrame, scheme: Scheme) -> DataFrame:
-    """Each text's set ``size``, the least id with an equal set, and the steps it needs by band."""
+def _describe_sets(texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """The ``size`` and ``digest`` of each text's set, and the steps that it needs in each band."""
 
     def profile(batch: Texts, rows: pa.RecordBatch) -> dict:
         sets = scheme.sets(batch)
@@ -101,15 +103,19 @@ def _profiles(texts: DataFrame, scheme: Scheme) -> DataFrame:
 
     columns = "doc_id long, text_hash long, size long, digest binary"
     profiles = map_texts(texts, profile, f"{columns}, band array<long>, needed array<long>")
-    profiles = stage(profiles, "shingle-sets")
+    return stage(profiles, "shingle-sets")
+
+
+def _with_originals(sets: DataFrame) -> DataFrame:
+    """Add ``original``: the least id that has an equal set."""
     copied = (
-        profiles.where(F.col("size") > 0)
+        sets.where(F.col("size") > 0)
         .groupBy("digest")
         .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
         .where("original < last")
     )
     originals = broadcast_if_small(stage(copied.drop("last"), "equal-sets"))
-    labelled = profiles.join(originals, "digest", "left")
+    labelled = sets.join(originals, "digest", "left")
     return labelled.withColumn("original", F.coalesce("original", "doc_id"))
 
 

@@ -29,7 +29,11 @@ _LINKS_PER_TASK = 1_000_000
 
 
 def linked_components(
-    neighbourhoods: DataFrame, texts: DataFrame, scheme: Scheme, slice_shingles: int
+    neighbourhoods: DataFrame,
+    texts: DataFrame,
+    known_links: DataFrame,
+    scheme: Scheme,
+    slice_shingles: int,
 ) -> DataFrame:
     """``node`` and ``component`` for all but the least document of each group of linked texts.
 
@@ -46,7 +50,7 @@ def linked_components(
     leaders = sliced.select("leader", "slice", F.col("leader").alias("doc_id"))
     seats = sliced.select(*leaders.columns).union(leaders).distinct()
     links = _verify(_gather(seats, texts, "leader", "slice"), scheme)
-    components = _components(links)
+    components = _components(links.union(known_links))
 
     crowded = sliced.where(F.col("slices") > 1).drop("slice", "slices")
     if crowded.isEmpty():
