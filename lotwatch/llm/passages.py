@@ -145,13 +145,15 @@ def _chains(anchored: DataFrame, min_words: int) -> DataFrame:
 
 def _align(texts: DataFrame, chained: DataFrame, min_words: int, min_identity: float) -> DataFrame:
     """Per document: its ``passages``, and the ``leftovers`` of its regions that are as long."""
-    sources = narrowed(texts.toDF("source_id", "source"), "source_id", chained).distinct()
+    ids = chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    involved = narrowed(texts, "doc_id", ids).join(broadcast_if_small(ids), "doc_id", "semi")
+    involved = stage(involved.distinct(), "involved-texts")
     words = F.regexp_extract_all("source", F.lit(r"\S+"), 0)
     excerpt = F.array_join(F.slice(words, F.col("excerpt_start") + 1, F.col("excerpt_words")), " ")
     chain = F.struct("source_id", "matches", "region", excerpt.alias("excerpt"))
-    excerpts = chained.join(stage(sources, "sources"), "source_id")
+    excerpts = chained.join(involved.toDF("source_id", "source"), "source_id")
     per_document = excerpts.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
-    suspects = narrowed(texts, "doc_id", chained).distinct().withColumns(document_keys())
+    suspects = involved.withColumns(document_keys())
 
     def passages_of(batch: Texts, rows: pa.RecordBatch) -> dict:
         *fields, excerpt_texts = rows["chains"].flatten().flatten()
