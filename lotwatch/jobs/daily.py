@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lotwatch.jobs.ingest import clean_pages
-from lotwatch.jobs.merging import Merger, Totals
+from lotwatch.jobs.ingest import prepare_pages
+from lotwatch.jobs.merging import Totals
 from lotwatch.jobs.report import publish_store_report
 from lotwatch.operators import alerts, cleaning, merge
 from lotwatch.operators.pages import MAX_PAGES
@@ -153,8 +153,8 @@ def _commit_runs(
     daily: bool,
 ) -> None:
     """With ``daily``, a page belongs to the run of its own day; otherwise to the only run."""
-    cleaned = stage(clean_pages(untaken.pages, profiles, max_pages), "cleaned-cards")
-    merger, rejects = Merger(store), cleaning.rejected(cleaned)
+    cleaned, merger = prepare_pages(store, untaken.pages, profiles, max_pages)
+    rejects = cleaning.rejected(cleaned)
     merged = merger.compare(cleaning.accepted(cleaned), schemas.BY_PAGE, daily)
     facts = merged.changes.select("observed_on", "status", "is_second_price").unionByName(
         rejects.select("observed_on", "reject_reason"), allowMissingColumns=True

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from lotwatch.jobs.merging import MergedBatch, Merger
 from lotwatch.operators import cleaning, merge
 from lotwatch.operators.pages import MAX_PAGES, extract_cards
+from lotwatch.session import side_by_side
 from lotwatch.sources import schemas
 from lotwatch.sources.ledger import Ledger
 from lotwatch.sources.scratch import stage
@@ -39,10 +41,11 @@ def merge_batch(
     """
     store = ListingStore(sightings.sparkSession, store_root)
     sightings = sightings.select(*schemas.SIGHTINGS.names)
-    names = _names_if_new(store, batch, sightings)
+    names, merger = side_by_side(
+        store.spark, lambda: _names_if_new(store, batch, sightings), lambda: Merger(store)
+    )
     if not names:
         return None
-    merger = Merger(store)
     merged = merger.compare(sightings.select(*merge.COMPARED), keep_unchanged=keep_unchanged)
     unlinked = sightings.where(F.col("url") == "").distinct()
     with store.transaction(*names) as transaction:
@@ -64,11 +67,10 @@ def ingest_sites(
     """
     store = ListingStore(pages.sparkSession, store_root)
     of_sites = pages.where(F.col("website").isin(list(sites)))
-    cleaned = stage(clean_pages(of_sites, profiles, max_pages), "cleaned-cards")
+    cleaned, merger = prepare_pages(store, of_sites, profiles, max_pages)
     names = _names_if_new(store, batch, cleaned)
     if not names:
         return None
-    merger = Merger(store)
     merged = merger.compare(cleaning.accepted(cleaned), schemas.BY_PAGE, keep_unchanged=True)
     with store.transaction(*names) as transaction:
         merger.write(transaction, merged, rejects=cleaning.rejected(cleaned))
@@ -94,6 +96,15 @@ def clean_pages(pages: DataFrame, profiles: DataFrame, max_pages: int = MAX_PAGE
     return cleaning.clean_cards(cards, profiles, schemas.BY_PAGE)
 
 
+def prepare_pages(
+    store: ListingStore, pages: DataFrame, profiles: DataFrame, max_pages: int
+) -> tuple[DataFrame, Merger]:
+    """Stage the cleaned cards of pages, and meanwhile make the store ready to merge them."""
+    cards = clean_pages(pages, profiles, max_pages)
+    jobs = partial(stage, cards, "cleaned-cards"), partial(Merger, store)
+    return tuple(side_by_side(store.spark, *jobs))
+
+
 def _names_if_new(store: ListingStore, batch: str, rows: DataFrame) -> list[str]:
     """The caller's name for a batch and one made from its content; none if the content is known."""
     hashes = rows.select(F.xxhash64(*rows.columns).alias("hash")).distinct()

@@ -46,3 +46,28 @@ UNION ALL SELECT 'repeated_price', id, car_id FROM prices
 UNION ALL SELECT 'written_late', id, car_id FROM prices
     QUALIFY date < max(date) OVER (PARTITION BY car_id ORDER BY id)
 """
+
+REPAIR_STORE = """
+WITH judged_prices AS (
+    SELECT p.*,
+           CASE WHEN c.url = '' THEN 'empty_url'
+                WHEN c.id IS NULL THEN 'orphan_price'
+                WHEN p.price = lag(p.price) OVER (PARTITION BY car_id ORDER BY date, p.id)
+                    THEN 'repeated_price'
+                ELSE 'kept' END AS outcome
+    FROM prices p LEFT JOIN cars c ON c.id = p.car_id),
+judged_cars AS (
+    SELECT c.id, min(date) AS date,
+           CASE WHEN c.url = '' THEN 'empty_url'
+                WHEN count(p.id) = 0 THEN 'no_price'
+                ELSE 'kept' END AS outcome
+    FROM cars c LEFT JOIN prices p ON c.id = p.car_id
+    GROUP BY c.id, c.url)
+SELECT 'prices' AS source, id AS row_id, car_id, outcome, date, price,
+       row_number() OVER (PARTITION BY car_id ORDER BY date, id) AS position
+FROM judged_prices WHERE outcome = 'kept'
+UNION ALL
+SELECT 'prices', id, car_id, outcome, NULL, NULL, NULL FROM judged_prices WHERE outcome <> 'kept'
+UNION ALL
+SELECT 'cars', id, id, outcome, if(outcome = 'kept', date, NULL), NULL, NULL FROM judged_cars
+"""

@@ -14,17 +14,16 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Container, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from itertools import chain
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lotwatch.session import side_by_side
 from lotwatch.sources import files
 from lotwatch.sources.tables import empty_table, input_bytes, read_parquet, write_table
 
@@ -198,11 +197,8 @@ class Transaction:
 
     def append_all(self, *also: Callable[[], object], **tables: DataFrame) -> dict[str, DataFrame]:
         """``append`` to several tables, and ``also`` make other writes, as jobs side by side."""
-        writes = [*(partial(self.append, *item) for item in tables.items()), *also]
-        with ThreadPoolExecutor(len(writes)) as pool:
-            in_same_job_group = (inheritable_thread_target(self._ledger.spark)(it) for it in writes)
-            running = list(map(pool.submit, in_same_job_group))
-        return dict(zip(tables, [write.result() for write in running]))
+        appends = [partial(self.append, table, rows) for table, rows in tables.items()]
+        return dict(zip(tables, side_by_side(self._ledger.spark, *appends, *also)))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. They may be computed from its present content."""

@@ -1,9 +1,11 @@
 """Every query against its SQL statement, and the properties that all of them share."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lotwatch.plans.registry import all_queries, all_statements
 from tests.comparing import assert_matches_sql
@@ -26,12 +28,15 @@ SPLIT_HOT_KEYS = [
     "price_outliers",
     "refresh_average_prices",
     "relisting_chains",
+    "repair_store",
     "store_integrity_audit",
+    "stream_average_prices",
     "stream_price_drop_alerts",
     "stream_price_tracking",
     "vehicle_clusters",
     "weekly_market_trend",
 ]
+SLOW_STEP = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 ROWS_WITHOUT_INPUT = {"total_listings": 1, "repriced_listing_count": 1, "market_report": 2}
 
 
@@ -62,11 +67,17 @@ def result_on(request, spark, finished, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_the_sample(result_on, sample, name):
+def test_matches_sql_on_the_sample(result_on, sample, name, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_if_well_planned(writer, *arguments):
+        assert not SLOW_STEP.search(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_if_well_planned)
     result = result_on(sample)
     assert_matches_sql(result, STATEMENTS[name], sample)
-    for slow_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in result.plan
+    assert not SLOW_STEP.search(result.plan)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
