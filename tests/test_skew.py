@@ -80,10 +80,10 @@ def test_lookup_is_a_join(spark, lopsided, split_hot_keys, how):
     assert_same_rows(lookup(lopsided, names, "key", how=how), joined)
 
 
-def test_keys_beyond_the_limit_take_the_plain_route(lopsided, split_hot_keys, monkeypatch):
+def test_keys_beyond_the_limit_are_split_too(lopsided, split_hot_keys, monkeypatch):
     monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 1)
     groups = Groups.of(lopsided, "key").with_totals(size=F.count("*"))
-    assert groups.hot.count() == 120
+    assert groups.hot.count() == len(ROWS)
     sizes = groups.rows().where("size > 3").groupBy("key", "size").count()
     assert_same_rows(sizes, [("hot", 120, 120), (None, 40, 40)])
 
