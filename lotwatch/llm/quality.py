@@ -105,7 +105,7 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1
+        cls, documents: DataFrame, labels: DataFrame, pooling: float = 0.3, shrinkage: float = 0.3
     ) -> QualityClassifier:
         """Learn from every document that ``labels`` gives a ``quality`` of 0 or 1.
 
