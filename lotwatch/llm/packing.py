@@ -190,6 +190,8 @@ class _Tokenizer:
     #: Stands between words, so that they can be encoded in one call. A word has no space after a
     #: letter, so none can hold it.
     _DIVIDER = "<word end>"
+    #: Matches the same, but in strides, so that a huge run of white space cannot exhaust the stack.
+    _PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{64})*\s{1,64}(?!\S)")
 
     def __init__(self, tokens: list[bytes], special: dict[str, int]):
         self._tokens = tokens
@@ -200,7 +202,7 @@ class _Tokenizer:
     def _encoding(self) -> tiktoken.Encoding:
         ranks = {token: rank for rank, token in enumerate(self._tokens)}
         return tiktoken.Encoding(
-            "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self._special
+            "packing", pat_str=self._PATTERN, mergeable_ranks=ranks, special_tokens=self._special
         )
 
     def encode(self, texts: Texts, separator_id: int) -> Ragged:

@@ -92,6 +92,11 @@ def test_tables_without_any_text(spark, path, texts):
     assert [piece.length for piece in pieces] == [1] * len(texts)
 
 
+def test_a_million_spaces_in_a_row_are_packed(spark, path):
+    pieces = pack_documents(documents(spark, [" " * 1_100_000 + "x"]), path, 1).drop("ids")
+    assert sum(piece.length for piece in pieces.collect()) == 1_100_001
+
+
 def test_the_query_gives_each_pieces_checksum(spark, small_sample, ids_of):
     texts = queries.read(spark, small_sample, "documents").collect()
     ids = {row.doc_id: np.array(ids_of(row.text), "<u4") for row in texts}
