@@ -67,7 +67,8 @@ def serialize_model(tokens: Sequence[bytes]) -> bytes:
 class ByteBpe:
     """Column functions that encode and decode with one vocabulary, row by row, without a shuffle.
 
-    There are no special tokens: their names in a text are ordinary text.
+    There are no special tokens: their names in a text are ordinary text. What counts as a letter
+    or a digit follows the Unicode version of the ``regex`` module.
     """
 
     def __init__(self, tokens: Sequence[bytes]):

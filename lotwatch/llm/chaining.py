@@ -130,11 +130,14 @@ def best_passages(runs: Sequence[Match], min_identity: float) -> Iterator[Passag
     An edit weighs so much that such a stretch has more than ``min_identity``. This is Ruzzo and
     Tompa's search for all maximal scoring subsequences.
     """
-    stretches: list[tuple[float, float, int, int]] = []
+    settled, stretches = [], []
     level, edits = 0.0, [0, *(run.gap_to(later) for run, later in zip(runs, runs[1:]))]
     for last, run in enumerate(runs):
         low, first = level - min_identity * edits[last], last
         level = low + (1 - min_identity) * run.length
+        if stretches and low <= stretches[0][0]:
+            settled += stretches
+            stretches = []
         for place in reversed(range(len(stretches))):
             earlier_low, earlier_high, earlier_first, _ = stretches[place]
             if earlier_low < low:
@@ -143,7 +146,7 @@ def best_passages(runs: Sequence[Match], min_identity: float) -> Iterator[Passag
                 low, first = earlier_low, earlier_first
                 del stretches[place:]
         stretches.append((low, level, first, last))
-    for _, _, first, last in stretches:
+    for _, _, first, last in settled + stretches:
         equal = sum(run.length for run in runs[first : last + 1])
         identity = equal / (equal + sum(edits[first + 1 : last + 1]))
         yield Passage(runs[first].start, runs[last].end, identity)
