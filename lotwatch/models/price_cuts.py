@@ -7,7 +7,7 @@ regression then weighs the markup against the kind of seller and the car's age.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +48,11 @@ def predict_price_cuts(
     if past.isEmpty():
         return fresh.select("id", "was_cut", F.lit(0.5).alias("cut_probability"))
     model = fit_to_tolerance(LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4), past)
-    chance = vector_to_array("probability")[1]
-    return model.transform(fresh).select("id", "was_cut", chance.alias("cut_probability"))
+    # The model's summary holds the session, so the model itself cannot always be sent to tasks.
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("signs")[place] * weight for place, weight in enumerate(weights))
+    chance = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return fresh.select("id", "was_cut", chance.alias("cut_probability"))
 
 
 def _early_cuts(cars: DataFrame, prices: DataFrame, within_days: int) -> DataFrame:
