@@ -51,9 +51,11 @@ def publish_edition(
     deals = market.find_deals(cars, prices).withColumnRenamed("median_price", "base_price")
     weeks = trends.weekly_market_trend(cars, prices).withColumnRenamed("median_price", "price")
     with editions.transaction(name) as transaction:
-        replace_day = partial(
-            transaction.append_by_bucket, bucket=F.unix_date("as_of"), replacing=[day_number(as_of)]
-        )
+
+        def replace_day(kind: str, rows: DataFrame) -> None:
+            earlier = editions.folders(kind, [day_number(as_of)])
+            transaction.append_by_bucket(kind, rows, F.unix_date("as_of"), replacing=earlier)
+
         transaction.append_all(
             partial(replace_day, "deal", deals.select(dated, "*")),
             partial(replace_day, "trend", weeks.select(dated, "*")),

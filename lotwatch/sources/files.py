@@ -39,6 +39,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     system, location = _locate(spark, path)

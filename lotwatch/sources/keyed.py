@@ -1,8 +1,8 @@
 """A ledger table with one current row per key, which a batch reads and updates only in part.
 
 Rows are filed in buckets by a hash of their key. An update appends the rows that changed, and the
-newest row of a key counts. Each update also folds a few of the buckets that have gathered the most
-folders, so no batch ever rewrites the whole table.
+newest row of a key counts. Each update also folds the recent folders of a few buckets that have
+gathered many, so no batch rewrites the whole table, and old rows are rewritten ever more rarely.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.skew import narrowed
+from lotwatch.sources import files
 from lotwatch.sources.ledger import Ledger, Transaction
 
 #: The number of buckets that a new table gets. It then stays with the table.
 STATE_BUCKETS = "spark.lotwatch.stateBuckets"
 #: A bucket is due to be folded once it has this many folders.
-MAX_BUCKET_FOLDERS = 8
+MAX_BUCKET_FOLDERS = 6
 
-_DEFAULT_BUCKETS = 8
+_DEFAULT_BUCKETS = 4
 
 
 @dataclass(frozen=True)
@@ -60,19 +61,30 @@ class KeyedTable:
         fullest = self.ledger.folders_by_bucket(self.name).most_common(
             math.ceil(self._bucket_count() / MAX_BUCKET_FOLDERS)
         )
-        due = [bucket for bucket, folders in fullest if folders >= MAX_BUCKET_FOLDERS]
+        due = {it: self._worth_folding(it) for it, count in fullest if count >= MAX_BUCKET_FOLDERS}
+        folded = [folder for folders in due.values() for folder in folders]
         rows = rows.withColumn("version", F.lit(transaction.version))
-        if due:
-            rows = self._newest(self.ledger.read(self.name, due).unionByName(rows))
-            rows = rows.where(F.expr(self.live) | ~self._bucket().isin(due))
-        self._write(transaction, rows, due)
+        if folded:
+            # A deletion can be forgotten only where no older folder remains.
+            whole = [it for it in due if due[it] == self.ledger.folders(self.name, [it])]
+            rows = self._newest(self.ledger.read_folders(self.name, folded).unionByName(rows))
+            rows = rows.where(F.expr(self.live) | ~self._bucket().isin(whole))
+        self._write(transaction, rows, folded)
 
     def overwrite(self, transaction: Transaction, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         rows = rows.withColumn("version", F.lit(transaction.version))
-        self._write(transaction, rows, range(self._bucket_count()))
+        self._write(transaction, rows, self.ledger.folders(self.name))
 
-    def _write(self, transaction: Transaction, rows: DataFrame, replacing: Sequence[int]) -> None:
+    def _worth_folding(self, bucket: int) -> list[str]:
+        """A bucket's folders, but for old ones that still outweigh all that came after them."""
+        ledger, folders = self.ledger, self.ledger.folders(self.name, [bucket])
+        sizes = [files.size(ledger.spark, files.join(ledger.root, folder)) for folder in folders]
+        while len(sizes) > 1 and sizes[0] > 2 * sum(sizes[1:]):
+            del folders[0], sizes[0]
+        return folders
+
+    def _write(self, transaction: Transaction, rows: DataFrame, replacing: Sequence[str]) -> None:
         transaction.append_by_bucket(self.name, rows, self._bucket(), replacing)
         transaction.note(f"{self.name}.buckets", self._bucket_count())
 

@@ -13,7 +13,7 @@ import json
 import re
 import uuid
 from collections import Counter
-from collections.abc import Callable, Container, Iterator, Mapping
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
@@ -72,12 +72,16 @@ class Ledger:
 
     def read(self, table: str, buckets: Container[int] | None = None) -> DataFrame:
         """All committed rows of a table, or of some of its buckets; none if none was written."""
-        schema = self.schemas[table]
-        own = [
-            files.join(self.root, folder)
-            for folder in self.manifest.folders.get(table, [])
-            if buckets is None or _bucket_of(folder) in buckets
-        ]
+        return self.read_folders(table, self.folders(table, buckets))
+
+    def folders(self, table: str, buckets: Container[int] | None = None) -> list[str]:
+        """The folders of a table, or of some of its buckets, oldest first."""
+        listed = self.manifest.folders.get(table, [])
+        return [folder for folder in listed if buckets is None or _bucket_of(folder) in buckets]
+
+    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's ``folders``, and those that it has adopted."""
+        schema, own = self.schemas[table], [files.join(self.root, folder) for folder in folders]
         # Adopted data is read apart, as it may be laid out in partition folders.
         groups = [own, *[[path] for path in self.manifest.adopted.get(table, [])]]
         parts = [read_parquet(self.spark, schema, *paths) for paths in groups if paths]
@@ -180,17 +184,18 @@ class Transaction:
         return written
 
     def append_by_bucket(
-        self, table: str, rows: DataFrame, bucket: Column, replacing: Container[int] = ()
+        self, table: str, rows: DataFrame, bucket: Column, replacing: Sequence[str] = ()
     ) -> DataFrame:
         """``append`` with a folder for each whole number of ``bucket``, which can be read alone.
 
-        The earlier rows of the buckets in ``replacing`` leave the table.
+        The folders in ``replacing`` leave the table.
         """
         ledger, folder = self._ledger, self._new_folder(table)
         path, schema = files.join(ledger.root, folder), ledger.schemas[table]
         filed = rows.to(schema).withColumn("bucket", bucket).hint("rebalance", "bucket")
         filed.write.partitionBy("bucket").parquet(path)
-        kept = [it for it in self._draft.folders.get(table, []) if _bucket_of(it) not in replacing]
+        replaced = set(replacing)
+        kept = [it for it in self._draft.folders.get(table, []) if it not in replaced]
         written = [f"{folder}/{name}" for name in files.names_in(ledger.spark, path)]
         self._draft.folders[table] = kept + [it for it in written if _BUCKET in it]
         return read_parquet(rows.sparkSession, schema, path)
