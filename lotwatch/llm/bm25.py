@@ -18,10 +18,10 @@ QUERY_TERMS = 32
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 
 
-def term_counts(texts: Texts) -> tuple[Ragged, np.ndarray]:
-    """The distinct hashed terms of each text, and how often it has each."""
+def hashed_terms(texts: Texts) -> Ragged:
+    """The terms of each text in order, as numbers of ``TERM_BITS``."""
     words = texts.hashes(texts.words(ALPHANUMERIC))
-    return Ragged((words.values >> 64 - TERM_BITS).astype(np.int32), words.offsets).counted()
+    return Ragged((words.values >> 64 - TERM_BITS).astype(np.int32), words.offsets)
 
 
 def inverse_frequencies(holders: np.ndarray, documents: int) -> np.ndarray:
@@ -42,7 +42,7 @@ class ShardIndex:
     def build(
         cls, terms: Ragged, counts: np.ndarray, idf: np.ndarray, mean_length: float
     ) -> ShardIndex:
-        """Index the ``term_counts`` of a shard's documents."""
+        """Index the distinct terms of a shard's documents, given how often each has them."""
         damping = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * terms.sums(counts) / mean_length
         counts = counts.astype(np.float32)
         weights = counts + (_SATURATION * damping).astype(np.float32).repeat(terms.sizes)

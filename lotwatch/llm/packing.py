@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.llm.arrays import Ragged, mix, offsets_of
-from lotwatch.llm.bm25 import TERM_BITS, ShardIndex, inverse_frequencies, term_counts
-from lotwatch.llm.frames import attach, stage
+from lotwatch.llm.bm25 import TERM_BITS, ShardIndex, hashed_terms, inverse_frequencies
+from lotwatch.llm.frames import text_function
 from lotwatch.llm.texts import Texts, portions
 from lotwatch.llm.vocabulary import (
     SPLIT_PATTERN,
@@ -38,8 +38,12 @@ _ROUTES = 1 << 16
 #: What a document adds to its shard besides its text, so that empty texts fill shards too.
 _ROW_BYTES = 256
 _SEQUENCE_BITS = 32
-_CENSUS = "doc_id long, route int, bytes long, length long, terms array<int>, holders array<int>"
-_TERMS_PER_ROW = 1 << 14
+
+# The census is one vector of fixed size. It counts the documents that hold each term, the bytes on
+# each route, all documents and all their terms.
+_HOLDERS = slice(0, 1 << TERM_BITS)
+_ROUTE_BYTES = slice(_HOLDERS.stop, _HOLDERS.stop + _ROUTES)
+_DOCUMENTS, _TERMS, _COUNTERS = range(_ROUTE_BYTES.stop, _ROUTE_BYTES.stop + 3)
 
 
 def pack_documents(
@@ -64,15 +68,10 @@ def pack_documents(
         raise ValueError("window and shard_bytes must be positive")
     tokenizer = _Tokenizer(*read_tokenizer_json(tokenizer_path))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    census = stage(texts.mapInArrow(_take_census, _CENSUS), "term-census")
-    routed = census.where(F.col("route").isNotNull())
-    sizes = routed.groupBy("route").agg(
-        F.count("*").alias("rows"), F.sum("bytes").alias("bytes"), F.sum("length").alias("length")
-    )
-    routes = sizes.toArrow().sort_by("route")
-    rows, length = (int(routes[name].to_numpy().sum()) for name in ("rows", "length"))
-    mean_length = max(length, 1) / max(rows, 1)
-    idf = texts.sparkSession.sparkContext.broadcast(inverse_frequencies(_holders(census), rows))
+    census = _take_census(texts)
+    idf = inverse_frequencies(census[_HOLDERS], census[_DOCUMENTS])
+    idf = texts.sparkSession.sparkContext.broadcast(idf)
+    mean_length = max(census[_TERMS], 1) / max(census[_DOCUMENTS], 1)
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -94,7 +93,7 @@ def pack_documents(
             }
         )
 
-    sharded = _with_shards(texts, routed, routes, shard_bytes)
+    sharded = _with_shards(texts, census[_ROUTE_BYTES], shard_bytes)
     return sharded.groupBy("shard").applyInArrow(pack_shard, PIECES)
 
 
@@ -120,66 +119,47 @@ def fill_windows(index: ShardIndex, sizes: np.ndarray, window: int) -> Iterator[
         document = int(scores.argmax())
 
 
-def _take_census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per document with its route and size, then the task's number of holders per term."""
-    counts_type = pa.list_(pa.int32())
-    schema = pa.schema(
-        {"doc_id": pa.int64(), "route": pa.int32(), "bytes": pa.int64(), "length": pa.int64()}
-        | {"terms": counts_type, "holders": counts_type}
-    )
-
-    def rows(count: int, **columns: object) -> pa.RecordBatch:
-        absent = {field.name: pa.nulls(count, field.type) for field in schema}
-        return pa.RecordBatch.from_pydict(absent | columns, schema)
-
-    holders = np.zeros(1 << TERM_BITS, np.int32)
-    for batch in batches:
-        for portion in portions(batch["text"]):
-            texts = Texts(batch["text"][portion])
-            terms, counts = term_counts(texts)
-            np.add.at(holders, terms.values, np.int32(1))
-            least_term = np.append(terms.values, 0)[terms.offsets[:-1]] * (terms.sizes > 0)
-            yield rows(
-                len(texts),
-                doc_id=batch["doc_id"][portion],
-                route=mix(least_term) % _ROUTES,
-                bytes=np.diff(texts.offsets) + _ROW_BYTES,
-                length=terms.sums(counts),
-            )
-    seen = np.flatnonzero(holders)
-    for part in np.array_split(seen, len(seen) // _TERMS_PER_ROW + 1):
-        yield rows(1, terms=[part.astype(np.int32)], holders=[holders[part]])
-
-
-def _holders(census: DataFrame) -> np.ndarray:
-    """The number of documents that hold each of the ``2 ** TERM_BITS`` terms."""
-    totals = (
-        census.select(F.inline(F.arrays_zip("terms", "holders")))
-        .groupBy("terms")
-        .agg(F.sum("holders").alias("holders"))
-        .toArrow()
-    )
-    holders = np.zeros(1 << TERM_BITS, np.float32)
-    holders[totals["terms"].to_numpy()] = totals["holders"].to_numpy()
-    return holders
-
-
-def _with_shards(
-    texts: DataFrame, routed: DataFrame, routes: pa.Table, shard_bytes: int
-) -> DataFrame:
+def _take_census(texts: DataFrame) -> np.ndarray:
+    """All ``_COUNTERS`` over the whole corpus. Each task adds up its own before the shuffle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        census = np.zeros(_COUNTERS, np.int64)
+        for column in (batch["text"] for batch in batches):
+            for portion in (Texts(column[rows]) for rows in portions(column)):
+                terms, sizes = hashed_terms(portion), np.diff(portion.offsets) + _ROW_BYTES
+                np.add.at(census[_HOLDERS], terms.distinct().values, 1)
+                np.add.at(census[_ROUTE_BYTES], _routes(terms), sizes)
+                census[[_DOCUMENTS, _TERMS]] += len(terms), len(terms.values)
+        used = np.flatnonzero(census)
+        yield pa.record_batch({"counter": used, "amount": census[used]})
+
+    amounts = texts.select("text").mapInArrow(count, "counter long, amount long")
+    counters, totals = amounts.groupBy("counter").sum("amount").toArrow().columns
+    census = np.zeros(_COUNTERS, np.int64)
+    census[counters.to_numpy()] = totals.to_numpy()
+    return census
+
+
+def _routes(terms: Ragged) -> np.ndarray:
+    least, has_terms = np.zeros(len(terms), np.int64), terms.sizes > 0
+    least[has_terms] = np.minimum.reduceat(terms.values, terms.offsets[:-1][has_terms])
+    return (mix(least) % _ROUTES).view(np.int64)
+
+
+def _with_shards(texts: DataFrame, route_bytes: np.ndarray, shard_bytes: int) -> DataFrame:
     """Add ``shard``. A route that is too large for one shard is spread over as many as it needs."""
-    sizes = routes["bytes"].to_numpy()
-    layout = pa.table({"route": routes["route"], "first": offsets_of(sizes)[:-1], "size": sizes})
-    layout = texts.sparkSession.createDataFrame(layout)
-    route_of = routed.groupBy("doc_id").agg(F.min("route").alias("route"))
-    texts = attach(texts, route_of, {"doc_id": F.col("doc_id")}, lambda it: {"route": it["route"]})
+    firsts = offsets_of(route_bytes)[:-1]
+    layout = pa.table({"route": np.arange(_ROUTES), "first": firsts, "size": route_bytes})
+    layout = texts.sparkSession.createDataFrame(layout.filter(route_bytes > 0))
+    route = text_function(lambda portion: _routes(hashed_terms(portion)), "long")("text")
+    # An outer join, because for an inner one Spark would compute the route again to filter nulls.
+    routed = texts.withColumn("route", route).join(F.broadcast(layout), "route", "left")
     place = F.col("first") + F.pmod(F.xxhash64("doc_id", "text"), F.col("size"))
-    shard = F.floor(place / shard_bytes).alias("shard")
-    return texts.join(F.broadcast(layout), "route").select(shard, "doc_id", "text")
+    return routed.select(F.floor(place / shard_bytes).alias("shard"), "doc_id", "text")
 
 
 def _shard_terms(column: pa.Array) -> tuple[Ragged, np.ndarray]:
-    parts, counts = zip(*(term_counts(Texts(column[rows])) for rows in portions(column)))
+    parts, counts = zip(*(hashed_terms(Texts(column[rows])).counted() for rows in portions(column)))
     offsets = offsets_of(np.concatenate([part.sizes for part in parts]))
     return Ragged(np.concatenate([part.values for part in parts]), offsets), np.concatenate(counts)
 

@@ -66,7 +66,7 @@ def test_the_index_scores_as_the_bm25_formula_does():
     draw = random.Random(4)
     vocabulary = words(draw, 25)
     texts = [draw.choices(vocabulary, k=draw.randint(0, 20)) for _ in range(30)]
-    terms, counts = bm25.term_counts(Texts.of(list(map(" ".join, texts))))
+    terms, counts = bm25.hashed_terms(Texts.of(list(map(" ".join, texts)))).counted()
     idf = bm25.inverse_frequencies(np.bincount(terms.values), len(texts))
     index = bm25.ShardIndex.build(terms, counts, idf, mean_length=10)
     holders = Counter(word for text in texts for word in set(text))
