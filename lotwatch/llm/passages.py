@@ -16,7 +16,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -207,9 +207,16 @@ def _repeats_among_leftovers(aligned: DataFrame, min_words: int) -> DataFrame:
     runs = aligned.select("doc_id", "text_hash", F.inline("leftovers"))
     ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     sources = stage(runs.groupBy("run").agg(*ends).where("source_id < last_id"), "shared-runs")
-    passage = F.struct("start", F.col("start") + min_words, "source_id", F.lit(1.0))
-    repeats = runs.join(broadcast_if_small(sources), "run").where("source_id < doc_id")
-    return repeats.select("doc_id", "text_hash", F.array(passage).cast(PASSAGES)[0])
+    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("start")
+    passage = F.struct(F.min("start"), F.max("start") + min_words, F.min("source_id"), F.lit(1.0))
+    return (
+        runs.join(broadcast_if_small(sources), "run")
+        .where("source_id < doc_id")
+        .withColumn("streak", F.col("start") - F.row_number().over(in_order))
+        .groupBy("doc_id", "text_hash", "streak")
+        .agg(F.array(passage).cast(PASSAGES)[0])
+        .drop("streak")
+    )
 
 
 def _cut(texts: Texts, found: pa.Array) -> list[list[tuple]]:
