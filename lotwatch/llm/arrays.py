@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -64,6 +65,12 @@ class Ragged:
         sizes = pc.list_value_length(column).to_numpy()
         return cls(pc.list_flatten(column).to_numpy(), offsets_of(sizes))
 
+    @classmethod
+    def joined(cls, parts: Sequence[Ragged]) -> Ragged:
+        """The rows of one or more parts, one part after the other."""
+        sizes = np.concatenate([part.sizes for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(sizes))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -21,12 +21,22 @@ _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the hot keys of every join, also where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session says otherwise.
+
+    By default a batch of texts takes up to 64 MB, several times over and outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 << 20))
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that outlives any executor."""
+    limit_batches(rows.sparkSession)
     conf = rows.sparkSession.conf
     before = {name: conf.get(name, None) for name in _WHILE_STAGING}
     try:
@@ -72,6 +82,7 @@ def text_function(
     compute: Callable[..., object], returns: str, portion_bytes: int = PORTION_BYTES
 ) -> Callable[..., Column]:
     """A column function from ``compute(texts, *other_columns)``, which gives a value per text."""
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

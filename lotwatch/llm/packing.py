@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.llm.arrays import Ragged, mix, offsets_of
 from lotwatch.llm.bm25 import TERM_BITS, ShardIndex, hashed_terms, inverse_frequencies
-from lotwatch.llm.frames import text_function
+from lotwatch.llm.frames import limit_batches, text_function
 from lotwatch.llm.texts import Texts, portions
 from lotwatch.llm.vocabulary import (
     SPLIT_PATTERN,
@@ -38,6 +38,8 @@ _ROUTES = 1 << 16
 #: What a document adds to its shard besides its text, so that empty texts fill shards too.
 _ROW_BYTES = 256
 _SEQUENCE_BITS = 32
+_ENCODE_BYTES = 3 << 20
+_PIECES_PER_BATCH = 256
 
 # The census is one vector of fixed size. It counts the documents that hold each term, the bytes on
 # each route, all documents and all their terms.
@@ -68,6 +70,7 @@ def pack_documents(
         raise ValueError("window and shard_bytes must be positive")
     tokenizer = _Tokenizer(*read_tokenizer_json(tokenizer_path))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    limit_batches(texts.sparkSession)
     census = _take_census(texts)
     idf = inverse_frequencies(census[_HOLDERS], census[_DOCUMENTS])
     idf = texts.sparkSession.sparkContext.broadcast(idf)
@@ -76,22 +79,13 @@ def pack_documents(
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         column = shard["text"].combine_chunks()
-        index = ShardIndex.build(*_shard_terms(column), idf.value, mean_length)
-        ids = tokenizer.encode(Texts(column), separator_id)
-        row, start, length = np.array(list(fill_windows(index, ids.sizes, window))).T
-        stream = Ragged(np.concatenate([ids[it] for it in row[start == 0]]), offsets_of(length))
-        sequence, offset = np.divmod(stream.offsets[:-1], window)
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(row),
-                "start": start,
-                "length": length,
-                "ids": stream.to_binary(),
-                "doc_tokens": ids.sizes[row],
-                "sequence_id": (key[0].as_py() << _SEQUENCE_BITS) + sequence,
-                "offset": offset,
-            }
-        )
+        ids = tokenizer.encode(column, separator_id)
+        terms = Ragged.joined([hashed_terms(Texts(column[rows])) for rows in portions(column)])
+        index = ShardIndex.build(*terms.counted(), idf.value, mean_length)
+        pieces = np.array(list(fill_windows(index, ids.sizes, window)))
+        # Workers are reused, and would otherwise keep their largest shard's memory for good.
+        pa.default_memory_pool().release_unused()
+        return _as_table(pieces, shard["doc_id"], ids, key[0].as_py() << _SEQUENCE_BITS, window)
 
     sharded = _with_shards(texts, census[_ROUTE_BYTES], shard_bytes)
     return sharded.groupBy("shard").applyInArrow(pack_shard, PIECES)
@@ -131,7 +125,7 @@ def _take_census(texts: DataFrame) -> np.ndarray:
                 np.add.at(census[_ROUTE_BYTES], _routes(terms), sizes)
                 census[[_DOCUMENTS, _TERMS]] += len(terms), len(terms.values)
         used = np.flatnonzero(census)
-        yield pa.record_batch({"counter": used, "amount": census[used]})
+        yield from pa.table({"counter": used, "amount": census[used]}).to_batches(1 << 16)
 
     amounts = texts.select("text").mapInArrow(count, "counter long, amount long")
     counters, totals = amounts.groupBy("counter").sum("amount").toArrow().columns
@@ -158,10 +152,22 @@ def _with_shards(texts: DataFrame, route_bytes: np.ndarray, shard_bytes: int) ->
     return routed.select(F.floor(place / shard_bytes).alias("shard"), "doc_id", "text")
 
 
-def _shard_terms(column: pa.Array) -> tuple[Ragged, np.ndarray]:
-    parts, counts = zip(*(hashed_terms(Texts(column[rows])).counted() for rows in portions(column)))
-    offsets = offsets_of(np.concatenate([part.sizes for part in parts]))
-    return Ragged(np.concatenate([part.values for part in parts]), offsets), np.concatenate(counts)
+def _as_table(
+    pieces: np.ndarray, doc_ids: pa.ChunkedArray, ids: Ragged, first_sequence: int, window: int
+) -> pa.Table:
+    row, start, length = pieces.T
+    stream = Ragged(np.concatenate([ids[it] for it in row[start == 0]]), offsets_of(length))
+    sequence, offset = np.divmod(stream.offsets[:-1], window)
+    columns = {
+        "doc_id": doc_ids.take(row),
+        "start": start,
+        "length": length,
+        "ids": stream.to_binary(),
+        "doc_tokens": ids.sizes[row],
+        "sequence_id": first_sequence + sequence,
+        "offset": offset,
+    }
+    return pa.Table.from_batches(pa.table(columns).to_batches(_PIECES_PER_BATCH))
 
 
 class _Tokenizer:
@@ -185,8 +191,9 @@ class _Tokenizer:
             "packing", pat_str=self._PATTERN, mergeable_ranks=ranks, special_tokens=self._special
         )
 
-    def encode(self, texts: Texts, separator_id: int) -> Ragged:
-        ids = encode_by_distinct_words(texts, self._encode_words)
+    def encode(self, column: pa.Array, separator_id: int) -> Ragged:
+        parts = (Texts(column[rows]) for rows in portions(column, _ENCODE_BYTES))
+        ids = Ragged.joined([encode_by_distinct_words(part, self._encode_words) for part in parts])
         separated = np.insert(ids.values, ids.offsets[1:], separator_id)
         return Ragged(separated, offsets_of(ids.sizes + 1))
 

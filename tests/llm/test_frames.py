@@ -2,7 +2,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from lotwatch.llm.frames import stage
+from lotwatch.llm.frames import limit_batches, stage
 
 
 def test_staging_leaves_neither_shuffle_files_nor_changed_settings(spark):
@@ -11,6 +11,7 @@ def test_staging_leaves_neither_shuffle_files_nor_changed_settings(spark):
         folders = [Path(folder.getPath()) for folder in disks.localDirs()]
         return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
 
+    limit_batches(spark)
     files, settings = shuffle_files(), spark.conf.getAll
     staged = stage(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), "counts")
     assert len(staged.collect()) == 7
