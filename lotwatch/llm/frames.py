@@ -72,10 +72,13 @@ def attach(
 
     ``match`` is the row of ``table`` whose columns equal ``keys``, as a struct, or null.
     """
-    name = f"match_{uuid.uuid4().hex}"
-    packed = broadcast_if_small(table.select(F.struct("*").alias(name)))
-    equal = [F.col(name)[key].eqNullSafe(value) for key, value in keys.items()]
-    return rows.join(packed, equal, "left").withColumns(dict(columns(F.col(name)))).drop(name)
+    key, match = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "match"))
+    # With the keys computed first, a text that the caller does not keep is never shuffled.
+    keyed = rows.withColumn(key, F.struct(*(value.alias(name) for name, value in keys.items())))
+    packed = broadcast_if_small(table.select(F.struct("*").alias(match)))
+    equal = [F.col(key)[name].eqNullSafe(F.col(match)[name]) for name in keys]
+    joined = keyed.join(packed, equal, "left")
+    return joined.withColumns(dict(columns(F.col(match)))).drop(key, match)
 
 
 def text_function(
