@@ -43,8 +43,8 @@ _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
 # The format demands an unknown piece and forbids an empty one. No byte is spelled with a space, so
 # no text can match these two.
 _UNKNOWN_PIECE, _EMPTY_PIECE = "<unknown token>", "<empty token>"
-#: The more text is encoded together, the more of its words are repeats.
-_ENCODE_BYTES = 8 << 20
+#: Encoding more text together finds more repeated words, but takes more memory.
+_ENCODE_BYTES = 2 << 20
 
 
 def serialize_model(tokens: Sequence[bytes]) -> bytes:
