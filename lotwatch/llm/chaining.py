@@ -5,16 +5,19 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-#: The most words without a shared seed that a chain crosses, or that its ends are extended by.
+#: The most words without a shared seed that a chain crosses.
 MAX_GAP = 48
 #: What a chain pays for each word that it skips in either text; a word that it covers earns 1.
 GAP_COST = 0.05
 
+#: Scores are compared to so many decimals, so that rounding errors decide no tie.
+_DECIMALS = 6
+
 
 class Match(NamedTuple):
     """A stretch of a text that lies word by word against a stretch of its source."""
@@ -107,12 +110,75 @@ def chains(matches: Sequence[Match], bonus: int) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def align(words: np.ndarray, source: np.ndarray, chain: Sequence[Match]) -> Iterator[Match]:
+def most_edits(min_words: int, min_identity: float) -> int:
+    """A bound on the edits in a passage of the least length."""
+    return math.ceil(min_words * (1 - min_identity) / min_identity)
+
+
+def may_hold_passage(words: list, source: list, min_words: int, min_identity: float) -> bool:
+    """Whether some stretch would be a passage if the order of the source's words did not count."""
+    is_known = np.frombuffer(bytes([0, *map(set(source).__contains__, words)]), np.uint8)
+    level = np.cumsum(is_known - min_identity)
+    return bool((level[min_words:] > np.minimum.accumulate(level)[:-min_words]).any())
+
+
+def equal_runs(
+    words: list, source: list, min_identity: float, patience: float = math.inf
+) -> list[Match]:
+    """The runs of equal words on the way of fewest edits from the start of two texts to their end.
+
+    With a ``patience`` the end is free: ways are followed until they fall so many edits behind the
+    best one, and that with the most equal words is taken. This is Ukkonen's search by diagonals.
+    """
+    worth, is_free = (1 - min_identity) / min_identity, patience < math.inf
+    size, source_size = len(words), len(source)
+    wave, edits, top, best = {0: (0, 0, ())}, 0, 0.0, (0, ())
+    while wave:
+        following: dict[int, tuple] = {}
+        for shift, (start, equal, trail) in wave.items():
+            at, stop = start, min(size, source_size - shift)
+            while at < stop and words[at] == source[at + shift]:
+                at += 1
+            if at > start:
+                equal, trail = equal + at - start, (Match(start, start + shift, at - start), trail)
+                top = max(top, equal * worth - edits)
+                if equal > best[0]:
+                    best = equal, trail
+            if not is_free and at == size == source_size - shift:
+                best, following = (equal, trail), {}
+                break
+            if at > stop or (is_free and at == stop) or top - equal * worth + edits >= patience:
+                continue
+            for to, reached in ((shift, at + 1), (shift - 1, at + 1), (shift + 1, at)):
+                if to not in following or (reached, equal) > following[to]:
+                    following[to] = reached, equal, trail
+        wave, edits = following, edits + 1
+    runs, trail = [], best[1]
+    while trail:
+        run, trail = trail
+        runs.append(run)
+    return runs[::-1]
+
+
+def align(
+    words: np.ndarray,
+    source: np.ndarray,
+    chain: Sequence[Match],
+    min_identity: float,
+    patience: int,
+) -> Iterator[Match]:
     """The runs of equal words along a chain, in its gaps and beyond its ends, in order."""
-    at, source_at = max(chain[0].start - MAX_GAP, 0), max(chain[0].source_start - MAX_GAP, 0)
-    for match in [*chain, Match(chain[-1].end + MAX_GAP, chain[-1].source_end + MAX_GAP, 0)]:
+
+    def extended(own: np.ndarray, other: np.ndarray) -> list[Match]:
+        own = own[: 2 * (len(other) + patience)]
+        return equal_runs(own.tolist(), other.tolist(), min_identity, patience)
+
+    at, source_at, _ = chain[0]
+    for run in reversed(extended(words[:at][::-1], source[:source_at][::-1])):
+        yield Match(at - run.end, source_at - run.source_end, run.length)
+    for match in chain:
         gap = words[at : match.start].tolist(), source[source_at : match.source_start].tolist()
-        for left, right, size in SequenceMatcher(None, *gap).get_matching_blocks()[:-1]:
+        for left, right, size in equal_runs(*gap, min_identity):
             yield Match(at + left, source_at + right, size)
         length = min(match.length, len(words) - match.start, len(source) - match.source_start)
         if length > 0:
@@ -122,31 +188,77 @@ def align(words: np.ndarray, source: np.ndarray, chain: Sequence[Match]) -> Iter
             for first, last in zip(edges[::2], edges[1::2]):
                 yield Match(match.start + first, match.source_start + first, last - first)
         at, source_at = match.end, match.source_end
+    for left, right, size in extended(words[at:], source[source_at:]):
+        yield Match(at + left, source_at + right, size)
+
+
+def best_passages(runs: Sequence[Match], min_words: int, min_identity: float) -> Iterator[Passage]:
+    """The best stretches of an alignment that are passages, until none is left between them."""
+    edits = [0, *(run.gap_to(later) for run, later in pairwise(runs))]
+    found = [
+        (first, last)
+        for first, last in _maximal_stretches(runs, edits, min_identity)
+        if runs[last].end - runs[first].start >= min_words
+    ]
+    # A passage with edits near its ends may be long enough only with runs that lower its score.
+    gains = [(1 - min_identity) * run.length for run in runs]
+    highs = list(accumulate(gain - min_identity * count for gain, count in zip(gains, edits)))
+    edges = [-1, *(edge for stretch in found for edge in stretch), len(runs)]
+    between = list(zip(edges[::2], edges[1::2]))
+    while between:
+        before, after = between.pop()
+        first, lowest, options = before + 1, (math.inf, 0), []
+        for last in range(before + 1, after):
+            while first <= last and runs[last].end - runs[first].start >= min_words:
+                lowest = min(lowest, (round(highs[first] - gains[first], _DECIMALS), first))
+                first += 1
+            if (score := round(highs[last] - lowest[0], _DECIMALS)) > 0:
+                options.append((score, last - lowest[1], lowest[1], last))
+        if options:
+            *_, first, last = max(options)
+            found.append((first, last))
+            between += [(before, first), (last, after)]
+    equal_before = [0, *accumulate(run.length for run in runs)]
+    edits_up_to = list(accumulate(edits))
+
+    def identity(first: int, last: int) -> float:
+        equal = equal_before[last + 1] - equal_before[first]
+        return equal / (equal + edits_up_to[last] - edits_up_to[first])
+
+    # A run that is longer than the gap before it is no chance match, and goes with the passage.
+    for first, last in sorted(found):
+        while first and runs[first - 1].length > edits[first]:
+            if identity(first - 1, last) <= min_identity:
+                break
+            first -= 1
+        while last + 1 < len(runs) and runs[last + 1].length > edits[last + 1]:
+            if identity(first, last + 1) <= min_identity:
+                break
+            last += 1
+        yield Passage(runs[first].start, runs[last].end, identity(first, last))
 
 
-def best_passages(runs: Sequence[Match], min_identity: float) -> Iterator[Passage]:
-    """The maximal stretches of an alignment in which equal words outweigh edits.
+def _maximal_stretches(
+    runs: Sequence[Match], edits: Sequence[int], min_identity: float
+) -> list[tuple[int, int]]:
+    """The first and last run of the maximal stretches in which equal words outweigh edits.
 
     An edit weighs so much that such a stretch has more than ``min_identity``. This is Ruzzo and
     Tompa's search for all maximal scoring subsequences.
     """
-    settled, stretches = [], []
-    level, edits = 0.0, [0, *(run.gap_to(later) for run, later in zip(runs, runs[1:]))]
+    settled, stretches, level = [], [], 0.0
     for last, run in enumerate(runs):
-        low, first = level - min_identity * edits[last], last
-        level = low + (1 - min_identity) * run.length
-        if stretches and low <= stretches[0][0]:
+        low, first = round(level - min_identity * edits[last], _DECIMALS), last
+        level = round(low + (1 - min_identity) * run.length, _DECIMALS)
+        if stretches and low < stretches[0][0]:
             settled += stretches
             stretches = []
         for place in reversed(range(len(stretches))):
             earlier_low, earlier_high, earlier_first, _ = stretches[place]
-            if earlier_low < low:
-                if earlier_high >= level:
+            if earlier_low <= low:
+                if earlier_high > level:
                     break
                 low, first = earlier_low, earlier_first
                 del stretches[place:]
         stretches.append((low, level, first, last))
-    for _, _, first, last in settled + stretches:
-        equal = sum(run.length for run in runs[first : last + 1])
-        identity = equal / (equal + sum(edits[first + 1 : last + 1]))
-        yield Passage(runs[first].start, runs[last].end, identity)
+    return [(first, last) for _, _, first, last in settled + stretches]

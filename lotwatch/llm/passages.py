@@ -2,7 +2,8 @@
 
 1. Every seed is joined with its first occurrence in the corpus alone, so a passage that a million
    documents share costs a million matches and not a million squared.
-2. Where a document has a long region of matches, those with each source are chained.
+2. Seeds are so dense that a passage shares several with its source, wherever its edits lie. Where a
+   document has that many matches, those with each source are chained, be it a single one.
 3. Each chain is aligned with an excerpt of its source, which gives the passage's exact ends.
 4. The seeds of a passage may all occur first in documents that hold only bits of it. So what is
    left of the regions is compared once more, by every run of a passage's least length.
@@ -10,19 +11,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotwatch.llm.arrays import Ragged, offsets_of
-from lotwatch.llm.chaining import MAX_GAP, Match, align, best_passages, chains
+from lotwatch.llm.chaining import (
+    MAX_GAP,
+    Match,
+    align,
+    best_passages,
+    chains,
+    may_hold_passage,
+    most_edits,
+)
 from lotwatch.llm.frames import (
     attach,
     document_keys,
@@ -31,17 +37,18 @@ from lotwatch.llm.frames import (
     stage,
     text_function,
 )
-from lotwatch.llm.seeds import SEED_WINDOW, SEED_WORDS, find_seeds, join_spans
+from lotwatch.llm.parcels import PARCELS, map_buckets, to_parcels
+from lotwatch.llm.seeds import Seeding, find_seeds, join_spans, seeding_for
 from lotwatch.llm.texts import Texts, shingle_hashes
 from lotwatch.skew import broadcast_if_small, narrowed
 
 PASSAGES = "array<struct<start: long, end: long, source_id: long, identity: double>>"
 
-#: Equal runs of this many words are sure to share a seed.
-_SHORTEST_PASSAGE = SEED_WORDS + SEED_WINDOW - 1
-_CHAIN = (
-    "doc_id long, source_id long, matches array<array<long>>, region array<long>, "
-    "excerpt_start int, excerpt_words int"
+_SHORTEST_PASSAGE = 13
+#: Seeds are sent off for so many bytes of text at a time, and matched for so many.
+_PARCEL_BYTES, _BUCKET_BYTES = 2 << 20, 6 << 20
+_CHAIN = pa.schema(
+    {"doc_id": pa.int64(), "source_id": pa.int64(), "matches": pa.list_(pa.list_(pa.int64()))}
 )
 
 
@@ -61,7 +68,7 @@ def remove_repeated_passages(
     if min_words < _SHORTEST_PASSAGE or not 0.5 <= min_identity < 1:
         raise ValueError(f"min_words must be {_SHORTEST_PASSAGE} or more, min_identity in [0.5, 1)")
     texts = identified_texts(documents)
-    chained = _chains(_anchors(texts, min_words), min_words)
+    chained = _seed_chains(texts, seeding_for(min_words, min_identity), min_words)
     aligned = _align(texts, chained, min_words, min_identity)
     found = (
         aligned.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
@@ -83,77 +90,101 @@ def remove_repeated_passages(
     return attach(documents, stage(found, "passages"), document_keys(), columns)
 
 
-def _anchors(texts: DataFrame, min_words: int) -> DataFrame:
-    """Per document, each of its seeds that an earlier one has, with its first occurrence."""
+def _seed_chains(texts: DataFrame, seeding: Seeding, min_words: int) -> DataFrame:
+    """The chains in every region that shares enough seeds with earlier documents for a passage."""
+    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES + 1
 
     def seeds_of(batch: Texts, rows: pa.RecordBatch) -> dict:
-        found = find_seeds(batch.hashes(), streak_gap=min_words)
-        return {"doc_id": rows["doc_id"].to_numpy()[found.pop("row")], **found}
-
-    columns = "doc_id long, seed long, position long, reach long, is_first boolean"
-    seeds = map_texts(texts, seeds_of, columns)
-    sources = (
-        seeds.where("is_first")
-        .groupBy("seed")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("position", "doc_id").alias("source_position"),
-            F.max("doc_id").alias("last_id"),
-        )
-    )
-    sources = stage(sources.where("source_id < last_id").drop("last_id"), "shared-seeds")
-    anchor = F.struct("position", "reach", "source_id", "source_position")
-    return (
-        seeds.join(sources.hint("shuffle_hash"), "seed")
-        .where("source_id < doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_set(anchor).alias("anchors"))
-    )
-
+        words, ids = batch.hashes(), rows["doc_id"].to_numpy()
+        found = (find_seeds(words, width, seeding.window, min_words) for width in seeding.widths)
+        tables = [[it["seed"], ids[it["row"]], it["position"], it["reach"]] for it in found]
+        return to_parcels(np.concatenate(tables, axis=1), buckets)
+
+    def anchors_of(seeds: np.ndarray) -> pa.Table:
+        return pa.table(to_parcels(_anchors(seeds), buckets))
+
+    def chains_of(anchors: np.ndarray) -> pa.Table:
+        ids, _, start, _, reach = anchors
+        *_, region = join_spans([ids], start, start + reach, max(MAX_GAP, min_words))
+        is_suspect = np.bincount(region, reach)[region] >= seeding.least_shared
+        return _chains(anchors[:, is_suspect], seeding.width)
+
+    seeds = map_texts(texts, seeds_of, PARCELS, _PARCEL_BYTES)
+    anchors = map_buckets(seeds, buckets, 4, anchors_of, PARCELS)
+    return stage(map_buckets(anchors, buckets, 5, chains_of, from_arrow_schema(_CHAIN)), "chains")
+
+
+def _anchors(seeds: np.ndarray) -> np.ndarray:
+    """Each seed that an earlier document has: id, source id, position, shift to there and reach."""
+    order = np.argsort(seeds[0])
+    is_new = np.append(True, np.diff(seeds[0, order]) != 0)
+    is_shared = ~(is_new & np.roll(is_new, -1))
+    order, is_new = order[is_shared], is_new[is_shared]
+    ids, position, reach = seeds[1:].take(order, axis=1)
+    heads, group = np.flatnonzero(is_new), np.cumsum(is_new) - 1
+    source = np.minimum.reduceat(ids, heads)[group]
+    in_source = np.where(ids == source, position, np.iinfo(np.int64).max)
+    shift = np.minimum.reduceat(in_source, heads)[group] - position
+    later = np.flatnonzero(source < ids)
+    # In the order of the texts they compress better.
+    later = later[np.argsort(order[later])]
+    return np.stack([column[later] for column in (ids, source, position, shift, reach)])
+
+
+def _chains(anchors: np.ndarray, width: int) -> pa.Table:
+    """The chains that the anchors of each document form with each of its sources."""
+    ids, source, start, shift, reach = anchors
+    # Neighbouring anchors on one diagonal enter the chaining as a single match.
+    heads, ends, _ = join_spans([ids, source, shift], start, start + reach, width)
+    start = start[heads]
+    table = np.column_stack([ids[heads], source[heads], start, start + shift[heads], ends - start])
+    found = [
+        (*pair, list(map(list, chain)))
+        for pair, rows in groupby(table.tolist(), lambda row: row[:2])
+        for chain in chains([Match(*row[2:]) for row in rows], bonus=width - 1)
+    ]
+    return pa.table(pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_CHAIN))))
+
+
+def _with_chains(texts: DataFrame, chained: DataFrame, key: str) -> DataFrame:
+    """The texts whose id is in the column ``key``, each with those rows as its ``chains``."""
+    ids = chained.select(F.col(key).alias("doc_id")).distinct()
+    involved = narrowed(texts, "doc_id", ids).join(broadcast_if_small(ids), "doc_id", "semi")
+    gathered = F.collect_set(F.struct(*chained.drop(key).columns)).alias("chains")
+    per_text = chained.repartition(key).groupBy(key).agg(gathered).toDF("doc_id", "chains")
+    return involved.join(per_text.hint("merge"), "doc_id")
+
+
+def _with_excerpts(texts: DataFrame, chained: DataFrame, margin: int) -> DataFrame:
+    """Add to each chain an ``excerpt`` of its source, with ``margin`` words on either side."""
+
+    def excerpts_of(batch: Texts, rows: pa.RecordBatch) -> dict:
+        doc_ids, matches = rows["chains"].flatten().flatten()
+        row = np.arange(len(batch)).repeat(rows["chains"].value_lengths())
+        _, source_start, length = matches.flatten().flatten().to_numpy().reshape(-1, 3).T
+        edges, words = offsets_of(matches.value_lengths()), batch.words()
+        first = np.maximum(source_start[edges[:-1]] - margin, 0)
+        end = (source_start + length)[edges[1:] - 1] + margin
+        end = np.minimum(end, np.diff(words.offsets)[row])
+        spans = zip(first + words.offsets[row], end + words.offsets[row])
+        excerpts = [
+            batch.data[words.starts[start] : words.ends[stop - 1]] if start < stop else b""
+            for start, stop in spans
+        ]
+        keys = {"doc_id": doc_ids, "source_id": rows["doc_id"].take(row), "matches": matches}
+        return {**keys, "excerpt_start": first, "excerpt": excerpts}
 
-def _chains(anchored: DataFrame, min_words: int) -> DataFrame:
-    """The chains in every region of anchors that is long enough to be part of a passage."""
-    schema = to_arrow_schema(DataType.fromDDL(_CHAIN))
-    # The outermost seeds of an exact passage lie less than a window from its ends.
-    least_region = min(min_words // 2, min_words - 2 * (SEED_WINDOW - 1)) - (SEED_WORDS - 1)
-
-    def chains_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        ids = batch["doc_id"].take(pc.list_parent_indices(batch["anchors"])).to_numpy()
-        start, reach, source, source_start = map(np.asarray, batch["anchors"].flatten().flatten())
-        firsts, ends, region = join_spans([ids], start, start + reach, MAX_GAP)
-        bounds = np.column_stack([start[firsts], ends])[region]
-        # Neighbouring anchors on one diagonal enter the chaining as a single match.
-        keys = [region, source, start - source_start]
-        heads, ends, _ = join_spans(keys, start, start + reach, 2 * SEED_WINDOW)
-        table = np.column_stack([ids, source, bounds, start, source_start])[heads]
-        table = np.column_stack([table, ends - start[heads]])
-        table = table[np.diff(bounds[heads]).ravel() >= least_region]
-        for (doc_id, source_id, *span), rows in groupby(table.tolist(), lambda row: row[:4]):
-            for chain in chains([Match(*row[4:]) for row in rows], bonus=SEED_WORDS - 1):
-                first = max(chain[0].source_start - MAX_GAP, 0)
-                matches = [[at, source_at - first, length] for at, source_at, length in chain]
-                excerpt_words = chain[-1].source_end + MAX_GAP - first
-                yield doc_id, source_id, matches, span, first, excerpt_words
-
-    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.array(list(chains_of(batch)), pa.struct(schema))
-            yield pa.RecordBatch.from_struct_array(rows)
-
-    return stage(anchored.mapInArrow(on_batches, _CHAIN), "chains")
+    columns = (
+        "doc_id long, source_id long, matches array<array<long>>, "
+        "excerpt_start long, excerpt binary"
+    )
+    sources = _with_chains(texts, chained, "source_id")
+    return stage(map_texts(sources, excerpts_of, columns), "excerpts")
 
 
 def _align(texts: DataFrame, chained: DataFrame, min_words: int, min_identity: float) -> DataFrame:
     """Per document: its ``passages``, and the ``leftovers`` of its regions that are as long."""
-    ids = chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-    involved = narrowed(texts, "doc_id", ids).join(broadcast_if_small(ids), "doc_id", "semi")
-    involved = stage(involved.distinct(), "involved-texts")
-    words = F.regexp_extract_all("source", F.lit(r"\S+"), 0)
-    excerpt = F.array_join(F.slice(words, F.col("excerpt_start") + 1, F.col("excerpt_words")), " ")
-    chain = F.struct("source_id", "matches", "region", excerpt.alias("excerpt"))
-    excerpts = chained.join(involved.toDF("source_id", "source"), "source_id")
-    per_document = excerpts.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
-    suspects = involved.withColumns(document_keys())
+    excerpts = _with_excerpts(texts, chained, min_words + most_edits(min_words, min_identity))
 
     def passages_of(batch: Texts, rows: pa.RecordBatch) -> dict:
         *fields, excerpt_texts = rows["chains"].flatten().flatten()
@@ -171,26 +202,34 @@ def _align(texts: DataFrame, chained: DataFrame, min_words: int, min_identity: f
         f"doc_id long, text_hash long, passages {PASSAGES}, "
         "leftovers array<struct<start: long, run: long>>"
     )
-    return stage(map_texts(suspects.join(per_document, "doc_id"), passages_of, columns), "aligned")
+    suspects = _with_chains(texts, excerpts, "doc_id").withColumns(document_keys())
+    return stage(map_texts(suspects, passages_of, columns), "aligned")
 
 
 def _passages(
     words: np.ndarray, chained: list[tuple], excerpts: Ragged, min_words: int, min_identity: float
 ) -> tuple[list[tuple], np.ndarray]:
     """One document's passages, and which words of its regions are in none of them."""
-    is_left, found = np.zeros(len(words), bool), []
-    for _, _, (start, end), _ in chained:
-        is_left[max(start - SEED_WINDOW, 0) : end + _SHORTEST_PASSAGE] = True
+    is_suspect, is_cut, found = np.zeros(len(words), bool), np.zeros(len(words), bool), []
+    width, window, _ = seeding_for(min_words, min_identity)
+    patience = most_edits(min_words, min_identity)
     longest_first = sorted(chained, key=lambda it: (-sum(match[2] for match in it[1]), it[:2]))
-    for source_id, matches, _, excerpt in longest_first:
-        chain = [Match(*match) for match in matches]
-        if not is_left[chain[0].start : chain[-1].end].any():
+    for source_id, matches, first, excerpt in longest_first:
+        chain = [Match(at, source_at - first, length) for at, source_at, length in matches]
+        start, end, source = chain[0].start, chain[-1].end, excerpts[excerpt]
+        nearby = slice(max(start - min_words - patience, 0), end + min_words + patience)
+        is_suspect[max(start - window, 0) : end + window + width] = True
+        # Where texts share an id, a chain may be that of another, longer one.
+        if is_cut[nearby].all() or start >= len(words) or chain[0].source_start >= len(source):
+            continue
+        if not may_hold_passage(words[nearby].tolist(), source.tolist(), min_words, min_identity):
             continue
-        for passage in best_passages(list(align(words, excerpts[excerpt], chain)), min_identity):
-            if passage.end - passage.start >= min_words:
+        runs = list(align(words, source, chain, min_identity, patience))
+        for passage in best_passages(runs, min_words, min_identity):
+            if not is_cut[passage.start : passage.end].all():
                 found.append((passage.start, passage.end, source_id, passage.identity))
-                is_left[passage.start : passage.end] = False
-    return found, is_left
+                is_cut[passage.start : passage.end] = True
+    return found, is_suspect & ~is_cut
 
 
 def _runs_within(words: np.ndarray, allowed: np.ndarray, length: int) -> list[tuple[int, int]]:

@@ -2,14 +2,49 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+from functools import cache
+from typing import NamedTuple
+
 import numpy as np
 
 from lotwatch.llm.arrays import Ragged, ranges
 from lotwatch.llm.texts import shingle_hashes
 
-SEED_WORDS = 6
-#: Of so many consecutive k-mers, the one with the least hash is a seed.
-SEED_WINDOW = 8
+#: Shorter seeds mostly meet by chance, and longer ones are hardly more telling.
+_TELLING_WORDS, _AMPLE_WORDS = 4, 6
+
+
+class Seeding(NamedTuple):
+    """Of ``window`` consecutive k-mers of ``width`` words, the one with the least hash is a seed.
+
+    A passage shares ``least_shared`` or more of them with its source.
+    """
+
+    width: int
+    window: int
+    least_shared: int
+
+    @property
+    def widths(self) -> list[int]:
+        """The lengths of all seeds. Very short ones are backed by telling ones."""
+        return sorted({self.width, max(self.width, _TELLING_WORDS)})
+
+
+@cache
+def seeding_for(min_words: int, min_identity: float) -> Seeding:
+    """Seeds that no passage escapes: ``n`` edits leave its equal words in ``n + 1`` runs."""
+    identity = Fraction(str(min_identity))
+    worst = [
+        (max(min_words - edits, edits * identity // (1 - identity) + 1), edits + 1)
+        for edits in range(min_words + 1)
+    ]
+    sure_run = min(math.ceil(equal / runs) for equal, runs in worst)
+    sure_windows = min(equal - (sure_run - 1) * runs for equal, runs in worst)
+    width = min(sure_run, _AMPLE_WORDS)
+    window = sure_run - width + 1
+    return Seeding(width, window, math.ceil(sure_windows / window))
 
 
 def minimizers(kmers: Ragged, window: int) -> np.ndarray:
@@ -24,26 +59,32 @@ def minimizers(kmers: Ragged, window: int) -> np.ndarray:
     return np.flatnonzero(best_chance == kmers.values)
 
 
-def find_seeds(words: Ragged, streak_gap: int) -> dict[str, np.ndarray]:
-    """Each ``seed`` with its ``row`` and ``position``, and whether that ``is_first`` in the row.
+def find_seeds(words: Ragged, width: int, window: int, streak_gap: int) -> dict[str, np.ndarray]:
+    """Each ``seed`` with its ``row`` and ``position``, in the order of the texts.
 
     A seed that keeps coming back within ``streak_gap`` words is listed once for the whole streak,
     whose length is its ``reach``. So a text that says one thing over and over has few seeds.
     """
-    kmers = shingle_hashes(words, SEED_WORDS)
-    places = minimizers(kmers, SEED_WINDOW)
-    places = places[np.argsort(kmers.values[places], kind="stable")]
-    seeds, rows = kmers.values[places], kmers.rows[places]
-    is_first = np.ones(len(places), bool)
-    is_first[1:] = (seeds[1:] != seeds[:-1]) | (rows[1:] != rows[:-1])
-    heads = np.flatnonzero(is_first | (np.diff(places, prepend=0) > streak_gap))
-    tails = np.append(heads, len(places))[1:] - 1
+    kmers = shingle_hashes(words, width)
+    places, rows = minimizers(kmers, window), kmers.rows
+    reach = np.zeros(len(rows), np.int64)
+    reach[places] = 1
+    # Few seeds come back in their row, and only those need the slower stable sort.
+    keys = kmers.values + rows.view(np.uint64)
+    places = places[np.argsort(keys[places])]
+    again = np.flatnonzero(np.diff(keys[places]) == 0)
+    places = np.union1d(places[again], places[again + 1])
+    places = places[np.argsort(keys[places], kind="stable")]
+    is_head = np.ones(len(places), bool)
+    is_head[1:] = (np.diff(keys[places]) != 0) | (np.diff(places) > streak_gap)
+    reach[places] = 0
+    reach[places[is_head]] = places[np.roll(is_head, -1)] - places[is_head] + 1
+    heads = np.flatnonzero(reach)
     return {
-        "seed": seeds[heads].view(np.int64),
+        "seed": kmers.values[heads].view(np.int64),
         "row": rows[heads],
-        "position": places[heads] - kmers.offsets[rows[heads]],
-        "reach": places[tails] - places[heads] + 1,
-        "is_first": is_first[heads],
+        "position": heads - kmers.offsets[rows[heads]],
+        "reach": reach[heads],
     }
 
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -103,6 +104,48 @@ def test_a_passage_names_its_source_and_identity(planted):
     assert (passage.source_id, passage.identity) == (0, 112 / 120)
 
 
+def edited_repeats(seed, copies):
+    """Pairs of texts that share 50 to 100 words at identities from just over 0.8 to 0.9."""
+    # The words and their edits are made up for the test.
+    draw, serial = random.Random(seed), iter(range(10**9))
+
+    def own(count=30):
+        return [f"w{next(serial)}" for _ in range(count)]
+
+    for size, step, kind, _ in product(
+        (50, 54, 60, 79, 100), (5, 6, 7, 8, 10), ("even", "scattered", "mixed"), range(copies)
+    ):
+        passage, places = words(draw, size), range(step - 1, size - 1, step)
+        if kind != "even":
+            places = draw.sample(range(1, size - 1), len(places))
+        source = list(passage)
+        for place in sorted(places, reverse=True):
+            removed, added = draw.choice([(1, 1), (0, 1), (1, 0)]) if kind == "mixed" else (1, 1)
+            source[place : place + removed] = own(added)
+        yield (size, step, kind), own() + source + own(), own() + passage + own()
+
+
+def test_edited_passages_are_cut_down_to_the_least_identity(spark):
+    cases = list(edited_repeats(seed=7, copies=4))
+    texts = [" ".join(text) for _, *pair in cases for text in pair]
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    for number, ((size, step, kind), _, _) in enumerate(cases):
+        assert rows[2 * number].removed_words == 0
+        assert 50 <= rows[2 * number + 1].removed_words <= size, (size, step, kind)
+        assert all(passage.identity > 0.8 for passage in rows[2 * number + 1].passages)
+
+
+@pytest.mark.parametrize(
+    ("step", "min_identity", "removed"), [(4, 0.8, 0), (4, 0.7, 83), (25, 0.95, 83)]
+)
+def test_the_seeds_suit_the_identity_asked_for(spark, step, min_identity, removed):
+    # The words and their edits are made up for the test.
+    passage = [f"w{at}" for at in range(83)]
+    copy = [word if at % step else "edit" for at, word in enumerate(passage, 1)]
+    table = documents(spark, [" ".join(passage), " ".join(copy)])
+    assert by_id(remove_repeated_passages(table, 50, min_identity))[1].removed_words == removed
+
+
 def test_on_the_sample_no_long_run_stays_twice_and_only_repeats_go(spark, sample):
     def runs(text, length):
         split = text.lower().split()
