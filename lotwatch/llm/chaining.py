@@ -194,6 +194,7 @@ def align(
 
 def best_passages(runs: Sequence[Match], min_words: int, min_identity: float) -> Iterator[Passage]:
     """The best stretches of an alignment that are passages, until none is left between them."""
+    runs = _joined(runs)
     edits = [0, *(run.gap_to(later) for run, later in pairwise(runs))]
     found = [
         (first, last)
@@ -238,6 +239,17 @@ def best_passages(runs: Sequence[Match], min_words: int, min_identity: float) ->
         yield Passage(runs[first].start, runs[last].end, identity(first, last))
 
 
+def _joined(runs: Sequence[Match]) -> list[Match]:
+    """The runs, with those that touch in both texts made one."""
+    joined: list[Match] = []
+    for run in runs:
+        if joined and joined[-1].gap_to(run) == 0:
+            joined[-1] = joined[-1]._replace(length=joined[-1].length + run.length)
+        else:
+            joined.append(run)
+    return joined
+
+
 def _maximal_stretches(
     runs: Sequence[Match], edits: Sequence[int], min_identity: float
 ) -> list[tuple[int, int]]:

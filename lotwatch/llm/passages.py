@@ -5,8 +5,10 @@
 2. Seeds are so dense that a passage shares several with its source, wherever its edits lie. Where a
    document has that many matches, those with each source are chained, be it a single one.
 3. Each chain is aligned with an excerpt of its source, which gives the passage's exact ends.
+   An alignment that reaches the edge of its excerpt is repeated with the whole source.
 4. The seeds of a passage may all occur first in documents that hold only bits of it. So what is
-   left of the regions is compared once more, by every run of a passage's least length.
+   left is matched again by spans: two seeds that lie a passage's length apart, which no bit holds.
+   A span is tried with its first holder, and if that does not cut it, with every earlier one.
 """
 
 from __future__ import annotations
@@ -15,11 +17,11 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lotwatch.llm.arrays import Ragged, offsets_of
+from lotwatch.llm.arrays import Ragged, mix, offsets_of, ranges
 from lotwatch.llm.chaining import (
     MAX_GAP,
     Match,
@@ -39,7 +41,7 @@ from lotwatch.llm.frames import (
 )
 from lotwatch.llm.parcels import PARCELS, map_buckets, to_parcels
 from lotwatch.llm.seeds import Seeding, find_seeds, join_spans, seeding_for
-from lotwatch.llm.texts import Texts, shingle_hashes
+from lotwatch.llm.texts import Texts, portions, shingle_hashes
 from lotwatch.skew import broadcast_if_small, narrowed
 
 PASSAGES = "array<struct<start: long, end: long, source_id: long, identity: double>>"
@@ -47,6 +49,8 @@ PASSAGES = "array<struct<start: long, end: long, source_id: long, identity: doub
 _SHORTEST_PASSAGE = 13
 #: Seeds are sent off for so many bytes of text at a time, and matched for so many.
 _PARCEL_BYTES, _BUCKET_BYTES = 2 << 20, 6 << 20
+#: A margin around a chain that takes in any source whole.
+_WHOLE = 1 << 31
 _CHAIN = pa.schema(
     {"doc_id": pa.int64(), "source_id": pa.int64(), "matches": pa.list_(pa.list_(pa.int64()))}
 )
@@ -67,12 +71,8 @@ def remove_repeated_passages(
     """
     if min_words < _SHORTEST_PASSAGE or not 0.5 <= min_identity < 1:
         raise ValueError(f"min_words must be {_SHORTEST_PASSAGE} or more, min_identity in [0.5, 1)")
-    texts = identified_texts(documents)
-    chained = _seed_chains(texts, seeding_for(min_words, min_identity), min_words)
-    aligned = _align(texts, chained, min_words, min_identity)
     found = (
-        aligned.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
-        .union(_repeats_among_leftovers(aligned, min_words))
+        _find_passages(identified_texts(documents), min_words, min_identity)
         .groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set("passage")).alias("passages"))
     )
@@ -90,6 +90,36 @@ def remove_repeated_passages(
     return attach(documents, stage(found, "passages"), document_keys(), columns)
 
 
+def _find_passages(texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """Each ``passage`` with the keys of its document. Passages may overlap."""
+    seeding = seeding_for(min_words, min_identity)
+
+    def passages_in(aligned: DataFrame) -> DataFrame:
+        return aligned.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
+
+    def with_more(found: DataFrame, chained: DataFrame) -> DataFrame:
+        chained = stage(chained, "span-chains")
+        if chained.isEmpty():
+            return found
+        return found.union(passages_in(_align(texts, chained, _WHOLE, min_words, min_identity)))
+
+    chained = _seed_chains(texts, seeding, min_words)
+    margin = min_words + most_edits(min_words, min_identity)
+    aligned = _align(texts, chained, margin, min_words, min_identity)
+    unfinished = aligned.select("doc_id", F.inline("unfinished"))
+    spans = aligned.select("doc_id", "text_hash", F.inline("spans"))
+    holders = spans.select("span", "doc_id", "start").toDF("span", "source_id", "source_start")
+    firsts = holders.groupBy("span").agg(F.min(F.struct("source_id", "source_start")).alias("it"))
+    left = spans.where("is_left")
+    chained = _span_chains(left, firsts.select("span", "it.*"), seeding.width)
+    found = with_more(passages_in(aligned), chained.union(unfinished))
+
+    cuts = found.toDF("cut_id", "cut_hash", "cut")
+    is_cut = "doc_id = cut_id AND text_hash = cut_hash AND cut.start <= start AND `end` <= cut.end"
+    left = left.join(cuts, F.expr(is_cut), "anti")
+    return with_more(found, _span_chains(left, holders, seeding.width))
+
+
 def _seed_chains(texts: DataFrame, seeding: Seeding, min_words: int) -> DataFrame:
     """The chains in every region that shares enough seeds with earlier documents for a passage."""
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES + 1
@@ -114,6 +144,22 @@ def _seed_chains(texts: DataFrame, seeding: Seeding, min_words: int) -> DataFram
     return stage(map_buckets(anchors, buckets, 5, chains_of, from_arrow_schema(_CHAIN)), "chains")
 
 
+def _span_chains(spans: DataFrame, holders: DataFrame, width: int) -> DataFrame:
+    """The chains that spans form with those of the ``holders`` that are earlier documents."""
+
+    def chains_of(anchors: pa.Table) -> pa.Table:
+        return _chains(np.stack([column.to_numpy() for column in anchors.columns]), width)
+
+    return (
+        spans.join(holders, "span")
+        .where("source_id < doc_id")
+        .selectExpr("doc_id", "source_id", "start", "source_start - start AS shift", "1L AS reach")
+        .distinct()
+        .groupBy("doc_id")
+        .applyInArrow(chains_of, from_arrow_schema(_CHAIN))
+    )
+
+
 def _anchors(seeds: np.ndarray) -> np.ndarray:
     """Each seed that an earlier document has: id, source id, position, shift to there and reach."""
     order = np.argsort(seeds[0])
@@ -182,80 +228,110 @@ def _with_excerpts(texts: DataFrame, chained: DataFrame, margin: int) -> DataFra
     return stage(map_texts(sources, excerpts_of, columns), "excerpts")
 
 
-def _align(texts: DataFrame, chained: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    """Per document: its ``passages``, and the ``leftovers`` of its regions that are as long."""
-    excerpts = _with_excerpts(texts, chained, min_words + most_edits(min_words, min_identity))
+def _align(
+    texts: DataFrame, chained: DataFrame, margin: int, min_words: int, min_identity: float
+) -> DataFrame:
+    """Per document: its ``passages``, ``unfinished`` chains, and the ``spans`` in no passage."""
+    seeding, patience = seeding_for(min_words, min_identity), most_edits(min_words, min_identity)
 
     def passages_of(batch: Texts, rows: pa.RecordBatch) -> dict:
         *fields, excerpt_texts = rows["chains"].flatten().flatten()
-        own, others = batch.hashes(), Texts(excerpt_texts).hashes()
-        every = list(zip(*(it.to_pylist() for it in fields), range(len(others))))
-        passages, leftovers = [], []
+        parts = [Texts(excerpt_texts[part]).hashes() for part in portions(excerpt_texts)]
+        own, others = batch.hashes(), Ragged.joined(parts)
+        excerpts = [others[row] for row in range(len(others))]
+        every = list(zip(*(it.to_pylist() for it in fields), excerpts))
+        passages, unfinished, spans = [], [], []
         for row, (first, last) in enumerate(pairwise(offsets_of(rows["chains"].value_lengths()))):
-            found, is_left = _passages(own[row], every[first:last], others, min_words, min_identity)
+            found, open_ended = _passages(
+                own[row], every[first:last], margin, min_words, min_identity
+            )
+            matches = [match for _, chain, *_ in every[first:last] for match in chain]
             passages.append(found)
-            leftovers.append(_runs_within(own[row], is_left, min_words))
+            unfinished.append(open_ended)
+            spans.append(_spans(own[row], matches, found, seeding, min_words, patience))
         keys = {name: rows[name] for name in ("doc_id", "text_hash")}
-        return {**keys, "passages": passages, "leftovers": leftovers}
+        return {**keys, "passages": passages, "unfinished": unfinished, "spans": spans}
 
     columns = (
         f"doc_id long, text_hash long, passages {PASSAGES}, "
-        "leftovers array<struct<start: long, run: long>>"
+        "unfinished array<struct<source_id: long, matches: array<array<long>>>>, "
+        "spans array<struct<span: long, start: long, end: long, is_left: boolean>>"
     )
-    suspects = _with_chains(texts, excerpts, "doc_id").withColumns(document_keys())
-    return stage(map_texts(suspects, passages_of, columns), "aligned")
+    suspects = _with_chains(texts, _with_excerpts(texts, chained, margin), "doc_id")
+    return stage(map_texts(suspects.withColumns(document_keys()), passages_of, columns), "aligned")
 
 
 def _passages(
-    words: np.ndarray, chained: list[tuple], excerpts: Ragged, min_words: int, min_identity: float
-) -> tuple[list[tuple], np.ndarray]:
-    """One document's passages, and which words of its regions are in none of them."""
-    is_suspect, is_cut, found = np.zeros(len(words), bool), np.zeros(len(words), bool), []
-    width, window, _ = seeding_for(min_words, min_identity)
+    words: np.ndarray, chained: list[tuple], margin: int, min_words: int, min_identity: float
+) -> tuple[list[tuple], list[tuple]]:
+    """One document's passages, and the chains that still match where their excerpt ends."""
+    is_cut, found, unfinished = np.zeros(len(words), bool), [], []
     patience = most_edits(min_words, min_identity)
     longest_first = sorted(chained, key=lambda it: (-sum(match[2] for match in it[1]), it[:2]))
-    for source_id, matches, first, excerpt in longest_first:
+    for source_id, matches, first, source in longest_first:
         chain = [Match(at, source_at - first, length) for at, source_at, length in matches]
-        start, end, source = chain[0].start, chain[-1].end, excerpts[excerpt]
-        nearby = slice(max(start - min_words - patience, 0), end + min_words + patience)
-        is_suspect[max(start - window, 0) : end + window + width] = True
+        start, end = chain[0].start, chain[-1].end
         # Where texts share an id, a chain may be that of another, longer one.
-        if is_cut[nearby].all() or start >= len(words) or chain[0].source_start >= len(source):
+        if start >= len(words) or chain[0].source_start >= len(source):
+            continue
+        if _around(is_cut, start, end, margin).all():
             continue
-        if not may_hold_passage(words[nearby].tolist(), source.tolist(), min_words, min_identity):
+        own = _around(words, start, end, min_words + patience)
+        other = _around(source, chain[0].source_start, chain[-1].source_end, min_words + patience)
+        if not may_hold_passage(own.tolist(), other.tolist(), min_words, min_identity):
+            continue
+        if not (runs := list(align(words, source, chain, min_identity, patience))):
             continue
-        runs = list(align(words, source, chain, min_identity, patience))
         for passage in best_passages(runs, min_words, min_identity):
             if not is_cut[passage.start : passage.end].all():
                 found.append((passage.start, passage.end, source_id, passage.identity))
                 is_cut[passage.start : passage.end] = True
-    return found, is_suspect & ~is_cut
+        back = chain[0].source_start - runs[0].source_start
+        ahead = runs[-1].source_end - chain[-1].source_end
+        if max(back, ahead) >= margin - patience:
+            unfinished.append((source_id, matches))
+    return found, [] if is_cut.all() else unfinished
 
 
-def _runs_within(words: np.ndarray, allowed: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """The start and the hash of every ``length`` consecutive words that are all allowed."""
-    before = offsets_of(allowed)
-    starts = np.flatnonzero(before[length:] - before[:-length] == length)
-    if not starts.size:
-        return []
-    hashes = shingle_hashes(Ragged(words, np.array([0, len(words)])), length).values
-    return list(zip(starts.tolist(), hashes[starts].view(np.int64).tolist()))
+def _around(values: np.ndarray, start: int, end: int, margin: int) -> np.ndarray:
+    return values[max(start - margin, 0) : end + margin]
 
 
-def _repeats_among_leftovers(aligned: DataFrame, min_words: int) -> DataFrame:
-    runs = aligned.select("doc_id", "text_hash", F.inline("leftovers"))
-    ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    sources = stage(runs.groupBy("run").agg(*ends).where("source_id < last_id"), "shared-runs")
-    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("start")
-    passage = F.struct(F.min("start"), F.max("start") + min_words, F.min("source_id"), F.lit(1.0))
-    return (
-        runs.join(broadcast_if_small(sources), "run")
-        .where("source_id < doc_id")
-        .withColumn("streak", F.col("start") - F.row_number().over(in_order))
-        .groupBy("doc_id", "text_hash", "streak")
-        .agg(F.array(passage).cast(PASSAGES)[0])
-        .drop("streak")
-    )
+def _spans(
+    words: np.ndarray,
+    matches: list[list[int]],
+    passages: list[tuple],
+    seeding: Seeding,
+    min_words: int,
+    slack: int,
+) -> list[tuple]:
+    """Pairs of matched k-mers about a passage's length apart, unless one passage holds both.
+
+    Each has a hash, a start, an end, and whether it is left to be cut. The others only serve as
+    sources, in which edits may have moved the two by ``slack`` words.
+    """
+    is_matched = np.zeros(max(len(words) - seeding.widths[-1] + 1, 0), bool)
+    for start, _, length in matches:
+        is_matched[max(start - seeding.window + 1, 0) : start + length + seeding.window - 1] = True
+    cut_until = np.zeros(len(words), np.int64)
+    for start, end, *_ in sorted(passages, key=lambda passage: passage[1]):
+        cut_until[start:end] = end
+    starts = np.flatnonzero(is_matched)
+    ends = starts + seeding.widths[-1]
+    nearest = np.searchsorted(ends, np.maximum(starts + min_words - slack, cut_until[starts] + 1))
+    counts = np.maximum(np.searchsorted(ends, starts + min_words + 2 * slack, "right") - nearest, 0)
+    if not counts.any():
+        return []
+    start, partners = starts.repeat(counts), ranges(nearest, counts)
+    kmers = shingle_hashes(Ragged(words, np.array([0, len(words)])), seeding.widths[-1]).values
+    span, end = (mix(kmers[start]) + kmers[starts[partners]]).view(np.int64), ends[partners]
+    uncut, size = offsets_of(cut_until == 0), end - start
+    is_left = (uncut[end] > uncut[start]) & (min_words <= size) & (size <= min_words + slack)
+    # A span that keeps coming back is listed once, as its alignment follows the whole streak.
+    order, is_head = np.lexsort([start, is_left, span]), np.ones(len(span), bool)
+    is_head[1:] = (np.diff(span[order]) != 0) | np.diff(is_left[order])
+    is_head[1:] |= np.diff(start[order]) >= min_words
+    return list(zip(*(it[order[is_head]].tolist() for it in (span, start, end, is_left))))
 
 
 def _cut(texts: Texts, found: pa.Array) -> list[list[tuple]]:

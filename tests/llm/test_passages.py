@@ -146,6 +146,24 @@ def test_the_seeds_suit_the_identity_asked_for(spark, step, min_identity, remove
     assert by_id(remove_repeated_passages(table, 50, min_identity))[1].removed_words == removed
 
 
+def pieced_repeats():
+    """Texts that hold a passage in short pieces or in disguise, then whole, and then once more."""
+    # The words and their edits are made up for the test.
+    first, second, third = ([f"{name}{at}" for at in range(100)] for name in "abc")
+    yield [first[:45], first[15:60], first[:60], [*first[:30], "edit", *first[31:60]]]
+    yield [second[:45], second[35:80], second, second]
+    disguised = [*third[:15], *(f"d{at}" for at in range(22)), *third[37:52]]
+    yield [third[:45], third[10:52], disguised, third[:52], [*third[:25], "edit", *third[26:52]]]
+
+
+def test_a_repeat_is_cut_whole_although_its_pieces_came_first(spark):
+    cases = list(pieced_repeats())
+    texts = [" ".join(text) for case in cases for text in case]
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    expected = [count for *kept, repeat in cases for count in [0] * len(kept) + [len(repeat)]]
+    assert [rows[row].removed_words for row in range(len(texts))] == expected
+
+
 def test_on_the_sample_no_long_run_stays_twice_and_only_repeats_go(spark, sample):
     def runs(text, length):
         split = text.lower().split()
