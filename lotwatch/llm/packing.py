@@ -1,13 +1,14 @@
 """Pack documents into training sequences so that related texts share a context window.
 
-A first pass gathers BM25 statistics over the whole corpus and gives each document a route, the
-min-hash of its terms, which documents are the likelier to share the more vocabulary they share.
-Routes are laid end to end and cut into shards of equal size. Each shard then indexes its documents
+A first pass gathers BM25 statistics over the whole corpus and gives each document a route, a row of
+min-hashes of its terms. The more vocabulary documents share, the longer their routes tend to agree.
+Routes are laid out in order and cut into shards of equal size. Each shard indexes its documents
 and fills one window after another with the unused neighbours of the window's seed document.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -15,12 +16,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.llm.arrays import Ragged, mix, offsets_of
 from lotwatch.llm.bm25 import TERM_BITS, ShardIndex, hashed_terms, inverse_frequencies
-from lotwatch.llm.frames import limit_batches, text_function
+from lotwatch.llm.frames import limit_batches, stage, text_function
 from lotwatch.llm.texts import Texts, portions
 from lotwatch.llm.vocabulary import (
     SPLIT_PATTERN,
@@ -34,18 +35,18 @@ PIECES = (
     "sequence_id long, offset long"
 )
 
-_ROUTES = 1 << 16
+#: A route is so many bits of each of so many min-hashes.
+_HASH_BITS, _MIN_HASHES = 7, 9
 #: What a document adds to its shard besides its text, so that empty texts fill shards too.
 _ROW_BYTES = 256
 _SEQUENCE_BITS = 32
 _ENCODE_BYTES = 3 << 20
 _PIECES_PER_BATCH = 256
 
-# The census is one vector of fixed size. It counts the documents that hold each term, the bytes on
-# each route, all documents and all their terms.
+# The census is one vector of fixed size. It counts the documents that hold each term, all documents
+# and all their terms.
 _HOLDERS = slice(0, 1 << TERM_BITS)
-_ROUTE_BYTES = slice(_HOLDERS.stop, _HOLDERS.stop + _ROUTES)
-_DOCUMENTS, _TERMS, _COUNTERS = range(_ROUTE_BYTES.stop, _ROUTE_BYTES.stop + 3)
+_DOCUMENTS, _TERMS, _COUNTERS = range(_HOLDERS.stop, _HOLDERS.stop + 3)
 
 
 def pack_documents(
@@ -71,7 +72,7 @@ def pack_documents(
     tokenizer = _Tokenizer(*read_tokenizer_json(tokenizer_path))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     limit_batches(texts.sparkSession)
-    census = _take_census(texts)
+    census, routes = _take_census(texts)
     idf = inverse_frequencies(census[_HOLDERS], census[_DOCUMENTS])
     idf = texts.sparkSession.sparkContext.broadcast(idf)
     mean_length = max(census[_TERMS], 1) / max(census[_DOCUMENTS], 1)
@@ -87,7 +88,7 @@ def pack_documents(
         pa.default_memory_pool().release_unused()
         return _as_table(pieces, shard["doc_id"], ids, key[0].as_py() << _SEQUENCE_BITS, window)
 
-    sharded = _with_shards(texts, census[_ROUTE_BYTES], shard_bytes)
+    sharded = _with_shards(texts, routes, shard_bytes)
     return sharded.groupBy("shard").applyInArrow(pack_shard, PIECES)
 
 
@@ -113,8 +114,11 @@ def fill_windows(index: ShardIndex, sizes: np.ndarray, window: int) -> Iterator[
         document = int(scores.argmax())
 
 
-def _take_census(texts: DataFrame) -> np.ndarray:
-    """All ``_COUNTERS`` over the whole corpus. Each task adds up its own before the shuffle."""
+def _take_census(texts: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """All ``_COUNTERS`` over the whole corpus, and the ``size`` in bytes of each ``route``.
+
+    Each task adds up its own counters before the shuffle. Routes travel as negative counters.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         census = np.zeros(_COUNTERS, np.int64)
@@ -122,34 +126,54 @@ def _take_census(texts: DataFrame) -> np.ndarray:
             for portion in (Texts(column[rows]) for rows in portions(column)):
                 terms, sizes = hashed_terms(portion), np.diff(portion.offsets) + _ROW_BYTES
                 np.add.at(census[_HOLDERS], terms.distinct().values, 1)
-                np.add.at(census[_ROUTE_BYTES], _routes(terms), sizes)
                 census[[_DOCUMENTS, _TERMS]] += len(terms), len(terms.values)
+                yield pa.record_batch({"counter": ~_routes(terms), "amount": sizes})
         used = np.flatnonzero(census)
         yield from pa.table({"counter": used, "amount": census[used]}).to_batches(1 << 16)
 
     amounts = texts.select("text").mapInArrow(count, "counter long, amount long")
-    counters, totals = amounts.groupBy("counter").sum("amount").toArrow().columns
+    amounts = stage(amounts.groupBy("counter").agg(F.sum("amount").alias("size")), "census")
+    counters, totals = amounts.where("counter >= 0").toArrow().columns
     census = np.zeros(_COUNTERS, np.int64)
     census[counters.to_numpy()] = totals.to_numpy()
-    return census
+    return census, amounts.where("counter < 0").selectExpr("~counter AS route", "size")
 
 
 def _routes(terms: Ragged) -> np.ndarray:
-    least, has_terms = np.zeros(len(terms), np.int64), terms.sizes > 0
-    least[has_terms] = np.minimum.reduceat(terms.values, terms.offsets[:-1][has_terms])
-    return (mix(least) % _ROUTES).view(np.int64)
-
-
-def _with_shards(texts: DataFrame, route_bytes: np.ndarray, shard_bytes: int) -> DataFrame:
-    """Add ``shard``. A route that is too large for one shard is spread over as many as it needs."""
-    firsts = offsets_of(route_bytes)[:-1]
-    layout = pa.table({"route": np.arange(_ROUTES), "first": firsts, "size": route_bytes})
-    layout = texts.sparkSession.createDataFrame(layout.filter(route_bytes > 0))
-    route = text_function(lambda portion: _routes(hashed_terms(portion)), "long")("text")
-    # An outer join, because for an inner one Spark would compute the route again to filter nulls.
-    routed = texts.withColumn("route", route).join(F.broadcast(layout), "route", "left")
-    place = F.col("first") + F.pmod(F.xxhash64("doc_id", "text"), F.col("size"))
-    return routed.select(F.floor(place / shard_bytes).alias("shard"), "doc_id", "text")
+    routes, has_terms = np.zeros(len(terms), np.uint64), terms.sizes > 0
+    values, starts = terms.values.view(np.uint32), terms.offsets[:-1][has_terms]
+    for multiplier in mix(np.arange(_MIN_HASHES)).astype(np.uint32) | 1:
+        least = np.minimum.reduceat(values * multiplier, starts)
+        routes[has_terms] = routes[has_terms] << _HASH_BITS | mix(least) >> 64 - _HASH_BITS
+    return routes.view(np.int64)
+
+
+def _opening_routes(routes: DataFrame, shard_bytes: int) -> list[np.ndarray]:
+    """The routes in which a shard begins, in order, with their first byte and their size."""
+    parts = routes.repartitionByRange("route").withColumn("part", F.spark_partition_id())
+    parts = stage(parts, "routes")
+    sizes = sorted(parts.groupBy("part").sum("size").collect())
+    starts = zip((part for part, _ in sizes), offsets_of([size for _, size in sizes]).tolist())
+    starts = F.from_json(F.lit(json.dumps(dict(starts))), "map<string, long>")
+    within = F.sum("size").over(Window.partitionBy("part").orderBy("route")) - F.col("size")
+    laid_out = parts.withColumn("first", starts[F.col("part").cast("string")] + within)
+    opening = laid_out.where(F.pmod(-F.col("first"), F.lit(shard_bytes)) < F.col("size"))
+    table = opening.select("route", "first", "size").toArrow().sort_by("route")
+    return [column.to_numpy() for column in table.columns]
+
+
+def _with_shards(texts: DataFrame, routes: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add ``shard``. Only texts that agree in all min-hashes are spread over shards at random."""
+    opening, firsts, sizes = _opening_routes(routes, shard_bytes)
+
+    def shards_of(portion: Texts, lots: pa.Array) -> np.ndarray:
+        route = _routes(hashed_terms(portion))
+        at = np.searchsorted(opening, route, "right") - 1
+        beyond = np.where(opening[at] == route, lots.to_numpy() % sizes[at], sizes[at])
+        return (firsts[at] + beyond) // shard_bytes
+
+    shard = text_function(shards_of, "long")("text", F.xxhash64("doc_id", "text"))
+    return texts.select(shard.alias("shard"), "doc_id", "text")
 
 
 def _as_table(

@@ -62,6 +62,16 @@ def test_windows_hold_documents_of_one_topic(spark, path):
     assert len(mixed) <= 8 < len(windows) / 4
 
 
+def test_copies_meet_in_one_shard_although_most_texts_share_a_min_hash(spark, path):
+    draw = random.Random(5)
+    common = words(draw, 120)
+    texts = [" ".join(common + words(draw, 40)) for _ in range(150)]
+    pieces = pack_documents(documents(spark, texts * 2), path, 1, shard_bytes=30_000).collect()
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert len(set(shards.values())) > 10
+    assert sum(shards[row] == shards[row + 150] for row in range(150)) >= 120
+
+
 def test_the_index_scores_as_the_bm25_formula_does():
     draw = random.Random(4)
     vocabulary = words(draw, 25)
