@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -11,11 +12,11 @@ from lotwatch.llm.texts import ALPHANUMERIC, Texts
 
 #: Terms are hashed to this many bits, which bounds the corpus statistics whatever the vocabulary.
 TERM_BITS = 22
-#: A document asks for its neighbours with this many of its most telling shared terms.
-QUERY_TERMS = 32
 
 # The customary BM25 constants, k1 and b.
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
+#: A term in over this share of a shard's documents is added up faster as one weight per document.
+_COMMON_SHARE = 1 / 16
 
 
 def hashed_terms(texts: Texts) -> Ragged:
@@ -60,12 +61,25 @@ class ShardIndex:
         return cls(Ragged(holders, offsets), weights[order], Ragged(lists, terms.offsets), weights)
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document of the shard for the query that ``seed`` asks."""
-        lists = self.terms[seed]
+        """The BM25 score of every document of the shard for all the terms of ``seed``."""
+        lists, (rows, common_weights) = self.terms[seed], self._common
+        rows = rows[lists]
+        _, holders, weights = self._hits(lists[rows < 0])
+        common = common_weights[rows[rows >= 0]].sum(axis=0)
+        return np.bincount(holders, weights, len(self.terms)) + common
+
+    @cached_property
+    def _common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each posting list's row, or -1, in a table of the common terms' weights by document."""
+        is_common = self.postings.sizes > _COMMON_SHARE * len(self.terms)
+        sizes, holders, weights = self._hits(np.flatnonzero(is_common))
+        table = np.zeros((len(sizes), len(self.terms)), np.float32)
+        table[np.arange(len(sizes)).repeat(sizes), holders] = weights
+        return np.where(is_common, np.cumsum(is_common) - 1, -1), table
+
+    def _hits(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sizes of some posting lists, and their documents and weights end to end."""
         starts = self.postings.offsets[lists]
         sizes = self.postings.offsets[lists + 1] - starts
-        worth = self.term_weights[self.terms.offsets[seed] :][: len(lists)] * (sizes > 1)
-        query = np.argsort(-worth, kind="stable")[:QUERY_TERMS]
-        hits = ranges(starts[query], sizes[query])
-        holders, weights = self.postings.values[hits], self.posting_weights[hits]
-        return np.bincount(holders, weights, len(self.terms)).astype(float, copy=False)
+        hits = ranges(starts, sizes)
+        return sizes, self.postings.values[hits], self.posting_weights[hits]
