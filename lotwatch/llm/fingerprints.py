@@ -43,10 +43,18 @@ def merge(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.sort_array(F.array_union(first, second))
 
 
-def resemblance(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """An estimate of two texts' Jaccard similarity. Equal fingerprints give 1, also empty ones."""
+def resemblance(
+    first: ColumnOrName, second: ColumnOrName, same_text: Column | bool = True
+) -> Column:
+    """An estimate of two texts' Jaccard similarity.
+
+    Two empty fingerprints, which short texts often have, give 1 where ``same_text`` holds and else
+    0. Pass a comparison of the texts, or of their hashes, to tell such texts from copies.
+    """
     together = F.size(F.array_union(first, second))
-    return F.when(together == 0, 1.0).otherwise(F.size(F.array_intersect(first, second)) / together)
+    if_empty = F.when(F.lit(same_text), 1.0).otherwise(0.0)
+    shared = F.size(F.array_intersect(first, second))
+    return F.when(together == 0, if_empty).otherwise(shared / together)
 
 
 def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
