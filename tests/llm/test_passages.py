@@ -7,14 +7,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotwatch.llm import passages, queries
+from lotwatch.llm import holders, passages, queries
 from lotwatch.llm.arrays import Ragged, offsets_of
-from lotwatch.llm.chaining import GAP_COST, Match, chain_scores
+from lotwatch.llm.chaining import GAP_COST, Match, chain_scores, may_hold_passage
+from lotwatch.llm.outlines import Patterns, may_hold_passages
 from lotwatch.llm.passages import remove_repeated_passages
 from lotwatch.llm.seeds import minimizers
+from lotwatch.sources import scratch
 from tests.llm.corpora import by_id, documents, odd_documents, words
 
 POSITIONS = st.integers(0, 300)
+OUTLINES = st.lists(st.integers(0, 5), max_size=64)
 
 
 @settings(deadline=None)
@@ -203,3 +206,47 @@ def test_the_chains_of_a_much_used_source_come_in_slices(spark):
     rows = passages._with_chains(texts, chained, "source_id").collect()
     assert max(len(row.chains) for row in rows) < 500
     assert sorted(chain.doc_id for row in rows for chain in row.chains) == list(range(1, 5001))
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(OUTLINES, OUTLINES), min_size=1, max_size=5))
+def test_outlines_are_compared_as_they_would_be_one_by_one(pairs):
+    def longest_common(own, other):
+        row = [0] * (len(other) + 1)
+        for word in own:
+            above, row = row, [0]
+            for at, theirs in enumerate(other):
+                row.append(max(above[at] + (word == theirs), above[at + 1], row[at]))
+        return row[-1]
+
+    own, other = (
+        Ragged(np.array(sum(side, []), np.uint8), offsets_of(list(map(len, side))))
+        for side in zip(*pairs)
+    )
+    rows = np.arange(len(pairs))
+    scores = [longest_common(*pair) - 0.8 * max(map(len, pair)) for pair in pairs]
+    assert Patterns(own).best_scores(rows, other, rows, 0.8) == pytest.approx(scores)
+    possible = [may_hold_passage(*pair, 5, 0.801) for pair in pairs]
+    assert may_hold_passages(own, other, 5, 0.801).tolist() == possible
+
+
+@pytest.mark.parametrize("tile_rows", [4096, 16])
+def test_a_shared_header_and_footer_cost_no_excerpt_for_each_pair(spark, monkeypatch, tile_rows):
+    def form(number):
+        # The words are made up for the test.
+        parts = ("head", 7), (f"own{number}x", 42), ("foot", 7)
+        return " ".join(f"{name}{at}" for name, count in parts for at in range(count))
+
+    def counting(rows, label, stage=scratch.stage):
+        table = stage(rows, label)
+        staged[label] += table.count()
+        return table
+
+    staged = Counter()
+    monkeypatch.setattr(scratch, "stage", counting)
+    monkeypatch.setattr(holders, "_TILE_ROWS", tile_rows)
+    split = form(100).split()
+    texts = [*map(form, range(100)), " ".join(split[:45]), " ".join(split[10:]), *[form(100)] * 2]
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [rows[row].removed_words for row in range(104)] == [0] * 103 + [56]
+    assert staged["excerpts"] < 20
