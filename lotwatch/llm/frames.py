@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from lotwatch.llm.texts import PORTION_BYTES, Texts, portions
+from lotwatch.session import limit_batches
 from lotwatch.skew import broadcast_if_small
 from lotwatch.sources import scratch
 
@@ -22,16 +23,6 @@ _WHILE_STAGING = {
     # Split the hot keys of every join, also where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python in small batches, unless the session says otherwise.
-
-    By default a batch of texts takes up to 64 MB, several times over and outside the JVM's heap.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, str(2 << 20))
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

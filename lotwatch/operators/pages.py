@@ -5,7 +5,7 @@ Pages are parsed in the tasks that read them, so only the far smaller cards are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from lotwatch.functions import markup
+from lotwatch.session import limit_batches
 from lotwatch.skew import broadcast_if_small
 from lotwatch.sources import schemas
 from lotwatch.sources.tables import input_bytes
@@ -38,6 +39,10 @@ _PARSED_PAGE = schemas.schema(
     page_seq=schemas.LONG, observed_on=schemas.DATE, website=schemas.TEXT, cards=_CARD_LIST
 )
 _LEAST_SCAN_TASK_BYTES = 4 << 20
+#: Cards leave Python as soon as so many characters of HTML have been scanned for them.
+_PORTION_CHARACTERS = 1 << 20
+#: The most pages that a task remembers having parsed.
+_REMEMBERED_PAGES = 100_000
 
 # The scanner travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -62,29 +67,14 @@ def usable_pages(pages: DataFrame, profiles: DataFrame, max_pages: int = MAX_PAG
 def parse_pages(pages: DataFrame, profiles: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The array of ``cards`` on every usable page, for a table or a stream of pages.
 
-    Each task skips the copies of pages it has parsed; copies in different tasks remain.
+    Each task skips the copies of pages it has lately parsed; other copies remain.
     """
-    arrow_cards = to_arrow_type(_CARD_LIST)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner_for = cache(markup.CardScanner)
-        parsed = set()
-        for batch in batches:
-            columns = batch.select(["page_seq", "html", *_SELECTORS]).to_pydict()
-            kept, cards = [], []
-            for row, (page_seq, html, *selectors) in enumerate(zip(*columns.values())):
-                if page_seq not in parsed:
-                    parsed.add(page_seq)
-                    kept.append(row)
-                    cards.append(scanner_for(*selectors).scan(html))
-            kept_pages = batch.select(PAGE_COLUMNS).take(pa.array(kept, pa.int32()))
-            yield kept_pages.append_column("cards", pa.array(cards, arrow_cards))
-
+    limit_batches(pages.sparkSession)
     return (
         spread(pages.where(is_usable(max_pages)))
         .join(broadcast_if_small(profiles), "website")
         .select(*PAGE_COLUMNS, "html", *_SELECTORS)
-        .mapInArrow(parse, _PARSED_PAGE)
+        .mapInArrow(_parser(), _PARSED_PAGE)
     )
 
 
@@ -104,3 +94,34 @@ def spread(pages: DataFrame) -> DataFrame:
     if pages.isStreaming or input_bytes(pages) >= cores * _LEAST_SCAN_TASK_BYTES:
         return pages
     return pages.repartition(cores)
+
+
+def _parser() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's function. However large a batch is, few of its pages are Python objects at once."""
+    arrow_cards = to_arrow_type(_CARD_LIST)
+
+    def with_cards(batch: pa.RecordBatch, cards: dict[int, list]) -> pa.RecordBatch:
+        kept = batch.select(PAGE_COLUMNS).take(pa.array(list(cards), pa.int32()))
+        return kept.append_column("cards", pa.array(list(cards.values()), arrow_cards))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner_for = cache(markup.CardScanner)
+        parsed = set()
+        for batch in batches:
+            columns, htmls = batch.select(["page_seq", *_SELECTORS]).to_pydict(), batch["html"]
+            cards, scanned = {}, 0
+            for row, (page_seq, *selectors) in enumerate(zip(*columns.values())):
+                if page_seq in parsed:
+                    continue
+                if len(parsed) >= _REMEMBERED_PAGES:
+                    parsed.clear()
+                parsed.add(page_seq)
+                html = htmls[row].as_py() or ""
+                cards[row], scanned = scanner_for(*selectors).scan(html), scanned + len(html)
+                if scanned >= _PORTION_CHARACTERS:
+                    yield with_cards(batch, cards)
+                    cards, scanned = {}, 0
+            if cards:
+                yield with_cards(batch, cards)
+
+    return parse

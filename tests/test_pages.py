@@ -3,12 +3,13 @@
 import time
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotwatch.functions.markup import CardScanner
-from lotwatch.operators.pages import extract_cards
+from lotwatch.operators.pages import _parser, extract_cards
 from lotwatch.plans import crawl
 from tests import by_hand
 from tests.builders import PROFILES, page, profile, table
@@ -124,3 +125,20 @@ def test_stray_end_tags_under_unclosed_ones_take_linear_time():
     html = "<p>" * 60_000 + "</q>" * 60_000 + "<div class=car><h2>A</h2></div>"
     assert [card[1] for card in SCANNER.scan(html)] == ["A"]
     assert time.process_time() - started < 10
+
+
+def test_the_cards_of_a_large_batch_leave_in_portions():
+    north = {**profile("north", "positional", "always"), "card_selector": "p"}
+    html = f"<p>{'x' * 1000}</p>" * 100
+    rows = [{**page(number % 60, 1, [], html=html), **north} for number in range(70)]
+    portions = list(_parser()([pa.RecordBatch.from_pylist(rows)]))
+    assert max(map(len, portions)) <= 11
+    parsed = pa.Table.from_batches(portions).to_pylist()
+    assert [(row["page_seq"], len(row["cards"])) for row in parsed] == [(n, 100) for n in range(60)]
+
+
+def test_pages_reach_python_in_small_batches(spark):
+    session = spark.newSession()
+    pages = table(session, "listing_pages", [page(1, 1, [])])
+    extract_cards(pages, table(session, "site_profiles", PROFILES))
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(2 << 20)
