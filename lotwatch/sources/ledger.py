@@ -29,7 +29,8 @@ from lotwatch.sources.tables import empty_table, input_bytes, read_parquet, writ
 
 _WRITTEN_FOLDER = re.compile(r"\d{10}-[0-9a-f]{32}")
 _BUCKET = "/bucket="
-_COMPACT_FILE_BYTES = 256 << 20
+#: One task writes a compacted file, and reads several times its size from the shuffle.
+_COMPACT_FILE_BYTES = 64 << 20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -126,7 +127,7 @@ class Ledger:
                 rows = self.read(table)
                 rows = transaction.replace(table, rows.repartition(_file_count(rows)))
                 # Tiny files are mostly overhead, so the true size may show only now.
-                if len(rows.inputFiles()) > 1 + 4 * (_file_count(rows) - 1):
+                while len(rows.inputFiles()) > 1 + 2 * input_bytes(rows) // _COMPACT_FILE_BYTES:
                     transaction.replace(table, rows.repartition(_file_count(rows)))
 
     def unlisted_folders(self) -> list[str]:
@@ -229,7 +230,7 @@ def _bucket_of(folder: str) -> int | None:
 
 
 def _file_count(rows: DataFrame) -> int:
-    return max(min(input_bytes(rows) // _COMPACT_FILE_BYTES, len(rows.inputFiles())), 1)
+    return max(min(1 + input_bytes(rows) // _COMPACT_FILE_BYTES, len(rows.inputFiles())), 1)
 
 
 def _manifest_path(root: str, version: int) -> str:

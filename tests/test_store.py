@@ -11,6 +11,7 @@ from lotwatch.sources import schemas
 from lotwatch.sources.ledger import ConcurrentWriteError, Ledger
 from lotwatch.sources.scratch import scratch_path
 from lotwatch.sources.store import ListingStore
+from lotwatch.sources.tables import input_bytes
 from tests.builders import car, price, table, write_folder
 from tests.comparing import assert_same_rows
 
@@ -106,3 +107,14 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_path(cluster, "rows")
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert scratch_path(cluster, "rows").startswith("hdfs:///shared/lotwatch-app/rows-")
+
+
+def test_no_task_compacts_more_than_one_file_of_the_intended_size(spark, tmp_path, monkeypatch):
+    store, cars = ListingStore(spark, tmp_path), [car(number) for number in range(6000)]
+    for part in range(3):
+        store.append(str(part), table(spark, "cars", cars[part::3]), table(spark, "prices", []))
+    intended = input_bytes(store.cars) * 2 // 3
+    monkeypatch.setattr("lotwatch.sources.ledger._COMPACT_FILE_BYTES", intended)
+    store.compact("cars")
+    assert len(store.cars.inputFiles()) == 2
+    assert_same_rows(store.cars, cars)
