@@ -33,6 +33,7 @@ REPORT_FILE = "market_report.html"
 
 _COUNTS_OF_A_RUN = ("new_listings", "updated_prices", "rejected_cards")
 _SIZES_OF_THE_STORE = ("total_listings", "cars_with_price_changes")
+_PAGES_PER_TASK = 5000
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,12 @@ def _commit_runs(
     daily: bool,
 ) -> None:
     """With ``daily``, a page belongs to the run of its own day; otherwise to the only run."""
-    cleaned, merger = prepare_pages(store, untaken.pages, profiles, max_pages)
+    pages = untaken.pages
+    if len(runs) == 1:
+        # A crawl is stored in the order of fetching, so one run's pages lie in a file or two.
+        cores = store.spark.sparkContext.defaultParallelism
+        pages = pages.repartition(max(cores, untaken.per_day.total() // _PAGES_PER_TASK))
+    cleaned, merger = prepare_pages(store, pages, profiles, max_pages)
     rejects = cleaning.rejected(cleaned)
     merged = merger.compare(cleaning.accepted(cleaned), schemas.BY_PAGE, daily)
     facts = merged.changes.select("observed_on", "status", "is_second_price").unionByName(

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.skew import narrowed
+from lotwatch.skew.groups import MAX_BROADCAST_KEYS
+from lotwatch.skew.hot_keys import is_small
 from lotwatch.sources import files
 from lotwatch.sources.ledger import Ledger, Transaction
 
@@ -40,8 +42,20 @@ class KeyedTable:
     live: str = "true"
 
     def read(self) -> DataFrame:
-        """All current rows."""
-        return self._newest(self.ledger.read(self.name)).where(self.live).drop("version")
+        """All current rows. Where few keys of a large table were updated, only they shuffle."""
+        ledger, name = self.ledger, self.name
+        rows = ledger.read(name)
+        if is_small(rows):
+            return self._current(self._newest(rows))
+        buckets = [ledger.folders(name, [bucket]) for bucket in ledger.folders_by_bucket(name)]
+        oldest = ledger.read_folders(name, [folders[0] for folders in buckets])
+        updates = ledger.read_folders(name, [it for folders in buckets for it in folders[1:]])
+        if updates.count() > MAX_BROADCAST_KEYS:
+            return self._current(self._newest(rows))
+        updated = F.broadcast(updates.select(F.xxhash64(*self.keys).alias("_updated")))
+        is_updated = F.xxhash64(*self.keys) == F.col("_updated")
+        newest = self._newest(oldest.join(updated, is_updated, "semi").union(updates))
+        return self._current(newest.unionByName(oldest.join(updated, is_updated, "anti")))
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of at least the keys in ``wanted``.
@@ -54,7 +68,7 @@ class KeyedTable:
         counts = dict(hashes.distinct().groupBy("bucket").count().collect())
         stored = self.ledger.read(self.name, counts).withColumn("_key", F.xxhash64(*self.keys))
         stored = narrowed(stored, "_key", hashes, sum(counts.values())).drop("_key")
-        return self._newest(stored).where(self.live).drop("version")
+        return self._current(self._newest(stored))
 
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
         """Make ``rows``, at most one for each key, the current ones of their keys."""
@@ -72,8 +86,8 @@ class KeyedTable:
         self._write(transaction, rows, folded)
 
     def overwrite(self, transaction: Transaction, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        rows = rows.withColumn("version", F.lit(transaction.version))
+        """Make ``rows``, of which one is kept for each key, the whole table."""
+        rows = self._newest(rows.withColumn("version", F.lit(transaction.version)))
         self._write(transaction, rows, self.ledger.folders(self.name))
 
     def _worth_folding(self, bucket: int) -> list[str]:
@@ -95,6 +109,9 @@ class KeyedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self._bucket_count()))
 
+    def _current(self, newest: DataFrame) -> DataFrame:
+        return newest.where(self.live).drop("version")
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         key = [*self.keys, *self.subkeys]
         values = [F.max_by(name, "version").alias(name) for name in rows.drop(*key).columns]

@@ -1,5 +1,6 @@
 """Keyed tables keep the newest row of each key, and leave their large old folders alone."""
 
+from lotwatch.skew.hot_keys import SMALL_INPUT_BYTES
 from lotwatch.sources import keyed
 from lotwatch.sources.keyed import KeyedTable
 from lotwatch.sources.ledger import Ledger
@@ -26,3 +27,23 @@ def test_small_updates_are_folded_together_and_deletions_hold(spark, tmp_path, m
     assert max(ledger.folders_by_bucket("counts").values()) <= 3
     assert_same_rows(counts.read_for(spark.range(3)).where("id < 3"), [(0, 1), (2, 9)])
     assert counts.read().count() == 19_999
+
+
+def test_a_large_table_is_read_without_grouping_its_unchanged_rows(
+    spark, tmp_path, settings, monkeypatch
+):
+    def counting(self, rows, newest=KeyedTable._newest):
+        grouped.append(rows.count())
+        return newest(self, rows)
+
+    settings({SMALL_INPUT_BYTES: 0})
+    ledger = Ledger(spark, tmp_path, {"counts": schema(id=LONG, count=LONG, version=LONG)})
+    counts, grouped = KeyedTable(ledger, "counts", ["id"], live="count > 0"), []
+    first = [(key, 1) for key in (None, 5, *range(100))]
+    writes = [(counts.overwrite, first), (counts.upsert, [(None, 2), (0, 7), (100, 3)])]
+    for write, rows in [*writes, (counts.upsert, [(0, 0)])]:
+        with ledger.transaction() as transaction:
+            write(transaction, spark.createDataFrame(rows, "id long, count long"))
+    monkeypatch.setattr(KeyedTable, "_newest", counting)
+    assert_same_rows(counts.read(), [(None, 2), *((key, 1) for key in range(1, 100)), (100, 3)])
+    assert grouped == [6]
