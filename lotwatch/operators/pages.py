@@ -97,7 +97,10 @@ def spread(pages: DataFrame) -> DataFrame:
 
 
 def _parser() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task's function. However large a batch is, few of its pages are Python objects at once."""
+    """A task's function. However large a batch is, few of its pages are Python objects at once.
+
+    A scanner keeps the tags that it has read, inline images included, so each lasts one portion.
+    """
     arrow_cards = to_arrow_type(_CARD_LIST)
 
     def with_cards(batch: pa.RecordBatch, cards: dict[int, list]) -> pa.RecordBatch:
@@ -105,11 +108,10 @@ def _parser() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         return kept.append_column("cards", pa.array(list(cards.values()), arrow_cards))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner_for = cache(markup.CardScanner)
         parsed = set()
         for batch in batches:
             columns, htmls = batch.select(["page_seq", *_SELECTORS]).to_pydict(), batch["html"]
-            cards, scanned = {}, 0
+            cards, scanned, scanner_for = {}, 0, cache(markup.CardScanner)
             for row, (page_seq, *selectors) in enumerate(zip(*columns.values())):
                 if page_seq in parsed:
                     continue
@@ -120,7 +122,7 @@ def _parser() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
                 cards[row], scanned = scanner_for(*selectors).scan(html), scanned + len(html)
                 if scanned >= _PORTION_CHARACTERS:
                     yield with_cards(batch, cards)
-                    cards, scanned = {}, 0
+                    cards, scanned, scanner_for = {}, 0, cache(markup.CardScanner)
             if cards:
                 yield with_cards(batch, cards)
 

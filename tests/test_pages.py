@@ -1,6 +1,7 @@
 """Reading HTML. The broken markup here is made up for the tests."""
 
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -137,6 +138,27 @@ def test_the_cards_of_a_large_batch_leave_in_portions():
     assert [(row["page_seq"], len(row["cards"])) for row in parsed] == [(n, 100) for n in range(60)]
 
 
+@pytest.mark.parametrize("sites", [1, 100])
+@pytest.mark.parametrize("pages_per_batch", [4, 400])
+def test_a_task_does_not_hold_on_to_the_tags_it_has_read(sites, pages_per_batch):
+    image, rows = "A" * 100_000, []
+    for number in range(400):
+        site = f"site{number % sites}"
+        html = f"<div class={site}><img src='data:,{number}{image}'><h2>{number}</h2></div>"
+        selectors = {**profile(site, "positional", "always"), "card_selector": f"div.{site}"}
+        rows.append({**page(number, 1, [], html=html), **selectors})
+    batches = pa.Table.from_pylist(rows).to_batches(pages_per_batch)
+    tracemalloc.start()
+    try:
+        parsed = pa.Table.from_batches(list(_parser()(batches)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    titles = [[card["title"] for card in cards] for cards in parsed["cards"].to_pylist()]
+    assert titles == [[str(number)] for number in range(400)]
+    assert peak < 4 << 20
+
+
 def test_pages_reach_python_in_small_batches(spark):
     session = spark.newSession()
     pages = table(session, "listing_pages", [page(1, 1, [])])
