@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.columns import day_number
 from lotwatch.operators import alerts, market, trends
 from lotwatch.operators.prices import with_latest_price
-from lotwatch.skew import narrowed
+from lotwatch.skew import broadcast_if_small, narrowed, stage_narrowed
 from lotwatch.sources.ledger import Ledger
 from lotwatch.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from lotwatch.sources.store import ListingStore
@@ -23,6 +23,8 @@ EDITION_TABLES = {
     "deal": schema(as_of=DATE, url=TEXT, make=TEXT, price=DOUBLE, base_price=DOUBLE),
     "trend": schema(as_of=DATE, week_end=DATE, make=TEXT, listings=LONG, price=DOUBLE),
 }
+#: A price drop is news on its own day and for so many days after.
+_DROP_DAYS = 1
 
 
 def publish_edition(
@@ -44,10 +46,15 @@ def publish_edition(
     def unsent(kind: str, rows: DataFrame, *identity: str) -> DataFrame:
         return rows.join(editions.read(kind), ["to_email", "url", *identity], "anti")
 
-    drops = alerts.price_drop_alerts(cars, prices, subscriptions, as_of).select(dated, "*")
-    drops = drops.withColumnsRenamed({"current_price": "price", "previous_price": "base_price"})
     new = cars.where(F.col("first_seen") == as_of).select("id", "url", "make", "model")
-    new = with_latest_price(new, narrowed(prices, "car_id", new.selectExpr("id car_id")), "left")
+    new_ids = new.selectExpr("id car_id")
+    recent = prices.where(F.col("date").between(as_of - datetime.timedelta(_DROP_DAYS), as_of))
+    # Alerts concern only new and just repriced cars, so one scan fetches the prices for both kinds.
+    alert_prices = stage_narrowed(prices, "car_id", new_ids.union(recent.select("car_id")))
+    drops = alerts.price_drop_alerts(cars, alert_prices, subscriptions, as_of, _DROP_DAYS)
+    drops = drops.withColumnsRenamed({"current_price": "price", "previous_price": "base_price"})
+    new_prices = broadcast_if_small(narrowed(alert_prices, "car_id", new_ids))
+    new = with_latest_price(new, new_prices, "left")
     deals = market.find_deals(cars, prices).withColumnRenamed("median_price", "base_price")
     weeks = trends.weekly_market_trend(cars, prices).withColumnRenamed("median_price", "price")
     with editions.transaction(name) as transaction:
@@ -59,7 +66,7 @@ def publish_edition(
         transaction.append_all(
             partial(replace_day, "deal", deals.select(dated, "*")),
             partial(replace_day, "trend", weeks.select(dated, "*")),
-            price_drop=unsent("price_drop", drops, "price", "base_price"),
+            price_drop=unsent("price_drop", drops.select(dated, "*"), "price", "base_price"),
             new_listing=unsent(
                 "new_listing", alerts.for_subscribers(new.select(dated, "*"), subscriptions)
             ),

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.jobs.merging import MergedBatch, Merger
-from lotwatch.operators import cleaning, merge
+from lotwatch.operators import cleaning, history, merge
 from lotwatch.operators.pages import MAX_PAGES, extract_cards
 from lotwatch.session import side_by_side
+from lotwatch.skew import stage_narrowed
 from lotwatch.sources import schemas
 from lotwatch.sources.ledger import Ledger
 from lotwatch.sources.scratch import stage
@@ -47,9 +48,10 @@ def merge_batch(
     if not names:
         return None
     merged = merger.compare(sightings.select(*merge.COMPARED), keep_unchanged=keep_unchanged)
-    unlinked = sightings.where(F.col("url") == "").distinct()
+    in_full = _needed_in_full(sightings, merged)
+    unlinked = in_full.where(F.col("url") == "").distinct()
     with store.transaction(*names) as transaction:
-        merger.write(transaction, merged, attributes=sightings, unlinked_sightings=unlinked)
+        merger.write(transaction, merged, attributes=in_full, unlinked_sightings=unlinked)
     return _logged(batch, merged)
 
 
@@ -117,6 +119,15 @@ def _names_if_new(store: ListingStore, batch: str, rows: DataFrame) -> list[str]
     return [batch, content]
 
 
+def _needed_in_full(sightings: DataFrame, merged: MergedBatch) -> DataFrame:
+    """At least the sightings whose attributes are stored: new listings, and those without a url."""
+    # Those without a url all go by the key 0. A sighting whose seq is 0 comes along harmlessly.
+    keyed = sightings.withColumn("_key", F.when(F.col("url") == "", 0).otherwise(F.col("seq")))
+    new = merged.changes.where(F.col("status") == history.NEW).selectExpr("seq AS _key")
+    wanted = new.union(sightings.sparkSession.range(1, numPartitions=1))
+    return stage_narrowed(keyed, "_key", wanted, merged.new_listings + 1).drop("_key")
+
+
 def _logged(batch: str, merged: MergedBatch) -> MergedBatch:
     counts = merged.new_listings, merged.updated_prices
     log.info("batch %s: %d new listings, %d updated prices", batch, *counts)

@@ -106,10 +106,11 @@ class Merger:
 
         ``attributes`` has the full sightings, if they were compared with fewer columns.
         """
-        cars = merge.added_cars(batch.changes, attributes)
+        added = merge.added_cars(batch.changes, attributes, batch.new_listings)
         prices = history.as_prices(batch.changes, id_column="row_id")
 
-        def write_summaries() -> None:
+        def write_cars_and_summaries() -> None:
+            cars = transaction.append("cars", added)
             repriced = batch.changes.select("url").distinct()
             old = self.summaries(repriced)
             updated = merge.updated_summaries(old.join(repriced, "url", "semi"), cars, prices)
@@ -119,7 +120,7 @@ class Merger:
                 others = old.join(repriced, "url", "anti")
                 self._table.overwrite(transaction, updated.unionByName(others))
 
-        transaction.append_all(write_summaries, cars=cars, prices=prices, **other_tables)
+        transaction.append_all(write_cars_and_summaries, prices=prices, **other_tables)
         totals = Totals(
             self.totals.highest_id + batch.new_listings + batch.updated_prices,
             self.totals.total_listings + batch.new_listings,

@@ -111,8 +111,10 @@ def with_ids(changes: DataFrame, order: Sequence[str], highest_id: int) -> DataF
     ).drop("_first", "_earlier", "price_rows")
 
 
-def added_cars(changes: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
-    """The ``cars`` rows that the changes of ``with_ids`` add.
+def added_cars(
+    changes: DataFrame, sightings: DataFrame | None = None, at_most: int | None = None
+) -> DataFrame:
+    """The ``cars`` rows that the changes of ``with_ids`` add. ``at_most`` spares counting them.
 
     Only new listings need their attributes, so a batch can be applied with just ``COMPARED`` and
     the attributes then be fetched from the full ``sightings``.
@@ -121,7 +123,7 @@ def added_cars(changes: DataFrame, sightings: DataFrame | None = None) -> DataFr
     if sightings is None:
         return history.as_cars(new)
     ids = new.select("seq", "car_id")
-    described = lookup(narrowed(sightings, "seq", ids), ids, "seq", like=sightings)
+    described = lookup(narrowed(sightings, "seq", ids, at_most), ids, "seq", like=sightings)
     return history.as_cars(described).distinct()
 
 

@@ -6,7 +6,7 @@ rows down a route that spreads them. The sample only picks the route: results ar
 """
 
 from lotwatch.skew.folds import greatest, least, nearest, total
-from lotwatch.skew.groups import Groups, lookup, narrowed, numbered
+from lotwatch.skew.groups import Groups, lookup, narrowed, numbered, stage_narrowed
 from lotwatch.skew.hot_keys import broadcast_if_small
 
 __all__ = [
@@ -18,5 +18,6 @@ __all__ = [
     "narrowed",
     "nearest",
     "numbered",
+    "stage_narrowed",
     "total",
 ]

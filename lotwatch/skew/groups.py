@@ -217,6 +217,14 @@ def narrowed(
     return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "semi")
 
 
+def stage_narrowed(
+    table: DataFrame, key: str, wanted: DataFrame, at_most: int | None = None
+) -> DataFrame:
+    """``narrowed`` in one scan for several readers. A table that stays whole is not copied."""
+    rows = narrowed(table, key, wanted, at_most)
+    return table if rows is table else stage(rows, "narrowed")
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
