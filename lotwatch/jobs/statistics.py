refresh_average_prices: scan the price log once per write

Symptom: Every rebuild and refresh of the price statistics read the whole price log a second time, only to note its greatest id.
Evidence: On 0.07 GB those two passes read 1,072,899 and 1,394,846 of the query's 22,553,019 rows, and they grow with the whole history.
Fix: The greatest id is observed during the scan that computes the statistics. The ids are read apart only when no group is computed, because Spark drops an empty join with what was observed below it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1362 -> 1008 s, shuffle 4.71 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.20 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5652 -> 4188 s, shuffle 52.64 -> 38.65 GB, spill 0.00 -> 0.00 GB, read 25.38 -> 21.85 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 706 -> 706 MB; with hot keys, at 1 GB of input CPU 1435 -> 1319 s, shuffle 4.99 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.56 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 478 -> 336 MB.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotwatch.operators.market import price_statistics
 from lotwatch.operators.prices import with_latest_price
 from lotwatch.skew import lookup
 from lotwatch.sources.schemas import PRICE_STATISTICS, SEGMENT
-from lotwatch.sources.scratch import stage
+from lotwatch.sources.scratch import stage, stage_and_measure
 from lotwatch.sources.store import ListingStore
 
 TABLE = "price_statistics"
@@ -18,7 +18,8 @@ _PROGRESS = "price_statistics.last_price_id"
 
 def rebuild_statistics(store: ListingStore) -> None:
     """Compute the table from the whole store."""
-    _save(store, price_statistics(with_latest_price(store.cars, store.prices)))
+    statistics, log_scan = _statistics_of(store.cars, store.prices)
+    _save(store, statistics, log_scan)
 
 
 def refresh_statistics(store: ListingStore) -> DataFrame:
@@ -33,20 +34,38 @@ def refresh_statistics(store: ListingStore) -> DataFrame:
     repriced = cars.join(added.select(F.col("car_id").alias("id")).distinct(), "id", "semi")
     touched = stage(repriced.select(*SEGMENT).distinct(), "touched-groups")
     members = lookup(cars.select("id", *SEGMENT), touched, *SEGMENT, how="semi", null_safe=True)
-    recomputed = price_statistics(with_latest_price(members, prices))
+    recomputed, log_scan = _statistics_of(members, prices)
 
     figures = F.struct(*[name for name in PRICE_STATISTICS.names if name not in SEGMENT])
     versions = current.select(*SEGMENT, figures.alias("old")).unionByName(
         recomputed.select(*SEGMENT, figures.alias("new")), allowMissingColumns=True
     )
     paired = versions.groupBy(*SEGMENT).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    paired = stage(paired, "statistics")
-    _save(store, paired.withColumn("new", F.coalesce("new", "old")).select(*SEGMENT, "new.*"))
+    paired, counts = stage_and_measure(paired, "statistics", F.count("new").alias("recomputed"))
+    upserted = paired.withColumn("new", F.coalesce("new", "old")).select(*SEGMENT, "new.*")
+    _save(store, upserted, log_scan if counts["recomputed"] else None)
     action = F.when(F.isnull("old"), "insert").otherwise("update")
     return paired.where(F.isnotnull("new")).select(*SEGMENT, "new.*", action.alias("action"))
 
 
-def _save(store: ListingStore, statistics: DataFrame) -> None:
+def _statistics_of(cars: DataFrame, prices: DataFrame) -> tuple[DataFrame, Observation]:
+    """The statistics of ``cars``. Computing them observes the log's ``last_id`` on the way."""
+    log_scan = Observation()
+    prices = prices.observe(log_scan, F.max("id").alias("last_id"))
+    return price_statistics(with_latest_price(cars, prices)), log_scan
+
+
+def _save(store: ListingStore, statistics: DataFrame, log_scan: Observation | None) -> None:
+    """Write the table, and note how much of the log it covers.
+
+    Spark drops a join that turns out empty, and with it what was observed below. So ``log_scan``
+    counts only if a group came of it; otherwise the log's ids are read apart.
+    """
+    written = Observation()
     with store.transaction() as transaction:
-        transaction.replace(TABLE, statistics)
-        transaction.note(_PROGRESS, store.prices.agg(F.max("id")).first()[0])
+        transaction.replace(TABLE, statistics.observe(written, F.count("*").alias("groups")))
+        if log_scan is not None and written.get["groups"]:
+            last_id = log_scan.get["last_id"]
+        else:
+            last_id = store.prices.agg(F.max("id")).first()[0]
+        transaction.note(_PROGRESS, last_id)

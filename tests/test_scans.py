@@ -6,13 +6,13 @@ All listings and addresses here are made up for the tests.
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from lotwatch.jobs import editions, ingest
+from lotwatch.jobs import editions, ingest, statistics
 from lotwatch.plans.inputs import copy_of_store
 from lotwatch.skew import groups
 from lotwatch.skew.hot_keys import SMALL_INPUT_BYTES
 from lotwatch.sources.store import ListingStore
 from lotwatch.sources.tables import read_table
-from tests.builders import car, day, price, sighting, write_folder
+from tests.builders import car, day, price, sighting, table, write_folder
 from tests.comparing import assert_same_rows
 
 
@@ -99,3 +99,43 @@ def test_both_kinds_of_alert_share_one_scan_of_the_log(spark, tmp_path, scans):
     )
     # The deals and the trend have scans of their own.
     assert len([it for it in scans("prices.parquet") if "GreaterThanOrEqual(date" not in it]) == 3
+
+
+def last_covered_price(store):
+    return store.note("price_statistics.last_price_id")
+
+
+def test_statistics_and_their_progress_share_one_scan_of_the_log(spark, tmp_path, scans):
+    cars = [car(1, make=None), *[car(2)] * 2, car(3, year=2020)]
+    logged = [(1, 1, 1, 1000), *[(2, 2, 1, 900)] * 2, (3, 3, 1, 800), (4, None, 1, 1)]
+    folder = write_folder(tmp_path, cars=cars, prices=[price(*row) for row in logged])
+    store = copy_of_store(spark, folder)
+    statistics.rebuild_statistics(store)
+    assert last_covered_price(store) == 4
+
+    added = [price(5, 1, 2, 700), price(6, 2, 2, 600), price(7, 99, 2, 1), price(None, 3, 2, 1)]
+    store.append("more", table(spark, "cars", []), table(spark, "prices", added))
+    assert_same_rows(
+        statistics.refresh_statistics(store).select("make", "avg_price", "count", "action"),
+        [(None, 700.0, 1, "update"), ("Arvo", 600.0, 2, "update")],
+    )
+    assert last_covered_price(store) == 7
+    assert len([it for it in scans("prices.parquet") if "GreaterThan(id" not in it]) == 2
+
+
+@pytest.mark.parametrize("cars", [[], [car(1)], [car(2)]])
+def test_statistics_note_their_progress_when_no_group_is_computed(spark, tmp_path, cars):
+    store = copy_of_store(spark, write_folder(tmp_path, cars=cars, prices=[price(1, 1, 1, 900)]))
+    statistics.rebuild_statistics(store)
+    assert last_covered_price(store) == 1
+    store.append("orphan", table(spark, "cars", []), table(spark, "prices", [price(2, 99, 2, 1)]))
+    for _ in range(2):
+        assert statistics.refresh_statistics(store).isEmpty()
+        assert last_covered_price(store) == 2
+
+
+def test_statistics_of_an_empty_store_cover_no_price(spark, tmp_path):
+    store = ListingStore(spark, tmp_path)
+    statistics.rebuild_statistics(store)
+    assert statistics.refresh_statistics(store).isEmpty()
+    assert last_covered_price(store) is None
