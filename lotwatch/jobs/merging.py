@@ -62,11 +62,14 @@ class Merger:
             self._derived = derived.where(F.isnotnull("url"))
         self.totals = Totals(**totals)
 
-    def summaries(self, of: DataFrame | None = None) -> DataFrame:
-        """The summaries of all listings, or at least those ``of`` the urls in a table."""
+    def summaries(self, of: DataFrame | None = None, shared: Sequence[str] = ()) -> DataFrame:
+        """The summaries of all listings, or at least those ``of`` the urls in a table.
+
+        ``shared`` is for several readers of all summaries, as in ``KeyedTable.read``.
+        """
         if self._derived is not None:
             return self._derived
-        return self._table.read() if of is None else self._table.read_for(of)
+        return self._table.read(shared) if of is None else self._table.read_for(of)
 
     def compare(
         self,
@@ -113,10 +116,13 @@ class Merger:
             cars = transaction.append("cars", added)
             repriced = batch.changes.select("url").distinct()
             old = self.summaries(repriced)
-            updated = merge.updated_summaries(old.join(repriced, "url", "semi"), cars, prices)
+            outdated = old.join(repriced, "url", "semi")
             if self._derived is None:
-                self._table.upsert(transaction, updated)
+                # Their prices and their cars are read apart, and each would scan the table again.
+                outdated = stage(outdated.drop("written_id", "written_price"), "outdated-summaries")
+                self._table.upsert(transaction, merge.updated_summaries(outdated, cars, prices))
             else:
+                updated = merge.updated_summaries(outdated, cars, prices)
                 others = old.join(repriced, "url", "anti")
                 self._table.overwrite(transaction, updated.unionByName(others))
 

@@ -50,7 +50,8 @@ def publish_store_report(store: ListingStore, output_path: str) -> None:
     """Write the same report from a store's listing summaries, without reading its price log."""
     merger = Merger(store)
     repriced, now = merger.totals.cars_with_price_changes, datetime.datetime.now()
-    figures = report.report_from_summaries(merger.summaries(), repriced, now)
+    summaries = merger.summaries(shared=report.SUMMARY_COLUMNS)
+    figures = report.report_from_summaries(summaries, repriced, now)
     files.replace_text(store.spark, output_path, render_report(figures.collect()))
 
 

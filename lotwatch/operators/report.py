@@ -18,10 +18,18 @@ REPRICED_LISTINGS = "cars_with_price_changes"
 TOP_MAKES = "top_makes"
 PRICE_DROPS = "recent_price_drops"
 
+#: All that the report reads of a listing's summary.
+SUMMARY_COLUMNS = ("url", "make", "model", "year", "last_price", "previous_price")
 
-def total_listings(cars: DataFrame) -> DataFrame:
-    """One row whose ``count`` is the number of listings ever seen."""
-    return cars.agg(F.count("*").alias("count"))
+
+def total_listings(cars: DataFrame, by: str | None = None) -> DataFrame:
+    """One row whose ``count`` is the number of listings ever seen.
+
+    Where a plan counts the same cars ``by`` a column anyway, adding up those counts spares a scan.
+    """
+    if by is None:
+        return cars.agg(F.count("*").alias("count"))
+    return cars.groupBy(by).count().agg(F.zeroifnull(F.sum("count")).alias("count"))
 
 
 def repriced_listing_count(prices: DataFrame) -> DataFrame:
@@ -74,7 +82,7 @@ def _assembled(
 ) -> DataFrame:
     only_row = F.lit(1).cast("long")
     sections = {
-        TOTAL_LISTINGS: total_listings(cars).withColumn("position", only_row),
+        TOTAL_LISTINGS: total_listings(cars, by="make").withColumn("position", only_row),
         REPRICED_LISTINGS: repriced.withColumn("position", only_row),
         TOP_MAKES: top_makes(cars, k).withColumnRenamed("make", "label"),
         PRICE_DROPS: drops.withColumnRenamed("car", "label"),

@@ -19,6 +19,7 @@ from lotwatch.skew.groups import MAX_BROADCAST_KEYS
 from lotwatch.skew.hot_keys import is_small
 from lotwatch.sources import files
 from lotwatch.sources.ledger import Ledger, Transaction
+from lotwatch.sources.scratch import stage
 
 #: The number of buckets that a new table gets. It then stays with the table.
 STATE_BUCKETS = "spark.lotwatch.stateBuckets"
@@ -41,8 +42,12 @@ class KeyedTable:
     subkeys: Sequence[str] = ()
     live: str = "true"
 
-    def read(self) -> DataFrame:
-        """All current rows. Where few keys of a large table were updated, only they shuffle."""
+    def read(self, shared: Sequence[str] = ()) -> DataFrame:
+        """All current rows. Where few keys of a large table were updated, only they shuffle.
+
+        For a result with several readers, ``shared`` names the columns that they need; others may
+        be absent. The few updated keys are then resolved once, not in a further scan for each.
+        """
         ledger, name = self.ledger, self.name
         rows = ledger.read(name)
         if is_small(rows):
@@ -50,12 +55,17 @@ class KeyedTable:
         buckets = [ledger.folders(name, [bucket]) for bucket in ledger.folders_by_bucket(name)]
         oldest = ledger.read_folders(name, [folders[0] for folders in buckets])
         updates = ledger.read_folders(name, [it for folders in buckets for it in folders[1:]])
-        if updates.count() > MAX_BROADCAST_KEYS:
+        update_count = updates.count()
+        if update_count > MAX_BROADCAST_KEYS:
             return self._current(self._newest(rows))
         updated = F.broadcast(updates.select(F.xxhash64(*self.keys).alias("_updated")))
         is_updated = F.xxhash64(*self.keys) == F.col("_updated")
         newest = self._newest(oldest.join(updated, is_updated, "semi").union(updates))
-        return self._current(newest.unionByName(oldest.join(updated, is_updated, "anti")))
+        unchanged = oldest.join(updated, is_updated, "anti")
+        if shared and update_count:
+            resolved = stage(self._current(newest).select(*shared), "updated-rows")
+            return resolved.union(self._current(unchanged).select(*shared))
+        return self._current(newest.unionByName(unchanged))
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of at least the keys in ``wanted``.

@@ -3,14 +3,24 @@
 All listings and addresses here are made up for the tests.
 """
 
+import datetime
+from dataclasses import asdict
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lotwatch.jobs import editions, ingest, statistics
+from lotwatch.jobs.merging import Totals
+from lotwatch.jobs.report import publish_store_report
+from lotwatch.operators import report
 from lotwatch.plans.inputs import copy_of_store
 from lotwatch.skew import groups
 from lotwatch.skew.hot_keys import SMALL_INPUT_BYTES
-from lotwatch.sources.store import ListingStore
+from lotwatch.sources.keyed import STATE_BUCKETS, KeyedTable
+from lotwatch.sources.schemas import LISTING_SUMMARIES
+from lotwatch.sources.store import TOTALS_NOTE, ListingStore
 from lotwatch.sources.tables import read_table
 from tests.builders import car, day, price, sighting, table, write_folder
 from tests.comparing import assert_same_rows
@@ -139,3 +149,60 @@ def test_statistics_of_an_empty_store_cover_no_price(spark, tmp_path):
     statistics.rebuild_statistics(store)
     assert statistics.refresh_statistics(store).isEmpty()
     assert last_covered_price(store) is None
+
+
+@pytest.fixture
+def updated_summaries(spark, tmp_path, settings):
+    """Summaries of which a second write replaces two, one of them without a url, and adds one."""
+    settings({STATE_BUCKETS: 1})
+    summaries = KeyedTable(ListingStore(spark, tmp_path), "listing_summaries")
+    first = [("/a", "Arvo", "Lynx", 2018, 500, 1000), (None, "Arvo", "Lynx", 2018, 1, 2)]
+    first += [("/b", None, "Lynx", 2018, 900, 1000)] * 2
+    second = [("/a", "Arvo", "Lynx", 2018, 400, 500), (None, "Arvo", "Lynx", 2018, 2, 1)]
+    second += [("/c", "Brik", "Mule", None, 700, None)]
+    for write, rows in [(summaries.overwrite, first), (summaries.upsert, second)]:
+        named = [dict(zip(report.SUMMARY_COLUMNS, row)) for row in rows]
+        written = pa.Table.from_pylist(named, to_arrow_schema(LISTING_SUMMARIES))
+        with summaries.ledger.transaction() as transaction:
+            write(transaction, spark.createDataFrame(written))
+            transaction.note(TOTALS_NOTE, asdict(Totals(9, 4, 3)))
+    return summaries
+
+
+def test_the_report_resolves_updated_listings_once(updated_summaries, tmp_path, scans):
+    store = updated_summaries.ledger
+    publish_store_report(store, str(tmp_path / "report.html"))
+    page = (tmp_path / "report.html").read_text()
+    for label, count in [("Listings", 4), ("Arvo", 2), ("(unknown)", 1), ("Brik", 1)]:
+        assert f"<tr><td>{label}</td><td>{count}</td></tr>" in page
+    assert "-20.00%" in page and "-10.00%" in page and "-50.00%" not in page
+    # One scan for the updated listings, and one planned for each section, before Spark reuses any.
+    assert len(scans(store.folders("listing_summaries")[0])) == 4
+
+
+def test_the_reported_total_shares_the_scan_of_the_top_makes(updated_summaries):
+    summaries = updated_summaries.read(shared=report.SUMMARY_COLUMNS)
+    figures = report.report_from_summaries(summaries, 3, datetime.datetime(2024, 1, 1))
+    assert [row["count"] for row in figures.collect() if row.section == "total_listings"] == [4]
+    plan = figures._jdf.queryExecution().executedPlan().toString()
+    # After the updated urls, the counts and the drops each read updated and unchanged listings.
+    assert plan.partition("== Initial Plan ==")[0].count("FileScan") == 5
+
+
+def test_the_report_of_an_empty_store_counts_no_listings(spark, tmp_path):
+    publish_store_report(ListingStore(spark, tmp_path), str(tmp_path / "report.html"))
+    assert "<td>Listings</td><td>0</td>" in (tmp_path / "report.html").read_text()
+
+
+def test_a_merge_fetches_the_summaries_that_it_updates_once(spark, tmp_path, scans):
+    first = [sighting(1, 1, "/a", 900, make=None), sighting(2, 1, "/b", 500)]
+    second = [*[sighting(3, 2, "/a", 800)] * 2, sighting(4, 2, "/c", 700), sighting(5, 2, None, 1)]
+    for name, rows in [("first", first), ("second", second)]:
+        ingest.merge_batch(table(spark, "observations", rows), tmp_path, name)
+    # The other scan compares the prices.
+    assert len(scans("/listing_summaries/")) == 2
+    summaries = KeyedTable(ListingStore(spark, tmp_path), "listing_summaries").read()
+    assert_same_rows(
+        summaries.select("url", "make", "last_price", "previous_price"),
+        [("/a", None, 800.0, 900.0), ("/b", "Arvo", 500.0, None), ("/c", "Arvo", 700.0, None)],
+    )
